@@ -1,55 +1,76 @@
-"""Recognising unhappy customers from what they write, with or without a score."""
+"""Recognising unhappy customers from what they write, with or without a score.
 
-from collections.abc import Callable
+The model is naive Bayes on word presence. Training is one count over all words and the model is a
+table of them, so neither the vocabulary nor the number of reviews has to fit anywhere.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import distinct_words, is_blank
-from martwright.sources.scratch import materialize
-
-# Words are hashed to this many weights, so the model's size does not depend on the vocabulary.
-WORD_FEATURES = 2**16
+from martwright.sources.scratch import materialize, materialize_measured
 
 
 def worded_reviews(reviews: DataFrame) -> DataFrame:
-    """The distinct reviews that have a message, with their `words` and, if scored, `is_low`."""
+    """The distinct reviews with a message: each with a `row_id`, its `words` and its `is_low`."""
     score = F.col("review_score")
     text = F.concat_ws(" ", "review_comment_title", "review_comment_message")
-    return (
+    return materialize(
         reviews.where(~is_blank("review_comment_message"))
         .distinct()
         .select(
+            F.monotonically_increasing_id().alias("row_id"),
             "review_id",
             "order_id",
-            "review_creation_date",
+            F.to_date("review_creation_date").alias("created"),
             F.when(score.between(1, 2), 1).when(score.between(3, 5), 0).alias("is_low"),
             distinct_words(text).alias("words"),
         )
     )
 
 
-def train(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit a logistic regression on word presence; return a function that adds `low_probability`."""
-    if labelled.isEmpty():
-        return lambda reviews: reviews.withColumn("low_probability", F.lit(0.5))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-    learner = LogisticRegression(labelCol="is_low", regParam=0.01, standardization=False, tol=1e-3)
-    model = learner.fit(hashing.transform(labelled))
-    probability = vector_to_array(F.col("probability"))[1]
-    return lambda reviews: model.transform(hashing.transform(reviews)).select(
-        *reviews.columns, probability.alias("low_probability")
-    )
+@dataclass(frozen=True)
+class LowReviewModel:
+    """The log odds of a low score before any word is read, and the `evidence` each `word` adds."""
+
+    prior: float
+    words: DataFrame
+
+    @classmethod
+    def train(cls, labelled: DataFrame) -> LowReviewModel:
+        """Count in how many low and other reviews each word occurs, with add-one smoothing."""
+        sides = [F.expr("count_if(is_low = 1) AS low"), F.expr("count_if(is_low = 0) AS other")]
+        uses = labelled.select("is_low", F.explode("words").alias("word"))
+        counts, smoothed = materialize_measured(
+            uses.groupBy("word").agg(*sides),
+            low=F.expr("sum(low + 1)"),
+            other=F.expr("sum(other + 1)"),
+        )
+        low, other = ((F.col(side) + 1) / F.lit(smoothed[side]) for side in ("low", "other"))
+        reviews = labelled.agg(*sides).first()
+        prior = math.log((reviews.low + 1) / (reviews.other + 1))
+        return cls(prior, counts.select("word", F.log(low / other).alias("evidence")))
+
+    def predict(self, worded: DataFrame) -> DataFrame:
+        """Each review's `low_probability`, in place of its words. Unseen words say nothing."""
+        log_odds = F.zeroifnull(F.sum("evidence")) + self.prior
+        return (
+            worded.withColumn("word", F.explode_outer("words"))
+            .join(self.words, "word", "left")
+            .groupBy([column for column in worded.columns if column != "words"])
+            .agg((1 / (1 + F.exp(-log_odds))).alias("low_probability"))
+        )
 
 
 def backtest(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Train on the scored reviews created before `cutoff` and rate all the others."""
-    worded = materialize(worded_reviews(reviews))
-    is_training = F.isnotnull("is_low") & (F.to_date("review_creation_date") < cutoff)
-    rate = train(worded.where(is_training))
-    rated = rate(worded.where(~is_training.eqNullSafe(True)))
+    worded = worded_reviews(reviews)
+    is_training = (F.isnotnull("is_low") & (F.col("created") < cutoff)).eqNullSafe(True)
+    rated = LowReviewModel.train(worded.where(is_training)).predict(worded.where(~is_training))
     return rated.select("review_id", "order_id", "is_low", "low_probability")

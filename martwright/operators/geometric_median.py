@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.sets import stack
+from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measured
 
 # A group with at most this many points is searched inside a single row.
@@ -77,7 +78,7 @@ def _search_small_groups(sites: DataFrame, searches: DataFrame, key: str, limit:
 
     small = searches.where(F.col("points") <= limit)
     # The search is heavy for its bytes, so keep all partitions instead of letting them coalesce.
-    partitions = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(sites.sparkSession)
     searched = (
         sites.join(small, key, "left_semi")
         .repartition(partitions, key)

@@ -1,37 +1,56 @@
-"""Dense surrogate keys without a global sort."""
+"""Dense surrogate keys without a global sort.
 
-from collections.abc import Sequence
+New rows are numbered in the order of their business key's MD5 digest. Digests spread evenly
+whatever the keys look like, so equal ranges of them make balanced buckets that are ranked in
+parallel, and only one count per bucket leaves the executors. The numbers depend on the keys alone:
+a retried task, or a cluster of another size, gives the same ones.
+"""
+
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import literal
+from martwright.session import shuffle_partitions
 
 BUCKETS_PER_PARTITION = 8
 _KEY_SEPARATOR = "\x1f"
 
 
-def assign_keys(rows: DataFrame, key: Sequence[str], surrogate: str, above: int = 0) -> DataFrame:
-    """Number rows with distinct business keys from `above + 1` on, without gaps.
+def rank_in_buckets(rows: DataFrame, key: Sequence[str], is_new: Column) -> DataFrame:
+    """Add each row's `bucket` and its `rank` among that bucket's new rows.
 
-    Rows are numbered in the order of their key's MD5 digest. Digests spread evenly whatever the
-    keys look like, so equal ranges of them make balanced buckets that are numbered in parallel;
-    only one count per bucket leaves the executors. The numbers depend on the keys alone, so a
-    retried task, or a cluster of another size, gives the same ones.
+    Equal keys end up side by side, so the same sort also tells whether a row `repeats_key`.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * BUCKETS_PER_PARTITION
-    bucketed = rows.withColumn("_digest", F.md5(F.concat_ws(_KEY_SEPARATOR, *key))).selectExpr(
-        "*", f"int(shiftright(bigint(conv(left(_digest, 8), 16, 10)) * {buckets}, 32)) AS _bucket"
+    buckets = shuffle_partitions(rows.sparkSession) * BUCKETS_PER_PARTITION
+    bucket = f"int(shiftright(bigint(conv(left(digest, 8), 16, 10)) * {buckets}, 32)) AS bucket"
+    in_order = Window.partitionBy("bucket").orderBy("digest", *key)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    digested = rows.withColumn("digest", F.md5(F.concat_ws(_KEY_SEPARATOR, *key)))
+    return digested.selectExpr("*", bucket).select(
+        *rows.columns,
+        "bucket",
+        F.count_if(is_new).over(so_far).alias("rank"),
+        F.isnull(F.lead("bucket").over(in_order)).alias("ends_bucket"),
+        F.equal_null(F.struct(*key), F.lag(F.struct(*key)).over(in_order)).alias("repeats_key"),
     )
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    starts = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=above)
-    start = F.get(literal(list(starts), "array<bigint>"), "_bucket")
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy("_digest", *key))
-    return bucketed.withColumn(surrogate, start + position).drop("_digest", "_bucket")
 
 
-def highest_key(stored: DataFrame, surrogate: str) -> int:
+def bucket_sizes() -> Column:
+    """Aggregate of ranked rows: a (bucket, number of new rows) pair for each bucket."""
+    return F.expr("collect_list(IF(ends_bucket, array(bucket, rank), NULL))")
+
+
+def dense_key(sizes: Iterable[Sequence[int]]) -> Column:
+    """For ranked new rows, their numbers from 1 on without gaps, given the `bucket_sizes`."""
+    size_of = dict(sizes)
+    in_order = (size_of.get(bucket, 0) for bucket in range(max(size_of, default=0)))
+    starts = literal(list(accumulate(in_order, initial=0)), "array<bigint>")
+    return F.get(starts, "bucket") + F.col("rank")
+
+
+def highest_key(stored: DataFrame, surrogate: str) -> Column:
     """The key after which new members are numbered; 0 if there is no positive one."""
-    return max(stored.agg(F.max(surrogate)).first()[0] or 0, 0)
+    return stored.selectExpr(f"greatest(max({surrogate}), 0)").scalar()

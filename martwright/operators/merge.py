@@ -1,13 +1,13 @@
 """Merging an extract into a stored table. No merge deletes: rows that are not sent stay."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import require_grain
-from martwright.operators.keys import assign_keys, highest_key
+from martwright.operators.keys import bucket_sizes, dense_key, highest_key, rank_in_buckets
 from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 from martwright.sources.scratch import materialize_measured
@@ -20,7 +20,8 @@ class Merge:
     """What a merge would do to a table. Storing it is up to the caller.
 
     `sent` holds every source row as the table will hold it, with its `action`: 'inserted',
-    'updated' or 'unchanged'. `inserted` holds the new rows with their surrogate keys.
+    'updated' or 'unchanged'; `nulls` counts their nulls per column. `inserted` holds the new rows
+    with their surrogate keys.
     """
 
     layout: Layout
@@ -29,6 +30,7 @@ class Merge:
     inserted: DataFrame
     inserts: int
     updates: int
+    nulls: Mapping[str, int]
 
     @property
     def after(self) -> DataFrame:
@@ -37,6 +39,12 @@ class Merge:
         untouched = self.before.join(updated, list(self.layout.key), "left_anti")
         return stack([untouched, updated, self.inserted]).select(self.layout.columns)
 
+    @property
+    def changes(self) -> DataFrame:
+        """The rows that the merge inserts or updates, by business key, with their `action`."""
+        shown = [column for column in self.sent.columns if column != self.layout.surrogate]
+        return self.sent.where("action != 'unchanged'").select(shown)
+
     def report(self, stored: DataFrame) -> DataFrame:
         """The rows stored afterwards with their `action`, which is 'kept' if they were not sent.
 
@@ -57,17 +65,27 @@ def merge(stored: DataFrame, source: DataFrame, layout: Layout, mutable: Sequenc
     Nulls overwrite too. Stored rows keep their surrogate keys and new ones are numbered above
     them. A source that repeats a key or lacks a required value is refused, never resolved.
     """
-    sent, counts = materialize_measured(
-        _compare(stored, source, layout, mutable),
-        inserts=F.expr("count_if(action = 'inserted')"),
+    is_new = F.expr("action = 'inserted'")
+    attributes = [column for column in layout.columns if column != layout.surrogate]
+    ranked, found = materialize_measured(
+        rank_in_buckets(_compare(stored, source, layout, mutable), layout.key, is_new),
+        inserts=F.count_if(is_new),
         updates=F.expr("count_if(action = 'updated')"),
+        repeats=F.count_if("repeats_key"),
+        nulls=F.array(*(F.count_if(F.isnull(column)) for column in attributes)),
+        sizes=bucket_sizes(),
     )
-    require_grain(sent, layout.key, [name for name in layout.required if name != layout.surrogate])
-    inserted = sent.where("action = 'inserted'").drop("action")
-    if layout.surrogate and counts["inserts"]:
-        above = highest_key(stored, layout.surrogate)
-        inserted = assign_keys(inserted, layout.key, layout.surrogate, above)
-    return Merge(layout, stored, sent, inserted, **counts)
+    nulls = dict(zip(attributes, found["nulls"], strict=True))
+    required = [column for column in layout.required if column in nulls]
+    if found["repeats"] or any(nulls[column] for column in required):
+        require_grain(ranked, layout.key, required)
+
+    inserted = ranked.where(is_new)
+    if layout.surrogate and found["inserts"]:
+        new_key = highest_key(stored, layout.surrogate) + dense_key(found["sizes"])
+        inserted = inserted.withColumn(layout.surrogate, new_key)
+    sent, inserted = ranked.select(*layout.columns, "action"), inserted.select(layout.columns)
+    return Merge(layout, stored, sent, inserted, found["inserts"], found["updates"], nulls)
 
 
 def insert_if_new(stored: DataFrame, source: DataFrame, layout: Layout) -> Merge:
@@ -106,7 +124,7 @@ def _compare(
         return f"IF(_stored IS NULL, {column}, _stored.{column}) AS {column}"
 
     same = " AND ".join(f"{column} <=> _stored.{column}" for column in mutable) or "true"
-    action = f"CASE WHEN _stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
+    action = f"IF(_stored IS NULL, 'inserted', IF({same}, 'unchanged', 'updated'))"
     packed = stored.select(*layout.key, F.struct(layout.columns).alias("_stored"))
     matched = source.join(packed, list(layout.key), "left")
     return matched.selectExpr(*map(merged, layout.columns), f"{action} AS action")

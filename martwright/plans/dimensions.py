@@ -157,11 +157,6 @@ def with_validity(versions: DataFrame) -> DataFrame:
     )
 
 
-def undated_versions(versions: DataFrame) -> DataFrame:
-    """The versions without a start date, because none of their orders has a purchase time."""
-    return versions.where("start_date IS NULL").select(PERSON, *ADDRESS)
-
-
 def _cleaned_addresses(rows: DataFrame, side: str, *ids: str) -> DataFrame:
     return rows.select(
         *ids,

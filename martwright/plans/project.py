@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import total
 from martwright.plans import dimensions
-from martwright.plans.ingest import load_files
+from martwright.plans.ingest import load_files, load_summary
 from martwright.plans.marts import publish_mart
-from martwright.plans.staging import reload_staging
+from martwright.plans.staging import reload_staging, stage_database
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.validation import validate_warehouse
 from martwright.schema.source import (
@@ -22,6 +22,7 @@ from martwright.schema.source import (
 from martwright.schema.star import DIM_SELLER, STAR_TABLES, UNKNOWN
 from martwright.session import run_all
 from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest
+from martwright.sources.database import Database
 from martwright.sources.layer import Layer
 from martwright.sources.scratch import materialize, scratch_path
 
@@ -66,6 +67,22 @@ class Project:
         straight = partial(load_files, self.staging, input_dir, FLAT_FILE_TABLES, manifest, strict)
         run_all(self.spark, [through_source, straight])
 
+    def ingest_summary(self) -> DataFrame:
+        """For each table, what became of the records of the last delivery."""
+        constrained = load_summary(self.source, DATABASE_TABLES)
+        return constrained.union(load_summary(self.staging, FLAT_FILE_TABLES))
+
+    def extract(
+        self,
+        database: Database,
+        input_dir: str,
+        manifest: Manifest = DEFAULT_MANIFEST,
+        strict: bool = False,
+    ) -> None:
+        """Replace staging from a delivery's three flat files and a live source database."""
+        load_files(self.staging, input_dir, FLAT_FILE_TABLES, manifest, strict)
+        stage_database(self.staging, database)
+
     def load_warehouse(self, strict: bool = False) -> None:
         """Load the dimensions and both facts from staging, and store the results of the checks."""
 

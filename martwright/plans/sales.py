@@ -29,13 +29,6 @@ def sold_items(tables: Tables, *columns: str) -> DataFrame:
         return StarView(columns).read(tables)
 
     wanted = set(columns)
-    orders = dated_orders(tables["market_orders"])
-    if wanted & {"payment_type", "payment_installments"}:
-        orders = orders.join(payments_per_order(tables["order_payments"]), "order_id", "left")
-        orders = orders.fillna({"payment_type": UNKNOWN})
-    if "review_score" in wanted:
-        orders = orders.join(reviews_per_order(tables["order_reviews"]), "order_id", "left")
-
     products = tables["products"].withColumnRenamed("product_weight_g", "weight_g")
     if "weight_class" in wanted:
         products = products.withColumn("weight_class", weight_class("weight_g"))
@@ -51,16 +44,25 @@ def sold_items(tables: Tables, *columns: str) -> DataFrame:
         buyers = buyers.join(positions, "zip_code_prefix", "left")
         sellers = sellers.join(positions, "zip_code_prefix", "left")
 
-    # Customers are joined last on the order side, so that side reaches the items through an
-    # exchange of its own and adaptive execution can split an order with very many items.
-    return (
+    items = (
         tables["order_items"]
         .withColumns(item_measures("order_item_id", "price", "freight_value"))
         .join(_side(sellers, "seller"), "seller_id")
         .join(products, "product_id")
-        .join(orders.join(_side(buyers, "customer"), "customer_id"), "order_id")
-        .select(*columns)
     )
+    orders, buyers = dated_orders(tables["market_orders"]), _side(buyers, "customer")
+    with_payment = wanted & {"payment_type", "payment_installments"}
+    if not with_payment and "review_score" not in wanted:
+        return items.join(orders, "order_id").join(buyers, "customer_id").select(*columns)
+
+    if with_payment:
+        orders = orders.join(payments_per_order(tables["order_payments"]), "order_id", "left")
+        orders = orders.fillna({"payment_type": UNKNOWN})
+    if "review_score" in wanted:
+        orders = orders.join(reviews_per_order(tables["order_reviews"]), "order_id", "left")
+    # Joining the customers in between gives the orders a fresh exchange on their way to the items,
+    # which adaptive execution needs in order to split an order with very many items.
+    return items.join(orders.join(buyers, "customer_id"), "order_id").select(*columns)
 
 
 def delivered_items(tables: Tables, *columns: str) -> DataFrame:

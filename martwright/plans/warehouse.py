@@ -106,7 +106,7 @@ class Warehouse(Layer):
         versions = dimensions.with_validity(dimensions.first_seen(customers, orders))
         members = dimensions.located(versions, positions)
         merge = scd2_merge(self.stored(DIM_CUSTOMER), members, DIM_CUSTOMER)
-        if undated := dimensions.undated_versions(merge.sent).count():
+        if undated := merge.nulls["start_date"]:
             problem = f"{undated} customer versions have no start date"
             if strict:
                 raise ConstraintError(problem)
@@ -155,7 +155,7 @@ def load_warehouse(
 def open_or_build(spark: SparkSession, folder: str, unused: Sequence[str] = ()) -> Warehouse:
     """The warehouse in `folder`, or a temporary one loaded from the source tables there.
 
-    A temporary one skips the `unused` flat files, whose attributes the caller does not need.
+    A temporary one skips the `unused` sources, whose attributes the caller does not need.
     """
     warehouse = Warehouse(spark, folder)
     if FACT_ORDER_ITEM.name not in warehouse:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from martwright.errors import RejectedRecordsError
 from martwright.operators.constraints import require_none
-from martwright.quality import validation
+from martwright.quality.validation import duplicate_keys, orphan_keys
 from martwright.schema.layout import Layout
 from martwright.schema.source import DATABASE_TABLES
 from martwright.session import run_all
@@ -32,4 +32,4 @@ def key_violations(records: DataFrame) -> DataFrame:
 
     parsed = run_all(records.sparkSession, (partial(keys, layout) for layout in DATABASE_TABLES))
     tables = {layout.name: rows for layout, rows in zip(DATABASE_TABLES, parsed, strict=True)}
-    return validation.key_violations(tables, DATABASE_TABLES)
+    return duplicate_keys(tables, DATABASE_TABLES).union(orphan_keys(tables, DATABASE_TABLES))

@@ -1,29 +1,89 @@
-"""Quality jobs. Each reads the source tables in `data_dir` and returns its findings."""
+"""Quality jobs. Each reads the source tables in `data_dir` and returns its findings.
+
+A check of the warehouse runs on a stored one if it is given its folder, and otherwise on a
+temporary one loaded from the sources.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.sets import stack_labelled
 from martwright.plans.dimensions import STANDARD_YEARS, calendar, zip_positions
 from martwright.plans.load_reports import snapshot
-from martwright.plans.warehouse import Warehouse, load_warehouse, open_or_build
+from martwright.plans.warehouse import Warehouse, open_or_build
 from martwright.quality import audits, delivery, profiles, validation
-from martwright.schema.source import PURCHASED
+from martwright.schema.source import DATABASE_TABLES, FLAT_FILE_TABLES, PURCHASED
+from martwright.schema.star import FACT_ORDER_ITEM
 from martwright.sources.csv_dialect import data_records
 from martwright.sources.extracts import Extracts
 
+_FLAT_FILES = [layout.name for layout in FLAT_FILE_TABLES]
+
+
+def warehouse_validation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run all checks of the warehouse against its sources."""
+    warehouse = open_or_build(spark, warehouse_dir or data_dir)
+    return validation.validate_warehouse(warehouse, Extracts(spark, data_dir))
+
+
+def check_row_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check that each warehouse table has as many rows as its source calls for."""
+    warehouse = open_or_build(spark, warehouse_dir or data_dir, ["geolocation", "order_reviews"])
+    return validation.row_count_checks(warehouse, Extracts(spark, data_dir))
+
+
+def check_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check the item fact's price, freight and order totals against the source."""
+    warehouse = open_or_build(spark, warehouse_dir or data_dir, _FLAT_FILES)
+    return validation.total_checks(warehouse, Extracts(spark, data_dir))
+
 
-def warehouse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full load and check the stored warehouse against its sources."""
-    return validation.validate_warehouse(load_warehouse(spark, data_dir), Extracts(spark, data_dir))
+def check_delivery_kpi(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check the item fact's delivered items and mean delivery days against the source."""
+    warehouse = open_or_build(spark, warehouse_dir or data_dir, _FLAT_FILES)
+    return validation.delivery_checks(warehouse, Extracts(spark, data_dir))
+
+
+def check_unknowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the items without a payment type, a purchase date or a review."""
+    return validation.unknown_checks(open_or_build(spark, data_dir, ["geolocation"]))
 
 
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the item fact's eight foreign keys, its dates against the standard calendar."""
-    warehouse = open_or_build(spark, data_dir, ["geolocation", "order_reviews", "category_translation"])
-    standard = {**snapshot(warehouse), "dim_date": calendar(spark, *STANDARD_YEARS)}
-    return validation.fact_key_report(standard)
+    unused = ["geolocation", "order_reviews", "category_translation"]
+    loaded = snapshot(open_or_build(spark, data_dir, unused))
+    standard = {**loaded, "dim_date": calendar(spark, *STANDARD_YEARS)}
+    return validation.foreign_key_report(standard, FACT_ORDER_ITEM)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls in each required column of the source database's tables."""
+    return validation.required_column_report(Extracts(spark, data_dir), DATABASE_TABLES)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the repeated primary keys in each of the source database's tables."""
+    return validation.unique_key_report(Extracts(spark, data_dir), DATABASE_TABLES)
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows without a parent for each foreign key of the source database."""
+    tables = Extracts(spark, data_dir)
+    reports = {
+        layout.name: validation.foreign_key_report(tables, layout).drop("unknown_rows")
+        for layout in DATABASE_TABLES
+        if layout.foreign_keys
+    }
+    return stack_labelled("table_name", reports)
 
 
 def check_one_current(

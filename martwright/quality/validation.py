@@ -9,7 +9,7 @@ from martwright.functions.columns import TOTAL
 from martwright.operators.constraints import foreign_key_usage, null_counts, repeated_keys
 from martwright.operators.joins import unmatched
 from martwright.operators.sets import stack, stack_labelled
-from martwright.schema.layout import Layout
+from martwright.schema.layout import ForeignKey, Layout
 from martwright.schema.source import DELIVERED, PURCHASED
 from martwright.schema.star import FACT_ORDER_ITEM, UNKNOWN, UNKNOWN_KEY
 from martwright.sources.extracts import Tables
@@ -110,18 +110,19 @@ def without_one_current(customers: DataFrame) -> DataFrame:
     )
 
 
-def fact_key_report(warehouse: Tables) -> DataFrame:
-    """For each foreign key of the item fact, its different values, unknown rows and orphans."""
-    fact = warehouse[FACT_ORDER_ITEM.name]
-    usage = foreign_key_usage(fact, FACT_ORDER_ITEM, warehouse)
-    names = F.lit([key.column for key in FACT_ORDER_ITEM.foreign_keys])
-    every_key = fact.sparkSession.tvf.explode(names).toDF("key_column")
+def foreign_key_report(tables: Tables, layout: Layout) -> DataFrame:
+    """For each foreign key of a table, its different values, unknown rows and orphan rows."""
+    rows = tables[layout.name]
+    names = F.lit([key.column for key in layout.foreign_keys])
+    every_key = rows.sparkSession.tvf.explode(names).toDF("key_column")
+    unknown = f"IF(string(value) = '{UNKNOWN_KEY}', row_count, 0)"
     return (
-        usage.unionByName(every_key, allowMissingColumns=True)
+        foreign_key_usage(rows, layout, tables)
+        .unionByName(every_key, allowMissingColumns=True)
         .groupBy("key_column")
         .agg(
             F.count("value").alias("distinct_keys"),
-            F.sum(F.expr(f"IF(value = {UNKNOWN_KEY}, row_count, 0)")).alias("unknown_rows"),
+            F.sum(F.expr(unknown)).alias("unknown_rows"),
             F.sum(F.expr("IF(is_orphan, row_count, 0)")).alias("orphan_rows"),
         )
     )
@@ -133,19 +134,38 @@ def required_column_report(tables: Tables, layouts: Sequence[Layout]) -> DataFra
     return stack_labelled("table_name", counts)
 
 
-def key_violations(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
-    """Each key value that is a 'duplicate', and each foreign key value that is an 'orphan'."""
-    found = []
-    for layout in layouts:
-        rows = tables[layout.name]
-        repeated = repeated_keys(rows.dropna(subset=list(layout.key)), layout.key)
-        repeated = repeated.withColumn("value", F.concat_ws(",", *layout.key))
-        found.append(_violations(repeated, "duplicate", layout, ",".join(layout.key)))
-        for key in layout.foreign_keys:
-            parents = tables[key.parent.name].select(key.parent_column)
-            orphans = unmatched(rows.select(key.column), parents)
-            found.append(_violations(orphans, "orphan", layout, key.column))
-    return stack(found)
+def duplicate_keys(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
+    """Each key without nulls that several rows of its table hold."""
+
+    def repeated(layout: Layout) -> DataFrame:
+        keys = repeated_keys(tables[layout.name].dropna(subset=list(layout.key)), layout.key)
+        values = keys.withColumn("value", F.concat_ws(",", *layout.key))
+        return _violations(values, "duplicate", layout, ",".join(layout.key))
+
+    return stack(map(repeated, layouts))
+
+
+def orphan_keys(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
+    """Each non-null foreign key value that its parent table lacks."""
+
+    def orphans(layout: Layout, key: ForeignKey) -> DataFrame:
+        parents = tables[key.parent.name].select(key.parent_column)
+        values = unmatched(tables[layout.name].select(key.column), parents)
+        return _violations(values, "orphan", layout, key.column)
+
+    return stack(orphans(layout, key) for layout in layouts for key in layout.foreign_keys)
+
+
+def unique_key_report(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
+    """Per table, its rows and the number of its keys that repeat, which should be 0."""
+
+    def counts(layout: Layout) -> DataFrame:
+        keys = tables[layout.name].groupBy(*layout.key).count()
+        return keys.selectExpr(
+            "zeroifnull(sum(count)) AS row_count", "count_if(count > 1) AS repeated_keys"
+        )
+
+    return stack_labelled("table_name", {layout.name: counts(layout) for layout in layouts})
 
 
 def _violations(values: DataFrame, violation: str, layout: Layout, column: str) -> DataFrame:

@@ -135,17 +135,25 @@ def repurchase_by_lateness(tables: Tables, days: int = 90) -> DataFrame:
     People whose first delivery is too recent to have had all those days are left out.
     """
     first_order = F.min(F.struct(PURCHASED, "order_id", "delivered_date", "is_late"))
-    came_back = f"exists(days, day -> datediff(day, first.delivered_date) BETWEEN 1 AND {days})"
+    # A delivery may be dated before its purchase; the first order is still no repeat of itself.
+    came_back = f"""exists(days, day ->
+        datediff(day.purchase_date, first.delivered_date) BETWEEN 1 AND {days}
+        AND (day.orders > 1 OR day.purchase_date > date(first.{PURCHASED})))"""
     by_delivery_day, span = materialize_measured(
         placed_orders(tables)
         .where("purchase_date IS NOT NULL")
+        .groupBy(PERSON, "purchase_date")
+        .agg(first_order.alias("first"), F.count("*").alias("orders"))
         .groupBy(PERSON)
-        .agg(first_order.alias("first"), F.collect_set("purchase_date").alias("days"))
+        .agg(
+            F.min("first").alias("first"),
+            F.collect_list(F.struct("purchase_date", "orders")).alias("days"),
+        )
         .groupBy("first.is_late", "first.delivered_date")
         .agg(
             F.count("*").alias("people"),
             F.count_if(F.expr(came_back)).alias("repeat_buyers"),
-            F.max(F.array_max("days")).alias("last_purchase"),
+            F.max(F.array_max("days.purchase_date")).alias("last_purchase"),
         ),
         today=F.max("last_purchase"),
     )

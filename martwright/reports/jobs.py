@@ -4,6 +4,8 @@ Each reads the source tables in `data_dir`. Those that need only what the star s
 take the folder of a loaded warehouse. A job that stores a table puts it under `out_dir`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.reports import customers, deliveries, geography, orders, products, revenue, reviews
@@ -36,6 +38,15 @@ def revenue_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.product_rollup(Extracts(spark, data_dir))
 
 
+def hierarchy_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    path: Sequence[str] = ("customer_region", "customer_state", "product_category"),
+) -> DataFrame:
+    """Report revenue along a drill path that crosses hierarchies: region, state, category."""
+    return revenue.drill_down(Extracts(spark, data_dir), path)
+
+
 def category_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly revenue and its growth per category and region."""
     return revenue.category_region_trend(Extracts(spark, data_dir))

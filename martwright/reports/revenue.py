@@ -1,5 +1,6 @@
 """Revenue over time, place and product. Revenue is the sum of item prices, whatever the status."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,6 +108,12 @@ def product_rollup(tables: Tables) -> DataFrame:
     return totals.join(parents, F.expr(is_child), "left").select(*totals.columns, share)
 
 
+def drill_down(tables: Tables, path: Sequence[str]) -> DataFrame:
+    """Revenue and items in total and at each step along any path of mart columns."""
+    leaves = sold_items(tables, *path, "price").groupBy(*path).agg(*revenue_and_items())
+    return hierarchy_rollup(leaves, {column: column for column in path})
+
+
 def category_region_trend(tables: Tables) -> DataFrame:
     """Monthly revenue per category and region, gaps filled, with running sums and growth."""
     pair = ["product_category", "customer_region"]

@@ -41,7 +41,7 @@ def read_records(
     """
     files = Files(spark)
     if not files.exists(folder):
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"no delivery folder {folder}")
     lines = []
     for layout in layouts:
         pattern = f"{folder}/{manifest[layout.name]}"
@@ -64,9 +64,9 @@ def read_lines(
 
 def lines_to_records(lines: DataFrame) -> DataFrame:
     """Turn lines, still in the order they were read, into data records with their `line_no`."""
-    odd_quotes = F.expr("""(octet_length(record_text) - octet_length(replace(record_text, '"'))) % 2 = 1""")
+    quotes = F.octet_length("record_text") - F.octet_length(F.replace("record_text", F.lit('"')))
     lines, found = materialize_measured(
-        lines.withColumns({"read_order": F.monotonically_increasing_id(), "odd": odd_quotes}),
+        lines.withColumns({"read_order": F.monotonically_increasing_id(), "odd": quotes % 2 == 1}),
         odd_lines=F.count_if("odd"),
     )
     lines = _number_lines(lines)

@@ -15,9 +15,9 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.schema.layout import Layout
@@ -54,6 +54,8 @@ class Layer(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = (root or scratch_path(spark, "layer")).rstrip("/")
         self._files = Files(spark)
+        # Version files never change, so each is read once.
+        self._read_text = lru_cache(maxsize=64)(self._files.read_text)
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table as published now; later writes do not change the returned rows."""
@@ -72,7 +74,7 @@ class Layer(Mapping[str, DataFrame]):
     def version(self, table: str) -> Version | None:
         """The table's current version, or None if it was never published."""
         latest = self._files.last_match(f"{self.root}/{table}/_versions/*.json")
-        return Version(**json.loads(self._files.read_text(latest))) if latest else None
+        return Version(**json.loads(self._read_text(latest))) if latest else None
 
     def read_folders(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -84,8 +86,7 @@ class Layer(Mapping[str, DataFrame]):
     def table_sql(self, table: str) -> str:
         """The table as published now, as a subquery that any session can run."""
         version = self._published(table)
-        row_type = StructType.fromJson(version.schema).simpleString()
-        no_rows = f"SELECT inline(CAST(array() AS array<{row_type}>))"
+        no_rows = _no_rows_sql(StructType.fromJson(version.schema))
         parts = [f"SELECT * FROM parquet.`{self.root}/{table}/{part}`" for part in version.folders]
         return f"({' UNION ALL '.join(parts) or no_rows})"
 
@@ -157,4 +158,9 @@ class Layer(Mapping[str, DataFrame]):
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form the optimizer knows to be empty, so that joins to it cost nothing."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.sql(_no_rows_sql(schema))
+
+
+def _no_rows_sql(schema: StructType) -> str:
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
