@@ -38,6 +38,22 @@ def day_name(day: ColumnOrName) -> Column:
     return _english_name(day, "EEEE")
 
 
+def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
+    """All that the calendar says of a date. The week is the ISO week, the year the calendar's."""
+    return {
+        "year": F.year(day),
+        "quarter_no": F.quarter(day),
+        "quarter_name": F.concat(F.lit("Q"), F.quarter(day)),
+        "month_no": F.month(day),
+        "month_name": month_name(day),
+        "year_month": year_month(day),
+        "day_of_month": F.dayofmonth(day),
+        "day_name": day_name(day),
+        "week_of_year": F.weekofyear(day),
+        "is_weekend": F.weekday(day) >= 5,
+    }
+
+
 def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The array of all dates from `first` to `last`, both included."""
     numbers = F.sequence(F.unix_date(first), F.unix_date(last))

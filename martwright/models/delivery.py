@@ -112,7 +112,7 @@ class DeliveryModel:
     def train(cls, target: Target, delivered: DataFrame, store: Layer) -> DeliveryModel:
         """Fit to delivered shipments and store the model. With none to learn from, all score 0."""
         slowness = "log1p(greatest(delivery_days, 0)) - log1p(promised_days)"
-        delivered = delivered.withColumn("own", F.expr(slowness))
+        delivered = delivered.where(target.applies_to).withColumn("own", F.expr(slowness))
         records = delivered.groupBy("seller_id").agg(
             F.sum("own").alias("slowness"), F.count("own").alias("orders")
         )
@@ -138,12 +138,12 @@ class DeliveryModel:
         return cls(target, weights, store[f"{target.prediction}_sellers"])
 
     def predict(self, new_shipments: DataFrame) -> DataFrame:
-        """One prediction per order, beside its outcome if that is known yet."""
-        unseen = new_shipments.withColumn("own", F.lit(None).cast("double"))
+        """One prediction per order that the target applies to, beside its outcome if known."""
+        target = self.target
+        unseen = new_shipments.where(target.applies_to).withColumn("own", F.expr("double(NULL)"))
         weights = literal([self.weights[name] for name in FEATURES], "array<double>")
         products = F.zip_with("features", weights, lambda feature, weight: feature * weight)
         score = F.aggregate(products, F.lit(self.weights[_INTERCEPT]), lambda a, b: a + b)
-        target = self.target
         return (
             _order_features(unseen, self.seller_records, target.outcome)
             .withColumn("score", score)
@@ -153,7 +153,7 @@ class DeliveryModel:
 
 def backtest(tables: Tables, target: Target, cutoff: date, store: Layer) -> DataFrame:
     """Train on the orders delivered before `cutoff` and predict those purchased from then on."""
-    rows = materialize(shipments(tables).where(target.applies_to))
+    rows = materialize(shipments(tables))
     is_past = F.col("purchase_date") < cutoff
     known = rows.where(is_past & (F.col("delivered_date") < cutoff))
     return DeliveryModel.train(target, known, store).predict(rows.where(~is_past))

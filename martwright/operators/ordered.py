@@ -28,7 +28,8 @@ def with_next(
     A group is sorted by `slice_by`, typically a date, and then by `order`.
     """
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
-    sliced = rows.withColumns({"_slice": as_column(slice_by), "_own": F.struct(*carry)}).withColumns(
+    sliced = rows.withColumns({"_slice": as_column(slice_by), "_own": F.struct(*carry)})
+    sliced = sliced.withColumns(
         {"next": F.lead("_own").over(in_slice), "_first": F.first("_own").over(in_slice)}
     )
     # Rows that found their successor stay in their slice; the last rows of all slices meet.

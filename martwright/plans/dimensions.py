@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_key, day_name, month_name, year_month
+from martwright.functions.dates import calendar_attributes, date_key
 from martwright.functions.geo import finite, state_region
 from martwright.functions.products import (
     english_category,
@@ -17,7 +17,7 @@ from martwright.functions.text import clean_text, match_form
 from martwright.operators.ordered import with_next
 from martwright.schema.layout import Layout
 from martwright.schema.source import MILESTONES
-from martwright.schema.star import UNKNOWN, UNKNOWN_KEY
+from martwright.schema.star import DIM_DATE, UNKNOWN, UNKNOWN_KEY
 
 STANDARD_YEARS = (2016, 2019)
 
@@ -43,20 +43,8 @@ def calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     days = spark.range(first, last + 2, numPartitions=1).selectExpr(
         f"IF(id <= {last}, date_from_unix_date(int(id)), NULL) AS full_date"
     )
-    return days.select(
-        date_key("full_date").alias("date_key"),
-        "full_date",
-        F.year("full_date").alias("year"),
-        F.quarter("full_date").alias("quarter_no"),
-        F.concat(F.lit("Q"), F.quarter("full_date")).alias("quarter_name"),
-        F.month("full_date").alias("month_no"),
-        month_name("full_date").alias("month_name"),
-        year_month("full_date").alias("year_month"),
-        F.dayofmonth("full_date").alias("day_of_month"),
-        day_name("full_date").alias("day_name"),
-        F.weekofyear("full_date").alias("week_of_year"),
-        (F.weekday("full_date") >= 5).alias("is_weekend"),
-    )
+    described = days.withColumns(calendar_attributes("full_date"))
+    return described.withColumn("date_key", date_key("full_date")).select(DIM_DATE.columns)
 
 
 def calendar_years(orders: DataFrame, stored_calendar: DataFrame) -> tuple[int, int]:

@@ -1,6 +1,6 @@
 """Loading CSV records into typed tables, with a quarantine for the records that cannot go in."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,32 +35,32 @@ def load_files(
     strict: bool = False,
 ) -> None:
     """Replace the given tables with the contents of their CSV files in a delivery folder."""
-    load_records(target, read_records(target.spark, folder, layouts, manifest), layouts, strict)
+    records = read_records(target.spark, folder, layouts, manifest)
+    load_records(records, dict.fromkeys(layouts, target), strict)
 
 
-def load_records(
-    target: Layer, records: DataFrame, layouts: Sequence[Layout], strict: bool = False
-) -> None:
-    """Replace the given tables, and their quarantines, from a delivery's data records.
+def load_records(records: DataFrame, targets: Mapping[Layout, Layer], strict: bool = False) -> None:
+    """Replace each table, and its quarantine, in its layer from a delivery's data records.
 
     Each table is held to whatever its layout declares, so the flat files, which declare no
     constraints, only have to conform. In strict mode one rejected record fails the whole load
-    before any table is written.
+    before any table is written. Nothing is published until everything is written.
     """
-    judged = _judge_parents_first(records, layouts)
-    rejected = {layout: _rejected(rows, layout) for layout, rows in judged.items()}
+    vetted = _vet_parents_first(records, list(targets))
+    rejected = {layout: _rejected(rows, layout) for layout, rows in vetted.items()}
     if strict:
         faults = stack(rejected.values()).drop("record_text")
         require_none(faults, "the delivery has records that cannot be loaded", RejectedRecordsError)
 
-    tables = {layout.name: _loaded(rows, layout) for layout, rows in judged.items()}
-    tables |= {quarantine_table(layout): rows for layout, rows in rejected.items()}
-    drafts = run_all(target.spark, (partial(target.draft, *table) for table in tables.items()))
-    for draft in drafts:
-        target.publish(draft)
+    writes = []
+    for layout, layer in targets.items():
+        writes.append(partial(layer.draft, layout.name, _loaded(vetted[layout], layout)))
+        writes.append(partial(layer.draft, quarantine_table(layout), rejected[layout]))
+    for draft in run_all(records.sparkSession, writes):
+        draft.publish()
 
 
-def judge_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFrame:
+def vet_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFrame:
     """One table's typed data records, each with its `outcome`.
 
     All records that share a key are rejected, since nothing says which is right. `parents` holds
@@ -96,22 +96,22 @@ def load_summary(layer: Layer, layouts: Sequence[Layout]) -> DataFrame:
     return stack_labelled("table_name", {layout.name: counts(layout) for layout in layouts})
 
 
-def _judge_parents_first(records: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, DataFrame]:
-    judged: dict[Layout, DataFrame] = {}
+def _vet_parents_first(records: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, DataFrame]:
+    vetted: dict[Layout, DataFrame] = {}
 
-    def judge(layout: Layout) -> DataFrame:
+    def vet(layout: Layout) -> DataFrame:
         parents = [key.parent for key in layout.foreign_keys]
-        if absent := [parent.name for parent in parents if parent not in judged]:
+        if absent := [parent.name for parent in parents if parent not in vetted]:
             raise ValueError(f"{layout.name} must be loaded together with {', '.join(absent)}")
-        loaded = {parent.name: _loaded(judged[parent], parent) for parent in parents}
-        rows = judge_records(records, layout, loaded)
+        loaded = {parent.name: _loaded(vetted[parent], parent) for parent in parents}
+        rows = vet_records(records, layout, loaded)
         return materialize(rows) if layout.key else rows
 
     for depth in sorted({_depth(layout) for layout in layouts}):
         level = [layout for layout in layouts if _depth(layout) == depth]
-        results = run_all(records.sparkSession, (partial(judge, layout) for layout in level))
-        judged.update(zip(level, results, strict=True))
-    return judged
+        results = run_all(records.sparkSession, (partial(vet, layout) for layout in level))
+        vetted.update(zip(level, results, strict=True))
+    return vetted
 
 
 def _depth(layout: Layout) -> int:
@@ -124,9 +124,9 @@ def _reject(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
     return rows.withColumn("outcome", revised)
 
 
-def _loaded(judged: DataFrame, layout: Layout) -> DataFrame:
-    return judged.where("outcome = 'loaded'").select(layout.columns)
+def _loaded(vetted: DataFrame, layout: Layout) -> DataFrame:
+    return vetted.where("outcome = 'loaded'").select(layout.columns)
 
 
-def _rejected(judged: DataFrame, layout: Layout) -> DataFrame:
-    return judged.where("outcome != 'loaded'").drop(*layout.columns)
+def _rejected(vetted: DataFrame, layout: Layout) -> DataFrame:
+    return vetted.where("outcome != 'loaded'").drop(*layout.columns)

@@ -53,7 +53,7 @@ def dim_payment(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def dim_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the order statuses, then append those of the nightly feed, showing which run added each."""
+    """Load the order statuses, then append the nightly feed's, showing which run added each."""
     tables, warehouse = Extracts(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.load_statuses(tables["market_orders"])
     merge = warehouse.load_statuses(tables["order_updates"])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from martwright.errors import SchemaError
 from martwright.schema.layout import ForeignKey
 from martwright.schema.star import FACT_ORDER_ITEM, UNKNOWN_KEY
 from martwright.sources.extracts import Tables
@@ -80,17 +81,17 @@ class StarView:
     def sql(self) -> str:
         """The query, with a `{placeholder}` for each table."""
         sources = dict(_FACT_COLUMNS)
-        joins = []
+        joins = ["{fact_order_item} fact"]
         for key in self._keys:
             role = key.column.removesuffix("_key") + "_dim"
             sources |= {flat: f"{role}.{stored}" for flat, stored in ATTRIBUTES[key.column].items()}
             condition = f"{role}.{key.parent_column} = fact.{key.column}"
             joins.append(f"JOIN {{{key.parent.name}}} {role} ON {condition}")
         if unknown := [column for column in self.columns if column not in sources]:
-            raise ValueError(f"the star schema has no {', '.join(unknown)}; read staging instead")
+            raise SchemaError(f"the star schema has no {', '.join(unknown)}; read staging instead")
         selected = ", ".join(f"{sources[column]} AS {column}" for column in self.columns)
         condition = _FACT_COLUMNS["is_delivered"] if self.delivered_only else "true"
-        return f"SELECT {selected} FROM {{fact_order_item}} fact {' '.join(joins)} WHERE {condition}"
+        return f"SELECT {selected} FROM {' '.join(joins)} WHERE {condition}"
 
     @property
     def _keys(self) -> list[ForeignKey]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import calendar_attributes
 from martwright.functions.geo import state_region
 from martwright.functions.orders import delivery_measures, item_measures, late_flag
 from martwright.functions.products import english_category, weight_class
@@ -51,6 +52,8 @@ def sold_items(tables: Tables, *columns: str) -> DataFrame:
         .join(products, "product_id")
     )
     orders, buyers = dated_orders(tables["market_orders"]), _side(buyers, "customer")
+    if wanted & {"year", "quarter_name", "month_name", "year_month"}:
+        orders = orders.withColumns(calendar_attributes("purchase_date"))
     with_payment = wanted & {"payment_type", "payment_installments"}
     if not with_payment and "review_score" not in wanted:
         return items.join(orders, "order_id").join(buyers, "customer_id").select(*columns)

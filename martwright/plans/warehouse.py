@@ -113,7 +113,7 @@ class Warehouse(Layer):
             log.warning(problem)
         return self._store(merge)
 
-    def load_items(self, staging: Tables) -> DataFrame:
+    def load_items(self, staging: Tables) -> None:
         """Replace the item fact, unless the new rows break its grain or a foreign key."""
         layout = FACT_ORDER_ITEM
         draft = self.draft(layout.name, facts.order_item_rows(staging, self))
@@ -122,7 +122,7 @@ class Warehouse(Layer):
             lambda: require_foreign_keys(draft.rows, layout, self),
         ]
         run_all(self.spark, checks)
-        return self.publish(draft)
+        draft.publish()
 
     def load_fulfillment(self, orders: DataFrame) -> Merge:
         """Merge order states into the snapshot, after adding their statuses to the dimension."""

@@ -32,7 +32,7 @@ STATE_FAULTS = {
 
 
 def milestone_faults(orders: DataFrame) -> DataFrame:
-    """Each way in which an order's milestones are missing, out of sequence or against its status."""
+    """Each milestone of an order that is missing, out of sequence or at odds with its status."""
     checks = []
     for fault, (milestone, earlier) in SEQUENCE_FAULTS.items():
         early = seconds_between(milestone, earlier)

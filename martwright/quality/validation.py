@@ -75,7 +75,8 @@ def delivery_checks(warehouse: Tables, sources: Tables) -> DataFrame:
     figures = {"delivered_items": "count(delivery_days)", "avg_delivery_days": _MEAN_DAYS}
     items = sources["order_items"].join(sources["market_orders"], "order_id")
     days = items.selectExpr(f"datediff({DELIVERED}, {PURCHASED}) AS delivery_days")
-    return _compare([_figures(warehouse["fact_order_item"], **figures)], [_figures(days, **figures)])
+    actual = _figures(warehouse["fact_order_item"], **figures)
+    return _compare([actual], [_figures(days, **figures)])
 
 
 def unknown_checks(warehouse: Tables) -> DataFrame:

@@ -5,7 +5,7 @@ WITH centred AS (
            median(lng) OVER (PARTITION BY zip_code_prefix) AS median_lng
     FROM geolocation
     WHERE zip_code_prefix IS NOT NULL AND isfinite(lat) AND isfinite(lng)
-), judged AS (
+), vetted AS (
     SELECT *, sin(radians(lat)) * sin(radians(median_lat))
               + cos(radians(lat)) * cos(radians(median_lat)) * cos(radians(lng - median_lng))
               < cos(100 / 6371) AS stray
@@ -14,5 +14,5 @@ WITH centred AS (
 SELECT zip_code_prefix, count(*) AS points, median_lat, median_lng,
        count(*) FILTER (stray) AS outliers, avg(lat) FILTER (NOT stray) AS clean_lat,
        avg(lng) FILTER (NOT stray) AS clean_lng
-FROM judged
+FROM vetted
 GROUP BY ALL

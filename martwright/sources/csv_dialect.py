@@ -92,8 +92,8 @@ def field_faults(records: DataFrame, layouts: Sequence[Layout] = STAGED_TABLES)
         WHEN length(text) > rule.width THEN 'too_long'
         WHEN {bad_value} THEN 'bad_value'
     END"""
-    judged = cells.selectExpr("* EXCEPT (text, rule)", "rule.column_name", f"{fault} AS fault")
-    return judged.where("fault IS NOT NULL")
+    vetted = cells.selectExpr("* EXCEPT (text, rule)", "rule.column_name", f"{fault} AS fault")
+    return vetted.where("fault IS NOT NULL")
 
 
 def _unquote(field: Column) -> Column:

@@ -11,6 +11,8 @@ Readers follow the highest number and therefore never see a half-written table.
 writer at a time. Nothing is deleted here: `unused_folders` lists what a retention job may remove.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
 from collections.abc import Iterator, Mapping
@@ -42,10 +44,19 @@ class Version:
 class Draft:
     """Rows that are written, and can be checked, but that no reader of the table sees yet."""
 
+    layer: Layer
     table: str
     folder: str
     rows: DataFrame
 
+    def publish(self, append: bool = False, batch: int | None = None) -> None:
+        """Make the rows the table's content, or with `append` an addition to it.
+
+        A stream passes its micro-batch number. A batch that the table already holds is ignored,
+        so one that is replayed after a stop takes effect exactly once.
+        """
+        self.layer.add_version(self.table, self.rows.schema, [self.folder], append, batch)
+
 
 class Layer(Mapping[str, DataFrame]):
     """The tables under `root` by name. Without a root, they last as long as the application."""
@@ -98,35 +109,23 @@ class Layer(Mapping[str, DataFrame]):
 
     def reset(self, layout: Layout) -> None:
         """Publish the table empty, whether or not it exists."""
-        self._add_version(layout.name, self.version(layout.name), layout.schema, [])
+        self.add_version(layout.name, layout.schema, folders=[])
 
     def draft(self, table: str, rows: DataFrame) -> Draft:
         """Write rows for a table without publishing them."""
         folder = f"data-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{table}/{folder}")
-        return Draft(table, folder, self.read_folders(table, [folder], rows.schema))
-
-    def publish(self, draft: Draft, append: bool = False, batch: int | None = None) -> None:
-        """Make a draft the table's content, or with `append` an addition to it.
-
-        A stream passes its micro-batch number. A batch that the table already holds is ignored,
-        so one that is replayed after a stop takes effect exactly once.
-        """
-        current = self.version(draft.table)
-        if current and current.holds(batch):
-            return
-        kept = current.folders if current and append else []
-        self._add_version(draft.table, current, draft.rows.schema, [*kept, draft.folder], batch)
+        return Draft(self, table, folder, self.read_folders(table, [folder], rows.schema))
 
     def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Replace the table's content, creating it if need be; return the rows as read back."""
         draft = self.draft(table, rows)
-        self.publish(draft, batch=batch)
+        draft.publish(batch=batch)
         return draft.rows
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to the table, creating it if need be, without rewriting what it holds."""
-        self.publish(self.draft(table, rows), append=True, batch=batch)
+        self.draft(table, rows).publish(append=True, batch=batch)
 
     def unused_folders(self, table: str) -> list[str]:
         """Data folders outside the current version: superseded, failed or still being written."""
@@ -135,25 +134,32 @@ class Layer(Mapping[str, DataFrame]):
         found = self._files.matches(f"{self.root}/{table}/data-*")
         return [path for path in found if path.rpartition("/")[2] not in used]
 
-    def _published(self, table: str) -> Version:
-        version = self.version(table)
-        if version is None:
-            raise KeyError(f"no table {table} in {self.root}")
-        return version
-
-    def _add_version(
+    def add_version(
         self,
         table: str,
-        previous: Version | None,
         schema: StructType,
         folders: list[str],
+        append: bool = False,
         batch: int | None = None,
     ) -> None:
-        if previous and batch is None:
-            batch = previous.batch
-        number = previous.number + 1 if previous else 1
-        text = json.dumps(asdict(Version(number, schema.jsonValue(), folders, batch)))
-        self._files.create_text(f"{self.root}/{table}/_versions/{number:010d}.json", text)
+        """Publish written folders as the table's next version, unless it holds that batch."""
+        current = self.version(table) or Version(0, {}, [])
+        if current.holds(batch):
+            return
+        following = Version(
+            number=current.number + 1,
+            schema=schema.jsonValue(),
+            folders=current.folders + folders if append else folders,
+            batch=current.batch if batch is None else batch,
+        )
+        path = f"{self.root}/{table}/_versions/{following.number:010d}.json"
+        self._files.create_text(path, json.dumps(asdict(following)))
+
+    def _published(self, table: str) -> Version:
+        version = self.version(table)
+        if version is None:
+            raise KeyError(f"no table {table} in {self.root}")
+        return version
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

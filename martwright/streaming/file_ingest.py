@@ -59,7 +59,7 @@ def _stage(staging: Layer, lines: DataFrame, batch: int) -> None:
     staged = {draft.table: draft.rows.select("file_name") for draft in accepted}
     log = staging.draft(LOAD_LOG.name, _log(stack_labelled("target_table", staged), refused.rows))
     for draft in [*drafts, log]:
-        staging.publish(draft, append=True, batch=batch)
+        draft.publish(append=True, batch=batch)
 
 
 def _log(staged: DataFrame, rejected: DataFrame) -> DataFrame:

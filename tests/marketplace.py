@@ -21,7 +21,7 @@ AMOUNTS = [Decimal(text) for text in ("0.00", "10.00", "10.00", "19.99", "250.50
 MESSAGES = [
     "ótimo produto, chegou",
     'Péssimo\r\n"atraso" chegou 😡',
-    "ótimo\\produto",
+    "o\N{COMBINING ACUTE ACCENT}timo\\produto",
     '\n",\n\n',
     "12 34",
     "  ",
@@ -31,7 +31,8 @@ DEGREES = [-23.5, -23.5, -23.6, -22.9, -3.1, -46.6, 0.0, 21.0, math.nan, math.in
 
 # Deliberately corrupted fields for the CSV records.
 BAD_FIELDS = ["", '""', "NULL", "2.5", "1.234", "+1", "1e400", "-1e-5", "2147483648", "007"]
-BAD_FIELDS += ["2018-02-30 00:00:00", "2018-01-01", "x" * 101, 'a"b', '"a"b', '"open', "a,b", "a\nb"]
+BAD_FIELDS += ["2018-02-30 00:00:00", "2018-01-01", "x" * 101]
+BAD_FIELDS += ['a"b', '"a"b', '"open', "a,b", "a\nb"]
 
 
 def awkward_tables(seed: int, orders: int = 160) -> dict[str, list[tuple]]:
@@ -138,7 +139,7 @@ def _csv_records(tables: dict[str, list[tuple]], rng: random.Random) -> list[tup
         if layout.name == "sellers":
             rows = rows[1:] + [(f"s{number}", "20000", "Rio", "rj") for number in (20, 21, 22)]
         for fancy, part in enumerate([rows[::2], rows[1::2] + rows[:1]]):
-            lines = ["﻿" * fancy + csv_line(tuple(layout.columns), bool(fancy))]
+            lines = ["\N{BYTE ORDER MARK}" * fancy + csv_line(tuple(layout.columns), bool(fancy))]
             for row in part:
                 fields = [_csv_field(value, bool(fancy)) for value in row]
                 if rng.random() < 0.15:

@@ -19,8 +19,10 @@ Rows = Iterable[Sequence | Mapping]
 
 
 def arrow_table(schema: StructType, rows: Rows) -> pa.Table:
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+    def by_name(row: Sequence | Mapping) -> Mapping:
+        return row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+
+    return pa.Table.from_pylist([by_name(row) for row in rows], to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, schema: Layout | str, rows: Rows) -> DataFrame:
