@@ -5,6 +5,10 @@ class LoadError(Exception):
     """A load refused its input; the table it was loading is as it was before."""
 
 
+class MissingTableError(LoadError, KeyError):
+    """A folder does not hold a table that is asked of it."""
+
+
 class SchemaError(LoadError):
     """A source lacks a declared column or holds it under another type."""
 

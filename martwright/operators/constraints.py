@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import ConstraintError, LoadError
-from martwright.operators.sets import stack_labelled
+from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 
 EXAMPLES_IN_ERROR = 5
@@ -28,21 +28,23 @@ def foreign_key_usage(
 ) -> DataFrame:
     """Each non-null `value` of each `key_column`, with its `row_count` and whether it `is_orphan`.
 
-    All foreign keys are counted in one scan and one shuffle before any parent is joined.
+    Used values and parents' keys meet in one aggregate rather than in a join per foreign key, so
+    all are checked with one scan and one shuffle, in which a hot value is one row per task.
     """
     columns = [key.column for key in layout.foreign_keys]
-    used = (
-        rows.unpivot([], columns, "key_column", "value")
-        .where("value IS NOT NULL")
+    used = rows.unpivot([], columns, "key_column", "value").where("value IS NOT NULL")
+    members = [
+        parents[key.parent.name].selectExpr(
+            f"'{key.column}' AS key_column", f"{key.parent_column} AS value", "false AS is_use"
+        )
+        for key in layout.foreign_keys
+    ]
+    return (
+        stack([used.withColumn("is_use", F.lit(True)), *members])
         .groupBy("key_column", "value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.count_if("is_use").alias("row_count"), F.bool_and("is_use").alias("is_orphan"))
+        .where("row_count > 0")
     )
-    members = {
-        key.column: parents[key.parent.name].selectExpr(f"{key.parent_column} AS value")
-        for key in layout.foreign_keys
-    }
-    known = stack_labelled("key_column", members).distinct().withColumn("is_orphan", F.lit(False))
-    return used.join(known, ["key_column", "value"], "left").fillna({"is_orphan": True})
 
 
 def require_none(

@@ -12,6 +12,7 @@ within 0.1% plus 1e-6 of the true minimum.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import enrich
 from martwright.operators.sets import stack
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measured
@@ -80,7 +81,7 @@ def _search_small_groups(sites: DataFrame, searches: DataFrame, key: str, limit:
     # The search is heavy for its bytes, so keep all partitions instead of letting them coalesce.
     partitions = shuffle_partitions(sites.sparkSession)
     searched = (
-        sites.join(small, key, "left_semi")
+        enrich(sites, small, [key], "left_semi")
         .repartition(partitions, key)
         .groupBy(key)
         .agg(F.collect_list(F.struct("x", "y", "weight")).alias("sites"))
@@ -93,7 +94,7 @@ def _search_small_groups(sites: DataFrame, searches: DataFrame, key: str, limit:
 def _step_distributed(sites: DataFrame, searches: DataFrame, key: str) -> DataFrame:
     trials = searches.withColumn("trial", _trial(F.col("state")))
     sums = (
-        sites.join(trials.select(key, "trial", "smoothing"), key)
+        enrich(sites, trials.select(key, "trial", "smoothing"), [key], "inner")
         .withColumn("offset", _offset(F.struct("x", "y", "weight"), F.col("trial")))
         .groupBy(key)
         .agg(*(F.sum(term).alias(name) for name, term in _terms(F.col("offset")).items()))
@@ -118,7 +119,7 @@ def _terms(offset: Column) -> dict[str, Column]:
     dx, dy, r, weight = offset.dx, offset.dy, offset.r, offset.weight
     ux, uy, stiffness = dx / r, dy / r, weight / r
     return {
-        "distance": weight * F.hypot(dx, dy),
+        "distance": weight * F.sqrt(dx * dx + dy * dy),
         "cost": weight * r,
         "pull_x": weight * ux,
         "pull_y": weight * uy,

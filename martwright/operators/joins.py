@@ -26,12 +26,15 @@ def optional_key(rows: DataFrame, dimension: DataFrame, layout: Layout) -> DataF
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, which may be skewed on `on`, to a lookup that was aggregated by `on`.
+    """Join rows that may be skewed on `on`, just before or after an aggregate by `on`.
 
-    Spark would run such a join in the stage that finishes the aggregate, where it can neither see
-    the lookup's final size nor split a hot key. Redistributing the lookup first restores both.
+    Spark would let such a join share the aggregate's shuffle, and then it can neither split a hot
+    key nor see the lookup's final size. Joining on the key's hash as well changes no result, but
+    gives the join a shuffle of its own.
     """
-    return rows.join(lookup.repartition(F.xxhash64(*on)), list(on), how)
+    hashed = {"_key_hash": F.xxhash64(*on)}
+    joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*hashed, *on], how)
+    return joined.drop(*hashed)
 
 
 def unmatched(values: DataFrame, partners: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from martwright.functions.products import (
 from martwright.functions.text import clean_text, match_form
 from martwright.operators.ordered import with_next
 from martwright.schema.layout import Layout
-from martwright.schema.source import MILESTONES
+from martwright.schema.source import MILESTONES, PURCHASED
 from martwright.schema.star import DIM_DATE, UNKNOWN, UNKNOWN_KEY
 
 STANDARD_YEARS = (2016, 2019)
@@ -61,8 +61,8 @@ def unknown_member(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def lookup_members(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct cleaned, non-null values of a column, such as the payment types."""
-    return rows.select(clean_text(column).alias(column)).dropna().distinct()
+    """The distinct cleaned values of a column, such as the payment types."""
+    return rows.select(clean_text(column).alias(column)).distinct()
 
 
 def with_translation(products: DataFrame, translations: DataFrame) -> DataFrame:
@@ -110,9 +110,11 @@ def customer_addresses(customers: DataFrame) -> DataFrame:
     return _cleaned_addresses(customers, "customer", "customer_id", PERSON)
 
 
-def located(addresses: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add the address's region and its zip's coordinates, which are null for an unknown zip."""
+def located(addresses: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """Add the address's region, and its zip's coordinates if `positions` has them."""
     with_region = addresses.withColumn("region", state_region("state"))
+    if positions is None:
+        return with_region.selectExpr("*", "double(NULL) AS latitude", "double(NULL) AS longitude")
     return with_region.join(positions, "zip_code_prefix", "left")
 
 
@@ -121,7 +123,7 @@ def first_seen(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     These are the versions of the customer dimension. Returning to an address opens no new one.
     """
-    purchases = orders.select("customer_id", F.to_date("order_purchase_timestamp").alias("day"))
+    purchases = orders.select("customer_id", F.to_date(PURCHASED).alias("day"))
     return (
         customer_addresses(customers)
         .join(purchases, "customer_id")

@@ -38,6 +38,7 @@ def order_item_rows(staging: Tables, dimensions: Tables) -> DataFrame:
         .withColumns(
             {
                 "order_status": clean_text("order_status"),
+                "purchase_year": F.zeroifnull(F.year(PURCHASED)),
                 "purchase_date_key": date_key(PURCHASED),
                 "delivered_date_key": date_key(DELIVERED),
                 "estimated_date_key": date_key(ESTIMATED),

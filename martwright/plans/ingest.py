@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import RejectedRecordsError
@@ -16,7 +16,7 @@ from martwright.sources.csv_dialect import typed_records
 from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest, read_records
 from martwright.sources.extracts import Tables
 from martwright.sources.layer import Layer
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_step
 
 # A record gets the first outcome that applies.
 OUTCOMES = ("nonconforming", "missing", "duplicate", "orphan", "loaded")
@@ -35,29 +35,24 @@ def load_files(
     strict: bool = False,
 ) -> None:
     """Replace the given tables with the contents of their CSV files in a delivery folder."""
-    records = read_records(target.spark, folder, layouts, manifest)
-    load_records(records, dict.fromkeys(layouts, target), strict)
+    load_delivery(target.spark, folder, dict.fromkeys(layouts, target), manifest, strict)
 
 
-def load_records(records: DataFrame, targets: Mapping[Layout, Layer], strict: bool = False) -> None:
-    """Replace each table, and its quarantine, in its layer from a delivery's data records.
+def load_delivery(
+    spark: SparkSession,
+    folder: str,
+    targets: Mapping[Layout, Layer],
+    manifest: Manifest = DEFAULT_MANIFEST,
+    strict: bool = False,
+) -> None:
+    """Replace each table, and its quarantine, in its own layer from a delivery's CSV files.
 
     Each table is held to whatever its layout declares, so the flat files, which declare no
     constraints, only have to conform. In strict mode one rejected record fails the whole load
     before any table is written. Nothing is published until everything is written.
     """
-    vetted = _vet_parents_first(records, list(targets))
-    rejected = {layout: _rejected(rows, layout) for layout, rows in vetted.items()}
-    if strict:
-        faults = stack(rejected.values()).drop("record_text")
-        require_none(faults, "the delivery has records that cannot be loaded", RejectedRecordsError)
-
-    writes = []
-    for layout, layer in targets.items():
-        writes.append(partial(layer.draft, layout.name, _loaded(vetted[layout], layout)))
-        writes.append(partial(layer.draft, quarantine_table(layout), rejected[layout]))
-    for draft in run_all(records.sparkSession, writes):
-        draft.publish()
+    with scratch_step(spark):
+        _load_records(read_records(spark, folder, list(targets), manifest), targets, strict)
 
 
 def vet_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFrame:
@@ -96,6 +91,21 @@ def load_summary(layer: Layer, layouts: Sequence[Layout]) -> DataFrame:
     return stack_labelled("table_name", {layout.name: counts(layout) for layout in layouts})
 
 
+def _load_records(records: DataFrame, targets: Mapping[Layout, Layer], strict: bool) -> None:
+    vetted = _vet_parents_first(records, list(targets))
+    rejected = {layout: _rejected(rows, layout) for layout, rows in vetted.items()}
+    if strict:
+        faults = stack(rejected.values()).drop("record_text")
+        require_none(faults, "the delivery has records that cannot be loaded", RejectedRecordsError)
+
+    writes = []
+    for layout, layer in targets.items():
+        writes.append(partial(layer.draft, layout.name, _loaded(vetted[layout], layout)))
+        writes.append(partial(layer.draft, quarantine_table(layout), rejected[layout]))
+    for draft in run_all(records.sparkSession, writes):
+        draft.publish()
+
+
 def _vet_parents_first(records: DataFrame, layouts: Sequence[Layout]) -> dict[Layout, DataFrame]:
     vetted: dict[Layout, DataFrame] = {}
 

@@ -112,7 +112,7 @@ def fact_order_item(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load the dimensions and the item fact, and show the fact through its dimension keys."""
     shown = [name for own in FACT_ORDER_ITEM.columns for name in _BUSINESS_KEYS.get(own, [own])]
     fact = StarView(shown).read(load_warehouse(spark, data_dir, out_dir))
-    return fact.withColumnRenamed("customer_zip", "zip_code_prefix")
+    return fact.withColumnRenamed("customer_zip", "zip_code_prefix").drop("purchase_year")
 
 
 def fact_order_fulfillment(

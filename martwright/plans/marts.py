@@ -86,6 +86,9 @@ class StarView:
             role = key.column.removesuffix("_key") + "_dim"
             sources |= {flat: f"{role}.{stored}" for flat, stored in ATTRIBUTES[key.column].items()}
             condition = f"{role}.{key.parent_column} = fact.{key.column}"
+            if key.column == "purchase_date_key":
+                # Always true, but it lets a filter on the calendar skip the fact's other years.
+                condition += f" AND int({role}.date_key DIV 10000) = fact.purchase_year"
             joins.append(f"JOIN {{{key.parent.name}}} {role} ON {condition}")
         if unknown := [column for column in self.columns if column not in sources]:
             raise SchemaError(f"the star schema has no {', '.join(unknown)}; read staging instead")

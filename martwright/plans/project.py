@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import total
 from martwright.plans import dimensions
-from martwright.plans.ingest import load_files, load_records, load_summary
+from martwright.plans.ingest import load_delivery, load_files, load_summary
 from martwright.plans.marts import publish_mart
 from martwright.plans.staging import reload_staging, stage_database
 from martwright.plans.warehouse import Warehouse
@@ -21,7 +21,7 @@ from martwright.schema.source import (
 )
 from martwright.schema.star import DIM_SELLER, STAR_TABLES, UNKNOWN
 from martwright.session import run_all
-from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest, read_records
+from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest
 from martwright.sources.database import Database
 from martwright.sources.layer import Layer
 from martwright.sources.scratch import materialize, scratch_path
@@ -61,7 +61,7 @@ class Project:
         """
         targets = dict.fromkeys(DATABASE_TABLES, self.source)
         targets |= dict.fromkeys(FLAT_FILE_TABLES, self.staging)
-        load_records(read_records(self.spark, input_dir, manifest=manifest), targets, strict)
+        load_delivery(self.spark, input_dir, targets, manifest, strict)
         reload_staging(self.staging, self.source, DATABASE_TABLES)
 
     def ingest_summary(self) -> DataFrame:

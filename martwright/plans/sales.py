@@ -8,6 +8,7 @@ from martwright.functions.geo import state_region
 from martwright.functions.orders import delivery_measures, item_measures, late_flag
 from martwright.functions.products import english_category, weight_class
 from martwright.functions.text import clean_text
+from martwright.operators.joins import enrich
 from martwright.plans import dimensions
 from martwright.plans.marts import StarView
 from martwright.plans.orders import payments_per_order, reviews_per_order
@@ -22,50 +23,34 @@ COORDINATES = ("seller_latitude", "seller_longitude", "customer_latitude", "cust
 def sold_items(tables: Tables, *columns: str) -> DataFrame:
     """The given columns of every item whose order, customer, product and seller exist.
 
-    Given a loaded warehouse, this reads the star schema. Given staged tables, it derives the same
-    rows by business key, so that a report needs no load; payments, reviews, translations and
-    coordinates are then read only if a column comes from them.
+    Given a loaded warehouse, this reads the star schema, which is far cheaper. Given staged
+    tables, it derives the same rows, so that a report needs no load.
     """
     if FACT_ORDER_ITEM.name in tables:
         return StarView(columns).read(tables)
+    return staged_items(tables, *columns)
 
-    wanted = set(columns)
-    products = tables["products"].withColumnRenamed("product_weight_g", "weight_g")
-    if "weight_class" in wanted:
-        products = products.withColumn("weight_class", weight_class("weight_g"))
-    if "product_category" in wanted:
-        products = dimensions.with_translation(products, tables["category_translation"])
-        category = english_category("product_category_name", "translation")
-        products = products.withColumn("product_category", category)
 
+def staged_items(tables: Tables, *columns: str) -> DataFrame:
+    """The sold items, joined together from staged tables by business key.
+
+    Payments, reviews, translations and coordinates are read only if a column comes from them.
+    """
+    wanted = set(columns)
     buyers = dimensions.customer_addresses(tables["order_customers"])
     sellers = dimensions.seller_addresses(tables["sellers"])
     if wanted.intersection(COORDINATES):
         positions = materialize(dimensions.zip_positions(tables["geolocation"]))
         buyers = buyers.join(positions, "zip_code_prefix", "left")
         sellers = sellers.join(positions, "zip_code_prefix", "left")
-
     items = (
         tables["order_items"]
         .withColumns(item_measures("order_item_id", "price", "freight_value"))
         .join(_side(sellers, "seller"), "seller_id")
-        .join(products, "product_id")
+        .join(_described_products(tables, wanted), "product_id")
     )
-    orders, buyers = dated_orders(tables["market_orders"]), _side(buyers, "customer")
-    if wanted & {"year", "quarter_name", "month_name", "year_month"}:
-        orders = orders.withColumns(calendar_attributes("purchase_date"))
-    with_payment = wanted & {"payment_type", "payment_installments"}
-    if not with_payment and "review_score" not in wanted:
-        return items.join(orders, "order_id").join(buyers, "customer_id").select(*columns)
-
-    if with_payment:
-        orders = orders.join(payments_per_order(tables["order_payments"]), "order_id", "left")
-        orders = orders.fillna({"payment_type": UNKNOWN})
-    if "review_score" in wanted:
-        orders = orders.join(reviews_per_order(tables["order_reviews"]), "order_id", "left")
-    # Joining the customers in between gives the orders a fresh exchange on their way to the items,
-    # which adaptive execution needs in order to split an order with very many items.
-    return items.join(orders.join(buyers, "customer_id"), "order_id").select(*columns)
+    ordered = enrich(items, _described_orders(tables, wanted), ["order_id"], "inner")
+    return ordered.join(_side(buyers, "customer"), "customer_id").select(*columns)
 
 
 def delivered_items(tables: Tables, *columns: str) -> DataFrame:
@@ -98,6 +83,29 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     ).withColumn("is_late", late_flag("delivery_delay_days"))
 
 
+def _described_orders(tables: Tables, wanted: set[str]) -> DataFrame:
+    orders = dated_orders(tables["market_orders"])
+    if wanted & {"year", "quarter_name", "month_name", "year_month"}:
+        orders = orders.withColumns(calendar_attributes("purchase_date"))
+    if wanted & {"payment_type", "payment_installments"}:
+        orders = orders.join(payments_per_order(tables["order_payments"]), "order_id", "left")
+        orders = orders.fillna({"payment_type": UNKNOWN})
+    if "review_score" in wanted:
+        orders = orders.join(reviews_per_order(tables["order_reviews"]), "order_id", "left")
+    return orders
+
+
+def _described_products(tables: Tables, wanted: set[str]) -> DataFrame:
+    products = tables["products"].withColumnRenamed("product_weight_g", "weight_g")
+    if "weight_class" in wanted:
+        products = products.withColumn("weight_class", weight_class("weight_g"))
+    if "product_category" in wanted:
+        products = dimensions.with_translation(products, tables["category_translation"])
+        category = english_category("product_category_name", "translation")
+        products = products.withColumn("product_category", category)
+    return products
+
+
 def _side(addresses: DataFrame, side: str) -> DataFrame:
     """Name address columns after the side of the sale they describe."""
     names = {name: f"{side}_{name}" for name in ("city", "state", "latitude", "longitude")}

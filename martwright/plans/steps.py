@@ -191,7 +191,8 @@ def undated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned payment types that the staged payments hold."""
-    return dimensions.lookup_members(Extracts(spark, data_dir)["order_payments"], "payment_type")
+    payments = Extracts(spark, data_dir)["order_payments"]
+    return dimensions.lookup_members(payments, "payment_type").dropna()
 
 
 def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,11 +210,10 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each item's product and seller key."""
-    tables = Extracts(spark, data_dir).without("geolocation")
-    positions = dimensions.zip_positions(tables["geolocation"])
+    tables = Extracts(spark, data_dir)
     members = {
         DIM_PRODUCT: _product_members(tables, "products"),
-        DIM_SELLER: dimensions.located(dimensions.seller_addresses(tables["sellers"]), positions),
+        DIM_SELLER: dimensions.located(dimensions.seller_addresses(tables["sellers"])),
     }
     items = tables["order_items"]
     for layout, rows in members.items():
@@ -223,10 +223,9 @@ def required_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key of the customer version that has each order's own address."""
-    tables = Extracts(spark, data_dir).without("geolocation")
+    tables = Extracts(spark, data_dir)
     customers, orders = tables["order_customers"], tables["market_orders"]
-    positions = dimensions.zip_positions(tables["geolocation"])
-    versions = Warehouse(spark).load_customers(customers, orders, positions).inserted
+    versions = Warehouse(spark).load_customers(customers, orders).inserted
     buyers = required_key(dimensions.customer_addresses(customers), versions, DIM_CUSTOMER)
     return orders.join(buyers, "customer_id").select("order_id", "customer_key")
 
@@ -272,12 +271,11 @@ def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the address versions that the nightly feed would open or close."""
-    tables, warehouse = Extracts(spark, data_dir).without("geolocation"), Warehouse(spark)
+    tables, warehouse = Extracts(spark, data_dir), Warehouse(spark)
     customers, orders = tables["order_customers"], tables["market_orders"]
-    positions = dimensions.zip_positions(tables["geolocation"])
-    warehouse.load_customers(customers, orders, positions)
+    warehouse.load_customers(customers, orders)
     later = with_updates(orders, tables["order_updates"])
-    changes = warehouse.load_customers(customers, later, positions).changes
+    changes = warehouse.load_customers(customers, later).changes
     return changes.drop("region", "latitude", "longitude")
 
 

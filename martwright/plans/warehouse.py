@@ -24,7 +24,7 @@ from martwright.schema.star import (
 from martwright.session import run_all
 from martwright.sources.extracts import Extracts, Tables
 from martwright.sources.layer import Layer
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_step
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,8 @@ class Warehouse(Layer):
             lambda: self.load_statuses(orders),
             lambda: self.load_products(staging["products"], staging["category_translation"]),
         ]
-        run_all(self.spark, loads)
+        with scratch_step(self.spark):
+            run_all(self.spark, loads)
 
     def reset(self, layout: Layout) -> None:
         """Publish the table empty, or a lookup dimension with only its unknown member."""
@@ -77,11 +78,11 @@ class Warehouse(Layer):
 
     def load_payment_types(self, payments: DataFrame) -> Merge:
         """Append the payment types that are not stored yet."""
-        members = dimensions.lookup_members(payments, "payment_type")
+        members = dimensions.lookup_members(payments, "payment_type").dropna()
         return self._store(insert_if_new(self.stored(DIM_PAYMENT), members, DIM_PAYMENT))
 
     def load_statuses(self, orders: DataFrame) -> Merge:
-        """Append the order statuses that are not stored yet."""
+        """Append the order statuses that are not stored yet. An order without one is refused."""
         members = dimensions.lookup_members(orders, "order_status")
         return self._store(insert_if_new(self.stored(DIM_ORDER_STATUS), members, DIM_ORDER_STATUS))
 
@@ -90,13 +91,17 @@ class Warehouse(Layer):
         members = dimensions.product_members(products, translations)
         return self._store(scd1_merge(self.stored(DIM_PRODUCT), members, DIM_PRODUCT))
 
-    def load_sellers(self, sellers: DataFrame, positions: DataFrame) -> Merge:
+    def load_sellers(self, sellers: DataFrame, positions: DataFrame | None = None) -> Merge:
         """Insert new sellers and overwrite the address and coordinates of known ones."""
         members = dimensions.located(dimensions.seller_addresses(sellers), positions)
         return self._store(scd1_merge(self.stored(DIM_SELLER), members, DIM_SELLER))
 
     def load_customers(
-        self, customers: DataFrame, orders: DataFrame, positions: DataFrame, strict: bool = False
+        self,
+        customers: DataFrame,
+        orders: DataFrame,
+        positions: DataFrame | None = None,
+        strict: bool = False,
     ) -> Merge:
         """Insert new address versions and revise the validity of stored ones.
 
@@ -116,10 +121,11 @@ class Warehouse(Layer):
     def load_items(self, staging: Tables) -> None:
         """Replace the item fact, unless the new rows break its grain or a foreign key."""
         layout = FACT_ORDER_ITEM
-        draft = self.draft(layout.name, facts.order_item_rows(staging, self))
+        draft = self.draft(layout.name, facts.order_item_rows(staging, self), layout.partition_by)
+        rows = draft.read()
         checks = [
-            lambda: require_grain(draft.rows, layout.key, layout.required),
-            lambda: require_foreign_keys(draft.rows, layout, self),
+            lambda: require_grain(rows, layout.key, layout.required),
+            lambda: require_foreign_keys(rows, layout, self),
         ]
         run_all(self.spark, checks)
         draft.publish()

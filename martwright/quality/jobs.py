@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.sets import stack_labelled
-from martwright.plans.dimensions import STANDARD_YEARS, calendar, zip_positions
+from martwright.plans.dimensions import STANDARD_YEARS, calendar
 from martwright.plans.load_reports import snapshot
 from martwright.plans.warehouse import Warehouse, open_or_build
 from martwright.quality import audits, delivery, profiles, validation
@@ -90,12 +90,11 @@ def check_one_current(
     spark: SparkSession, data_dir: str, cutover: date = date(2018, 1, 1)
 ) -> DataFrame:
     """Find who is left without one current address if history is loaded in two separate parts."""
-    tables, warehouse = Extracts(spark, data_dir).without("geolocation"), Warehouse(spark)
+    tables, warehouse = Extracts(spark, data_dir), Warehouse(spark)
     customers, orders = tables["order_customers"], tables["market_orders"]
-    positions = zip_positions(tables["geolocation"])
     earlier = (F.to_date(PURCHASED) < cutover).eqNullSafe(True)
-    warehouse.load_customers(customers, orders.where(earlier), positions)
-    warehouse.load_customers(customers, orders.where(~earlier), positions)
+    warehouse.load_customers(customers, orders.where(earlier))
+    warehouse.load_customers(customers, orders.where(~earlier))
     return validation.without_one_current(warehouse["dim_customer"])
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.geo import finite, great_circle_km
 from martwright.operators.geometric_median import geometric_medians
+from martwright.operators.joins import enrich
 from martwright.operators.kmeans import weighted_kmeans
 from martwright.operators.ordered import cumulative_counts, median
 from martwright.plans.dimensions import zip_positions
@@ -30,7 +31,7 @@ def outliers(geolocation: DataFrame, max_km: float = 100.0) -> DataFrame:
         )
     )
     return (
-        points.join(medians, ZIP)
+        enrich(points, medians, [ZIP], "inner")
         .withColumn("stray", great_circle_km("lat", "lng", "median_lat", "median_lng") > max_km)
         .groupBy(ZIP)
         .agg(

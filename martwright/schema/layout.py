@@ -71,6 +71,7 @@ class Layout:
     key: tuple[str, ...] = ()
     surrogate: str | None = None
     foreign_keys: tuple[ForeignKey, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -131,6 +131,8 @@ FACT_ORDER_ITEM = Layout(
         Field("delivery_delay_days", INT),
         Field("item_count", INT, required=True),
         Field("is_first_item", FLAG, required=True),
+        # The year in the purchase date key, so 0 for the unknown member.
+        Field("purchase_year", INT, required=True),
     ),
     key=("order_id", "order_item_id"),
     surrogate="fact_key",
@@ -144,6 +146,7 @@ FACT_ORDER_ITEM = Layout(
         ForeignKey("delivered_date_key", DIM_DATE),
         ForeignKey("estimated_date_key", DIM_DATE),
     ),
+    partition_by=("purchase_year",),
 )
 
 FACT_ORDER_FULFILLMENT = Layout(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,7 +52,8 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterat
     """
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        yield from pool.map(lambda job: job(), jobs)
+        running = [pool.submit(copy_context().run, job) for job in jobs]
+        yield from (job.result() for job in running)
 
 
 def run_all(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -21,18 +21,21 @@ class Extracts(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, folder: str, as_found: bool = False):
         self._layer = Layer(spark, folder)
+        self._files = Files(spark)
         self._as_found = as_found
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._layer:
             return self._layer[table]
+        if not self._files.exists(self._parquet_path(table)):
+            raise MissingTableError(f"no table {table} in {self._layer.root}")
         reader = self._layer.spark.read
         if not self._as_found:
             reader = reader.schema(LAYOUTS[table].schema)
         return reader.parquet(self._parquet_path(table))
 
     def __contains__(self, table: object) -> bool:
-        return table in self._layer or Files(self._layer.spark).exists(self._parquet_path(table))
+        return table in self._layer or self._files.exists(self._parquet_path(table))
 
     def __iter__(self) -> Iterator[str]:
         return (table for table in LAYOUTS if table in self)

@@ -1,6 +1,8 @@
 """Small-file operations on whichever file system a path names (HDFS, object store, local)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,14 +47,25 @@ class Files:
         if system.exists(path) or not system.rename(unfinished, path):
             raise FileExistsError(location)
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+    def folder_until_exit(self, parent: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
-        location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        location = f"{parent.rstrip('/')}/martwright-{uuid.uuid4().hex}"
         system, path = self._resolve(location)
         system.mkdirs(path)
         system.deleteOnExit(path)
         return location
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, uniquely named folder that is removed on leaving the block."""
+        location = f"{parent.rstrip('/')}/step-{uuid.uuid4().hex}"
+        system, path = self._resolve(location)
+        system.mkdirs(path)
+        try:
+            yield location
+        finally:
+            system.delete(path, True)
+
     def _glob(self, pattern: str):
         system, path = self._resolve(pattern)
         return system.globStatus(path) or []

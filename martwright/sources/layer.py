@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.errors import MissingTableError
+from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 from martwright.sources.files import Files
 from martwright.sources.scratch import scratch_path
@@ -29,12 +31,13 @@ from martwright.sources.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. `batch` is the last micro-batch a stream has applied."""
+    """One state of a table. `batch` is the last micro-batch that a stream has applied to it."""
 
-    number: int
     schema: dict
     folders: list[str]
+    partitioned: bool = False
     batch: int | None = None
+    number: int = 0
 
     def holds(self, batch: int | None) -> bool:
         return batch is not None and self.batch is not None and batch <= self.batch
@@ -46,8 +49,10 @@ class Draft:
 
     layer: Layer
     table: str
-    folder: str
-    rows: DataFrame
+    content: Version
+
+    def read(self) -> DataFrame:
+        return self.layer.read(self.table, self.content)
 
     def publish(self, append: bool = False, batch: int | None = None) -> None:
         """Make the rows the table's content, or with `append` an addition to it.
@@ -55,7 +60,18 @@ class Draft:
         A stream passes its micro-batch number. A batch that the table already holds is ignored,
         so one that is replayed after a stop takes effect exactly once.
         """
-        self.layer.add_version(self.table, self.rows.schema, [self.folder], append, batch)
+        current = self.layer.version(self.table) or Version({}, [])
+        if current.holds(batch):
+            return
+        kept = current if append else Version({}, [])
+        following = replace(
+            self.content,
+            folders=kept.folders + self.content.folders,
+            partitioned=kept.partitioned or self.content.partitioned,
+            batch=current.batch if batch is None else batch,
+            number=current.number + 1,
+        )
+        self.layer.add_version(self.table, following)
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -70,8 +86,7 @@ class Layer(Mapping[str, DataFrame]):
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table as published now; later writes do not change the returned rows."""
-        version = self._published(table)
-        return self.read_folders(table, version.folders, StructType.fromJson(version.schema))
+        return self.read(table, self._published(table))
 
     def __contains__(self, table: object) -> bool:
         return self.version(str(table)) is not None
@@ -82,25 +97,6 @@ class Layer(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def version(self, table: str) -> Version | None:
-        """The table's current version, or None if it was never published."""
-        latest = self._files.last_match(f"{self.root}/{table}/_versions/*.json")
-        return Version(**json.loads(self._read_text(latest))) if latest else None
-
-    def read_folders(self, table: str, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows in some of the table's folders."""
-        if not folders:
-            return empty_table(self.spark, schema)
-        paths = [f"{self.root}/{table}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def table_sql(self, table: str) -> str:
-        """The table as published now, as a subquery that any session can run."""
-        version = self._published(table)
-        no_rows = _no_rows_sql(StructType.fromJson(version.schema))
-        parts = [f"SELECT * FROM parquet.`{self.root}/{table}/{part}`" for part in version.folders]
-        return f"({' UNION ALL '.join(parts) or no_rows})"
-
     def stored(self, layout: Layout) -> DataFrame:
         """The table, created first if it is missing."""
         if layout.name not in self:
@@ -109,24 +105,55 @@ class Layer(Mapping[str, DataFrame]):
 
     def reset(self, layout: Layout) -> None:
         """Publish the table empty, whether or not it exists."""
-        self.add_version(layout.name, layout.schema, folders=[])
-
-    def draft(self, table: str, rows: DataFrame) -> Draft:
-        """Write rows for a table without publishing them."""
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{table}/{folder}")
-        return Draft(self, table, folder, self.read_folders(table, [folder], rows.schema))
+        Draft(self, layout.name, Version(layout.schema.jsonValue(), [])).publish()
 
     def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Replace the table's content, creating it if need be; return the rows as read back."""
         draft = self.draft(table, rows)
         draft.publish(batch=batch)
-        return draft.rows
+        return draft.read()
 
     def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to the table, creating it if need be, without rewriting what it holds."""
         self.draft(table, rows).publish(append=True, batch=batch)
 
+    def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write rows for a table without publishing them."""
+        folder = f"data-{uuid.uuid4().hex}"
+        path = f"{self.root}/{table}/{folder}"
+        rows.write.parquet(path, partitionBy=list(partition_by))
+        # Without rows, a partitioned write leaves no file at all.
+        folders = [] if partition_by and not self._files.last_match(f"{path}/*=*") else [folder]
+        return Draft(self, table, Version(rows.schema.jsonValue(), folders, bool(partition_by)))
+
+    def version(self, table: str) -> Version | None:
+        """The table's current version, or None if it was never published."""
+        latest = self._files.last_match(f"{self.root}/{table}/_versions/*.json")
+        return Version(**json.loads(self._read_text(latest))) if latest else None
+
+    def add_version(self, table: str, version: Version) -> None:
+        """Write a version file; raises if another writer has taken its number."""
+        path = f"{self.root}/{table}/_versions/{version.number:010d}.json"
+        self._files.create_text(path, json.dumps(asdict(version)))
+
+    def read(self, table: str, version: Version) -> DataFrame:
+        """The rows of one version of a table."""
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.root}/{table}/{folder}" for folder in version.folders]
+        if not paths:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        # Spark discovers partitions under one root at a time.
+        return stack(map(reader.parquet, paths)) if version.partitioned else reader.parquet(*paths)
+
+    def table_sql(self, table: str) -> str:
+        """The table as published now, as a subquery that any session can run."""
+        version = self._published(table)
+        schema = StructType.fromJson(version.schema)
+        selected, folder = ", ".join(schema.names), self._files.last_match(f"{self.root}/{table}")
+        parts = [f"SELECT {selected} FROM parquet.`{folder}/{part}`" for part in version.folders]
+        return f"({' UNION ALL '.join(parts) or _no_rows_sql(schema)})"
+
     def unused_folders(self, table: str) -> list[str]:
         """Data folders outside the current version: superseded, failed or still being written."""
         current = self.version(table)
@@ -134,31 +161,10 @@ class Layer(Mapping[str, DataFrame]):
         found = self._files.matches(f"{self.root}/{table}/data-*")
         return [path for path in found if path.rpartition("/")[2] not in used]
 
-    def add_version(
-        self,
-        table: str,
-        schema: StructType,
-        folders: list[str],
-        append: bool = False,
-        batch: int | None = None,
-    ) -> None:
-        """Publish written folders as the table's next version, unless it holds that batch."""
-        current = self.version(table) or Version(0, {}, [])
-        if current.holds(batch):
-            return
-        following = Version(
-            number=current.number + 1,
-            schema=schema.jsonValue(),
-            folders=current.folders + folders if append else folders,
-            batch=current.batch if batch is None else batch,
-        )
-        path = f"{self.root}/{table}/_versions/{following.number:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(following)))
-
     def _published(self, table: str) -> Version:
         version = self.version(table)
         if version is None:
-            raise KeyError(f"no table {table} in {self.root}")
+            raise MissingTableError(f"no table {table} in {self.root}")
         return version
 
 

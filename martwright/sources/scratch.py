@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -11,10 +14,24 @@ from martwright.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's own folder under `spark.checkpoint.dir`."""
-    return f"{_application_folder(_shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = _step_folder.get() or _application_folder(_shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Give back on leaving the block, rather than at exit, the space of what it materializes."""
+    with Files(spark).temporary_folder(_application_folder(_shared_folder(spark))) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,4 +66,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(shared_folder: str) -> str:
-    return Files(SparkSession.active()).create_temporary_folder(shared_folder, "martwright")
+    return Files(SparkSession.active()).folder_until_exit(shared_folder)

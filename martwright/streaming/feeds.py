@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from martwright.schema.source import LAYOUTS
 from martwright.sources.layer import Layer
+from martwright.sources.scratch import scratch_step
 
 # The arguments of `DataStreamWriter.trigger`, for example {"processingTime": "5 minutes"}.
 Trigger = Mapping[str, Any]
@@ -41,5 +42,10 @@ def apply_batches(
     The stream's checkpoint lies in the layer whose tables it maintains, so the two are kept, moved
     or discarded together, and starting the stream again resumes it.
     """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_step(layer.spark):
+            apply(rows, batch)
+
     writer = stream.writeStream.option("checkpointLocation", f"{layer.root}/_progress/{name}")
-    return writer.trigger(**trigger).outputMode(mode).foreachBatch(apply).start()
+    return writer.trigger(**trigger).outputMode(mode).foreachBatch(apply_and_tidy).start()

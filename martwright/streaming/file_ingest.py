@@ -56,8 +56,8 @@ def _stage(staging: Layer, lines: DataFrame, batch: int) -> None:
     )
     drafts = run_all(staging.spark, (partial(staging.draft, *table) for table in tables.items()))
     *accepted, refused = drafts
-    staged = {draft.table: draft.rows.select("file_name") for draft in accepted}
-    log = staging.draft(LOAD_LOG.name, _log(stack_labelled("target_table", staged), refused.rows))
+    staged = {draft.table: draft.read().select("file_name") for draft in accepted}
+    log = staging.draft(LOAD_LOG.name, _log(stack_labelled("target_table", staged), refused.read()))
     for draft in [*drafts, log]:
         draft.publish(append=True, batch=batch)
 

@@ -1,13 +1,13 @@
 """An upsert sink for plain Parquet whose writes are as large as the batch, not as the table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import enrich
 from martwright.schema.layout import LONG, Layout
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Layer, empty_table
 
 FOLDERS_BEFORE_COMPACTION = 16
 _SEED_BATCH = -1
@@ -43,24 +43,22 @@ class KeyedTable:
         """Replace the rows of the given keys. Repeating a batch changes nothing."""
         stamped = rows.select(*self.layout.columns, F.lit(batch).cast(LONG).alias("batch"))
         self.layer.append(self._log, stamped, batch)
-        if len(self._folders()) > self.compact_after:
+        if len(self.layer.version(self._log).folders) > self.compact_after:
             self.layer.replace(self._log, self._current())
 
     @property
     def _log(self) -> str:
         return f"{self.layout.name}_log"
 
-    def _folders(self) -> list[str]:
-        version = self.layer.version(self._log)
-        return version.folders if version else []
-
     def _current(self) -> DataFrame:
-        folders, schema = self._folders(), self.layout.schema.add("batch", LONG)
-        rows = self.layer.read_folders(self._log, folders, schema)
-        if len(folders) <= 1:
+        version = self.layer.version(self._log)
+        if version is None:
+            return empty_table(self.layer.spark, self.layout.schema.add("batch", LONG))
+        rows = self.layer.read(self._log, version)
+        if len(version.folders) == 1:
             return rows
         # Only keys in the later, small folders can be superseded, so only those are aggregated.
-        changes = self.layer.read_folders(self._log, folders[1:], schema)
+        changes = self.layer.read(self._log, replace(version, folders=version.folders[1:]))
         latest = changes.groupBy(*self.layout.key).agg(F.max("batch").alias("latest"))
         resolved = enrich(rows, latest, self.layout.key).where("latest IS NULL OR batch = latest")
-        return resolved.select(schema.names)
+        return resolved.select(rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.columns import total
 from martwright.plans.dimensions import ADDRESS, PERSON, first_seen, with_validity
-from martwright.plans.sales import sold_items
+from martwright.plans.sales import staged_items
 from martwright.schema.live import ADDRESS_HISTORY, DAILY_REVENUE
 from martwright.sources.extracts import Tables
 from martwright.sources.layer import Layer
@@ -30,7 +30,7 @@ def follow_daily_revenue(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         sources = ChainMap({"order_items": arrived}, tables)
-        sold = sold_items(sources, *key, "item_count", "is_first_item", "price", "freight_value")
+        sold = staged_items(sources, *key, "item_count", "is_first_item", "price", "freight_value")
         additions = sold.withColumn("is_first_item", F.col("is_first_item").cast("long"))
         totals = (
             layer[DAILY_REVENUE.name]

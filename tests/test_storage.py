@@ -6,13 +6,15 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schema.source import SELLERS
+from martwright.session import run_all
 from martwright.sources.database import Database, hex_boundaries, range_predicates
 from martwright.sources.files import Files
 from martwright.sources.layer import Layer
-from martwright.sources.scratch import materialize, scratch_path
+from martwright.sources.scratch import materialize, scratch_path, scratch_step
 from tests.support import rows_of
 
 
@@ -66,6 +68,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_gives_back_its_own_scratch_space_and_no_other(spark):
+    def stored(rows: DataFrame) -> bool:
+        return all(map(Files(spark).exists, rows.inputFiles()))
+
+    outside = materialize(spark.range(3))
+    with scratch_step(spark):
+        [inside] = run_all(spark, [lambda: materialize(spark.range(3))])
+        assert stored(inside)
+    assert stored(outside) and not stored(inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date, datetime
 from itertools import cycle
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -103,6 +104,11 @@ def test_the_snapshot_takes_new_milestones_but_keeps_the_first_estimate(spark):
     assert (merge.inserts, merge.updates) == (0, 0)
 
 
+def test_an_order_without_a_status_is_refused(spark):
+    with pytest.raises(ConstraintError, match="order_status"):
+        Warehouse(spark).load_statuses(frame(spark, ORDERS, [{"order_id": "o"}]))
+
+
 def test_the_calendar_pairs_iso_weeks_with_calendar_years_and_never_shrinks(spark):
     warehouse, no_orders = Warehouse(spark), frame(spark, ORDERS, [])
     days = rows_of(warehouse.load_calendar(no_orders), "date_key", "year", "week_of_year")
@@ -174,6 +180,17 @@ def test_a_report_joins_only_the_dimensions_it_needs(loaded):
         sold_items(loaded, "shipping_limit_date")
 
 
+def test_a_calendar_filter_on_a_mart_does_not_read_other_years(warehouse):
+    mart = marts.publish_mart(warehouse, "sales_mart").where("year_month = '2017-10'")
+    expected = mart.count()
+    # Deliberately corrupted: reading any of these files would fail the query.
+    for path in Path(warehouse.root).glob("fact_order_item/*/purchase_year=2018/*.parquet"):
+        path.write_bytes(b"x" * path.stat().st_size)
+    assert mart.count() == expected > 0
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse["fact_order_item"].collect()
+
+
 def test_a_mart_in_the_catalog_is_seen_by_other_sessions(spark, loaded):
     in_session = marts.publish_mart(loaded, "sales_mart")
     marts.publish_mart(loaded, "sales_mart", database="mart")
