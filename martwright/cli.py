@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.action(spark, args)
     except (LoadError, FileNotFoundError) as error:
-        print(f"martwright: {error}", file=sys.stderr)
+        print(f"martwright: {error.args[0]}", file=sys.stderr)
         return 1
     if args.save:
         result.write.parquet(args.save)

@@ -11,6 +11,7 @@ from martwright.operators.constraints import require_foreign_keys, require_grain
 from martwright.operators.merge import Merge, insert_if_new, milestone_merge, scd1_merge, scd2_merge
 from martwright.plans import dimensions, facts
 from martwright.schema.layout import Layout
+from martwright.schema.source import STAGED_TABLES
 from martwright.schema.star import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -38,7 +39,8 @@ class Warehouse(Layer):
     """
 
     def load(self, staging: Tables, strict: bool = False) -> None:
-        """The full load: all dimensions, then the item fact."""
+        """The full load: all dimensions, then the item fact, from staging as it is right now."""
+        staging = {layout.name: staging[layout.name] for layout in STAGED_TABLES}
         self.stored(FACT_ORDER_ITEM)
         self.load_dimensions(staging, strict)
         self.load_items(staging)

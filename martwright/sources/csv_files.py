@@ -14,7 +14,7 @@ from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 from martwright.schema.source import STAGED_TABLES
 from martwright.sources.csv_dialect import FIELD, QUOTED_TEXT, data_records
-from martwright.sources.files import Files
+from martwright.sources.files import Files, escape_glob
 from martwright.sources.scratch import materialize, materialize_measured
 
 # For each table, a glob of its files or folders, relative to the delivery folder.
@@ -44,9 +44,8 @@ def read_records(
         raise FileNotFoundError(f"no delivery folder {folder}")
     lines = []
     for layout in layouts:
-        pattern = f"{folder}/{manifest[layout.name]}"
-        paths = [pattern] if files.last_match(pattern) else []
-        lines.append(read_lines(spark.read, paths, layout.name))
+        found = files.matches(f"{folder}/{manifest[layout.name]}")
+        lines.append(read_lines(spark.read, [escape_glob(path) for path in found], layout.name))
     return lines_to_records(stack(lines))
 
 

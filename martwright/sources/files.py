@@ -1,5 +1,6 @@
 """Small-file operations on whichever file system a path names (HDFS, object store, local)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The glob that matches just this path; Spark's readers take every path for a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Files:
     """Hadoop's file system API, configured like the session's own readers and writers."""
 

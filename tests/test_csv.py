@@ -70,11 +70,11 @@ def test_nothing_is_repaired_and_a_second_load_replaces_the_first(spark, tmp_pat
 
 
 def test_a_manifest_finds_compressed_files_in_a_folder_and_bad_bytes_are_refused(spark, tmp_path):
-    (tmp_path / "geo points").mkdir()
+    (tmp_path / "geo [points]").mkdir()
     content = b"header\n01037,-1e-5,2,rio,RJ\r\n01038,1,2,s\xe3o paulo,SP\n"
-    (tmp_path / "geo points" / "day 1.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "geo [points]" / "day 1.csv.gz").write_bytes(gzip.compress(content))
     layer = Layer(spark)
-    load_files(layer, str(tmp_path), [GEOLOCATION], {GEOLOCATION.name: "geo points"})
+    load_files(layer, str(tmp_path), [GEOLOCATION], {GEOLOCATION.name: "geo *"})
     assert rows_of(layer[GEOLOCATION.name]) == [("01037", -1e-5, 2.0, "rio", "RJ")]
 
 
