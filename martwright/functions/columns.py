@@ -30,6 +30,11 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part).cast("double"), whole)
 
 
+def whole_quotient(dividend: Column, divisor: int) -> Column:
+    """Exact integer division; `/` would go through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def mean_amount(amount: ColumnOrName) -> Column:
-    """The unrounded mean of money; `avg` of a decimal would round it to six places."""
+    """The unrounded mean of money; `avg` of a decimal would cut it to six places."""
     return ratio(F.sum(amount), F.count(amount))

@@ -5,9 +5,12 @@ and all share one variance per figure, which keeps categories with a handful of
 A figure that a product lacks simply drops out of its distances.
 """
 
+from __future__ import annotations
+
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import clean_text
@@ -16,12 +19,12 @@ from martwright.sources.scratch import materialize, materialize_measured
 
 # About this many category profiles go to the executors at once; more take further passes.
 CATEGORIES_PER_PASS = 5000
-_MIN_VARIANCE = 1e-4
 
 # Products whose id ends in one of these are kept out of training, to measure accuracy on.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
 _FIGURES = tuple(PRODUCT_NUMBERS.values())
+_MIN_VARIANCE = 1e-4
 
 
 def product_figures(products: DataFrame) -> DataFrame:
@@ -33,41 +36,56 @@ def product_figures(products: DataFrame) -> DataFrame:
     )
 
 
-def classify(
-    training: DataFrame, products: DataFrame, per_pass: int = CATEGORIES_PER_PASS
-) -> DataFrame:
-    """Add to `products` the likeliest `predicted_category` of all those in `training`."""
-    profiles, pooled = materialize_measured(
-        training.groupBy(F.col("known_category").alias("category")).agg(
-            F.count("*").alias("products"),
-            *(F.avg(name).alias(name) for name in _FIGURES),
-            *(F.var_pop(name).alias(f"{name}_variance") for name in _FIGURES),
-        ),
-        categories=F.count("*"),
-        **{
-            name: F.expr(f"sum({name} * products) / sum(IF({name} IS NULL, NULL, products))")
-            for figure in _FIGURES
-            for name in (figure, f"{figure}_variance")
-        },
-    )
-    distances = [
-        f"zeroifnull(pow({name} - coalesce(c.{name}, {pooled[name]}D), 2)"
-        f" / {2 * max(pooled[f'{name}_variance'], _MIN_VARIANCE)}D)"
-        for name in _FIGURES
-        if pooled[name] is not None
-    ]
-    cost = " + ".join(["-log(c.products)", *distances])
-    nearest = F.expr(f"array_min(transform(profiles, c -> struct({cost} AS cost, c.category)))")
-
-    passes = math.ceil(pooled["categories"] / per_pass)
-    rated = products.withColumn("best", F.lit(None).cast("struct<cost: double, category: string>"))
-    for number in range(passes):
-        share = profiles.where(F.pmod(F.xxhash64("category"), passes) == number)
-        packed = share.agg(F.collect_list(F.struct("category", "products", *_FIGURES))).scalar()
-        rated = materialize(rated) if number else rated
-        rated = rated.withColumn("profiles", packed).withColumn("best", F.least("best", nearest))
-        rated = rated.drop("profiles")
-    return rated.select(*products.columns, F.col("best.category").alias("predicted_category"))
+@dataclass(frozen=True)
+class CategoryModel:
+    """A table of each category's size and means, and per figure its overall mean and variance."""
+
+    profiles: DataFrame
+    categories: int
+    pooled: dict[str, tuple[float, float]]
+
+    @classmethod
+    def train(cls, known: DataFrame) -> CategoryModel:
+        """Profile the categories of these products in one aggregate."""
+
+        def over_all_products(column: str) -> Column:
+            return F.expr(f"sum({column} * products) / sum(IF({column} IS NULL, NULL, products))")
+
+        profiles, found = materialize_measured(
+            known.groupBy(F.col("known_category").alias("category")).agg(
+                F.count("*").alias("products"),
+                *(F.avg(name).alias(name) for name in _FIGURES),
+                *(F.var_pop(name).alias(f"{name}_variance") for name in _FIGURES),
+            ),
+            categories=F.count("*"),
+            **{
+                name: F.array(over_all_products(name), over_all_products(f"{name}_variance"))
+                for name in _FIGURES
+            },
+        )
+        pooled = {name: tuple(found[name]) for name in _FIGURES if None not in found[name]}
+        return cls(profiles.select("category", "products", *_FIGURES), found["categories"], pooled)
+
+    def predict(self, products: DataFrame, per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
+        """Add the likeliest `predicted_category` of all the model knows; null if it knows none."""
+        passes = math.ceil(self.categories / per_pass)
+        best = F.least("best", F.array_min(F.transform("profiles", self._cost)))
+        rated = products.withColumn("best", F.lit(None).cast("struct<cost:double,category:string>"))
+        for number in range(passes):
+            if number:
+                rated = materialize(rated)
+            share = self.profiles.where(F.pmod(F.xxhash64("category"), passes) == number)
+            packed = share.agg(F.collect_list(F.struct(share.columns))).scalar()
+            rated = rated.withColumn("profiles", packed).withColumn("best", best).drop("profiles")
+        return rated.select(*products.columns, F.col("best.category").alias("predicted_category"))
+
+    def _cost(self, profile: Column) -> Column:
+        """A category's negative log probability for the product, up to a constant, and its name."""
+        cost = -F.log(profile["products"])
+        for name, (mean, variance) in self.pooled.items():
+            gap = F.col(name) - F.coalesce(profile[name], F.lit(mean))
+            cost += F.zeroifnull(gap * gap) / (2 * max(variance, _MIN_VARIANCE))
+        return F.struct(cost.alias("cost"), profile["category"].alias("category"))
 
 
 def impute(products: DataFrame) -> DataFrame:
@@ -75,5 +93,5 @@ def impute(products: DataFrame) -> DataFrame:
     figures = product_figures(products)
     held_out = F.substring("product_id", -1, 1).isin(*HELD_OUT_ENDINGS)
     is_training = F.isnotnull("known_category") & ~held_out
-    rated = classify(figures.where(is_training), figures.where(~is_training))
+    rated = CategoryModel.train(figures.where(is_training)).predict(figures.where(~is_training))
     return rated.select("product_id", "known_category", "predicted_category")

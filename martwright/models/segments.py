@@ -22,6 +22,7 @@ _MEASURES = {
 }
 _FAVOURITES = ["favourite_category", "favourite_payment"]
 _HASHED_FEATURES = 256
+_LABEL = "struct<segment:int,segment_traits:string>"
 
 
 def buyer_habits(tables: Tables) -> DataFrame:
@@ -62,15 +63,16 @@ def buyer_habits(tables: Tables) -> DataFrame:
 
 
 def assign_segments(habits: DataFrame, segments: int = 6, seed: int = 7) -> DataFrame:
-    """Add each buyer's `segment`, numbered from 1 for the one that spends most."""
+    """Add each buyer's `segment`, from 1 for the one that spends most, and its traits."""
     habits, scale = materialize_measured(
         habits,
         buyers=F.count("*"),
         **{f"{name}_mean": F.avg(F.expr(sql)) for name, sql in _MEASURES.items()},
         **{f"{name}_spread": F.stddev_pop(F.expr(sql)) for name, sql in _MEASURES.items()},
     )
+    shown = [*habits.columns, "label.*"]
     if not scale["buyers"]:
-        return habits.withColumn("segment", F.lit(None).cast("int"))
+        return habits.withColumn("label", F.lit(None).cast(_LABEL)).select(shown)
 
     # A missing measure counts as average.
     standardised = [
@@ -83,7 +85,17 @@ def assign_segments(habits: DataFrame, segments: int = 6, seed: int = 7) -> Data
     vectors = assembler.transform(hasher.transform(measured))
 
     model = KMeans(k=segments, seed=seed, tol=1e-2).fit(vectors)
-    spending = [centre[0] for centre in model.clusterCenters()]
-    by_spending = sorted(range(len(spending)), key=lambda cluster: -spending[cluster])
-    segment = F.array_position(literal(by_spending, "array<int>"), F.col("prediction"))
-    return model.transform(vectors).select(*habits.columns, segment.cast("int").alias("segment"))
+    centres = [dict(zip(_MEASURES, centre, strict=False)) for centre in model.clusterCenters()]
+    by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster]["spending"])
+    labels = [
+        {"segment": by_spending.index(cluster) + 1, "segment_traits": _traits(centre)}
+        for cluster, centre in enumerate(centres)
+    ]
+    label = F.get(literal(labels, f"array<{_LABEL}>"), "prediction")
+    return model.transform(vectors).withColumn("label", label).select(shown)
+
+
+def _traits(centre: dict[str, float]) -> str:
+    """The two measures in which a segment is furthest from average, like 'high spending'."""
+    striking = sorted(centre, key=lambda measure: -abs(centre[measure]))[:2]
+    return ", ".join(f"{'high' if centre[name] > 0 else 'low'} {name}" for name in striking)

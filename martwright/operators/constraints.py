@@ -1,5 +1,6 @@
 """Required columns, keys and foreign keys as data checks, since Parquet enforces none of them."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from martwright.schema.layout import Layout
 
 EXAMPLES_IN_ERROR = 5
 
+# A (table, column), and the (table, column) in which its values should be found.
+Link = tuple[tuple[str, str], tuple[str, str]]
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that more than one row holds, with their `row_count`."""
@@ -23,30 +27,42 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unpivot([], list(columns), "column_name", "null_count")
 
 
-def foreign_key_usage(
-    rows: DataFrame, layout: Layout, parents: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Each non-null `value` of each `key_column`, with its `row_count` and whether it `is_orphan`.
+def value_usage(tables: Mapping[str, DataFrame], links: Mapping[str, Link]) -> DataFrame:
+    """Each non-null `value` of each named `link`, with its `row_count` and whether it `is_orphan`.
 
-    Used values and parents' keys meet in one aggregate rather than in a join per foreign key, so
-    all are checked with one scan and one shuffle, in which a hot value is one row per task.
+    All columns meet in one aggregate rather than in a join per link. Each table is read once,
+    however many links it is part of, and a hot value is one row per task when it is shuffled.
     """
-    columns = [key.column for key in layout.foreign_keys]
-    used = rows.unpivot([], columns, "key_column", "value").where("value IS NOT NULL")
-    members = [
-        parents[key.parent.name].selectExpr(
-            f"'{key.column}' AS key_column", f"{key.parent_column} AS value", "false AS is_use"
-        )
-        for key in layout.foreign_keys
-    ]
+    columns = sorted({column for link in links.values() for column in link})
+    numbered = defaultdict(list)
+    for number, (table, column) in enumerate(columns):
+        numbered[table].append(f"({column} AS value, {number} AS origin)")
+    values = stack(
+        tables[table].selectExpr(f"inline(array({', '.join(listed)}))")
+        for table, listed in numbered.items()
+    )
+    counts = {column: f"count_if(origin = {number})" for number, column in enumerate(columns)}
+    per_link = ", ".join(
+        f"('{name}', {counts[child]}, {counts[parent]} = 0)"
+        for name, (child, parent) in links.items()
+    )
     return (
-        stack([used.withColumn("is_use", F.lit(True)), *members])
-        .groupBy("key_column", "value")
-        .agg(F.count_if("is_use").alias("row_count"), F.bool_and("is_use").alias("is_orphan"))
+        values.where("value IS NOT NULL")
+        .groupBy("value")
+        .agg(F.expr(f"array({per_link}) AS links"))
+        .selectExpr("value", "inline(links) AS (link, row_count, is_orphan)")
         .where("row_count > 0")
     )
 
 
+def foreign_key_links(layout: Layout) -> dict[str, Link]:
+    """A table's foreign keys as links, named after their columns."""
+    return {
+        key.column: ((layout.name, key.column), (key.parent.name, key.parent_column))
+        for key in layout.foreign_keys
+    }
+
+
 def require_none(
     violations: DataFrame, problem: str, error: type[LoadError] = ConstraintError
 ) -> None:
@@ -70,5 +86,5 @@ def require_grain(rows: DataFrame, key: Sequence[str], required: Sequence[str] =
 
 def require_foreign_keys(rows: DataFrame, layout: Layout, parents: Mapping[str, DataFrame]) -> None:
     """Refuse rows that point at a member their parent table lacks."""
-    orphans = foreign_key_usage(rows, layout, parents).where("is_orphan").drop("is_orphan")
-    require_none(orphans, f"{layout.name} has keys without a parent row")
+    usage = value_usage(ChainMap({layout.name: rows}, parents), foreign_key_links(layout))
+    require_none(usage.where("is_orphan"), f"{layout.name} has keys without a parent row")

@@ -35,12 +35,3 @@ def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     hashed = {"_key_hash": F.xxhash64(*on)}
     joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*hashed, *on], how)
     return joined.drop(*hashed)
-
-
-def unmatched(values: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each non-null `value` of a one-column table that another lacks, with its `row_count`.
-
-    Both sides are reduced to distinct values before they meet, so a hot value costs one row.
-    """
-    counted = values.toDF("value").dropna().groupBy("value").agg(F.count("*").alias("row_count"))
-    return counted.join(partners.toDF("value").distinct(), "value", "left_anti")

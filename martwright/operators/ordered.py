@@ -6,15 +6,18 @@ slice meet the rest of its group. Columns sort ascending with nulls first; group
 be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.columns import ColumnOrName, as_column, whole_quotient
 from martwright.sources.scratch import materialize
 
+# A rank, counted from 1, as a function of the group's size.
+Rank = Callable[[Column], Column]
+
 
 def with_next(
     rows: DataFrame,
@@ -83,25 +86,41 @@ def with_running_totals(
     return joined.withColumns(running).drop("_slice", *(f"_{name}" for name in amounts))
 
 
-def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values with `rows` at or below them, of `rows_total`.
+def values_at_ranks(
+    rows: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, Rank]
+) -> DataFrame:
+    """Exact quantiles: for each group, its non-null value at each of the named `ranks`.
 
-    Grouped again, it gives exact quantiles through `lower_quantile` and `median`.
+    The values are sorted once, across all groups. The sizes of the sorted slices then tell where
+    each wanted rank lies, and only those rows are fetched.
     """
-    histogram = rows.dropna(subset=[value]).groupBy(*group, value).count()
-    return with_running_totals(histogram, group, [value], {"rows": "count"})
-
-
-def lower_quantile(value: str, share: Fraction) -> Column:
-    """Aggregate of cumulative counts: the smallest value that `share` of the rows do not exceed."""
-    reached = F.expr(f"rows * {share.denominator} >= rows_total * {share.numerator}")
-    return F.min(F.when(reached, F.col(value)))
+    # Sorting by origin last lets a range boundary fall inside a long run of equal values.
+    order = [*group, value, "_origin"]
+    values = rows.select(*group, value).dropna().withColumn("_origin", F.spark_partition_id())
+    placed = materialize(
+        values.repartitionByRange(*order)
+        .sortWithinPartitions(*group, value)
+        .select(*group, value, F.spark_partition_id(), F.monotonically_increasing_id())
+        .toDF(*group, value, "_slice", "_place")
+    )
+    slices = Window.partitionBy(*group)
+    sought = [F.struct(F.lit(name), rank(F.col("_total"))) for name, rank in ranks.items()]
+    places = materialize(
+        placed.groupBy(*group, "_slice")
+        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last_place"))
+        .withColumn("_last_rank", F.sum("_size").over(slices.orderBy("_slice")))
+        .withColumn("_total", F.sum("_size").over(slices))
+        .select("*", F.inline(F.array(sought)).alias("_name", "_rank"))
+        .where("_last_rank - _rank BETWEEN 0 AND _size - 1")
+        .selectExpr("_name", "_last_place - (_last_rank - _rank) AS _place")
+    )
+    found = [F.max(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in ranks]
+    return placed.join(places, "_place").groupBy(*group).agg(*found)
 
 
-def median(value: str) -> Column:
-    """Aggregate of cumulative counts: the middle value, or the mean of the two middle values."""
-    upper = F.min(F.when(F.expr("rows * 2 > rows_total"), F.col(value)))
-    return lower_quantile(value, Fraction(1, 2)) / 2 + upper / 2
+def quantile_rank(share: Fraction) -> Rank:
+    """The rank of the smallest value that `share` of a group's values do not exceed."""
+    return lambda size: whole_quotient(size * share.numerator - 1, share.denominator) + 1
 
 
 def top_per_group(

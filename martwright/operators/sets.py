@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+def stack(parts: Iterable[DataFrame], ragged: bool = False) -> DataFrame:
+    """All rows of all parts, columns matched by name. `ragged` fills missing columns with null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=ragged), parts)
 
 
 def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,17 +1,14 @@
 """Checks of a CSV delivery's data records, before anything is loaded from it."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from martwright.errors import RejectedRecordsError
 from martwright.operators.constraints import require_none
-from martwright.quality.validation import duplicate_keys, orphan_keys
+from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 from martwright.schema.source import DATABASE_TABLES
-from martwright.session import run_all
 from martwright.sources.csv_dialect import field_faults, typed_records
-from martwright.sources.scratch import materialize
 
 
 def faults(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -23,13 +20,37 @@ def faults(records: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def key_violations(records: DataFrame) -> DataFrame:
-    """Repeated keys and orphans among the conforming records. No rejection cascades here."""
-
-    def keys(layout: Layout) -> DataFrame:
-        columns = {*layout.key, *(key.column for key in layout.foreign_keys)}
-        parsed = materialize(typed_records(records, layout).select("conforms", *sorted(columns)))
-        return parsed.where("conforms")
-
-    parsed = run_all(records.sparkSession, (partial(keys, layout) for layout in DATABASE_TABLES))
-    tables = {layout.name: rows for layout, rows in zip(DATABASE_TABLES, parsed, strict=True)}
-    return duplicate_keys(tables, DATABASE_TABLES).union(orphan_keys(tables, DATABASE_TABLES))
+    """Each key that is a 'duplicate' and each foreign key value that is an 'orphan'.
+
+    All conforming records count, so no rejection cascades. Values are counted first, so at most
+    two rows meet for each: the key itself and the foreign key that points at it.
+    """
+    mentions = stack(_key_mentions(records, layout) for layout in DATABASE_TABLES)
+    is_held = F.bool_or("is_key").over(Window.partitionBy("owner", "key_value"))
+    violation = """CASE
+        WHEN is_key AND record_count > 1 THEN 'duplicate'
+        WHEN NOT is_held THEN 'orphan'
+    END AS violation"""
+    return (
+        mentions.groupBy(mentions.columns)
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("is_held", is_held)
+        .selectExpr(violation, "table_name", "column_name", "key_value", "record_count")
+        .where("violation IS NOT NULL")
+    )
+
+
+def _key_mentions(records: DataFrame, layout: Layout) -> DataFrame:
+    """Each conforming record's key and foreign key values, with the table that owns them."""
+    key = " || ',' || ".join(f"string({column})" for column in layout.key)
+    mentions = [f"('{layout.name}', '{','.join(layout.key)}', {key}, true)"] + [
+        f"('{foreign.parent.name}', '{foreign.column}', string({foreign.column}), false)"
+        for foreign in layout.foreign_keys
+    ]
+    listed = f"inline(IF(conforms, array({', '.join(mentions)}), NULL))"
+    return (
+        typed_records(records, layout)
+        .selectExpr(f"{listed} AS (owner, column_name, key_value, is_key)")
+        .withColumn("table_name", F.lit(layout.name))
+        .where("key_value IS NOT NULL")
+    )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ratio
 from martwright.functions.text import is_blank
-from martwright.operators.joins import unmatched
-from martwright.operators.sets import stack_labelled
+from martwright.operators.constraints import repeated_keys, value_usage
+from martwright.operators.sets import stack, stack_labelled
 from martwright.plans.dimensions import with_translation
 from martwright.schema.layout import TEXT, Field, Layout
 from martwright.schema.source import GEOLOCATION, STAGED_TABLES
 from martwright.sources.extracts import Tables
+from martwright.sources.scratch import materialize
 
 _POINT_ZIP = ("geolocation", "geolocation_zip_code_prefix")
 _ORDER_ID = ("market_orders", "order_id")
@@ -95,39 +96,40 @@ def duplicates(tables: Tables) -> DataFrame:
 
 def coverage(tables: Tables) -> DataFrame:
     """Each value that finds no partner in a related table, with the rows that hold it."""
-    gaps = {
-        gap: unmatched(tables[table].select(column), tables[other].select(other_column))
-        for gap, ((table, column), (other, other_column)) in COVERAGE_GAPS.items()
-    }
+    gaps = value_usage(tables, COVERAGE_GAPS).where("is_orphan")
     categories = (
         tables["products"]
         .where(~is_blank("product_category_name"))
         .groupBy("product_category_name")
         .agg(F.count("*").alias("row_count"))
     )
-    gaps["category_without_translation"] = (
+    untranslated = (
         with_translation(categories, tables["category_translation"])
         .where("translation IS NULL")
-        .selectExpr("product_category_name AS value", "row_count")
+        .selectExpr("'category_without_translation'", "product_category_name", "row_count")
     )
-    return stack_labelled("gap", gaps).withColumnRenamed("value", "unmatched_value")
+    found = gaps.select("link", "value", "row_count").union(untranslated)
+    return found.toDF("gap", "unmatched_value", "row_count")
 
 
 def grain_breaks(tables: Tables) -> DataFrame:
-    """Keys with several rows; `distinct_rows` of 1 tells mere copies from conflicts."""
+    """Keys with several rows; `distinct_rows` of 1 tells mere copies from conflicts.
 
-    def breaks(table: str, second_key: str) -> DataFrame:
-        rows = tables[table]
-        return (
-            rows.groupBy(rows.columns)
-            .count()
-            .groupBy("order_id", F.col(second_key).cast("string").alias("second_key"))
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-            .where("row_count > 1")
-        )
+    Keys are counted on their own first, so that only the rows of repeated ones are compared whole.
+    """
 
-    found = {table: breaks(table, second_key) for table, second_key in SECOND_KEYS.items()}
-    return stack_labelled("table_name", found)
+    def keyed(table: str, second_key: str) -> DataFrame:
+        key = f"struct('{table}' AS table_name, order_id, string({second_key}) AS second_key)"
+        return tables[table].selectExpr(f"{key} AS key", f"struct(*) AS {table}")
+
+    rows = stack((keyed(*grain) for grain in SECOND_KEYS.items()), ragged=True)
+    return (
+        rows.join(materialize(repeated_keys(rows, ["key"])), "key")
+        .distinct()
+        .groupBy("key", "row_count")
+        .agg(F.count("*").alias("distinct_rows"))
+        .select("key.*", "row_count", "distinct_rows")
+    )
 
 
 def heavy_keys(tables: Tables) -> DataFrame:

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import TOTAL
-from martwright.operators.constraints import foreign_key_usage, null_counts, repeated_keys
-from martwright.operators.joins import unmatched
+from martwright.operators.constraints import (
+    foreign_key_links,
+    null_counts,
+    repeated_keys,
+    value_usage,
+)
 from martwright.operators.sets import stack, stack_labelled
-from martwright.schema.layout import ForeignKey, Layout
+from martwright.schema.layout import Layout
 from martwright.schema.source import DELIVERED, PURCHASED
 from martwright.schema.star import FACT_ORDER_ITEM, UNKNOWN, UNKNOWN_KEY
 from martwright.sources.extracts import Tables
@@ -113,14 +117,13 @@ def without_one_current(customers: DataFrame) -> DataFrame:
 
 def foreign_key_report(tables: Tables, layout: Layout) -> DataFrame:
     """For each foreign key of a table, its different values, unknown rows and orphan rows."""
-    rows = tables[layout.name]
-    names = F.lit([key.column for key in layout.foreign_keys])
-    every_key = rows.sparkSession.tvf.explode(names).toDF("key_column")
+    links = foreign_key_links(layout)
+    usage = value_usage(tables, links)
+    every_link = usage.sparkSession.tvf.explode(F.lit(list(links))).toDF("link")
     unknown = f"IF(string(value) = '{UNKNOWN_KEY}', row_count, 0)"
     return (
-        foreign_key_usage(rows, layout, tables)
-        .unionByName(every_key, allowMissingColumns=True)
-        .groupBy("key_column")
+        usage.unionByName(every_link, allowMissingColumns=True)
+        .groupBy(F.col("link").alias("key_column"))
         .agg(
             F.count("value").alias("distinct_keys"),
             F.sum(F.expr(unknown)).alias("unknown_rows"),
@@ -135,28 +138,6 @@ def required_column_report(tables: Tables, layouts: Sequence[Layout]) -> DataFra
     return stack_labelled("table_name", counts)
 
 
-def duplicate_keys(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
-    """Each key without nulls that several rows of its table hold."""
-
-    def repeated(layout: Layout) -> DataFrame:
-        keys = repeated_keys(tables[layout.name].dropna(subset=list(layout.key)), layout.key)
-        values = keys.withColumn("value", F.concat_ws(",", *layout.key))
-        return _violations(values, "duplicate", layout, ",".join(layout.key))
-
-    return stack(map(repeated, layouts))
-
-
-def orphan_keys(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
-    """Each non-null foreign key value that its parent table lacks."""
-
-    def orphans(layout: Layout, key: ForeignKey) -> DataFrame:
-        parents = tables[key.parent.name].select(key.parent_column)
-        values = unmatched(tables[layout.name].select(key.column), parents)
-        return _violations(values, "orphan", layout, key.column)
-
-    return stack(orphans(layout, key) for layout in layouts for key in layout.foreign_keys)
-
-
 def unique_key_report(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
     """Per table, its rows and the number of its keys that repeat, which should be 0."""
 
@@ -169,16 +150,6 @@ def unique_key_report(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
     return stack_labelled("table_name", {layout.name: counts(layout) for layout in layouts})
 
 
-def _violations(values: DataFrame, violation: str, layout: Layout, column: str) -> DataFrame:
-    return values.selectExpr(
-        f"'{violation}' AS violation",
-        f"'{layout.name}' AS table_name",
-        f"'{column}' AS column_name",
-        "value AS key_value",
-        "row_count AS record_count",
-    )
-
-
 def _known_members(surrogate: str) -> str:
     return f"count_if({surrogate} != {UNKNOWN_KEY})"
 

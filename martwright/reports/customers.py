@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ratio, total
 from martwright.functions.dates import days_between, month_label, month_number
-from martwright.operators.ordered import cumulative_counts, lower_quantile
+from martwright.operators.ordered import quantile_rank, values_at_ranks
 from martwright.operators.rollup import daily_balances
 from martwright.plans.dimensions import PERSON, first_seen, with_next_version
 from martwright.plans.sales import dated_items, placed_orders
@@ -43,9 +43,9 @@ def rfm_scores(tables: Tables) -> DataFrame:
     )
     measures = {"last_day": "recency", "orders": "frequency", "revenue": "monetary"}
     values = people.unpivot([], list(measures), "measure", "value")
-    quintiles = [lower_quantile("value", Fraction(step, SCORES)) for step in range(1, SCORES)]
-    counted = cumulative_counts(values, ["measure"], "value")
-    boundaries = dict(counted.groupBy("measure").agg(F.array(quintiles)).collect())
+    quintiles = {f"q{step}": quantile_rank(Fraction(step, SCORES)) for step in range(1, SCORES)}
+    found = values_at_ranks(values, ["measure"], "value", quintiles).collect()
+    boundaries = {measure: limits for measure, *limits in found}
 
     def score(measure: str) -> Column:
         exceeded = ((F.col(measure) > limit).cast("int") for limit in boundaries.get(measure, []))

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import mean_amount, ratio, total
 from martwright.functions.dates import seconds_between
 from martwright.functions.geo import great_circle_km
-from martwright.operators.ordered import lower_quantile
+from martwright.operators.ordered import quantile_rank
 from martwright.plans.sales import COORDINATES, delivered_items, sold_items
 from martwright.reports.revenue import revenue_and_items
 from martwright.schema.source import DELIVERED, HANDED_OVER, PURCHASED
@@ -36,6 +36,11 @@ def lane_performance(tables: Tables) -> DataFrame:
     """
     lane = ["seller_state", "customer_state"]
     in_lane = Window.partitionBy(*lane)
+
+    def days_at(share: Fraction) -> Column:
+        reached = F.col("so_far") >= quantile_rank(share)(F.col("all_timed"))
+        return F.min(F.when(reached, F.col("delivery_days")))
+
     return (
         delivered_items(tables, *lane, "delivery_days", "freight_value", "is_late")
         .groupBy(*lane, "delivery_days")
@@ -45,15 +50,15 @@ def lane_performance(tables: Tables) -> DataFrame:
             F.sum("freight_value").alias("freight"),
             F.sum("is_late").alias("late"),
         )
-        .withColumn("rows", F.sum("timed").over(in_lane.orderBy("delivery_days")))
-        .withColumn("rows_total", F.sum("timed").over(in_lane))
+        .withColumn("so_far", F.sum("timed").over(in_lane.orderBy("delivery_days")))
+        .withColumn("all_timed", F.sum("timed").over(in_lane))
         .groupBy(*lane)
         .agg(
             F.sum("items").alias("items"),
             ratio(F.sum("freight"), F.sum("items")).alias("avg_freight"),
             ratio(F.sum("late"), F.sum("items")).alias("late_rate"),
-            lower_quantile("delivery_days", Fraction(1, 2)).alias("median_days"),
-            lower_quantile("delivery_days", Fraction(9, 10)).alias("p90_days"),
+            days_at(Fraction(1, 2)).alias("median_days"),
+            days_at(Fraction(9, 10)).alias("p90_days"),
         )
     )
 

@@ -1,13 +1,16 @@
 """Where zips really lie, and where delivery hubs should."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import whole_quotient
 from martwright.functions.geo import finite, great_circle_km
 from martwright.operators.geometric_median import geometric_medians
 from martwright.operators.joins import enrich
 from martwright.operators.kmeans import weighted_kmeans
-from martwright.operators.ordered import cumulative_counts, median
+from martwright.operators.ordered import quantile_rank, values_at_ranks
 from martwright.plans.dimensions import zip_positions
 from martwright.plans.sales import placed_orders
 from martwright.sources.extracts import Tables
@@ -20,14 +23,13 @@ def outliers(geolocation: DataFrame, max_km: float = 100.0) -> DataFrame:
     """Per zip: its exact median position, the points far from it, and the mean of the others."""
     points = _finite_points(geolocation)
     coordinates = points.unpivot(ZIP, ["lat", "lng"], "axis", "degrees")
+    middle = {"low": quantile_rank(Fraction(1, 2)), "high": lambda n: whole_quotient(n, 2) + 1}
     medians = materialize(
-        cumulative_counts(coordinates, [ZIP, "axis"], "degrees")
-        .groupBy(ZIP, "axis")
-        .agg(median("degrees").alias("median"))
+        values_at_ranks(coordinates, [ZIP, "axis"], "degrees", middle)
         .groupBy(ZIP)
         .agg(
-            F.expr("max(median) FILTER (WHERE axis = 'lat') AS median_lat"),
-            F.expr("max(median) FILTER (WHERE axis = 'lng') AS median_lng"),
+            F.expr("max(low / 2 + high / 2) FILTER (WHERE axis = 'lat') AS median_lat"),
+            F.expr("max(low / 2 + high / 2) FILTER (WHERE axis = 'lng') AS median_lng"),
         )
     )
     return (

@@ -1,7 +1,6 @@
 """Revenue over time, place and product. Revenue is the sum of item prices, whatever the status."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +9,13 @@ from martwright.functions.columns import TOTAL, ratio, total
 from martwright.functions.dates import date_key, day_name, month_label, month_number
 from martwright.operators.rollup import hierarchy_rollup
 from martwright.operators.sets import stack_labelled
+from martwright.plans.dimensions import PERSON
 from martwright.plans.sales import dated_items, sold_items
 from martwright.sources.extracts import Tables
 from martwright.sources.scratch import materialize, materialize_measured
 
-CUBE_DIMENSIONS = ("year", "customer_region", "product_category", "payment_type")
+# What each dimension of the cube adds to `rolled_up` where it is summed over.
+CUBE_BITS = {"year": 8, "customer_region": 4, "product_category": 2, "payment_type": 1}
 
 
 def revenue_and_items() -> list[Column]:
@@ -150,26 +151,26 @@ def sales_cube(tables: Tables) -> DataFrame:
     inside an order, so orders are counted first, with and without it, and add up from there. Each
     person's few cells are then expanded and merged where they lie, without another shuffle.
     """
-    person, by_order = "customer_unique_id", ["year", "customer_region", "payment_type"]
-    items = sold_items(tables, person, "order_id", "purchase_date", *CUBE_DIMENSIONS[1:], "price")
-    order = [person, "order_id", *by_order]
-    orders = (
-        items.withColumn("year", F.year("purchase_date"))
-        .groupingSets([[*order, "product_category"], order], *order, "product_category")
-        .agg(*revenue_and_items(), (F.grouping("product_category") * 2).alias("rolled_up"))
-        .withColumn("orders", F.lit(1))
-    )
-    cell = ["rolled_up", *CUBE_DIMENSIONS]
+    category = "product_category"
+    order_bits = {name: bit for name, bit in CUBE_BITS.items() if name != category}
+    order, cell = [PERSON, "order_id", *order_bits], ["rolled_up", *CUBE_BITS]
     sums = [total("revenue").alias("revenue"), *(F.sum(n).alias(n) for n in ("items", "orders"))]
-    own_cells = orders.groupBy(person, *cell).agg(*sums).repartition(person)
 
-    bits = {"year": 8, "customer_region": 4, "payment_type": 1}
-    masks = [sum(chosen) for chosen in product(*((0, bit) for bit in bits.values()))]
-    shown = {name: F.expr(f"IF(mask & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
+    own_cells = (
+        sold_items(tables, *order, category, "price")
+        .groupingSets([[*order, category], order], *order, category)
+        .agg(*revenue_and_items(), (F.grouping(category) * CUBE_BITS[category]).alias("rolled_up"))
+        .withColumn("orders", F.lit(1))
+        .groupBy(PERSON, *cell)
+        .agg(*sums)
+    )
+    masks = [mask for mask in range(2 ** len(CUBE_BITS)) if not mask & CUBE_BITS[category]]
+    kept = {name: F.expr(f"IF(mask & {bit} = 0, {name}, NULL)") for name, bit in order_bits.items()}
     return (
-        own_cells.withColumn("mask", F.explode(F.lit(masks)))
-        .withColumns({**shown, "rolled_up": F.col("rolled_up") + F.col("mask")})
-        .groupBy(person, *cell)
+        own_cells.repartition(PERSON)
+        .withColumn("mask", F.explode(F.lit(masks)))
+        .withColumns({**kept, "rolled_up": F.col("rolled_up") + F.col("mask")})
+        .groupBy(PERSON, *cell)
         .agg(*sums)
         .groupBy(*cell)
         .agg(*sums, F.count("*").alias("customers"))

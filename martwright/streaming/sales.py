@@ -30,11 +30,17 @@ def follow_daily_revenue(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         sources = ChainMap({"order_items": arrived}, tables)
-        sold = staged_items(sources, *key, "item_count", "is_first_item", "price", "freight_value")
-        additions = sold.withColumn("is_first_item", F.col("is_first_item").cast("long"))
+        sold = staged_items(sources, *key, "is_first_item", "price", "freight_value")
+        additions = sold.selectExpr(
+            *key,
+            "1 AS items",
+            "int(is_first_item) AS orders",
+            "price AS revenue",
+            "freight_value AS freight",
+        )
         totals = (
             layer[DAILY_REVENUE.name]
-            .union(additions)
+            .unionByName(additions)
             .groupBy(*key)
             .agg(
                 *(F.sum(count).alias(count) for count in ("items", "orders")),

@@ -2,11 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from martwright.catalog import Job
 from martwright.session import build_session
 from tests.marketplace import awkward_tables
 from tests.support import write_tables
@@ -22,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         # A zone whose clocks skipped midnight in these years; no result may depend on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
@@ -56,6 +60,26 @@ def scattered(tuned) -> SparkSession:
     )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark: SparkSession) -> Iterator[dict[tuple[Job, str], Future]]:
+    """The result of each selected (`job`, `data`) case of a module, as a future Arrow table.
+
+    The cases run ahead, several at a time, since each of them leaves most cores idle.
+    """
+
+    def run(job: Job, folder: str) -> pa.Table:
+        return job(spark.newSession(), folder).toArrow()
+
+    cases = [
+        (item.callspec.params["job"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A marketplace of a few thousand orders."""

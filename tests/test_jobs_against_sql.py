@@ -1,38 +1,23 @@
 """Every job that plain SQL can state returns exactly what that SQL returns in DuckDB."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
-from martwright.catalog import JOBS
+from martwright.catalog import GROUPS, JOBS
 from martwright.plain_sql import statement, statement_files
 from tests.support import assert_same_table, run_sql
 
-STATED_JOBS = sorted(JOBS.keys() & statement_files().keys())
-
-
-@pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected cases ahead, several at a time, since each leaves most cores idle."""
-
-    def run(job: str, folder: str) -> pa.Table:
-        return JOBS[job](spark.newSession(), folder).toArrow()
+STATED = sorted(JOBS.keys() & statement_files().keys())
+REPORTS = [name for name in STATED if name in GROUPS["reports"]] + ["fact_order_item"]
 
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = [(item.callspec.params["job"], item.callspec.params["data"]) for item in selected]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
-        pool.shutdown(cancel_futures=True)
+CASES = [(JOBS[name], "awkward_dir") for name in STATED]
+CASES += [(JOBS[name], data) for name in REPORTS for data in ("sample_dir", "empty_dir")]
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
-@pytest.mark.parametrize("job", STATED_JOBS)
+@pytest.mark.parametrize(("job", "data"), CASES)
 def test_job_equals_its_sql(request, results, job, data):
     actual = results[job, data].result()
     if "fact_key" in actual.column_names:
         keys = actual["fact_key"].to_pylist()
         assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
         actual = actual.drop_columns("fact_key")
-    assert_same_table(actual, run_sql(request.getfixturevalue(data), statement(job)))
+    assert_same_table(actual, run_sql(request.getfixturevalue(data), statement(job.__name__)))

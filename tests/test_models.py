@@ -95,8 +95,9 @@ def test_most_held_out_products_get_their_category_back(spark, sample_dir):
 def test_categories_taken_in_several_passes_give_the_same_answer(spark, awkward_dir):
     products = categories.product_figures(Extracts(spark, awkward_dir)["products"])
     known = products.where("known_category IS NOT NULL")
-    at_once = rows_of(categories.classify(known, products), "product_id", "predicted_category")
-    in_passes = categories.classify(known, products, per_pass=2)
+    model = categories.CategoryModel.train(known)
+    at_once = rows_of(model.predict(products), "product_id", "predicted_category")
+    in_passes = model.predict(products, per_pass=2)
     assert rows_of(in_passes, "product_id", "predicted_category") == at_once
     assert {(guess,) for _, guess in at_once} <= set(rows_of(known, "known_category"))
 

@@ -49,14 +49,14 @@ def test_running_totals_continue_over_slices_and_through_ties(scattered):
 
 def test_quantiles_are_exact_for_a_hot_group_and_for_tiny_ones(scattered):
     rng = random.Random(3)
-    groups = {"hot": [rng.randrange(300) for _ in range(1000)], "one": [4], "two": [1, 2]}
+    hot = [rng.choice([rng.randrange(300), 20]) for _ in range(1000)]
+    groups = {"hot": sorted(hot), "one": [4], "ten": range(10), "two": [1, 2]}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    counted = ordered.cumulative_counts(frame(scattered, "name string, v int", rows), ["name"], "v")
-    found = counted.groupBy("name").agg(
-        ordered.median("v").alias("median"), ordered.lower_quantile("v", Fraction(9, 10))
-    )
-    assert rows_of(found) == [
-        (name, statistics.median(values), sorted(values)[math.ceil(len(values) * 9 / 10) - 1])
+    table = frame(scattered, "name string, v int", rng.sample(rows, len(rows)))
+    shares = [Fraction(tenths, 10) for tenths in range(1, 11)]
+    ranks = {f"q{n}": ordered.quantile_rank(share) for n, share in enumerate(shares)}
+    assert rows_of(ordered.values_at_ranks(table, ["name"], "v", ranks)) == [
+        (name, *(values[math.ceil(len(values) * share) - 1] for share in shares))
         for name, values in groups.items()
     ]
 
