@@ -5,12 +5,13 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.catalog import GROUPS, JOBS
+from martwright.catalog import GROUPS, JOBS, Job
 from martwright.errors import LoadError
 from martwright.operators.sets import row_counts
 from martwright.plans.project import CHECK_RESULTS, Project, run_project
@@ -29,13 +30,10 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if a load refused its input."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "jobs":
         print(_job_list())
         return 0
-    if args.command == "run" and args.out and "out_dir" not in _parameters(args.job):
-        parser.error(f"{args.job} stores no tables of its own; use --save for its result")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
@@ -108,9 +106,8 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run one job by name."""
-    options = {"out_dir": args.out} if args.out else {}
-    return JOBS[args.job](spark, args.data, **options)
+    options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}
+    return args.job(spark, args.data, **options)
 
 
 def _json_file(path: str) -> dict:
@@ -127,18 +124,11 @@ def _manifest(path: str) -> dict:
     return {**DEFAULT_MANIFEST, **globs}
 
 
-def _job_name(name: str) -> str:
-    if name not in JOBS:
-        raise argparse.ArgumentTypeError(f"no job is called {name}; `martwright jobs` lists them")
-    return name
-
-
 _OPTIONS = {
     "delivery": {"help": "folder of CSV files"},
     "data": {"help": "folder of <table>.parquet extracts, or a staging or warehouse layer"},
     "root": {"help": "folder that holds the layers"},
     "connection": {"type": _json_file, "help": "JSON file with the JDBC url and properties"},
-    "job": {"type": _job_name, "help": "see `martwright jobs`"},
     "--manifest": {
         "type": _manifest,
         "default": DEFAULT_MANIFEST,
@@ -148,11 +138,15 @@ _OPTIONS = {
     "--keep-history": {"action": "store_true", "help": "merge into the warehouse, not reset it"},
     "--mart-database": {"help": "catalog database in which to publish the marts as views"},
     "--every": {"help": "keep running, and look for files at an interval like '5 minutes'"},
-    "--out": {"help": "folder in which the job stores its tables"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 50, "help": "number of rows to show"},
 }
+_PARSING_BY_TYPE = {
+    bool: {"action": "store_true"},
+    date: {"type": date.fromisoformat, "help": "default: %(default)s"},
+    tuple: {"nargs": "+", "help": "default: %(default)s"},
+}
 _COMMON_OPTIONS = ["--master", "--save", "--rows"]
 _CSV_OPTIONS = ["--manifest", "--strict"]
 _COMMANDS = {
@@ -163,7 +157,6 @@ _COMMANDS = {
     "stage-parquet": (_stage_parquet, ["data", "root"]),
     "watch": (_watch, ["delivery", "root", "--manifest", "--every"]),
     "load": (_load, ["root", "--strict", "--mart-database"]),
-    "run": (_run, ["job", "data", "--out"]),
 }
 
 
@@ -172,15 +165,31 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for option in options + _COMMON_OPTIONS:
-            command.add_argument(option, **_OPTIONS[option])
+        _define(command, action, options)
+
     commands.add_parser("jobs", help="List the jobs that `run` knows.")
+    run = commands.add_parser("run", help="Run one job by name.")
+    jobs = run.add_subparsers(required=True, metavar="job", help="see `martwright jobs`")
+    for name, job in JOBS.items():
+        command = jobs.add_parser(name, description=job.__doc__)
+        command.set_defaults(job=job)
+        _define(command, _run, ["data"])
+        for option in _options_of(job):
+            parsing = _PARSING_BY_TYPE.get(type(option.default), {})
+            flag = "--" + option.name.replace("_", "-")
+            command.add_argument(flag, default=option.default, **parsing)
     return parser
 
 
-def _parameters(job: str) -> set[str]:
-    return set(inspect.signature(JOBS[job]).parameters)
+def _define(command: argparse.ArgumentParser, action: Callable, options: list[str]) -> None:
+    command.set_defaults(action=action)
+    for option in options + _COMMON_OPTIONS:
+        command.add_argument(option, **_OPTIONS[option])
+
+
+def _options_of(job: Job) -> list[inspect.Parameter]:
+    """A job's parameters after its session and its folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
 def _job_list() -> str:

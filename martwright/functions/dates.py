@@ -3,9 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnOrName, as_column
+from martwright.functions.columns import ColumnOrName, as_column, literal
 from martwright.schema.star import UNKNOWN_KEY
 
+# Listed here because `date_format` takes a date through the session's time zone.
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTHS = (
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+)
+
 
 def date_key(time: ColumnOrName) -> Column:
     """The calendar key yyyymmdd, or the unknown member's key for null."""
@@ -30,12 +47,12 @@ def year_month(day: ColumnOrName) -> Column:
 
 def month_name(day: ColumnOrName) -> Column:
     """The full English month, 'Unknown' for null."""
-    return _english_name(day, "MMMM")
+    return _name(MONTHS, F.month(day) - 1)
 
 
 def day_name(day: ColumnOrName) -> Column:
     """The full English weekday, 'Unknown' for null."""
-    return _english_name(day, "EEEE")
+    return _name(WEEKDAYS, F.weekday(day))
 
 
 def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
@@ -70,6 +87,5 @@ def month_label(number: ColumnOrName) -> Column:
     return year_month(F.add_months(F.expr("DATE '1970-01-01'"), as_column(number)))
 
 
-def _english_name(day: ColumnOrName, pattern: str) -> Column:
-    name = F.date_format(as_column(day).cast("timestamp_ntz"), pattern)
-    return F.coalesce(name, F.lit("Unknown"))
+def _name(names: tuple[str, ...], index: Column) -> Column:
+    return F.coalesce(F.get(literal(names, "array<string>"), index), F.lit("Unknown"))

@@ -84,7 +84,8 @@ def assign_segments(habits: DataFrame, segments: int = 6, seed: int = 7) -> Data
     measured = habits.withColumn("measures", array_to_vector(F.array(standardised)))
     vectors = assembler.transform(hasher.transform(measured))
 
-    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(vectors)
+    # The block solver fails where there are fewer different buyers than segments.
+    model = KMeans(k=segments, seed=seed, tol=1e-2, solver="row").fit(vectors)
     centres = [dict(zip(_MEASURES, centre, strict=False)) for centre in model.clusterCenters()]
     by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster]["spending"])
     labels = [

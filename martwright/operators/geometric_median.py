@@ -119,7 +119,7 @@ def _terms(offset: Column) -> dict[str, Column]:
     dx, dy, r, weight = offset.dx, offset.dy, offset.r, offset.weight
     ux, uy, stiffness = dx / r, dy / r, weight / r
     return {
-        "distance": weight * F.sqrt(dx * dx + dy * dy),
+        "distance": weight * F.hypot(dx, dy),
         "cost": weight * r,
         "pull_x": weight * ux,
         "pull_y": weight * uy,
@@ -144,11 +144,14 @@ def _trial(state: Column) -> Column:
 
 def _advance(state: Column, trial: Column, sums: Column) -> Column:
     """Move to the trial and damp less if it was no worse; otherwise stay and damp more."""
+    is_flat = F.hypot(sums.pull_x, sums.pull_y) <= F.col("points") * _GRADIENT_LIMIT
+    # A step that is taken but gains nothing has met the limit of floating-point precision.
+    is_stalled = (state.sums.cost > 0) & (sums.cost >= state.sums.cost)
     moved = F.struct(
         trial.alias("at"),
         sums.alias("sums"),
         F.greatest(state.damping / 4, F.lit(1e-9)).alias("damping"),
-        (F.hypot(sums.pull_x, sums.pull_y) <= F.col("points") * _GRADIENT_LIMIT).alias("settled"),
+        (is_flat | is_stalled).alias("settled"),
     )
     stayed = state.withField("damping", F.least(state.damping * 8, F.lit(1.0)))
     return F.when((state.damping >= 1) | (sums.cost <= state.sums.cost), moved).otherwise(stayed)

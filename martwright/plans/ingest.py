@@ -56,7 +56,7 @@ def load_delivery(
 
 
 def vet_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFrame:
-    """One table's typed data records, each with its `outcome`.
+    """One table's typed data records, each with its `outcome`; rejected ones keep their text.
 
     All records that share a key are rejected, since nothing says which is right. `parents` holds
     only loaded rows, so the children of a rejected record are orphans.
@@ -75,7 +75,7 @@ def vet_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFram
         known = parent.selectExpr(f"{key.parent_column} AS {key.column}", "true AS has_parent")
         rows = rows.join(known, key.column, "left")
         rows = _reject(rows, F.isnull("has_parent"), "orphan").drop("has_parent")
-    return rows
+    return rows.withColumn("record_text", F.expr("IF(outcome = 'loaded', NULL, record_text)"))
 
 
 def load_summary(layer: Layer, layouts: Sequence[Layout]) -> DataFrame:

@@ -14,8 +14,8 @@ from martwright.sources.scratch import scratch_step
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# A backlog is worked off in micro-batches of about this much input.
-MAX_BATCH_BYTES = 64 * 2**30
+# A backlog is worked off in micro-batches of about a terabyte.
+MAX_BATCH_BYTES = 2**40
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -36,18 +36,26 @@ def follow_latest_reviews(
 def follow_late_review_alerts(
     orders: DataFrame, reviews: DataFrame, layer: Layer, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append one alert as soon as a late delivery and a poor review of it have both arrived."""
-    table = LATE_REVIEW_ALERTS.name
-    layer.stored(LATE_REVIEW_ALERTS)
+    """Append one alert as soon as a late delivery and a poor review of it have both arrived.
 
-    def append(alerts: DataFrame, batch: int) -> None:
-        layer.append(table, alerts, batch)
+    Repeats are removed against the stored alerts. `dropDuplicates` on the stream would send every
+    copy of a much-repeated review to one task.
+    """
+    layout = LATE_REVIEW_ALERTS
+    layer.stored(layout)
+
+    def append_new(matches: DataFrame, batch: int) -> None:
+        alert = F.struct(*layout.key).alias("alert")
+        raised = layer[layout.name].select(alert)
+        new = matches.distinct().select("*", alert).join(raised, "alert", "left_anti")
+        layer.append(layout.name, new.select(layout.columns), batch)
 
-    return apply_batches(late_review_alerts(orders, reviews), append, layer, table, trigger)
+    matches = poor_reviews_of_late_orders(orders, reviews)
+    return apply_batches(matches, append_new, layer, layout.name, trigger)
 
 
-def late_review_alerts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The distinct poor reviews that were answered close to a late delivery of their order.
+def poor_reviews_of_late_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The poor reviews that were answered close to a late delivery of their order.
 
     Both sides are filtered before the join, so only late orders and poor reviews become state.
     """
@@ -62,12 +70,11 @@ def late_review_alerts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     answered = "review_answer_timestamp"
-    poor = reviews.where(F.col("review_score").isin(*POOR_SCORES) & F.isnotnull(answered)).select(
-        *LATE_REVIEW_ALERTS.key, F.pmod(F.hash("review_id", answered), _JOIN_SALTS).alias("salt")
-    )
+    poor = reviews.where(F.col("review_score").isin(*POOR_SCORES) & F.isnotnull(answered))
+    salt = F.pmod(F.hash("review_id", answered, F.spark_partition_id()), _JOIN_SALTS)
     return (
-        poor.join(late, ["order_id", "salt"])
+        poor.select(*LATE_REVIEW_ALERTS.key, salt.alias("salt"))
+        .join(late, ["order_id", "salt"])
         .where(F.abs(seconds_between("delivered_at", answered)) <= ALERT_WINDOW_HOURS * 3600)
         .select(LATE_REVIEW_ALERTS.columns)
-        .dropDuplicates(list(LATE_REVIEW_ALERTS.key))
     )

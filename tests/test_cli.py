@@ -62,13 +62,34 @@ def test_a_refused_delivery_exits_with_1_and_publishes_nothing(spark, delivery,
     assert [*Project(spark, root).source, *Project(spark, root).staging] == []
 
 
+def test_watched_files_and_parquet_extracts_end_up_staged_alike(spark, delivery, tmp_path):
+    watched, copied = (Project(spark, str(tmp_path / name)) for name in ("watched", "copied"))
+    assert main(["watch", *delivery, str(tmp_path / "watched")]) == 0
+    assert main(["stage-parquet", watched.staging.root, str(tmp_path / "copied")]) == 0
+    assert rows_of(copied.staging["order_reviews"], "review_comment_message") == [("late,\nagain",)]
+    assert copied.staging["order_items"].count() == len(FILES["order_items"])
+
+
+def test_a_job_takes_its_own_options(spark, awkward_dir, tmp_path, capsys):
+    assert main(["run", "dim_payment", awkward_dir, "--out-dir", str(tmp_path)]) == 0
+    assert (tmp_path / "dim_payment").is_dir()
+    assert main(["run", "hierarchy_rollup", awkward_dir, "--path", "year", "weight_class"]) == 0
+    assert "weight_class" in capsys.readouterr().out
+
+
+def test_a_folder_without_the_tables_is_named_in_the_error(spark, tmp_path, capsys):
+    assert main(["load", str(tmp_path)]) == 1
+    assert f"no table order_customers in {tmp_path}/staging" in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     described = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert JOBS.keys() <= {words[0] for words in described if len(words) == 2}
 
 
-@pytest.mark.parametrize("arguments", [["nothing", "in"], ["top_categories", "in", "--out", "x"]])
+@pytest.mark.parametrize("arguments", [["nothing", "in"], ["top_categories", "in", "--strict"]])
 def test_a_wrong_job_or_option_is_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments])

@@ -65,6 +65,13 @@ def test_days_count_midnights_and_seconds_ignore_daylight_saving(evaluate):
     assert evaluate(dates.seconds_between, types, span) == [3720]
 
 
+def test_a_day_that_the_session_zone_skipped_keeps_its_names(tuned):
+    session = tuned({"spark.sql.session.timeZone": "Pacific/Apia"})
+    days = frame(session, "day date", [(date(2011, 12, 30),), (None,)])
+    named = days.select(dates.day_name("day"), dates.month_name("day")).collect()
+    assert named == [("Friday", "December"), ("Unknown", "Unknown")]
+
+
 def test_month_numbers_turn_back_into_labels(evaluate):
     def label(day):
         return dates.month_label(dates.month_number(day))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.catalog import GROUPS
-from martwright.models import categories, delivery, jobs, sentiment
+from martwright.models import categories, delivery, jobs, segments, sentiment
 from martwright.plain_sql import statement
 from martwright.schema.source import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
 from martwright.sources.extracts import Extracts
@@ -150,6 +150,11 @@ def test_segments_cover_every_buyer_and_differ_in_their_habits(spark, sample_dir
     assert spending[0] > spending[-1] + 1 and max(reviews) > min(reviews) + 2
 
 
+def test_a_lone_buyer_is_one_segment(spark, awkward_dir):
+    lone = segments.buyer_habits(Extracts(spark, awkward_dir)).where("customer_unique_id = 'u0'")
+    assert rows_of(segments.assign_segments(lone), "segment") == [(1,)]
+
+
 @pytest.mark.parametrize("job", GROUPS["models"])
 def test_no_history_gives_no_predictions(spark, empty_dir, job):
     assert GROUPS["models"][job](spark, empty_dir).collect() == []

@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
@@ -118,6 +118,8 @@ def _point_clouds() -> dict[str, list[tuple[float, float]]]:
         "on a line": [(0.0, 9.0)] * 50 + [(9.0, 0.0)] * 51,
         "wide triangle": [(0.0, 1.0), (10.0, 0.0), (-10.0, 0.0)],
         "town with strays": [*town, (0.0, 0.0), (-46.0, -23.0), (23.0, -46.0)],
+        "absurd stray": [(1.0, 1.0), (2.0, 1.5), (1e15, -1e15)],
+        "coarser than a degree": [(1e16, 1e16), (1e16 + 2, 1e16), (1e16, 1e16 + 2)],
         "mostly copies": town + [(-23.02, -45.98)] * 200,
     }
 
@@ -127,11 +129,10 @@ def test_geometric_medians_are_within_a_thousandth_of_the_best(spark, in_row_poi
     clouds = _point_clouds()
     rows = [(name, *point) for name, points in clouds.items() for point in points]
     table = frame(spark, "name string, x double, y double", rows)
-    found = defaultdict(list)
-    for name, count, x, y, mean in rows_of(geometric_medians(table, "name", in_row_points)):
-        found[name].append((x, y))
+    found = rows_of(geometric_medians(table, "name", in_row_points))
+    for name, count, x, y, mean in found:
         assert count == len(clouds[name])
         assert mean == pytest.approx(statistics.mean(math.dist(p, (x, y)) for p in clouds[name]))
         assert mean <= least_mean_distance(clouds[name]) * 1.001 + 1e-6
-    assert {name: len(positions) for name, positions in found.items()} == dict.fromkeys(clouds, 1)
-    assert found["one place"] == [(1.5, 2.5)]
+    assert [name for name, *_ in found] == sorted(clouds)
+    assert ("one place", 3, 1.5, 2.5, 0) in found

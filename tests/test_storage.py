@@ -1,7 +1,7 @@
 """Layers, scratch space and the division of database reads."""
 
-from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -64,8 +64,9 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
+    written = materialize(spark.range(3)).inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert written and all(urlparse(at).path.startswith(urlparse(shared).path) for at in written)
 
 
 def test_a_step_gives_back_its_own_scratch_space_and_no_other(spark):
