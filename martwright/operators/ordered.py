@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column, whole_quotient
+from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize
 
 # A rank, counted from 1, as a function of the group's size.
@@ -56,7 +57,7 @@ def with_running_totals(
     the sampled boundaries hold for both passes over them.
     """
     if slice_by is None:
-        ranged = rows.repartitionByRange(*group, *order)
+        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     else:
         sliced = rows.withColumn("_slice", slice_by)
@@ -98,7 +99,7 @@ def values_at_ranks(
     order = [*group, value, "_origin"]
     values = rows.select(*group, value).dropna().withColumn("_origin", F.spark_partition_id())
     placed = materialize(
-        values.repartitionByRange(*order)
+        values.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
         .sortWithinPartitions(*group, value)
         .select(*group, value, F.spark_partition_id(), F.monotonically_increasing_id())
         .toDF(*group, value, "_slice", "_place")
