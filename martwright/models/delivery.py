@@ -28,10 +28,14 @@ from martwright.sources.scratch import materialize, materialize_measured
 # A seller's record counts for half once it has this many orders.
 SELLER_PRIOR_ORDERS = 5
 
+# The penalty applies to the weights as they are. Standardising first would let a feature that
+# hardly varies in training take a huge weight, and throw the first unusual order far off.
+_RIDGE = {"regParam": 1e-4, "standardization": False}
+
 FEATURES = {
-    "km": "km",
-    "root_km": "sqrt(km)",
-    "km_unknown": "km IS NULL",
+    "distance": "km / 1000",
+    "root_distance": "sqrt(km / 1000)",
+    "distance_unknown": "km IS NULL",
     "within_state": "within_state",
     "weight": "log1p(greatest(weight_g, 0))",
     "freight": "log1p(greatest(freight, 0))",
@@ -40,7 +44,6 @@ FEATURES = {
     "promise_unknown": "promised_days IS NULL",
     "holiday_season": "month(purchase_date) >= 11",
     "seller_slowness": "seller_slowness",
-    "seller_unproven": "seller_unproven",
     **{
         f"to_{state}": f"customer_state = '{state}'"
         for states in REGION_STATES.values()
@@ -69,7 +72,7 @@ LATENESS = Target(
     prediction="late_probability",
     label="is_late",
     from_score="1 / (1 + exp(-score))",
-    estimator=lambda: LogisticRegression(regParam=0.005, tol=1e-4),
+    estimator=lambda: LogisticRegression(tol=1e-4, **_RIDGE),
     applies_to="promised_days IS NOT NULL",
 )
 
@@ -79,7 +82,7 @@ DURATION = Target(
     prediction="predicted_days",
     label="log1p(greatest(delivery_days, 0))",
     from_score="expm1(least(greatest(score, 0), 20))",
-    estimator=lambda: LinearRegression(regParam=0.005, solver="normal"),
+    estimator=lambda: LinearRegression(solver="normal", **_RIDGE),
 )
 
 
@@ -113,6 +116,9 @@ class DeliveryModel:
         """Fit to delivered shipments and store the model. With none to learn from, all score 0."""
         slowness = "log1p(greatest(delivery_days, 0)) - log1p(promised_days)"
         delivered = delivered.where(target.applies_to).withColumn("own", F.expr(slowness))
+        # Measured against the usual slowness, a seller without a record counts as average.
+        usual = delivered.agg(F.avg("own")).first()[0] or 0.0
+        delivered = delivered.withColumn("own", F.col("own") - usual)
         records = delivered.groupBy("seller_id").agg(
             F.sum("own").alias("slowness"), F.count("own").alias("orders")
         )
@@ -174,7 +180,6 @@ def _order_features(rows: DataFrame, seller_records: DataFrame, outcome: str) ->
             F.max("freight").alias("freight"),
             F.count("*").alias("sellers"),
             F.avg(others / evidence).alias("seller_slowness"),
-            F.avg(SELLER_PRIOR_ORDERS / evidence).alias("seller_unproven"),
         )
         .selectExpr("order_id", outcome, f"array({values}) AS features")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import ConstraintError, LoadError
+from martwright.functions.columns import literal
 from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 
@@ -74,14 +75,15 @@ def require_none(
 
 def require_grain(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
     """Refuse rows that repeat a key, or that hold a null in the key or a required column."""
-    nulls = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in (*key, *required))
-    per_key = rows.groupBy(*key).agg(
-        F.count("*").alias("rows"), F.count(F.expr(f"coalesce({nulls})")).alias("rows_with_nulls")
-    )
-    require_none(
-        per_key.where("rows > 1 OR rows_with_nulls > 0"),
-        f"the key ({', '.join(key)}) repeats or a required column is null",
+    checked = list(dict.fromkeys([*key, *required]))
+    nulls = " ".join(f"WHEN {name} IS NULL THEN {index}" for index, name in enumerate(checked))
+    faulty = (
+        rows.groupBy(*key)
+        .agg(F.count("*").alias("rows"), F.expr(f"min(CASE {nulls} END) AS null_in"))
+        .where("rows > 1 OR null_in IS NOT NULL")
+        .withColumn("null_in", F.get(literal(checked, "array<string>"), "null_in"))
     )
+    require_none(faulty, f"the key ({', '.join(key)}) repeats or a required column is null")
 
 
 def require_foreign_keys(rows: DataFrame, layout: Layout, parents: Mapping[str, DataFrame]) -> None:

@@ -61,13 +61,13 @@ def vet_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFram
     All records that share a key are rejected, since nothing says which is right. `parents` holds
     only loaded rows, so the children of a rejected record are orphans.
     """
-    rows = typed_records(records, layout).withColumn("outcome", F.lit("loaded"))
-    rows = _reject(rows, ~F.col("conforms"), "nonconforming").drop("conforms")
+    rows = typed_records(records, layout)
+    rows = rows.withColumn("outcome", F.when(~F.col("conforms"), "nonconforming")).drop("conforms")
     if layout.required:
         incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in layout.required))
         rows = _reject(rows, incomplete, "missing")
     if layout.key:
-        repeated = repeated_keys(_loaded(rows, layout), layout.key)
+        repeated = repeated_keys(rows.where("outcome IS NULL"), layout.key)
         rows = enrich(rows, repeated, layout.key)
         rows = _reject(rows, F.isnotnull("row_count"), "duplicate").drop("row_count")
     for key in layout.foreign_keys:
@@ -75,7 +75,8 @@ def vet_records(records: DataFrame, layout: Layout, parents: Tables) -> DataFram
         known = parent.selectExpr(f"{key.parent_column} AS {key.column}", "true AS has_parent")
         rows = rows.join(known, key.column, "left")
         rows = _reject(rows, F.isnull("has_parent"), "orphan").drop("has_parent")
-    return rows.withColumn("record_text", F.expr("IF(outcome = 'loaded', NULL, record_text)"))
+    rows = rows.withColumn("record_text", F.expr("IF(outcome IS NULL, NULL, record_text)"))
+    return rows.fillna({"outcome": "loaded"})
 
 
 def load_summary(layer: Layer, layouts: Sequence[Layout]) -> DataFrame:
@@ -129,9 +130,7 @@ def _depth(layout: Layout) -> int:
 
 
 def _reject(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
-    current = F.col("outcome")
-    revised = F.when((current == "loaded") & condition, outcome).otherwise(current)
-    return rows.withColumn("outcome", revised)
+    return rows.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
 
 
 def _loaded(vetted: DataFrame, layout: Layout) -> DataFrame:

@@ -41,7 +41,7 @@ class Warehouse(Layer):
     def load(self, staging: Tables, strict: bool = False) -> None:
         """The full load: all dimensions, then the item fact, from staging as it is right now."""
         staging = {layout.name: staging[layout.name] for layout in STAGED_TABLES}
-        self.stored(FACT_ORDER_ITEM)
+        self.create(FACT_ORDER_ITEM)
         self.load_dimensions(staging, strict)
         self.load_items(staging)
 

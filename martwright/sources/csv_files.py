@@ -4,6 +4,7 @@ Spark's `multiLine` option hands a whole file to one task. Here files are read a
 lines, and the few lines that leave a quote open are paired up afterwards.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -17,6 +18,8 @@ from martwright.sources.csv_dialect import FIELD, QUOTED_TEXT, data_records
 from martwright.sources.files import Files, escape_glob
 from martwright.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # For each table, a glob of its files or folders, relative to the delivery folder.
 Manifest = Mapping[str, str]
 DEFAULT_MANIFEST: Manifest = {layout.name: f"*{layout.name}*" for layout in STAGED_TABLES}
@@ -45,6 +48,8 @@ def read_records(
     lines = []
     for layout in layouts:
         found = files.matches(f"{folder}/{manifest[layout.name]}")
+        if not found:
+            log.warning("%s holds no files for %s", folder, layout.name)
         lines.append(read_lines(spark.read, [escape_glob(path) for path in found], layout.name))
     return lines_to_records(stack(lines))
 

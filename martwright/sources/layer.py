@@ -79,7 +79,7 @@ class Layer(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_path(spark, "layer")).rstrip("/")
+        self.root = str(root or scratch_path(spark, "layer")).rstrip("/")
         self._files = Files(spark)
         # Version files never change, so each is read once.
         self._read_text = lru_cache(maxsize=64)(self._files.read_text)
@@ -99,9 +99,13 @@ class Layer(Mapping[str, DataFrame]):
 
     def stored(self, layout: Layout) -> DataFrame:
         """The table, created first if it is missing."""
+        self.create(layout)
+        return self[layout.name]
+
+    def create(self, layout: Layout) -> None:
+        """Publish the table empty, unless it exists."""
         if layout.name not in self:
             self.reset(layout)
-        return self[layout.name]
 
     def reset(self, layout: Layout) -> None:
         """Publish the table empty, whether or not it exists."""

@@ -33,7 +33,7 @@ def follow_files(
     """
     spark = staging.spark
     layouts = [LOAD_LOG, *map(_with_file_name, STAGED_TABLES)]
-    run_all(spark, (partial(staging.stored, layout) for layout in layouts))
+    run_all(spark, (partial(staging.create, layout) for layout in layouts))
     lines = stack(
         read_lines(file_stream(spark), f"{landing_dir}/{pattern}", table)
         for table, pattern in manifest.items()

@@ -42,7 +42,7 @@ def follow_late_review_alerts(
     copy of a much-repeated review to one task.
     """
     layout = LATE_REVIEW_ALERTS
-    layer.stored(layout)
+    layer.create(layout)
 
     def append_new(matches: DataFrame, batch: int) -> None:
         alert = F.struct(*layout.key).alias("alert")

@@ -26,7 +26,7 @@ def follow_daily_revenue(
     The totals are a calendar's worth of rows, so they are simply rewritten.
     """
     key = DAILY_REVENUE.key
-    layer.stored(DAILY_REVENUE)
+    layer.create(DAILY_REVENUE)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         sources = ChainMap({"order_items": arrived}, tables)

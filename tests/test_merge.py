@@ -68,6 +68,11 @@ def test_a_faulty_source_is_refused(spark, stored, rows):
         scd1_merge(stored, frame(spark, EXTRACT, rows), PARTS)
 
 
+def test_the_error_names_the_row_and_the_column(spark, stored):
+    with pytest.raises(ConstraintError, match="'part': 'x', 'rows': 1, 'null_in': 'colour'"):
+        scd1_merge(stored, frame(spark, EXTRACT, [("x", None, 1), ("y", "red", None)]), PARTS)
+
+
 def test_keys_are_dense_from_1_and_do_not_depend_on_partitioning(tuned):
     def numbered(partitions: int) -> list[tuple]:
         session = tuned({"spark.sql.shuffle.partitions": str(partitions)})
