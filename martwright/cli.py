@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.catalog import GROUPS, JOBS, Job
 from martwright.errors import LoadError
+from martwright.functions.columns import literal
 from martwright.operators.sets import row_counts
 from martwright.plans.project import CHECK_RESULTS, Project, run_project
 from martwright.plans.staging import reload_staging
@@ -105,6 +106,18 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     return project.warehouse[CHECK_RESULTS]
 
 
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a Spark SQL query over staging, the warehouse and the marts."""
+    Project(spark, args.root).register_views()
+    return spark.sql(args.query)
+
+
+def _unused(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the folders that a retention job may remove while no load or old reader is running."""
+    folders = literal(Project(spark, args.root).unused_folders(), "array<string>")
+    return spark.tvf.explode(folders).toDF("folder")
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}
     return args.job(spark, args.data, **options)
@@ -128,6 +141,7 @@ _OPTIONS = {
     "delivery": {"help": "folder of CSV files"},
     "data": {"help": "folder of <table>.parquet extracts, or a staging or warehouse layer"},
     "root": {"help": "folder that holds the layers"},
+    "query": {"help": "for example 'SELECT year, sum(price) FROM sales_mart GROUP BY year'"},
     "connection": {"type": _json_file, "help": "JSON file with the JDBC url and properties"},
     "--manifest": {
         "type": _manifest,
@@ -157,6 +171,8 @@ _COMMANDS = {
     "stage-parquet": (_stage_parquet, ["data", "root"]),
     "watch": (_watch, ["delivery", "root", "--manifest", "--every"]),
     "load": (_load, ["root", "--strict", "--mart-database"]),
+    "sql": (_sql, ["root", "query"]),
+    "unused": (_unused, ["root"]),
 }
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import total
+from martwright.functions.geo import register_state_region
 from martwright.plans import dimensions
 from martwright.plans.ingest import load_delivery, load_files, load_summary
-from martwright.plans.marts import publish_mart
+from martwright.plans.marts import MARTS, publish_mart
 from martwright.plans.staging import reload_staging, stage_database
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.validation import validate_warehouse
@@ -19,7 +20,7 @@ from martwright.schema.source import (
     SELLERS,
     STAGED_TABLES,
 )
-from martwright.schema.star import DIM_SELLER, STAR_TABLES, UNKNOWN
+from martwright.schema.star import DIM_SELLER, FACT_ORDER_ITEM, STAR_TABLES, UNKNOWN
 from martwright.session import run_all
 from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest
 from martwright.sources.database import Database
@@ -96,6 +97,21 @@ class Project:
         deliveries = publish_mart(self.warehouse, "delivery_mart", database)
         return self.marts.replace(MONTHLY_SUMMARY, monthly_summary(sales, deliveries))
 
+    def register_views(self) -> None:
+        """Let this session's SQL read staging, warehouse and marts, and call `state_region`."""
+        for layer in (self.staging, self.warehouse, self.marts):
+            for name, rows in layer.items():
+                rows.createOrReplaceTempView(name)
+        if FACT_ORDER_ITEM.name in self.warehouse:
+            for mart in MARTS:
+                publish_mart(self.warehouse, mart)
+        register_state_region(self.spark)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders of all layers that no current table version needs."""
+        layers = (self.source, self.staging, self.warehouse, self.marts)
+        return [path for layer in layers for name in layer for path in layer.unused_folders(name)]
+
     def merge_seller_delivery(
         self, input_dir: str, manifest: Manifest = DEFAULT_MANIFEST
     ) -> DataFrame:

@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.errors import ConstraintError
-from martwright.operators.constraints import require_foreign_keys, require_grain
+from martwright.operators.constraints import require_foreign_keys, require_grain, require_none
 from martwright.operators.merge import Merge, insert_if_new, milestone_merge, scd1_merge, scd2_merge
 from martwright.plans import dimensions, facts
 from martwright.schema.layout import Layout
@@ -21,6 +20,7 @@ from martwright.schema.star import (
     DIM_SELLER,
     FACT_ORDER_FULFILLMENT,
     FACT_ORDER_ITEM,
+    UNDATED_VERSIONS,
 )
 from martwright.session import run_all
 from martwright.sources.extracts import Extracts, Tables
@@ -42,6 +42,7 @@ class Warehouse(Layer):
         """The full load: all dimensions, then the item fact, from staging as it is right now."""
         staging = {layout.name: staging[layout.name] for layout in STAGED_TABLES}
         self.create(FACT_ORDER_ITEM)
+        self.create(FACT_ORDER_FULFILLMENT)
         self.load_dimensions(staging, strict)
         self.load_items(staging)
 
@@ -108,17 +109,23 @@ class Warehouse(Layer):
         """Insert new address versions and revise the validity of stored ones.
 
         Validity comes from these orders alone, so pass each person's whole history. Versions
-        without a start date are logged, or in strict mode refused.
+        without a start date are listed in a table of their own, or in strict mode refused.
         """
         versions = dimensions.with_validity(dimensions.first_seen(customers, orders))
         members = dimensions.located(versions, positions)
         merge = scd2_merge(self.stored(DIM_CUSTOMER), members, DIM_CUSTOMER)
-        if undated := merge.nulls["start_date"]:
-            problem = f"{undated} customer versions have no start date"
-            if strict:
-                raise ConstraintError(problem)
-            log.warning(problem)
-        return self._store(merge)
+        if not merge.nulls["start_date"]:
+            self.reset(UNDATED_VERSIONS)
+            return self._store(merge)
+
+        undated = merge.sent.where("start_date IS NULL").select(UNDATED_VERSIONS.columns)
+        problem = f"{merge.nulls['start_date']} customer versions have no start date"
+        if strict:
+            require_none(undated, problem)
+        log.warning("%s; see %s", problem, UNDATED_VERSIONS.name)
+        report = partial(self.replace, UNDATED_VERSIONS.name, undated)
+        run_all(self.spark, [partial(self._store, merge), report])
+        return merge
 
     def load_items(self, staging: Tables) -> None:
         """Replace the item fact, unless the new rows break its grain or a foreign key."""

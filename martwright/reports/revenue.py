@@ -24,9 +24,9 @@ def revenue_and_items() -> list[Column]:
 
 
 def by_year(tables: Tables) -> DataFrame:
-    """Revenue per purchase year; items without a purchase time have a null year."""
-    items = sold_items(tables, "purchase_date", "price")
-    return items.groupBy(F.year("purchase_date").alias("year")).agg(total("price").alias("revenue"))
+    """Revenue per purchase year, ascending; items without a purchase time have a null year."""
+    items = sold_items(tables, "year", "price")
+    return items.groupBy("year").agg(total("price").alias("revenue")).orderBy("year")
 
 
 def top_categories(tables: Tables, count: int = 10) -> DataFrame:

@@ -108,6 +108,9 @@ DIM_CUSTOMER = Layout(
     surrogate="customer_key",
 )
 
+# The versions of the latest customer load that have no start date.
+UNDATED_VERSIONS = Layout("undated_versions", tuple(Field(name, TEXT) for name in DIM_CUSTOMER.key))
+
 FACT_ORDER_ITEM = Layout(
     "fact_order_item",
     (

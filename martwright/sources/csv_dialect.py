@@ -33,14 +33,15 @@ VALUE_FORMATS = {
 }
 
 
-def data_records(records: DataFrame, position: str = "record_no") -> DataFrame:
-    """Split records into `fields`, leaving out headers, empty records and unknown tables."""
-    is_data = (
-        F.col("target_table").isin([layout.name for layout in STAGED_TABLES])
-        & (F.col(position) != 1)
-        & ~F.col("record_text").isin("", "\r")
-    )
-    return records.where(is_data).withColumn("fields", split_fields(F.col("record_text")))
+def data_records(records: DataFrame) -> DataFrame:
+    """The data records of a delivery that comes already cut into numbered records."""
+    fields = split_fields(F.col("record_text"))
+    return records.where(is_data_record("record_no")).withColumn("fields", fields)
+
+
+def is_data_record(position: str) -> Column:
+    """Whether a record is neither empty nor, at position 1 of its file, the header."""
+    return (F.col(position) != 1) & ~F.col("record_text").isin("", "\r")
 
 
 def split_fields(record: Column) -> Column:

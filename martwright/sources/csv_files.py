@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 from martwright.schema.source import STAGED_TABLES
-from martwright.sources.csv_dialect import FIELD, QUOTED_TEXT, data_records
+from martwright.sources.csv_dialect import FIELD, QUOTED_TEXT, is_data_record, split_fields
 from martwright.sources.files import Files, escape_glob
 from martwright.sources.scratch import materialize, materialize_measured
 
@@ -67,16 +67,26 @@ def read_lines(
 
 
 def lines_to_records(lines: DataFrame) -> DataFrame:
-    """Turn lines, still in the order they were read, into data records with their `line_no`."""
-    quotes = F.octet_length("record_text") - F.octet_length(F.replace("record_text", F.lit('"')))
+    """Turn lines, still in the order they were read, into data records with their `line_no`.
+
+    The lines are split into fields and stored once. Only tables in which a record may span lines
+    are shuffled and stored a second time.
+    """
+    text = F.col("record_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    marked = {"read_order": F.monotonically_increasing_id(), "odd": quotes % 2 == 1}
     lines, found = materialize_measured(
-        lines.withColumns({"read_order": F.monotonically_increasing_id(), "odd": quotes % 2 == 1}),
-        odd_lines=F.count_if("odd"),
+        lines.withColumns({**marked, "fields": split_fields(text)}),
+        spanning=F.collect_set(F.when(F.col("odd"), F.col("target_table"))),
     )
     lines = _number_lines(lines)
-    if found["odd_lines"]:
-        lines = _join_spans(lines, _quoted_spans(lines.where("odd")))
-    return materialize(data_records(lines.select(*_FILE, "line_no", "record_text"), "line_no"))
+    records = lines.select(*_FILE, "line_no", "record_text", "fields")
+    if found["spanning"]:
+        may_span = F.col("target_table").isin(found["spanning"])
+        spans = _quoted_spans(lines.where("odd"))
+        joined = materialize(_join_spans(records.where(may_span), spans))
+        records = records.where(~may_span).unionByName(joined.where(may_span))
+    return records.where(is_data_record("line_no"))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -147,5 +157,6 @@ def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy(*_FILE, "first")
         .agg(F.array_join(parts["record_text"], "\n").alias("record_text"))
         .withColumnRenamed("first", "line_no")
+        .withColumn("fields", split_fields(F.col("record_text")))
     )
     return lines.join(members, line, "left_anti").select(joined.columns).union(joined)

@@ -1,7 +1,9 @@
 """The command line, from CSV files to reports. The delivery is made up for the tests."""
 
 import json
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,9 +29,10 @@ FILES = {
 }
 
 
-@pytest.fixture
-def delivery(spark, tmp_path) -> list[str]:
+@pytest.fixture(scope="module")
+def delivery(spark, tmp_path_factory) -> list[str]:
     """The arguments that name a delivery and its manifest."""
+    tmp_path = tmp_path_factory.mktemp("delivery")
     (tmp_path / "in").mkdir()
     for name, records in FILES.items():
         (tmp_path / "in" / f"{name}.csv").write_bytes("\n".join(["header", *records]).encode())
@@ -37,22 +40,52 @@ def delivery(spark, tmp_path) -> list[str]:
     return [str(tmp_path / "in"), "--manifest", str(tmp_path / "manifest.json")]
 
 
-def test_build_fills_every_layer_and_reports_run_on_the_result(spark, delivery, tmp_path):
-    root, saved = str(tmp_path / "out"), str(tmp_path / "report")
-    assert main(["build", *delivery, root]) == 0
+@pytest.fixture(scope="module")
+def root(delivery, tmp_path_factory) -> str:
+    """The folder of a project that was built from the delivery."""
+    folder = str(tmp_path_factory.mktemp("project"))
+    assert main(["build", *delivery, folder]) == 0
+    return folder
+
+
+@pytest.fixture
+def saved_result(tmp_path):
+    """Runs a command and returns the rows it saved."""
+
+    def run(*arguments: str) -> list[tuple]:
+        assert main([*arguments, "--save", str(tmp_path / "result")]) == 0
+        return rows_of(pq.read_table(tmp_path / "result"))
+
+    return run
+
 
+def test_build_fills_every_layer(spark, root):
     project = Project(spark, root)
-    assert set(project.warehouse) == {CHECK_RESULTS, *(layout.name for layout in STAR_TABLES)}
+    assert set(project.warehouse) >= {CHECK_RESULTS, *(layout.name for layout in STAR_TABLES)}
     assert rows_of(project.warehouse[CHECK_RESULTS], "passed") == [(True,)] * 17
     assert rows_of(project.source["order_items_quarantine"], "outcome") == [("orphan",)]
     assert rows_of(project.ingest_summary().groupBy().sum("records_read", "loaded")) == [(11, 10)]
     assert rows_of(project.marts[MONTHLY_SUMMARY]) == [
         ("2018-01", "Southeast", 2, 1, Decimal(15), Decimal(2), 1, 0, 2.0, 2, 2)
     ]
-    assert rows_of(spark.sql("SELECT DISTINCT delivery_days FROM delivery_mart")) == [(8,)]
 
-    assert main(["run", "top_categories", project.warehouse.root, "--save", saved]) == 0
-    assert rows_of(pq.read_table(saved)) == [("candles", 1, Decimal(15))]
+
+def test_a_report_runs_on_the_built_warehouse(root, saved_result):
+    assert saved_result("run", "top_categories", f"{root}/warehouse") == [("candles", 1, 15)]
+
+
+def test_sql_sees_marts_dimensions_staging_and_the_region_function(root, saved_result):
+    query = """
+        SELECT DISTINCT delivery_days, state_region(seller_state),
+               (SELECT count(*) FROM dim_date) AS days, (SELECT count(*) FROM order_items) AS items
+        FROM delivery_mart"""
+    assert saved_result("sql", root, query) == [(8, "Southeast", 1462, 2)]
+
+
+def test_the_next_load_rewrites_no_table_that_it_merges_into(root, saved_result):
+    assert main(["load", root, "--strict"]) == 0
+    tables = [folder.split("/")[-2] for (folder,) in saved_result("unused", root)]
+    assert sorted(tables) == ["check_results", "dim_date", "fact_order_item", "monthly_summary"]
 
 
 def test_a_refused_delivery_exits_with_1_and_publishes_nothing(spark, delivery, tmp_path, capsys):
@@ -89,6 +122,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert JOBS.keys() <= {words[0] for words in described if len(words) == 2}
 
 
+def test_the_documentation_lists_exactly_the_jobs_there_are():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(JOBS)
+
+
 @pytest.mark.parametrize("arguments", [["nothing", "in"], ["top_categories", "in", "--strict"]])
 def test_a_wrong_job_or_option_is_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -84,13 +84,14 @@ def test_a_stored_version_keeps_its_start_and_coordinates(spark):
     assert closed == ("A", date(2017, 1, 10), date(2017, 1, 31), False, -10)
 
 
-def test_an_undated_version_is_logged_or_in_strict_mode_refused(spark, caplog):
+def test_an_undated_version_is_reported_or_in_strict_mode_refused(spark, caplog):
     warehouse = Warehouse(spark)
     with pytest.raises(ConstraintError, match="no start date"):
         load_history(warehouse, [("A", None)], strict=True)
     assert warehouse["dim_customer"].isEmpty()
     assert load_history(warehouse, [("A", None)]) == [("A", None, None, True, None)]
     assert "1 customer versions have no start date" in caplog.text
+    assert rows_of(warehouse["undated_versions"]) == [("u", "A", "rio", "RJ")]
 
 
 def test_the_snapshot_takes_new_milestones_but_keeps_the_first_estimate(spark):
