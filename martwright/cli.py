@@ -106,6 +106,11 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     return project.warehouse[CHECK_RESULTS]
 
 
+def _merge_sellers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a CSV delivery of sellers and points into the seller dimension."""
+    return Project(spark, args.root).merge_seller_delivery(args.delivery, args.manifest)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a Spark SQL query over staging, the warehouse and the marts."""
     Project(spark, args.root).register_views()
@@ -171,6 +176,7 @@ _COMMANDS = {
     "stage-parquet": (_stage_parquet, ["data", "root"]),
     "watch": (_watch, ["delivery", "root", "--manifest", "--every"]),
     "load": (_load, ["root", "--strict", "--mart-database"]),
+    "merge-sellers": (_merge_sellers, ["delivery", "root", "--manifest"]),
     "sql": (_sql, ["root", "query"]),
     "unused": (_unused, ["root"]),
 }

@@ -41,6 +41,8 @@ class Project:
         self.staging = Layer(spark, f"{root}/staging")
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.marts = Layer(spark, f"{root}/marts")
+        # A partial delivery is staged apart, so that the next full load still finds all points.
+        self.seller_staging = Layer(spark, f"{root}/seller_staging")
 
     def create_layers(self) -> None:
         """Create every declared table, or reset it: typed, and empty but for unknown members."""
@@ -109,7 +111,7 @@ class Project:
 
     def unused_folders(self) -> list[str]:
         """The data folders of all layers that no current table version needs."""
-        layers = (self.source, self.staging, self.warehouse, self.marts)
+        layers = (self.source, self.staging, self.seller_staging, self.warehouse, self.marts)
         return [path for layer in layers for name in layer for path in layer.unused_folders(name)]
 
     def merge_seller_delivery(
@@ -119,9 +121,10 @@ class Project:
 
         Every stored seller that was sent counts as 'updated', changed or not.
         """
-        load_files(self.staging, input_dir, (SELLERS, GEOLOCATION), manifest)
-        positions = materialize(dimensions.zip_positions(self.staging[GEOLOCATION.name]))
-        merge = self.warehouse.load_sellers(self.staging[SELLERS.name], positions)
+        staged = self.seller_staging
+        load_files(staged, input_dir, (SELLERS, GEOLOCATION), manifest)
+        positions = materialize(dimensions.zip_positions(staged[GEOLOCATION.name]))
+        merge = self.warehouse.load_sellers(staged[SELLERS.name], positions)
         report = merge.report(self.warehouse[DIM_SELLER.name])
         return report.replace("unchanged", "updated", "action")
 

@@ -103,6 +103,13 @@ def test_watched_files_and_parquet_extracts_end_up_staged_alike(spark, delivery,
     assert copied.staging["order_items"].count() == len(FILES["order_items"])
 
 
+def test_a_seller_delivery_is_merged_without_touching_staging(spark, delivery, tmp_path):
+    assert main(["merge-sellers", *delivery, str(tmp_path)]) == 0
+    project = Project(spark, str(tmp_path))
+    assert rows_of(project.warehouse["dim_seller"], "seller_id", "city") == [("s1", "rio")]
+    assert list(project.staging) == []
+
+
 def test_a_job_takes_its_own_options(spark, awkward_dir, tmp_path, capsys):
     assert main(["run", "dim_payment", awkward_dir, "--out-dir", str(tmp_path)]) == 0
     assert (tmp_path / "dim_payment").is_dir()
