@@ -10,8 +10,11 @@ ColumnOrName = Column | str
 
 TOTAL = "decimal(20,2)"
 
+TASKS_PER_SHARD = 1000
+
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -38,3 +41,12 @@ def whole_quotient(dividend: Column, divisor: int) -> Column:
 def mean_amount(amount: ColumnOrName) -> Column:
     """The unrounded mean of money; `avg` of a decimal would cut it to six places."""
     return ratio(F.sum(amount), F.count(amount))
+
+
+def task_shard(tasks: int = TASKS_PER_SHARD) -> Column:
+    """A number shared by the rows of that many consecutive tasks.
+
+    Every task of a large scan emits a sketch per group. Aggregating by this number first keeps
+    the sketches of a hot group from all being merged in one task.
+    """
+    return whole_quotient(F.spark_partition_id(), tasks)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, as_column
 
-# Brazil's five regions and the codes of their states.
+# The five regions and the codes of their states.
 REGION_STATES = {
     "North": ("AC", "AM", "AP", "PA", "RO", "RR", "TO"),
     "Northeast": ("AL", "BA", "CE", "MA", "PB", "PE", "PI", "RN", "SE"),

@@ -12,6 +12,7 @@ within 0.1% plus 1e-6 of the true minimum.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import task_shard
 from martwright.operators.joins import enrich
 from martwright.operators.sets import stack
 from martwright.session import shuffle_partitions
@@ -47,20 +48,26 @@ def geometric_medians(points: DataFrame, key: str, in_row_points: int = IN_ROW_P
 
 
 def _start(points: DataFrame, key: str) -> DataFrame:
-    """A search per group whose first trial is the median of each coordinate."""
+    """A search per group, starting at the median of each coordinate in its largest shard."""
     quartiles = [F.percentile_approx(axis, [0.25, 0.5, 0.75], 1000).alias(axis) for axis in "xy"]
     state = F.struct(
-        F.expr("struct(x[1] AS x, y[1] AS y)").alias("at"),
+        F.expr("max_by(struct(x[1] AS x, y[1] AS y), size)").alias("at"),
         _no_sums().withField("stiffness", F.lit(1.0)).alias("sums"),
         F.lit(1.0).alias("damping"),
         F.lit(False).alias("settled"),
     )
-    # The least mean distance is at least a quarter of either interquartile range.
-    smoothing = F.expr("5e-7 + 1e-4 * greatest(x[2] - x[0], y[2] - y[0])")
+    # In every shard, the least mean distance is at least a quarter of either interquartile range.
+    spread = F.expr("sum(size * greatest(x[2] - x[0], y[2] - y[0])) / sum(size)")
     return (
-        points.groupBy(key)
-        .agg(F.count("*").alias("points"), *quartiles)
-        .select(key, "points", smoothing.alias("smoothing"), state.alias("state"))
+        points.withColumn("shard", task_shard())
+        .groupBy(key, "shard")
+        .agg(F.count("*").alias("size"), *quartiles)
+        .groupBy(key)
+        .agg(
+            F.sum("size").alias("points"),
+            (5e-7 + 1e-4 * spread).alias("smoothing"),
+            state.alias("state"),
+        )
     )
 
 

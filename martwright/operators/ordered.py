@@ -62,19 +62,6 @@ def with_running_totals(
     else:
         sliced = rows.withColumn("_slice", slice_by)
 
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            *group,
-            "_slice",
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-        )
-    )
     so_far = (
         Window.partitionBy(*group, "_slice")
         .orderBy(*order)
@@ -83,7 +70,7 @@ def with_running_totals(
     running = {
         name: F.col(f"_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
-    joined = sliced.join(offsets, [*group, "_slice"])
+    joined = sliced.join(_slice_offsets(sliced, group, amounts), [*group, "_slice"])
     return joined.withColumns(running).drop("_slice", *(f"_{name}" for name in amounts))
 
 
@@ -133,3 +120,22 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def _slice_offsets(
+    sliced: DataFrame, group: Sequence[str], amounts: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """One row per slice with each amount's sum over the slices before it, and over its group."""
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        sliced.groupBy(*group, "_slice")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            *group,
+            "_slice",
+            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}") for name in amounts),
+            *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+        )
+    )

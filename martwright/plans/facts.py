@@ -27,17 +27,14 @@ CHECKOUT_COLUMNS = ("purchase_date_key", "estimated_date_key")
 def order_item_rows(staging: Tables, dimensions: Tables) -> DataFrame:
     """One row per item whose order, customer, product and seller exist.
 
-    Everything that belongs to the order is resolved before the items multiply it. An order points
-    at the customer version with its own address, whatever that version's dates. Payment amounts
+    Everything that belongs to the order is resolved before the items multiply it. Payment amounts
     stay out, since every item would repeat them.
     """
-    buyers = customer_addresses(staging["order_customers"])
-    buyers = required_key(buyers, dimensions[DIM_CUSTOMER.name], DIM_CUSTOMER)
+    orders = with_lookup_keys(staging["market_orders"], staging["order_payments"], dimensions)
     orders = (
-        staging["market_orders"]
+        orders.join(reviews_per_order(staging["order_reviews"]), "order_id", "left")
         .withColumns(
             {
-                "order_status": clean_text("order_status"),
                 "purchase_year": F.zeroifnull(F.year(PURCHASED)),
                 "purchase_date_key": date_key(PURCHASED),
                 "delivered_date_key": date_key(DELIVERED),
@@ -45,25 +42,40 @@ def order_item_rows(staging: Tables, dimensions: Tables) -> DataFrame:
                 **delivery_measures(PURCHASED, ESTIMATED, DELIVERED),
             }
         )
-        .join(payments_per_order(staging["order_payments"]), "order_id", "left")
-        .join(reviews_per_order(staging["order_reviews"]), "order_id", "left")
+        .join(customer_keys(staging["order_customers"], dimensions), "customer_id")
     )
-    for layout in (DIM_PAYMENT, DIM_ORDER_STATUS):
-        orders = optional_key(orders, dimensions[layout.name], layout)
-    orders = orders.join(buyers.select("customer_id", "customer_key"), "customer_id")
-
-    items = staging["order_items"]
-    for layout in (DIM_SELLER, DIM_PRODUCT):
-        items = required_key(items, dimensions[layout.name], layout)
     # The fact is replaced whole and nothing points at it, so its key only has to be unique.
     return (
-        items.join(orders, "order_id")
+        with_item_keys(staging["order_items"], dimensions)
+        .join(orders, "order_id")
         .withColumns(item_measures("order_item_id", "price", "freight_value"))
         .withColumn("fact_key", F.monotonically_increasing_id() + 1)
         .select(FACT_ORDER_ITEM.columns)
     )
 
 
+def with_item_keys(items: DataFrame, dimensions: Tables) -> DataFrame:
+    """Add each item's seller and product key; an item without either member drops out."""
+    for layout in (DIM_SELLER, DIM_PRODUCT):
+        items = required_key(items, dimensions[layout.name], layout)
+    return items
+
+
+def with_lookup_keys(orders: DataFrame, payments: DataFrame, dimensions: Tables) -> DataFrame:
+    """Add each order's largest payment, and its payment and status key or the unknown member's."""
+    orders = orders.withColumn("order_status", clean_text("order_status"))
+    orders = orders.join(payments_per_order(payments), "order_id", "left")
+    for layout in (DIM_PAYMENT, DIM_ORDER_STATUS):
+        orders = optional_key(orders, dimensions[layout.name], layout)
+    return orders
+
+
+def customer_keys(customers: DataFrame, dimensions: Tables) -> DataFrame:
+    """For each customer record, the key of the version with its address, whatever its dates."""
+    keyed = required_key(customer_addresses(customers), dimensions[DIM_CUSTOMER.name], DIM_CUSTOMER)
+    return keyed.select("customer_id", "customer_key")
+
+
 def with_milestones(orders: DataFrame) -> DataFrame:
     """Add each milestone's date key and the days between milestones."""
     return orders.withColumns(

@@ -1,4 +1,4 @@
--- The region of each Brazilian state.
+-- The region of each state code.
 SELECT unnest(string_split(codes, ' ')) AS state, region
 FROM (VALUES
     ('North', 'AC AM AP PA RO RR TO'),

@@ -11,7 +11,6 @@ from martwright.functions import geo, products
 from martwright.functions import orders as measures
 from martwright.functions.text import clean_text
 from martwright.operators import merge
-from martwright.operators.joins import optional_key, required_key
 from martwright.operators.sets import row_counts, stack_labelled
 from martwright.plans import dimensions, facts
 from martwright.plans.orders import (
@@ -26,14 +25,7 @@ from martwright.plans.staging import reload_staging
 from martwright.plans.warehouse import Warehouse
 from martwright.schema.layout import LONG, TEXT, Field, Layout
 from martwright.schema.source import STAGED_TABLES
-from martwright.schema.star import (
-    DIM_CUSTOMER,
-    DIM_ORDER_STATUS,
-    DIM_PAYMENT,
-    DIM_PRODUCT,
-    DIM_SELLER,
-    UNKNOWN_KEY,
-)
+from martwright.schema.star import DIM_ORDER_STATUS, DIM_PRODUCT, UNKNOWN_KEY
 from martwright.sources.extracts import Extracts, Tables
 from martwright.sources.layer import empty_table
 from martwright.sources.scratch import materialize
@@ -210,24 +202,20 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each item's product and seller key."""
-    tables = Extracts(spark, data_dir)
-    members = {
-        DIM_PRODUCT: _product_members(tables, "products"),
-        DIM_SELLER: dimensions.located(dimensions.seller_addresses(tables["sellers"])),
-    }
-    items = tables["order_items"]
-    for layout, rows in members.items():
-        items = required_key(items, _first_load(rows, layout), layout)
+    tables, warehouse = Extracts(spark, data_dir), Warehouse(spark)
+    warehouse.load_products(tables["products"], tables["category_translation"])
+    warehouse.load_sellers(tables["sellers"])
+    items = facts.with_item_keys(tables["order_items"], warehouse)
     return items.select("order_id", "order_item_id", "product_key", "seller_key")
 
 
 def version_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key of the customer version that has each order's own address."""
-    tables = Extracts(spark, data_dir)
+    tables, warehouse = Extracts(spark, data_dir), Warehouse(spark)
     customers, orders = tables["order_customers"], tables["market_orders"]
-    versions = Warehouse(spark).load_customers(customers, orders).inserted
-    buyers = required_key(dimensions.customer_addresses(customers), versions, DIM_CUSTOMER)
-    return orders.join(buyers, "customer_id").select("order_id", "customer_key")
+    warehouse.load_customers(customers, orders)
+    keyed = orders.join(facts.customer_keys(customers, warehouse), "customer_id")
+    return keyed.select("order_id", "customer_key")
 
 
 def optional_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +289,4 @@ def _keyed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, payments = tables["market_orders"], tables["order_payments"]
     warehouse.load_payment_types(payments)
     warehouse.load_statuses(orders)
-    orders = dated_orders(orders).join(payments_per_order(payments), "order_id", "left")
-    for layout in (DIM_PAYMENT, DIM_ORDER_STATUS):
-        orders = optional_key(orders, warehouse[layout.name], layout)
-    return orders
+    return facts.with_lookup_keys(orders, payments, warehouse)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ratio
+from martwright.functions.columns import TASKS_PER_SHARD, ratio, task_shard
 from martwright.functions.text import is_blank
 from martwright.operators.constraints import repeated_keys, value_usage
 from martwright.operators.sets import stack, stack_labelled
@@ -57,6 +57,8 @@ SKEW_PRONE_COLUMNS = (
     ("order_items", "seller_id"),
     ("order_items", "product_id"),
 )
+_HEAVY_SHARE = 0.0075
+_COUNTERS = 2000
 
 
 def missing_values(tables: Tables, layouts: Sequence[Layout] = STAGED_TABLES) -> DataFrame:
@@ -132,22 +134,31 @@ def grain_breaks(tables: Tables) -> DataFrame:
     )
 
 
-def heavy_keys(tables: Tables) -> DataFrame:
+def heavy_keys(tables: Tables, tasks_per_shard: int = TASKS_PER_SHARD) -> DataFrame:
     """Every value with 1% of its column's rows or more, and none with less than 0.5%.
 
-    One pass builds a frequent-items sketch per column, so no keys are shuffled. With 10,000
-    counters an estimate is off by less than 0.04% of the rows; the cut lies between the bounds.
+    One pass builds frequent-items sketches, so no keys are shuffled. With 2,000 counters an
+    estimate is off by less than 0.2% of the rows, and the cut lies midway between the two bounds.
     """
-
-    def profile(table: str, column: str) -> DataFrame:
-        values = tables[table].where(f"{column} IS NOT NULL")
-        sketch = f"approx_top_k({column}, 200, 10000) AS frequent"
-        return (
-            values.selectExpr("count(*) AS total_rows", sketch)
-            .selectExpr("total_rows", "inline(frequent) AS (key_value, estimated_rows)")
-            .where("estimated_rows >= 0.0075 * total_rows")
-            .select("key_value", "total_rows", "estimated_rows")
+    values = {
+        column: tables[table].select(F.col(column).alias("value")).dropna()
+        for table, column in SKEW_PRONE_COLUMNS
+    }
+    most_frequent = f"approx_top_k_estimate(sketch, {int(1 / _HEAVY_SHARE)})"
+    return (
+        stack_labelled("column_name", values)
+        .withColumn("shard", task_shard(tasks_per_shard))
+        .groupBy("column_name", "shard")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(value, {_COUNTERS})").alias("sketch"),
         )
-
-    found = {column: profile(table, column) for table, column in SKEW_PRONE_COLUMNS}
-    return stack_labelled("column_name", found)
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
+        )
+        .selectExpr("*", f"inline({most_frequent}) AS (key_value, estimated_rows)")
+        .where(F.col("estimated_rows") >= _HEAVY_SHARE * F.col("total_rows"))
+        .select("column_name", "key_value", "total_rows", "estimated_rows")
+    )

@@ -108,9 +108,6 @@ def _quoted_spans(odd_lines: DataFrame) -> DataFrame:
     """
     in_split = Window.partitionBy(_SPLIT).orderBy("line_no")
     earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_splits = (
-        Window.partitionBy(_FILE).orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
     marks = (
         odd_lines.select(
             *_SPLIT,
@@ -121,7 +118,20 @@ def _quoted_spans(odd_lines: DataFrame) -> DataFrame:
         .withColumn("n", F.row_number().over(in_split))
         .withColumn("settles", F.expr("IF(opens AND closes, NULL, int(opens) - n)"))
     )
-    carried = (
+    return (
+        marks.withColumn("phase", F.last("settles", True).over(earlier_lines))
+        .withColumn("previous_mark", F.lag("line_no").over(in_split))
+        .join(_carried_into_splits(marks), _SPLIT)
+        .where("closes AND pmod(n - 1 + coalesce(phase, carried_phase), 2) = 1")
+        .selectExpr(*_FILE, "coalesce(previous_mark, carried_mark) AS first", "line_no AS last")
+    )
+
+
+def _carried_into_splits(marks: DataFrame) -> DataFrame:
+    """For each split, the phase and the last odd line that the splits before it leave behind."""
+    in_file = Window.partitionBy(_FILE).orderBy("split_start")
+    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         marks.groupBy(_SPLIT)
         .agg(
             F.max("n").alias("marks"),
@@ -136,13 +146,6 @@ def _quoted_spans(odd_lines: DataFrame) -> DataFrame:
             F.max("last_mark").over(earlier_splits).alias("carried_mark"),
         )
     )
-    return (
-        marks.withColumn("phase", F.last("settles", True).over(earlier_lines))
-        .withColumn("previous_mark", F.lag("line_no").over(in_split))
-        .join(carried, _SPLIT)
-        .where("closes AND pmod(n - 1 + coalesce(phase, carried_phase), 2) = 1")
-        .selectExpr(*_FILE, "coalesce(previous_mark, carried_mark) AS first", "line_no AS last")
-    )
 
 
 def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from martwright.catalog import JOBS
 from martwright.plain_sql import statement
-from martwright.quality.profiles import SKEW_PRONE_COLUMNS
+from martwright.quality.profiles import SKEW_PRONE_COLUMNS, heavy_keys
 from tests.brute_force import kmeans, least_mean_distance
 from tests.support import rows_of, run_sql
 
@@ -61,6 +61,15 @@ def test_heavy_keys_hold_every_value_above_one_percent_and_none_below_half(spark
             assert abs(estimate - exact[value]) <= 0.005 * rows
 
 
+def test_heavy_keys_are_found_among_more_values_than_a_sketch_holds(spark):
+    value = "IF(id < 2000, 'one percent', IF(id % 201 = 0, 'rare', string(id)))"
+    columns = [f"{value} AS {column}" for _, column in SKEW_PRONE_COLUMNS]
+    rows = spark.range(200_000, numPartitions=8).selectExpr(*columns)
+    found = rows_of(heavy_keys({table: rows for table, _ in SKEW_PRONE_COLUMNS}, tasks_per_shard=2))
+    expected = ("one percent", 200_000, pytest.approx(2000, abs=400))
+    assert [row[1:] for row in found] == [expected] * len(columns)
+
+
 def test_zip_medians_are_within_a_thousandth_of_the_best(spark, folder):
     sql = """
         SELECT geolocation_zip_code_prefix AS zip, list([geolocation_lat, geolocation_lng])
