@@ -123,12 +123,16 @@ def first_seen(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
     These are the versions of the customer dimension. Returning to an address opens no new one.
     """
-    purchases = orders.select("customer_id", F.to_date(PURCHASED).alias("day"))
-    return (
-        customer_addresses(customers)
-        .join(purchases, "customer_id")
-        .groupBy(PERSON, *ADDRESS)
-        .agg(F.count("*").alias("orders"), F.min("day").alias("start_date"))
+    purchases = orders.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.to_date(F.min(PURCHASED)).alias("start_date")
+    )
+    return combine_versions(customer_addresses(customers).join(purchases, "customer_id"))
+
+
+def combine_versions(sightings: DataFrame) -> DataFrame:
+    """One row per person and address, with the sum of its `orders` and its first `start_date`."""
+    return sightings.groupBy(PERSON, *ADDRESS).agg(
+        F.sum("orders").alias("orders"), F.min("start_date").alias("start_date")
     )
 
 

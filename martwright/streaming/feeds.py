@@ -6,7 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from martwright.errors import MissingTableError
 from martwright.schema.source import LAYOUTS
+from martwright.sources.files import Files
 from martwright.sources.layer import Layer
 from martwright.sources.scratch import scratch_step
 
@@ -25,6 +27,8 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of `<table>.parquet`, a file or a folder that further files arrive in."""
+    if not Files(spark).exists(f"{folder}/{table}.parquet"):
+        raise MissingTableError(f"no {table}.parquet to follow in {folder}")
     # The braces make the path a glob, which unlike a plain path may also match a single file.
     return file_stream(spark).schema(LAYOUTS[table].schema).parquet(f"{folder}/{{{table}}}.parquet")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.columns import total
-from martwright.plans.dimensions import ADDRESS, PERSON, first_seen, with_validity
+from martwright.plans.dimensions import combine_versions, first_seen, with_validity
 from martwright.plans.sales import staged_items
 from martwright.schema.live import ADDRESS_HISTORY, DAILY_REVENUE
 from martwright.sources.extracts import Tables
@@ -64,13 +64,7 @@ def follow_address_history(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         seen = materialize(first_seen(customers, arrived))
-        versions = (
-            table.rows_for(seen)
-            .select(seen.columns)
-            .union(seen)
-            .groupBy(PERSON, *ADDRESS)
-            .agg(F.sum("orders").alias("orders"), F.min("start_date").alias("start_date"))
-        )
+        versions = combine_versions(table.rows_for(seen).select(seen.columns).union(seen))
         table.upsert(with_validity(versions), batch)
 
     return apply_batches(orders, apply, layer, ADDRESS_HISTORY.name, trigger)

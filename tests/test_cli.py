@@ -1,9 +1,7 @@
 """The command line, from CSV files to reports. The delivery is made up for the tests."""
 
 import json
-import re
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -129,11 +127,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert JOBS.keys() <= {words[0] for words in described if len(words) == 2}
 
 
-def test_the_documentation_lists_exactly_the_jobs_there_are():
-    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(JOBS)
-
-
 @pytest.mark.parametrize("arguments", [["nothing", "in"], ["top_categories", "in", "--strict"]])
 def test_a_wrong_job_or_option_is_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):

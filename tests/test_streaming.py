@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.catalog import JOBS
+from martwright.errors import MissingTableError
 from martwright.plain_sql import statement
 from martwright.schema.layout import INT, TEXT, Field, Layout
 from martwright.schema.source import LAYOUTS, STAGED_TABLES
@@ -92,6 +93,11 @@ def test_each_arriving_file_is_staged_exactly_once(spark, tmp_path):
     assert rows_of(staging[QUARANTINE], "line_no", "record_text") == [(3, "t,1,rio")]
 
 
+def test_a_stream_does_not_wait_silently_on_a_folder_without_its_table(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="order_reviews.parquet"):
+        JOBS["stream_latest_review"](spark, str(tmp_path))
+
+
 def test_a_keyed_table_replaces_whole_keys_across_compaction(spark):
     layout = Layout("tags", (Field("item", TEXT), Field("tag", INT)), key=("item",))
     table = KeyedTable(Layer(spark), layout, compact_after=2)
