@@ -35,3 +35,8 @@ def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     hashed = {"_key_hash": F.xxhash64(*on)}
     joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*hashed, *on], how)
     return joined.drop(*hashed)
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in `others`. Either side may be skewed."""
+    return enrich(rows, others.select(*on).distinct(), on, "left_semi").select(rows.columns)

@@ -14,6 +14,7 @@ from martwright.functions.products import (
     weight_class,
 )
 from martwright.functions.text import clean_text, match_form
+from martwright.operators.joins import enrich
 from martwright.operators.ordered import with_next
 from martwright.schema.layout import Layout
 from martwright.schema.source import MILESTONES, PURCHASED
@@ -71,7 +72,7 @@ def with_translation(products: DataFrame, translations: DataFrame) -> DataFrame:
     english = translations.groupBy(name).agg(
         F.min("product_category_name_english").alias("translation")
     )
-    return products.select("*", name).join(english, "category_match", "left").drop("category_match")
+    return enrich(products.select("*", name), english, ["category_match"]).drop("category_match")
 
 
 def product_members(products: DataFrame, translations: DataFrame) -> DataFrame:

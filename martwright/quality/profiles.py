@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import TASKS_PER_SHARD, ratio, task_shard
 from martwright.functions.text import is_blank
 from martwright.operators.constraints import repeated_keys, value_usage
+from martwright.operators.joins import enrich
 from martwright.operators.sets import stack, stack_labelled
 from martwright.plans.dimensions import with_translation
 from martwright.schema.layout import TEXT, Field, Layout
@@ -126,7 +127,7 @@ def grain_breaks(tables: Tables) -> DataFrame:
 
     rows = stack((keyed(*grain) for grain in SECOND_KEYS.items()), ragged=True)
     return (
-        rows.join(materialize(repeated_keys(rows, ["key"])), "key")
+        enrich(rows, materialize(repeated_keys(rows, ["key"])), ["key"], "inner")
         .distinct()
         .groupBy("key", "row_count")
         .agg(F.count("*").alias("distinct_rows"))

@@ -11,7 +11,7 @@ from martwright.sources.extracts import Tables
 from martwright.sources.scratch import materialize, materialize_measured
 
 # No real word is empty, so this one counts the orders that use any word at all.
-_ANY_WORD = ""
+ANY_WORD = ""
 
 
 def average_per_order(tables: Tables) -> DataFrame:
@@ -39,16 +39,23 @@ def by_lateness(tables: Tables) -> DataFrame:
     )
 
 
-def terms_by_lateness(reviews: DataFrame, orders: DataFrame, min_orders: int = 5) -> DataFrame:
-    """How much likelier each word is in the reviews of late deliveries than in the others."""
-    is_any = F.col("word") == _ANY_WORD
-    usage, worded = materialize_measured(
-        reviews.where("review_comment_message IS NOT NULL")
-        .join(dated_orders(orders).where("is_delivered"), "order_id")
+def words_of_orders(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each `word` in the messages of each delivered order, once, and `ANY_WORD` if it has any."""
+    messages = reviews.where("review_comment_message IS NOT NULL")
+    return (
+        enrich(messages, dated_orders(orders).where("is_delivered"), ["order_id"], "inner")
         .withColumn("words", distinct_words("review_comment_message"))
-        .withColumn("words", F.when(F.size("words") > 0, F.array_append("words", _ANY_WORD)))
+        .withColumn("words", F.when(F.size("words") > 0, F.array_append("words", ANY_WORD)))
         .select(F.explode("words").alias("word"), "order_id", "is_late")
         .distinct()
+    )
+
+
+def terms_by_lateness(reviews: DataFrame, orders: DataFrame, min_orders: int = 5) -> DataFrame:
+    """How much likelier each word is in the reviews of late deliveries than in the others."""
+    is_any = F.col("word") == ANY_WORD
+    usage, worded = materialize_measured(
+        words_of_orders(reviews, orders)
         .groupBy("word")
         .agg(F.sum("is_late").alias("late_orders"), F.expr("sum(1 - is_late) AS on_time_orders")),
         late_orders=F.sum(F.when(is_any, F.col("late_orders"))),

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import enrich
+from martwright.operators.joins import enrich, with_keys_of
 from martwright.schema.layout import LONG, Layout
 from martwright.sources.layer import Layer, empty_table
 
@@ -31,8 +31,7 @@ class KeyedTable:
 
     def rows_for(self, arrived: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `arrived`."""
-        key = list(self.layout.key)
-        return self.read().join(arrived.select(key).distinct(), key, "left_semi")
+        return with_keys_of(self.read(), arrived, self.layout.key)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless it has been written before."""

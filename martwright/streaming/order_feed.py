@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.text import clean_text
+from martwright.operators.joins import with_keys_of
 from martwright.operators.ordered import with_next, with_running_totals
 from martwright.plans.facts import CHECKOUT_COLUMNS, fulfillment_rows
 from martwright.plans.warehouse import Warehouse
@@ -64,8 +65,7 @@ def follow_status_history(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         layer.append(STATUS_EXTRACTS, arrived.distinct(), batch)
-        touched = arrived.select("order_id").distinct()
-        extracts = layer[STATUS_EXTRACTS].join(touched, "order_id", "left_semi")
+        extracts = with_keys_of(layer[STATUS_EXTRACTS], arrived, ["order_id"])
         table.upsert(status_spells(materialize(extracts.distinct())), batch)
 
     status = clean_text("order_status").alias("order_status")

@@ -34,3 +34,41 @@ def area_under_curve(scored: Sequence[tuple[int | None, float]]) -> float:
     """The chance that a row labelled 1 scores above a row labelled 0, ties counting half."""
     ones, zeros = (np.array([s for label, s in scored if label == side]) for side in (1, 0))
     return (np.sign(ones[:, None] - zeros).mean() + 1) / 2
+
+
+def csv_records(lines: Sequence[str]) -> list[tuple[int, str]]:
+    """Cut a file's lines into (line number, record), reading it from start to end.
+
+    A record spans lines only where the next line with an odd number of quotes completes it.
+    """
+    records, at = [], 0
+    while at < len(lines):
+        end = at
+        if lines[at].count('"') % 2 and csv_fields(lines[at] + '"'):
+            odd = (later for later in range(at + 1, len(lines)) if lines[later].count('"') % 2)
+            closing = next(odd, None)
+            if closing and csv_fields('"' + lines[closing]):
+                end = closing
+        records.append((at + 1, "\n".join(lines[at : end + 1])))
+        at = end + 1
+    return records
+
+
+def csv_fields(record: str) -> list[str] | None:
+    """A record's fields, read character by character; None if it breaks the dialect."""
+    fields, state = [""], "start"
+    for char in record.removesuffix("\r"):
+        if state == "quoted":
+            state = "closed" if char == '"' else "quoted"
+            fields[-1] += char.replace('"', "")
+        elif char == ",":
+            fields, state = [*fields, ""], "start"
+        elif char == '"' and state != "plain":
+            fields[-1] += char if state == "closed" else ""
+            state = "quoted"
+        elif char in '"\r\n' or state == "closed":
+            return None
+        else:
+            fields[-1] += char
+            state = "plain"
+    return None if state == "quoted" else fields

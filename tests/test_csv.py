@@ -14,6 +14,7 @@ from martwright.quality import delivery
 from martwright.schema.source import DATABASE_TABLES, GEOLOCATION, ITEMS, PAYMENTS, REVIEWS
 from martwright.sources.csv_files import read_records
 from martwright.sources.layer import Layer
+from tests import brute_force
 from tests.marketplace import csv_line
 from tests.support import rows_of
 
@@ -53,6 +54,17 @@ def test_a_stray_quote_costs_only_its_own_record(tuned, tmp_path):
     assert rows_of(found, "line_no", "record_text") == list(zip(lines, records, strict=True))
 
 
+def test_random_garbage_is_cut_and_split_as_one_reader_from_the_top_would(tuned, tmp_path):
+    text = "header\n" + "".join(random.Random(2).choices('""",,ab\r\n\n\n', k=12_000))
+    (tmp_path / "sellers.csv").write_bytes(text.encode())
+    found = read_records(tuned({"spark.sql.files.maxPartitionBytes": "200"}), str(tmp_path))
+    assert rows_of(found, "line_no", "record_text", "fields") == [
+        (line, record, brute_force.csv_fields(record))
+        for line, record in brute_force.csv_records(text.split("\n"))[1:]
+        if record not in ("", "\r")
+    ]
+
+
 def test_nothing_is_repaired_and_a_second_load_replaces_the_first(spark, tmp_path):
     kept = ["o,007, Card ,,-1.5", '"o","1","","-0","99999999.99"', ",,,,", ",,,,"]
     refused = ["o,2.5,a,1,1", "o, 1,a,1,1", "o,2147483648,a,1,1", "o,1,a,NULL,1", "o,1,a,1,1.005"]

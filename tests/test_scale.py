@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import enrich
 from martwright.plans.sales import sold_items
-from martwright.reports import geography, jobs
+from martwright.quality.profiles import grain_breaks
+from martwright.reports import geography, jobs, reviews
 from martwright.schema.source import DELIVERED, PURCHASED
 from martwright.sources.extracts import Extracts
 from tests.support import rows_of, write_tables
@@ -66,6 +67,19 @@ def test_a_hot_zip_is_split_when_its_points_meet_their_median(cramped):
     assert "skew=true" in final_plan(geography.outliers(points))
 
 
+def test_a_much_copied_review_is_split_when_it_meets_its_order_or_its_count(cramped, tmp_path):
+    copy = {"order_id": "o", "review_id": "r", "review_comment_message": "chegou bem"}
+    tables = {
+        "market_orders": [{"order_id": "o", DELIVERED: datetime(2018, 1, 1)}],
+        "order_reviews": [copy] * 30_000,
+    }
+    staged = Extracts(cramped, write_tables(tmp_path, tables))
+    staged = staged.replacing(order_reviews=staged["order_reviews"].repartition(8))
+    words = reviews.words_of_orders(staged["order_reviews"], staged["market_orders"])
+    assert "skew=true" in final_plan(words)
+    assert "skew=true" in final_plan(grain_breaks(staged))
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(tuned, awkward_dir):
     session = tuned({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(jobs.delivery_by_region(session, awkward_dir))
