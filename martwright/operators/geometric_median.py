@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import task_shard
-from martwright.operators.joins import enrich
+from martwright.operators.joins import enrich, with_keys_of
 from martwright.operators.sets import stack
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measured
@@ -22,6 +22,7 @@ from martwright.sources.scratch import materialize, materialize_measured
 IN_ROW_POINTS = 4096
 _IN_ROW_STEPS = 64
 _MAX_PASSES = 200
+_SHRINK_BELOW = 0.1
 
 _GRADIENT_LIMIT = 2e-4
 _SUMS = ("distance", "cost", "pull_x", "pull_y", "stiffness", "xx", "xy", "yy")
@@ -36,15 +37,26 @@ def geometric_medians(points: DataFrame, key: str, in_row_points: int = IN_ROW_P
     sites = materialize(points.groupBy(key, "x", "y").agg(F.count("*").alias("weight")))
     searches = materialize(_start(points, key))
     searches = _search_small_groups(sites, searches, key, in_row_points)
-    finished = []
+    finished, scanned_points = [], 0
     for _ in range(_MAX_PASSES):
-        searches, left = materialize_measured(searches, open=F.count_if(~F.col("state.settled")))
+        searches, found = materialize_measured(
+            searches,
+            points=F.sum("points"),
+            open_points=F.expr("sum(IF(state.settled, 0, points))"),
+        )
         finished.append(searches.where("state.settled"))
-        if not left["open"]:
+        if not found["open_points"]:
             mean = "state.sums.distance / points AS mean_distance"
             return stack(finished).selectExpr(key, "points", "state.at.x", "state.at.y", mean)
-        searches = _step_distributed(sites, searches.where("NOT state.settled"), key)
-    raise RuntimeError(f"{left['open']} medians have not settled after {_MAX_PASSES} passes")
+
+        searches = searches.where("NOT state.settled")
+        scanned_points = scanned_points or found["points"]
+        # Once most groups have settled, the slow ones should not keep everything being scanned.
+        if found["open_points"] < scanned_points * _SHRINK_BELOW:
+            sites = materialize(with_keys_of(sites, searches, [key]))
+            scanned_points = found["open_points"]
+        searches = _step_distributed(sites, searches, key)
+    raise RuntimeError(f"some medians have not settled after {_MAX_PASSES} passes")
 
 
 def _start(points: DataFrame, key: str) -> DataFrame:

@@ -47,9 +47,10 @@ def _key_mentions(records: DataFrame, layout: Layout) -> DataFrame:
         f"('{foreign.parent.name}', '{foreign.column}', string({foreign.column}), false)"
         for foreign in layout.foreign_keys
     ]
-    listed = f"inline(IF(conforms, array({', '.join(mentions)}), NULL))"
+    listed = f"inline(array({', '.join(mentions)}))"
     return (
         typed_records(records, layout)
+        .where("conforms")
         .selectExpr(f"{listed} AS (owner, column_name, key_value, is_key)")
         .withColumn("table_name", F.lit(layout.name))
         .where("key_value IS NOT NULL")

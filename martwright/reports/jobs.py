@@ -8,7 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.reports import customers, deliveries, geography, orders, products, revenue, reviews
+from martwright.reports import (
+    cube,
+    customers,
+    deliveries,
+    geography,
+    orders,
+    products,
+    revenue,
+    reviews,
+)
 from martwright.sources.extracts import Extracts
 from martwright.sources.layer import Layer
 
@@ -54,8 +63,8 @@ def category_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store sales for every combination of year, region, category and payment type."""
-    cube = revenue.sales_cube(Extracts(spark, data_dir))
-    return Layer(spark, out_dir).replace("sales_cube", cube)
+    cells = cube.sales_cube(Extracts(spark, data_dir))
+    return Layer(spark, out_dir).replace("sales_cube", cells)
 
 
 def payment_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,10 @@ from martwright.functions.columns import TOTAL, ratio, total
 from martwright.functions.dates import date_key, day_name, month_label, month_number
 from martwright.operators.rollup import hierarchy_rollup
 from martwright.operators.sets import stack_labelled
-from martwright.plans.dimensions import PERSON
 from martwright.plans.sales import dated_items, sold_items
 from martwright.sources.extracts import Tables
 from martwright.sources.scratch import materialize, materialize_measured
 
-# What each dimension of the cube adds to `rolled_up` where it is summed over.
-CUBE_BITS = {"year": 8, "customer_region": 4, "product_category": 2, "payment_type": 1}
-
 
 def revenue_and_items() -> list[Column]:
     """The two measures that most reports start from."""
@@ -144,39 +140,6 @@ def category_region_trend(tables: Tables) -> DataFrame:
     )
 
 
-def sales_cube(tables: Tables) -> DataFrame:
-    """Revenue, items and exact distinct orders and customers for all 16 subsets of four dimensions.
-
-    `cube` with two distinct counts would shuffle 48 copies of every item. Only the category varies
-    inside an order, so orders are counted first, with and without it, and add up from there. Each
-    person's few cells are then expanded and merged where they lie, without another shuffle.
-    """
-    category = "product_category"
-    order_bits = {name: bit for name, bit in CUBE_BITS.items() if name != category}
-    order, cell = [PERSON, "order_id", *order_bits], ["rolled_up", *CUBE_BITS]
-    sums = [total("revenue").alias("revenue"), *(F.sum(n).alias(n) for n in ("items", "orders"))]
-
-    own_cells = (
-        sold_items(tables, *order, category, "price")
-        .groupingSets([[*order, category], order], *order, category)
-        .agg(*revenue_and_items(), (F.grouping(category) * CUBE_BITS[category]).alias("rolled_up"))
-        .withColumn("orders", F.lit(1))
-        .groupBy(PERSON, *cell)
-        .agg(*sums)
-    )
-    masks = [mask for mask in range(2 ** len(CUBE_BITS)) if not mask & CUBE_BITS[category]]
-    kept = {name: F.expr(f"IF(mask & {bit} = 0, {name}, NULL)") for name, bit in order_bits.items()}
-    return (
-        own_cells.repartition(PERSON)
-        .withColumn("mask", F.explode(F.lit(masks)))
-        .withColumns({**kept, "rolled_up": F.col("rolled_up") + F.col("mask")})
-        .groupBy(PERSON, *cell)
-        .agg(*sums)
-        .groupBy(*cell)
-        .agg(*sums, F.count("*").alias("customers"))
-    )
-
-
 def payment_mix_by_region(tables: Tables) -> DataFrame:
     """Each payment type's orders, and their share, per customer region."""
     in_region = F.sum("orders").over(Window.partitionBy("customer_region"))

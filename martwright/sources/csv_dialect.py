@@ -48,9 +48,10 @@ def split_fields(record: Column) -> Column:
     """A record's unquoted fields, or null if it breaks the dialect or is not UTF-8."""
     body = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     enclosed = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    is_plain = ~(record.contains('"') | record.contains("\n") | body.contains("\r"))
     return (
         F.when(~F.is_valid_utf8(record), None)
-        .when(~record.contains('"') & ~record.rlike(r"\n|\r(?!\z)"), F.split(body, ","))
+        .when(is_plain, F.split(body, ","))
         .when(record.rlike(rf"^{FIELD}(?:,{FIELD})*+\r?\z"), F.transform(enclosed, _unquote))
     )
 
@@ -64,9 +65,11 @@ def typed_records(records: DataFrame, layout: Layout) -> DataFrame:
     values = [f"{_value_sql(text, field)} AS {field.name}" for field, text in texts.items()]
     valid = [f"({text} IS NULL OR {field.name} IS NOT NULL)" for field, text in texts.items()]
     conforms = " AND ".join([f"array_size(fields) <=> {len(texts)}", *valid])
+    # Out of a generator, each value is parsed once. Out of a projection, Spark would copy the
+    # parsing into every later filter, which makes the scan four times slower.
     return (
         records.where(F.col("target_table") == layout.name)
-        .selectExpr("*", *values)
+        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
         .selectExpr("* EXCEPT (fields)", f"{conforms} AS conforms")
     )
 
