@@ -19,7 +19,7 @@ from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measured
 
 # A group with at most this many points is searched inside a single row.
-IN_ROW_POINTS = 4096
+IN_ROW_POINTS = 1024
 _IN_ROW_STEPS = 64
 _MAX_PASSES = 200
 _SHRINK_BELOW = 0.1

@@ -100,9 +100,8 @@ def check_one_current(
 
 def strict_conform(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """List every record and field of a CSV delivery that would fail a strict load."""
-    return delivery.faults(data_records(Extracts(spark, data_dir)["csv_records"]), strict).select(
-        "record_id", "column_name", "file_name", "record_no", "fault"
-    )
+    faults = delivery.faults(data_records(Extracts(spark, data_dir)["csv_records"]), strict)
+    return faults.select("record_id", "column_name", "file_name", "record_no", "fault")
 
 
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:

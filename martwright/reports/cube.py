@@ -48,15 +48,18 @@ def _sales(items: DataFrame) -> DataFrame:
 def _customers(items: DataFrame) -> DataFrame:
     """Each person counts once in every cell they bought in, found within their own row.
 
-    However much a person buys, their row holds no more than the cells of the cube.
+    However much a person buys, their row holds no more than the cells of the cube. People who
+    bought in the very same cells, as most one-time buyers do with many others, share one row.
     """
     cells = F.array_distinct(F.flatten(F.transform("own_cells", _cells_above)))
     return (
         items.groupBy(PERSON)
-        .agg(F.collect_set(_labels()).alias("own_cells"))
-        .select(F.explode(cells).alias("cell"))
+        .agg(F.sort_array(F.collect_set(_labels())).alias("own_cells"))
+        .groupBy("own_cells")
+        .count()
+        .select(F.explode(cells).alias("cell"), "count")
         .groupBy("cell")
-        .agg(F.count("*").alias("customers"))
+        .agg(F.sum("count").alias("customers"))
     )
 
 

@@ -85,6 +85,7 @@ def lines_to_records(lines: DataFrame) -> DataFrame:
         may_span = F.col("target_table").isin(found["spanning"])
         spans = _quoted_spans(lines.where("odd"))
         joined = materialize(_join_spans(records.where(may_span), spans))
+        # Filtering both sides lets Spark drop one of them from the plan of any single table.
         records = records.where(~may_span).unionByName(joined.where(may_span))
     return records.where(is_data_record("line_no"))
 

@@ -1,7 +1,9 @@
 """The input tables of a job, found by name in one folder."""
 
-from collections import ChainMap
+from __future__ import annotations
+
 from collections.abc import Iterator, Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ Tables = Mapping[str, DataFrame]
 
 
 class Extracts(Mapping[str, DataFrame]):
-    """The source tables in a folder: those of a staging layer, or one `<table>.parquet` each.
+    """The tables in a folder: those of a layer, or one `<table>.parquet` per source table.
 
     Plain Parquet is read with the declared schema, which saves a Spark job per table. Pass
     `as_found=True` to see the files' own columns instead, in order to check them.
@@ -24,11 +26,14 @@ class Extracts(Mapping[str, DataFrame]):
         self._layer = Layer(spark, folder)
         self._files = Files(spark)
         self._as_found = as_found
+        self._replaced: Tables = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self._replaced:
+            return self._replaced[table]
         if table in self._layer:
             return self._layer[table]
-        if not self._files.exists(self._parquet_path(table)):
+        if not self._has_parquet(table):
             raise MissingTableError(f"no table {table} in {self._layer.root}")
         reader = self._layer.spark.read
         if not self._as_found:
@@ -36,22 +41,27 @@ class Extracts(Mapping[str, DataFrame]):
         return reader.parquet(self._parquet_path(table))
 
     def __contains__(self, table: object) -> bool:
-        return table in self._layer or self._files.exists(self._parquet_path(table))
+        return table in self._replaced or table in self._layer or self._has_parquet(str(table))
 
     def __iter__(self) -> Iterator[str]:
-        return (table for table in LAYOUTS if table in self)
+        return iter({*self._replaced, *self._layer, *filter(self._has_parquet, LAYOUTS)})
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def replacing(self, **tables: DataFrame) -> Tables:
+    def replacing(self, **tables: DataFrame) -> Extracts:
         """These tables, with the given ones taking the place of their namesakes."""
-        return ChainMap(tables, self)
+        changed = copy(self)
+        changed._replaced = {**self._replaced, **tables}
+        return changed
 
-    def without(self, *tables: str) -> Tables:
+    def without(self, *tables: str) -> Extracts:
         """These tables, with the named ones empty and never read."""
         spark = self._layer.spark
         return self.replacing(**{name: empty_table(spark, LAYOUTS[name].schema) for name in tables})
 
-    def _parquet_path(self, table: object) -> str:
+    def _has_parquet(self, table: str) -> bool:
+        return table in LAYOUTS and self._files.exists(self._parquet_path(table))
+
+    def _parquet_path(self, table: str) -> str:
         return f"{self._layer.root}/{table}.parquet"

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from martwright.catalog import Job
 from martwright.session import build_session
 from tests.marketplace import awkward_tables
+from tests.shop import Shop
 from tests.support import write_tables
 
 
@@ -79,6 +80,11 @@ def results(request, spark: SparkSession) -> Iterator[dict[tuple[Job, str], Futu
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def shop(tmp_path: Path) -> Shop:
+    return Shop(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A marketplace of a few thousand orders."""

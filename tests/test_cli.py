@@ -118,6 +118,7 @@ def test_a_job_takes_its_own_options(spark, awkward_dir, tmp_path, capsys):
 def test_a_folder_without_the_tables_is_named_in_the_error(spark, tmp_path, capsys):
     assert main(["load", str(tmp_path)]) == 1
     assert f"no table order_customers in {tmp_path}/staging" in capsys.readouterr().err
+    assert main(["run", "sales_mart", str(tmp_path)]) == 1
     assert not any(tmp_path.iterdir())
 
 

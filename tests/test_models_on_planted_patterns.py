@@ -1,8 +1,6 @@
 """Each model finds a pattern that was planted in a few made-up rows, odd ones among them."""
 
-from collections import defaultdict
 from datetime import datetime, timedelta
-from decimal import Decimal
 
 import pytest
 
@@ -14,34 +12,6 @@ MONDAY = datetime(2018, 1, 1)
 AFTER_CUTOFF = datetime(2018, 6, 1)
 
 
-class Shop:
-    """Collects one-item orders, together with the customers, sellers and products they need."""
-
-    def __init__(self, folder):
-        self.folder = folder
-        self.tables = defaultdict(set)
-
-    def sell(self, bought, *, person="u", state="SP", seller="s", product="p", price=10, days=None):
-        """Add an order that is promised within ten days and takes `days`; return its id."""
-        order = f"o{len(self.tables['market_orders']):04}"
-        delivered = days and bought + timedelta(days)
-        times = (bought, None, None, delivered, bought and bought + timedelta(10))
-        self.tables["market_orders"].add((order, order, "any", *times))
-        self.tables["order_customers"].add((order, person, "00000", "rio", state))
-        self.tables["order_items"].add((order, 1, product, seller, None, *[Decimal(price)] * 2))
-        self.tables["sellers"].add((seller, "00000", "rio", "RJ"))
-        self.tables["products"].add((product, product, *[None] * 7))
-        return order
-
-    def write(self) -> str:
-        return write_tables(self.folder, self.tables)
-
-
-@pytest.fixture
-def shop(tmp_path) -> Shop:
-    return Shop(tmp_path)
-
-
 @pytest.mark.parametrize("job", [jobs.late_delivery_model, jobs.delivery_days_model])
 def test_an_unseen_seller_is_rated_between_a_fast_and_a_slow_one(spark, shop, job):
     for day in range(30):
