@@ -3,9 +3,9 @@
 Commas separate fields. A field may be enclosed in `"`, with `""` for a quote inside; only such a
 field may hold commas, quotes or line breaks. An empty field is null and nothing is trimmed.
 
-Spark's CSV reader repairs what it can: it rounds money, accepts stray quotes and rewrites line
-endings inside text. A load that has to account for every record cannot use repairs, so records
-are split and checked with column expressions instead.
+Spark's CSV reader repairs what it can: it makes money fit its scale, accepts stray quotes and
+rewrites line endings inside text. A load that has to account for every record cannot use repairs,
+so records are split and checked with column expressions instead.
 
 *Data records*, here and in the loads, are rows with `target_table`, `record_text` and `fields`
 (null if the record breaks the dialect), beside whatever columns say where they came from.
