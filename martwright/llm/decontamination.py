@@ -75,16 +75,17 @@ def _search(
 
     sifted = materialize(_sifted_fingerprints(documents, anchors.rows, windows, passage_words))
     start = F.col("position") - F.col("lead")
-    words = F.slice("context", start - F.col("context_start") + 1, "length")
+    words = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, "length"))
     extended = (
         sifted.where(F.col("context").isNotNull())
         .join(anchors.hinted(), "fingerprint")
         .select("*", F.inline("placements"))
-        .where(start >= 0)
+        .withColumn("words", words)
+        .where(F.size("words") == F.col("length"))
         .select(
             "key",
             F.array(start, start + F.col("length")).alias("span"),
-            F.array_join(words, " ").alias("passage"),
+            F.array_join("words", " ").alias("passage"),
         )
     )
     hits = extended.join(passages.hinted(), "passage").select("key", "span", "item_id")

@@ -30,8 +30,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     path, and one without a host or with another verdict is ignored. Repeated pages are repeated,
     repeated rules count once, a null page_id is kept, and other columns are ignored.
     """
-    listed = Lookup.of(_hashed_rules(rules))
-    shapes = listed.rows.select("labels", "path_length").distinct().collect()
+    hashed = _hashed_rules(rules)
+    shapes = hashed.select("labels", "path_length").distinct().collect()
+    sharing = F.collect_set(F.struct("digest", "precedence")).alias("listed")
+    listed = Lookup.of(hashed.groupBy("hash_prefix").agg(sharing))
     url = F.coalesce("url", F.lit(""))
     located = pages.select(
         "page_id",
@@ -44,9 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .withColumn("hash_prefix", F.substring("digest", 1, HASH_PREFIX_BYTES))
     )
     candidates = listed.attach_to(expanded, "hash_prefix", F.struct(*located.columns))
-    confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
+    confirmed = F.filter("listed", lambda rule: rule["digest"] == F.col("digest"))
     winners = candidates.groupBy(*located.columns).agg(
-        F.max(confirmed).alias("winner"),
+        F.max(F.array_max(confirmed["precedence"])).alias("winner"),
         F.count_if(F.zeroifnull("number") == 0).alias("copies"),
     )
     return winners.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
@@ -61,10 +63,9 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     return (
         rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK))
         .select(lower_ascii(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict")
-        .distinct()
         .select(
             F.substring(digest, 1, HASH_PREFIX_BYTES).alias("hash_prefix"),
-            digest.alias("rule_digest"),
+            digest.alias("digest"),
             F.size(_labels(host)).alias("labels"),
             F.length(path).alias("path_length"),
             F.struct(
