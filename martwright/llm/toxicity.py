@@ -1,7 +1,9 @@
 """Toxicity scores from a linear classifier on character n-grams scaled by naive Bayes ratios.
 
 This is the NBSVM of Wang and Manning, "Baselines and Bigrams" (ACL 2012): an n-gram that a text
-holds has as its value the log of its rate in toxic examples over its rate in clean ones.
+holds has as its value the log of its rate in toxic examples over its rate in clean ones. That value
+grows with the log of its repeats and shrinks with the root of the text's length, though only up to
+`LONG_TEXT`, so that no amount of clean text hides a toxic passage.
 """
 
 from collections.abc import Iterator
@@ -12,19 +14,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import text_slices, unpacked
 from martwright.llm.svm import Featurizer, confidence, fit_machines, margins, sparse_vector
 from martwright.llm.text import id_and_text
 from martwright.llm.words import character_ngrams
 from martwright.sources.scratch import materialize, materialize_measured, scratch_step
 
-NGRAM_SIZES = range(4, 7)
-HASH_BITS = 22
+NGRAM_SIZES = range(4, 9)
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 4096
 # The log-likelihood ratio from which an n-gram is taken to depend on the label. Without such a
 # bar, a long text collects chance features until it looks toxic.
-MIN_EVIDENCE = 8.0
-COST = 1.0
+MIN_EVIDENCE = 9.0
+COST = 10.0
+# Lengths in characters between which a longer text needs more of the same n-grams to score alike.
+SHORT_TEXT, LONG_TEXT = 1000, 10_000
+
+# N-grams are 32-bit hashes. They are first counted in buckets, by this many of their high bits.
+_BUCKET_BITS = 22
+_BUCKET_PARTS = 64
+_COUNTS = "ngram long, clean long, toxic long"
 
 
 @dataclass(frozen=True)
@@ -89,23 +98,45 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose counts depend most on the label, and their log-count ratios."""
+    """The n-grams whose counts depend most on the label, and their log-count ratios.
+
+    Buckets are counted first, in arrays of fixed size, and then the n-grams of the telling ones.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for text, is_toxic in zip(batch["text"], batch["positive"].to_pylist(), strict=True):
-                counts[int(is_toxic)][character_ngrams(text.as_py(), NGRAM_SIZES, HASH_BITS)[0]] += 1
+                counts[int(is_toxic)][_bucket(_ngrams(text.as_py())[0])] += 1
+        for part, counted in enumerate(np.split(counts, _BUCKET_PARTS, axis=1)):
+            yield pa.record_batch({"part": [part], "counts": [counted.tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, (1 << _BUCKET_BITS) // _BUCKET_PARTS), np.int64)
+        for batch in batches:
+            first_bucket = batch["part"][0].as_py() * counts.shape[1]
+            counts += unpacked(batch["counts"], np.int32).reshape(-1, *counts.shape).sum(axis=0)
         seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    counts, totals = materialize_measured(
-        examples.mapInArrow(count, "ngram long, clean int, toxic int")
-        .groupBy("ngram")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
-        clean=F.sum("clean"),
-        toxic=F.sum("toxic"),
-    )
+        yield pa.record_batch([first_bucket + seen, *counts[:, seen]], ["ngram", "clean", "toxic"])
+
+    sums = {label: F.sum(label).alias(label) for label in ("clean", "toxic")}
+    parts = examples.mapInArrow(count_buckets, "part long, counts binary").groupBy("part")
+    by_bucket, totals = materialize_measured(parts.applyInArrow(add_up, _COUNTS), **sums)
+    buckets, _ = _most_telling(by_bucket, totals, limit)
+    sift = _sieve(buckets)
+
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            held = [sift(text.as_py())[0] for text in rows["text"]]
+            toxic = np.repeat(np.asarray(rows["positive"], int), [len(row) for row in held])
+            columns = [np.concatenate(held).astype(int), 1 - toxic, toxic]
+            yield pa.record_batch(columns, ["ngram", "clean", "toxic"])
+
+    by_ngram = examples.mapInArrow(count_ngrams, _COUNTS).groupBy("ngram").agg(*sums.values())
+    return _most_telling(by_ngram, totals, limit)
+
+
+def _most_telling(counts: DataFrame, totals: dict, limit: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = {label: (total or 0) + 1 for label, total in totals.items()}
     shares = {label: size / sum(sizes.values()) for label, size in sizes.items()}
 
@@ -128,15 +159,37 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
 
 
 def _featurizer(ngrams: np.ndarray, ratios: np.ndarray) -> Featurizer:
-    order = np.argsort(ngrams)
-    in_use = np.zeros(1 << HASH_BITS, bool)
-    in_use[ngrams] = True
-    in_use = np.packbits(in_use, bitorder="little")
+    sift, order = _sieve(_bucket(ngrams)), np.argsort(ngrams)
+    known = np.append(ngrams[order], 1 << 32)
 
     def featurize(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        held, _ = character_ngrams(text, NGRAM_SIZES, HASH_BITS)
-        held = held[(in_use.take(held >> 3) >> (held & 7)) & 1 == 1]
-        features = order[np.searchsorted(ngrams, held, sorter=order)]
-        return features, ratios[features]
+        held, repeats = sift(text)
+        places = known.searchsorted(held)
+        is_known = known[places] == held
+        features = order[places[is_known]]
+        length = min(max(len(text or ""), SHORT_TEXT), LONG_TEXT)
+        return features, ratios[features] * (1 + np.log(repeats[is_known])) / length**0.5
 
     return featurize
+
+
+def _sieve(buckets: np.ndarray) -> Featurizer:
+    """A function from a text to those of its n-grams that fall into these buckets, with counts."""
+    bits = np.zeros(1 << (_BUCKET_BITS - 3), np.uint8)
+    np.bitwise_or.at(bits, buckets >> 3, (1 << (buckets & 7)).astype(np.uint8))
+
+    def sift(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        held, repeats = _ngrams(text)
+        bucket = _bucket(held)
+        passed = np.flatnonzero((bits.take(bucket >> 3) >> (bucket & 7)) & 1 == 1)
+        return held[passed], repeats[passed]
+
+    return sift
+
+
+def _ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    return character_ngrams(text, NGRAM_SIZES, 32)
+
+
+def _bucket(ngrams: np.ndarray) -> np.ndarray:
+    return ngrams >> (32 - _BUCKET_BITS)
