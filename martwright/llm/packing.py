@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import listed, offsets_of, text_slices
 from martwright.llm.text import id_and_text
-from martwright.llm.tokens import END_ID, TextEncoder, ids_crc32, tokenizer_definition
+from martwright.llm.tokens import END_ID, ids_crc32, worker_encoder
 
 PIECE_NUMBERS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 # With this many windows open a task closes them all, which bounds its memory.
@@ -68,13 +68,13 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with
     a null doc_id. Other columns are ignored, and no documents give no pieces.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    encoder = worker_encoder(documents.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(definition), Packer(capacity, min_gap)
+        packer = Packer(capacity, min_gap)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
         for rows in text_slices(batches):
-            ids, offsets = encoder.encode(rows["text"], end_id)
+            ids, offsets = encoder().encode(rows["text"], end_id)
             for doc_id, (start, stop) in zip(rows["doc_id"].to_pylist(), pairwise(offsets.tolist())):
                 packer.add(Piece(doc_id, stop - start, 0, ids[start:stop]))
             yield from _piece_rows(packer.take_closed(), sequence_ids)

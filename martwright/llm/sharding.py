@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import text_slices
 from martwright.llm.lookups import Lookup
 from martwright.llm.text import id_and_text, text_digest
-from martwright.llm.tokens import TextEncoder, tokenizer_definition
+from martwright.llm.tokens import worker_encoder
 from martwright.operators.ordered import with_running_totals
 from martwright.sources.scratch import materialize, materialize_measured
 
@@ -63,24 +63,29 @@ def assign_shards(
 
 
 def place_by_dot_product(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The bin of each row of `loads`, largest first; the first load must fit where it can."""
+    """The bin of each row of `loads`, largest first; the first load must fit where it can.
+
+    Each dimension is measured against how much of it is still to be placed. Otherwise the last,
+    tiny groups would be dealt by rows alone until their bytes fit in just one bin.
+    """
+    order = np.argsort(-loads.sum(axis=1), kind="stable")
+    to_place = np.cumsum(loads[order[::-1]], axis=0)[::-1]
     residual = capacity.copy()
     bins = np.zeros(len(loads), np.int32)
-    for group in np.argsort(-loads[:, 0], kind="stable"):
+    for group, weighted in zip(order, loads[order] / to_place**2, strict=True):
         load, room = loads[group], residual[:, 0]
         fits = room >= min(load[0], room.max())
-        bins[group] = best = np.where(fits, residual @ load, -np.inf).argmax()
+        bins[group] = best = np.where(fits, residual @ weighted, -np.inf).argmax()
         residual[best] -= load
     return bins
 
 
 def _measure(documents: DataFrame, tokenizer_path: str | None) -> DataFrame:
-    definition = tokenizer_definition(tokenizer_path)
+    encoder = worker_encoder(documents.sparkSession, tokenizer_path)
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
         for rows in text_slices(batches):
-            _, offsets = encoder.encode(rows["text"])
+            _, offsets = encoder().encode(rows["text"])
             yield rows.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
 
     described = id_and_text(documents).select(

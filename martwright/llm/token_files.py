@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import listed, offsets_of, text_slices
 from martwright.llm.range_coder import compress, decompress
 from martwright.llm.text import id_and_text
-from martwright.llm.tokens import END_ID, TextEncoder, ids_crc32, tokenizer_definition
+from martwright.llm.tokens import END_ID, TextEncoder, ids_crc32, worker_encoder
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 3 << 20
 
 _MAGIC = b"MWT1"
 _FRAME, _HEADER = "<4sI", "<IIII"
@@ -86,11 +86,11 @@ def write_token_files(
     block. Null doc_ids come first, equal ones go by a hash of the text, and repeated rows are repeated.
     Other columns are ignored, and no documents give a folder without blocks.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    encoder = worker_encoder(documents.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for block in _blocks(batches, TextEncoder(definition), end_id, block_ids):
+        for block in _blocks(batches, encoder(), end_id, block_ids):
             row = {"part": part, "part_offset": written, "n_ids": len(block.ids)}
             yield pa.RecordBatch.from_pylist([row | {"block": block.to_bytes()}])
             written += len(block.ids)

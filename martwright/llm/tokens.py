@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, with each distinct word of a task encoded only once.
+"""Token ids from a `tokenizers` file, with a word that recurs encoded only once.
 
 A byte-level BPE tokenizer never merges across the cuts of its split pattern. Texts are therefore
 cut at places where that pattern is sure to cut, and only chunks not met before go to the library.
@@ -9,18 +9,20 @@ import json
 import os
 import string
 import zlib
+from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from martwright.llm.arrays import Texts, offsets_of, packed, utf8_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
-CACHE_BYTES = 24 << 20
+CACHE_BYTES = 32 << 20
 
 _CHUNKS_PER_CALL = 64
 _SPACE, _LINE_FEED = ord(" "), ord("\n")
@@ -39,11 +41,24 @@ _STOP = _byte_set(b".,;:!?\n")
 
 
 def tokenizer_definition(path: str | None = None) -> str:
-    """The content of a tokenizer file, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`.
+    """The content of a tokenizer file, by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+
+
+def worker_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], "TextEncoder"]:
+    """A function that gives a task its Python worker's encoder for a tokenizer file.
 
-    It is read where the application starts and travels with the tasks.
+    The file is read where the application starts. A worker keeps a broadcast value from task to
+    task, and with it the encoder and the words that it knows.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+    shared = spark.sparkContext.broadcast({"definition": tokenizer_definition(path)})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -76,13 +91,14 @@ class TextEncoder:
         return np.insert(ids.view(np.int32), ends[1:], end_id), ends + np.arange(len(ends))
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
-        if self._chunks.nbytes + self._chunk_ids.nbytes > CACHE_BYTES:
-            self._chunks = self._chunk_ids = pa.array([], pa.binary())
+        while self._chunks.nbytes + self._chunk_ids.nbytes > CACHE_BYTES:
+            # Frequent words were met early, so the later half is the one to forget.
+            kept = len(self._chunks) // 2
+            self._chunks, self._chunk_ids = self._chunks[:kept], self._chunk_ids[:kept]
         known = len(self._chunks)
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        fresh = self._encode_new(self._chunks[known:])
-        self._chunk_ids = pa.concat_arrays([self._chunk_ids, fresh])
+        fresh = self._encode_new(coded.dictionary[known:])
+        self._chunks, self._chunk_ids = coded.dictionary, pa.concat_arrays([self._chunk_ids, fresh])
         return self._chunk_ids.take(coded.indices[known:])
 
     def _encode_new(self, chunks: pa.Array) -> pa.Array:
