@@ -21,10 +21,9 @@ from martwright.llm.arrays import offsets_of, packed, ranges
 SCORE_UNITS = 1 << 22
 BLOCK_DOCUMENTS = 8
 # A list is long if it holds more than this share of the shard. It is then addressed by document.
-LONG_SHARE = 1 / 12
+LONG_SHARE = 1 / 6
 
 _FIRST_EVALUATIONS = 32
-_POSTING = np.dtype([("document", np.int32), ("impact", np.int32)])
 
 
 class ShardIndex:
@@ -32,9 +31,9 @@ class ShardIndex:
 
     def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, impacts: np.ndarray):
         offsets = offsets_of(lengths)
-        postings = np.empty(len(documents), _POSTING)
-        postings["document"], postings["impact"] = documents, impacts
-        self._lists = packed(postings.view(np.int64), offsets)
+        # Reading lists is bound by memory, so they are held in the narrowest types.
+        columns = (documents.astype(np.min_scalar_type(size)), impacts.astype(np.int32))
+        self._lists = [(packed(column, offsets), column.dtype) for column in columns]
         self._size = size
 
         long = np.flatnonzero(lengths > LONG_SHARE * size)
@@ -42,11 +41,11 @@ class ShardIndex:
         self._long_number[long] = np.arange(len(long))
         blocks = -(-size // BLOCK_DOCUMENTS)
         self._long_impacts = np.zeros((blocks * BLOCK_DOCUMENTS, len(long)), np.int32)
-        held = postings[ranges(offsets[long], lengths[long])]
+        held = ranges(offsets[long], lengths[long])
         numbers = np.repeat(np.arange(len(long)), lengths[long])
-        self._long_impacts[held["document"], numbers] = held["impact"]
+        self._long_impacts[documents[held], numbers] = impacts[held]
         by_block = self._long_impacts.reshape(blocks, BLOCK_DOCUMENTS, len(long))
-        self._block_max = np.ascontiguousarray(by_block.max(axis=1).T)
+        self._block_max = np.ascontiguousarray(by_block.max(axis=1).T, np.float64)
         self._list_max = self._block_max.max(axis=1)
         self.evaluated = 0
 
@@ -57,7 +56,10 @@ class ShardIndex:
         partial = self._advance(terms[numbers < 0])
 
         pivots = np.flatnonzero(partial >= threshold - self._list_max[long].sum())
-        bounds = partial[pivots] + self._block_bounds(long, pivots // BLOCK_DOCUMENTS)
+        if not len(pivots):
+            return pivots, pivots
+        block_bounds = self._block_max.take(long, axis=0).sum(axis=0)
+        bounds = partial.take(pivots) + block_bounds.take(pivots // BLOCK_DOCUMENTS)
 
         documents, scores = pivots[:0], partial[:0]
         batch = max(_FIRST_EVALUATIONS, k)
@@ -77,10 +79,9 @@ class ShardIndex:
 
     def _advance(self, terms: np.ndarray) -> np.ndarray:
         """Each document's score from these lists alone."""
-        lists = self._lists.take(pa.array(terms))
-        postings = np.frombuffer(lists.buffers()[2] or b"", _POSTING)
-        return np.bincount(postings["document"], postings["impact"], self._size)
-
-    def _block_bounds(self, long: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The most that the long lists can add to a document in each of `blocks`."""
-        return self._block_max[long].sum(axis=0)[blocks]
+        terms = pa.array(terms)
+        documents, impacts = (
+            np.frombuffer(lists.take(terms).buffers()[2] or b"", dtype)
+            for lists, dtype in self._lists
+        )
+        return np.bincount(documents, impacts, self._size)

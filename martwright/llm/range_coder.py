@@ -4,7 +4,7 @@ The block is cut into lanes of consecutive ids. Each lane has its own range code
 one model, and they advance in step, so every numpy operation codes thousands of ids.
 
 The model starts empty and is never stored: both sides relearn it from the ids coded so far each
-time their number has doubled. It mixes the predictions of orders 2, 1 and 0 by interpolated
+time their number has quadrupled. It mixes the predictions of orders 2, 1 and 0 by interpolated
 absolute discounting, so a context that has been followed by many different ids leans more on the
 orders below it. An id that its context has seen is coded with its mixed probability. The rest of
 the range is an escape to the next lower order, which gives any other id at least its mixed share.
@@ -16,12 +16,11 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
 from martwright.llm.arrays import offsets_of, tally
 
 ID_BITS = 20
-LANE_IDS = 512
+LANE_IDS = 600
 # The model learns from this many latest ids, which keeps every total within one coder word.
 MEMORY_IDS = 1 << 21
 
@@ -31,9 +30,9 @@ _ID_MASK = (1 << ID_BITS) - 1
 _PAIR_MASK = (1 << 2 * ID_BITS) - 1
 # One occurrence weighs 4, of which each distinct id hands 3 to the lower orders.
 _OCCURRENCE, _DISCOUNT = 4, 3
-_ALL = slice(None)
 
-Lanes = slice | np.ndarray
+# The lanes that code a symbol: some of them, or None for all.
+Lanes = np.ndarray | None
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -67,7 +66,7 @@ def _empty_grid(count: int) -> np.ndarray:
 def _stretches(grid: np.ndarray, vocabulary: int) -> Iterator[tuple["_Model", np.ndarray]]:
     """Stretches of rows, each after its two rows of context, with the model learnt before it."""
     steps, lanes = grid[2:].shape
-    for start, stop in pairwise(sorted({steps >> halvings for halvings in range(32)})):
+    for start, stop in pairwise(sorted({steps >> shift for shift in range(0, 32, 2)})):
         earliest = max(start - MEMORY_IDS // lanes, 0)
         yield _Model(grid[earliest : start + 2], vocabulary), grid[start : stop + 2]
 
@@ -84,32 +83,31 @@ class _Encoder:
     """One range encoder per lane, with a 48-bit range that is widened a word at a time."""
 
     def __init__(self, lanes: int, most_symbols: int):
-        self._lanes = np.arange(lanes)
         self._low = np.zeros(lanes, np.int64)
         self._range = np.full(lanes, _WORD * _WORD)
-        self._written = np.zeros(lanes, np.int64)
-        self._words = np.zeros((most_symbols + 1, lanes), "<u4")
-
-    def put(self, lanes: Lanes, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        unit = self._range[lanes] // total
-        self._low[lanes] += unit * start
-        self._range[lanes] = width = unit * size
-        narrow = self._lanes[lanes][np.flatnonzero(width < _WORD)]
-        low = self._low[narrow]
-        self._words[self._written[narrow], narrow] = low >> _WORD_BITS
-        self._written[narrow] += 1
-        self._low[narrow] = (low & (_WORD - 1)) << _WORD_BITS
-        self._range[narrow] <<= _WORD_BITS
+        self._next_word = np.arange(lanes)
+        self._words = np.zeros((most_symbols + 1) * lanes, "<u4")
+
+    def put(self, lanes: Lanes, interval: np.ndarray, total: np.ndarray) -> None:
+        unit = _of(self._range, lanes) // total
+        low = _of(self._low, lanes) + unit * (interval >> _WORD_BITS)
+        width = unit * (interval & (_WORD - 1))
+        (narrow,) = (width < _WORD).nonzero()
+        settled = low.take(narrow)
+        self._words[_advance(self._next_word, lanes, narrow)] = settled >> _WORD_BITS
+        low[narrow] = (settled & (_WORD - 1)) << _WORD_BITS
+        width[narrow] = width.take(narrow) << _WORD_BITS
+        self._low[lanes], self._range[lanes] = low, width
 
     def finish(self) -> bytes:
-        """The number of words in each lane, then the words."""
-        self._words[self._written, self._lanes] = (self._low + _WORD - 1) >> _WORD_BITS
-        lengths = self._written + 1
-        words = self._words[: lengths.max()]
+        """The number of words in each lane, then the words, with their carries passed on."""
+        self._words[self._next_word] = (self._low + _WORD - 1) >> _WORD_BITS
+        lengths = self._next_word // len(self._low) + 1
+        words = self._words.reshape(-1, len(lengths))[: lengths.max()]
         for place in range(len(words) - 1, 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
         stream = words[np.arange(len(words))[:, None] < lengths]
-        return lengths.astype("<u2").tobytes() + stream.view("u1").reshape(-1, 4)[:, :3].tobytes()
+        return lengths.astype("<u2").tobytes() + stream.view("u1").reshape(-1, 4).T[:3].tobytes()
 
 
 class _Decoder:
@@ -117,75 +115,124 @@ class _Decoder:
 
     def __init__(self, lanes: int, payload: bytes):
         lengths = np.frombuffer(payload, "<u2", lanes)
-        stream = np.frombuffer(payload, "u1", offset=2 * lanes).reshape(-1, 3)
-        self._words = np.zeros((lengths.max() + 1, lanes), np.int32)
-        filled = np.arange(len(self._words))[:, None] < lengths
-        self._words[filled] = np.pad(stream, ((0, 0), (0, 1))).view("<u4").ravel()
-        self._lanes = np.arange(lanes)
-        self._code = self._words[0].astype(np.int64) << _WORD_BITS | self._words[1]
+        planes = np.frombuffer(payload, "u1", offset=2 * lanes).reshape(3, -1).astype(np.int32)
+        words = np.zeros((lengths.max() + 1, lanes), np.int32)
+        filled = np.arange(len(words))[:, None] < lengths
+        words[filled] = planes[0] | planes[1] << 8 | planes[2] << 16
+        self._words = words.ravel()
+        self._code = words[0].astype(np.int64) << _WORD_BITS | words[1]
         self._range = np.full(lanes, _WORD * _WORD)
-        self._read = np.full(lanes, 2)
-        self._unit = np.ones(lanes, np.int64)
+        self._next_word = np.arange(2 * lanes, 3 * lanes)
+        self._peeked = (self._code, self._range)
 
     def peek(self, lanes: Lanes, total: np.ndarray) -> np.ndarray:
-        self._unit = self._range[lanes] // total
-        return self._code[lanes] // self._unit
+        self._peeked = code, unit = _of(self._code, lanes), _of(self._range, lanes) // total
+        return code // unit
 
-    def drop(self, lanes: Lanes, start: np.ndarray, size: np.ndarray) -> None:
-        self._code[lanes] -= self._unit * start
-        self._range[lanes] = width = self._unit * size
-        narrow = self._lanes[lanes][np.flatnonzero(width < _WORD)]
-        word = self._words[self._read[narrow], narrow]
-        self._read[narrow] += 1
-        self._code[narrow] = self._code[narrow] << _WORD_BITS | word
-        self._range[narrow] <<= _WORD_BITS
+    def drop(self, lanes: Lanes, interval: np.ndarray) -> None:
+        code, unit = self._peeked
+        code = code - unit * (interval >> _WORD_BITS)
+        width = unit * (interval & (_WORD - 1))
+        (narrow,) = (width < _WORD).nonzero()
+        word = self._words.take(_advance(self._next_word, lanes, narrow))
+        code[narrow] = code.take(narrow) << _WORD_BITS | word
+        width[narrow] = width.take(narrow) << _WORD_BITS
+        self._code[lanes], self._range[lanes] = code, width
+
+
+def _of(state: np.ndarray, lanes: Lanes) -> np.ndarray:
+    return state if lanes is None else state.take(lanes)
+
+
+def _advance(next_word: np.ndarray, lanes: Lanes, narrow: np.ndarray) -> np.ndarray:
+    """Where the `narrow` ones among `lanes` have their next word, which is then used up."""
+    moving = narrow if lanes is None else lanes.take(narrow)
+    places = next_word.take(moving)
+    next_word[moving] = places + len(next_word)
+    return places
 
 
 class _Order:
     """For each context, one interval per entry it has seen and a last one for the escape.
 
-    Entries are sorted by context. Symbol i is entry i, and the escapes follow, one per context.
+    An entry is an id after a context, and entries are sorted by context. Symbol i is entry i, and
+    the escapes follow, one per context. An interval is its start above its size in one number.
     """
 
-    def __init__(self, contexts: np.ndarray, sizes: np.ndarray, wanted_totals: np.ndarray):
-        seen = np.bincount(contexts, sizes, len(wanted_totals)).astype(np.int64)
+    def __init__(self, contexts: np.ndarray, ids: np.ndarray, sizes: np.ndarray, mass: np.ndarray):
+        seen = np.bincount(contexts, sizes, len(mass)).astype(np.int64)
         starts = offsets_of(sizes)[:-1] - offsets_of(seen)[contexts]
-        self.entries = len(contexts)
-        self.contexts = contexts
-        self.totals = np.maximum(wanted_totals, seen + 1)
-        self.starts = np.concatenate([starts, seen], dtype=np.int32)
-        self.sizes = np.concatenate([sizes, self.totals - seen], dtype=np.int32)
+        self._keys, self._contexts, self._sizes = contexts << ID_BITS | ids, contexts, sizes
+        self._totals = np.maximum(mass, seen + 1)
+        escapes = seen << _WORD_BITS | self._totals - seen
+        self._intervals = np.concatenate([starts << _WORD_BITS | sizes, escapes])
 
     def mixed_into(
-        self, contexts: np.ndarray, n_contexts: int, counts: np.ndarray, below: np.ndarray
+        self, contexts: np.ndarray, ids: np.ndarray, counts: np.ndarray, below: np.ndarray
     ) -> "_Order":
-        """The next higher order, whose entry i predicts the same id as entry `below[i]` here."""
+        """The next higher order, whose contexts are the entries here and one that saw nothing.
+
+        Its entry i predicts the same id as entry `below[i]` here.
+        """
+        n_contexts = len(self._keys) + 1
         handed_down = _DISCOUNT * np.bincount(contexts, minlength=n_contexts)
-        shares = (self.sizes[: self.entries].astype(np.int64) << 24) // self.totals[self.contexts]
-        inherited = (handed_down[contexts] * shares[below] + (1 << 23)) >> 24
-        totals = _OCCURRENCE * np.bincount(contexts, counts, n_contexts).astype(np.int64)
-        return _Order(contexts, _OCCURRENCE * counts - _DISCOUNT + inherited, totals)
-
-    def write(self, coder: _Encoder, lanes: Lanes, context: np.ndarray, entry: np.ndarray) -> None:
-        """Code each entry, or the escape where it is negative."""
-        symbol = np.where(entry < 0, self.entries + context, entry)
-        coder.put(lanes, self.starts[symbol], self.sizes[symbol], self.totals[context])
-
-    def read(self, coder: _Decoder, lanes: Lanes, context: np.ndarray) -> np.ndarray:
-        """The entries that `write` coded, and `self.entries` for an escape."""
-        first_place, symbol_at = self._places
-        place = first_place[context] + coder.peek(lanes, self.totals[context])
+        shares = (self._sizes << 24) // self._totals[self._contexts]
+        inherited = (handed_down[contexts] * shares.take(below) + (1 << 23)) >> 24
+        mass = _OCCURRENCE * np.bincount(contexts, counts, n_contexts).astype(np.int64)
+        return _Order(contexts, ids, _OCCURRENCE * counts - _DISCOUNT + inherited, mass)
+
+    def write(
+        self, coder: _Encoder, lanes: Lanes, context: np.ndarray, ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Code each id. Returns the entries, one past the last for an escape, and who escaped."""
+        entry_at, keys = self._hash_table
+        key = context.astype(np.int64, copy=False) << ID_BITS | ids
+        symbol = entry_at.take(_hash(key, len(entry_at))).astype(np.int64)
+        (collided,) = (symbol < 0).nonzero()
+        symbol[collided] = self._keys.searchsorted(key.take(collided))
+        (escaped,) = (keys.take(symbol) != key).nonzero()
+        symbol[escaped] = len(self._keys) + context.take(escaped)
+        coder.put(lanes, self._intervals.take(symbol), self._totals.take(context))
+        symbol[escaped] = len(self._keys)
+        return symbol, escaped
+
+    def write_entry(self, coder: _Encoder, lanes: Lanes, entry: np.ndarray) -> None:
+        """Code entries of the first context."""
+        coder.put(lanes, self._intervals.take(entry), self._totals[0])
+
+    def read(
+        self, coder: _Decoder, lanes: Lanes, context: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What `write` returned."""
+        context_ranges, symbol_at = self._places
+        whole = context_ranges.take(context)
+        place = (whole >> _WORD_BITS) + coder.peek(lanes, whole & (_WORD - 1))
         symbol = symbol_at.take(place).astype(np.int64)
-        coder.drop(lanes, self.starts[symbol], self.sizes[symbol])
-        return np.minimum(symbol, self.entries)
+        coder.drop(lanes, self._intervals.take(symbol))
+        return np.minimum(symbol, len(self._keys)), (symbol >= len(self._keys)).nonzero()[0]
+
+    @cached_property
+    def _hash_table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Entries by hash, with -1 where several collide and the sorted keys must be searched."""
+        entry_at = np.zeros(8 << len(self._keys).bit_length(), np.int32)
+        hashes, entries = _hash(self._keys, len(entry_at)), np.arange(len(self._keys))
+        entry_at[hashes] = entries
+        entry_at[hashes[entry_at.take(hashes) != entries]] = -1
+        return entry_at, np.append(self._keys, -1)
 
     @cached_property
     def _places(self) -> tuple[np.ndarray, np.ndarray]:
-        """All contexts' ranges end to end: where each begins, and the symbol at every place."""
-        symbols = np.arange(len(self.sizes), dtype=np.int32)
-        ends = np.cumsum(np.bincount(self.contexts, minlength=len(self.totals)))
-        in_order = np.insert(symbols[: self.entries], ends, symbols[self.entries :])
-        return offsets_of(self.totals), np.repeat(in_order, self.sizes[in_order])
+        """All contexts' ranges end to end: the interval of each, and the symbol at every place."""
+        symbols = np.arange(len(self._intervals), dtype=np.int32)
+        ends = np.cumsum(np.bincount(self._contexts, minlength=len(self._totals)))
+        in_order = np.insert(symbols[: len(self._keys)], ends, symbols[len(self._keys) :])
+        symbol_at = np.repeat(in_order, self._intervals.take(in_order) & (_WORD - 1))
+        return offsets_of(self._totals)[:-1] << _WORD_BITS | self._totals, symbol_at
+
+
+def _hash(keys: np.ndarray, table_size: int) -> np.ndarray:
+    spread = (keys ^ (keys >> 13)).view(np.uint64) * 0xBF58476D1CE4E5B9
+    return (spread >> (65 - table_size.bit_length())).view(np.int64)
 
 
 class _Model:
@@ -193,54 +240,48 @@ class _Model:
 
     def __init__(self, history: np.ndarray, vocabulary: int):
         triples, counts = tally(_triples(history))
-        last_pairs, pairs = pd.factorize(triples & _PAIR_MASK, sort=True)
-        self._pairs = pd.Index(pairs)
-        first_pairs = self._pairs.get_indexer(triples >> ID_BITS)
+        pairs, last_pairs = np.unique(triples & _PAIR_MASK, return_inverse=True)
+        self._pairs = pairs
+        first_pairs = self._pair_numbers(triples >> ID_BITS)
         # Only the triples that open a lane can start with a pair that ends no other triple.
-        known = first_pairs >= 0
-        self._triples = pd.Index(triples[known])
-        self._no_pair = len(pairs)
-        self._last_pair = np.append(last_pairs[known], self._no_pair)
+        known = first_pairs < len(pairs)
+        self._last_pair = np.append(last_pairs[known], len(pairs))
         self._last_id = np.append(pairs & _ID_MASK, 0)
 
         # The lower orders count in how many contexts an id was seen, not how often.
+        ids = np.arange(vocabulary)
         sizes = 1 + _OCCURRENCE * np.bincount(self._last_id[:-1], minlength=vocabulary)
-        self._order0 = _Order(np.zeros(vocabulary, np.int64), sizes, np.zeros(1, np.int64))
+        self._order0 = _Order(np.zeros_like(ids), ids, sizes, np.zeros(1, np.int64))
         self._order1 = self._order0.mixed_into(
-            pairs >> ID_BITS, vocabulary, np.bincount(last_pairs), self._last_id[:-1]
+            pairs >> ID_BITS, pairs & _ID_MASK, np.bincount(last_pairs), pairs & _ID_MASK
         )
         self._order2 = self._order1.mixed_into(
-            first_pairs[known], len(pairs) + 1, counts[known], self._last_pair[:-1]
+            first_pairs[known], triples[known] & _ID_MASK, counts[known], last_pairs[known]
         )
 
     def write(self, coder: _Encoder, rows: np.ndarray) -> None:
         """Code all rows but the first two."""
-        triples = _triples(rows)
-        entries = self._triples.get_indexer(triples.ravel()).reshape(triples.shape)
-        pairs = self._last_pair[entries]
-        unseen = entries < 0
-        pairs[unseen] = self._pairs.get_indexer(triples[unseen] & _PAIR_MASK)
-        context = self._opening_pairs(rows)
-        for previous, ids, entry, pair in zip(rows[1:-1], rows[2:], entries, pairs, strict=True):
-            self._order2.write(coder, _ALL, context, entry)
-            lanes = np.flatnonzero(entry < 0)
-            self._order1.write(coder, lanes, previous[lanes], pair[lanes])
-            lanes = np.flatnonzero(pair < 0)
-            self._order0.write(coder, lanes, np.zeros_like(lanes), ids[lanes])
-            pair[lanes] = self._no_pair
-            context = pair
+        pair = self._pair_numbers(rows[0].astype(np.int64) << ID_BITS | rows[1])
+        for previous, ids in pairwise(rows[1:]):
+            entry, lanes = self._order2.write(coder, None, pair, ids)
+            pair = self._last_pair.take(entry)
+            context = previous.take(lanes)
+            pair[lanes], escaped = self._order1.write(coder, lanes, context, ids.take(lanes))
+            lanes = lanes.take(escaped)
+            self._order0.write_entry(coder, lanes, ids.take(lanes))
 
     def read(self, coder: _Decoder, rows: np.ndarray) -> None:
         """Fill in all rows but the first two."""
-        pair = self._opening_pairs(rows)
+        pair = self._pair_numbers(rows[0].astype(np.int64) << ID_BITS | rows[1])
         for previous, ids in pairwise(rows[1:]):
-            pair = self._last_pair[self._order2.read(coder, _ALL, pair)]
-            lanes = np.flatnonzero(pair == self._no_pair)
-            pair[lanes] = self._order1.read(coder, lanes, previous[lanes])
-            ids[:] = self._last_id[pair]
-            lanes = np.flatnonzero(pair == self._no_pair)
-            ids[lanes] = self._order0.read(coder, lanes, np.zeros_like(lanes))
-
-    def _opening_pairs(self, rows: np.ndarray) -> np.ndarray:
-        found = self._pairs.get_indexer(rows[0].astype(np.int64) << ID_BITS | rows[1])
-        return np.where(found < 0, self._no_pair, found)
+            entry, lanes = self._order2.read(coder, None, pair)
+            pair = self._last_pair.take(entry)
+            pair[lanes], escaped = self._order1.read(coder, lanes, previous.take(lanes))
+            ids[:] = self._last_id.take(pair)
+            lanes = lanes.take(escaped)
+            ids[lanes], _ = self._order0.read(coder, lanes, np.zeros_like(lanes))
+
+    def _pair_numbers(self, keys: np.ndarray) -> np.ndarray:
+        """Each pair's number, or one past the last if it is not known."""
+        places = np.searchsorted(self._pairs, keys)
+        return np.where(np.append(self._pairs, -1)[places] == keys, places, len(self._pairs))
