@@ -15,6 +15,34 @@ def repeated_pairs(memberships: DataFrame, tile_side: int = TILE_SIDE) -> DataFr
 
     `memberships` holds distinct (`group`, `member`) rows and is read more than once.
 
+    Groups of one member and members of one group are left out first. *Twins*, members of exactly
+    the same groups, pair with each other and with the same others, so one stands for all of them.
+    """
+    sizes = memberships.groupBy("group").count().where("count > 1").drop("count")
+    memberships = materialize(enrich(memberships, sizes, ["group"], "inner"))
+    signature = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)]
+    signed = materialize(
+        memberships.groupBy("member")
+        .agg(F.struct(F.count("*").alias("groups"), *signature).alias("signature"))
+        .where("signature.groups > 1")
+    )
+    kinds = signed.groupBy("signature").agg(F.expr("min(member) first"), F.expr("count(*) size"))
+    twins = materialize(enrich(signed, kinds, ["signature"], "inner"))
+    firsts = twins.where("member = first").select("member")
+    between_kinds = (
+        _filtered_pairs(materialize(memberships.join(firsts, "member")), tile_side)
+        .join(twins.selectExpr("first AS a", "member AS one"), "a")
+        .join(twins.selectExpr("first AS b", "member AS other"), "b")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared")
+    )
+    alike = twins.selectExpr("first AS group", "size", "member", "signature.groups")
+    within_kinds = _tiled_pairs(alike.where("size > 1"), tile_side)
+    return between_kinds.union(within_kinds.select("left.member", "right.member", "left.groups"))
+
+
+def _filtered_pairs(memberships: DataFrame, tile_side: int) -> DataFrame:
+    """The same result, by a filter on candidates.
+
     A pair that shares two groups shares one that is the largest of neither member (the prefix
     filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). So each member is taken out of its largest
     group before candidates are listed, and that one group is checked by lookup afterwards. The
@@ -59,7 +87,7 @@ def _tiled_pairs(members: DataFrame, tile_side: int) -> DataFrame:
     blocks = (
         members.withColumn("blocks", F.ceil(F.col("size") / tile_side))
         .groupBy("group", "blocks", F.pmod(F.xxhash64("member"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("member", "largest")).alias("members"))
+        .agg(F.collect_list(F.struct(members.drop("group", "size").columns)).alias("members"))
     )
     every_block = "explode(sequence(0, blocks - 1))"
     rows = blocks.selectExpr("group", "block AS x", f"{every_block} AS y", "members AS lefts")

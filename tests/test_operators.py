@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import ordered
+from martwright.operators import pairs
 from martwright.operators.components import component_roots
 from martwright.operators.geometric_median import geometric_medians
 from martwright.operators.kmeans import weighted_kmeans
@@ -92,6 +93,24 @@ def test_a_giant_group_is_not_expanded(spark):
     assert rows_of(found.groupBy(F.expr("b - a"), "shared").count()) == [(1, 2, 100_000)]
 
 
+@pytest.mark.parametrize("others_sold", [1, 2])
+def test_candidates_stay_few_when_a_basket_is_spread_over_larger_ones(
+    spark, monkeypatch, others_sold
+):
+    listed, tiled_pairs = [], pairs._tiled_pairs
+
+    def counting(*arguments):
+        listed.append(tiled_pairs(*arguments).count())
+        return tiled_pairs(*arguments)
+
+    monkeypatch.setattr(pairs, "_tiled_pairs", counting)
+    spread = spark.range(2000).selectExpr("explode(array(-1, id % 100)) AS group", "id AS member")
+    groups = f"explode(slice(array(id % 100, id), 1, {others_sold}))"
+    others = spark.range(2000, 202_000).selectExpr(groups, "id")
+    assert rows_of(repeated_pairs(spread.union(others)).groupBy("shared").count()) == [(2, 19_000)]
+    assert sum(listed) < 2 * 19_000
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(5).sample(range(60), 60)
     links = [*pairwise(chain), *((500, spoke) for spoke in range(100, 200))]
