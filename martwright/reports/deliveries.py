@@ -7,18 +7,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import mean_amount, ratio, total
-from martwright.functions.dates import seconds_between
+from martwright.functions.dates import days_between, seconds_between
 from martwright.functions.geo import great_circle_km
 from martwright.operators.ordered import quantile_rank
 from martwright.plans.sales import COORDINATES, delivered_items, sold_items
 from martwright.reports.revenue import revenue_and_items
-from martwright.schema.source import DELIVERED, HANDED_OVER, PURCHASED
+from martwright.schema.source import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
 from martwright.sources.extracts import Tables
+from martwright.sources.scratch import materialize
 
 # The distances in km at which a band starts, and the band of items without coordinates.
 DISTANCE_BANDS_KM = (0, 100, 300, 1000, 2000)
 UNKNOWN_BAND = -1
 
+# The stages of fulfillment in their order, each with the milestones that begin and end it.
+STAGES = {
+    "approval": (PURCHASED, APPROVED),
+    "handling": (APPROVED, HANDED_OVER),
+    "transit": (HANDED_OVER, DELIVERED),
+}
+
 
 def by_region(tables: Tables) -> DataFrame:
     """Mean days in transit and the late rate per customer region, every item weighing the same."""
@@ -29,6 +37,49 @@ def by_region(tables: Tables) -> DataFrame:
     )
 
 
+def late_stages(tables: Tables) -> DataFrame:
+    """Late orders, their revenue and their reviews, by region and the stage that lost most time.
+
+    A stage's usual length is its lower median among the region's punctual orders that have all
+    milestones. A late order is put down to the stage that exceeds this most, on a tie the earlier
+    one, and to 'unknown' if it lacks a milestone or its region has no usual lengths.
+    """
+    lengths = F.array(*(days_between(*ends) for ends in STAGES.values()))
+    complete = F.when(F.size(F.array_compact(lengths)) == len(STAGES), lengths).alias("lengths")
+    orders = materialize(
+        delivered_items(tables, "order_id", "customer_region", "is_late", "review_score", "price")
+        .groupBy("order_id", "customer_region", "is_late", "review_score")
+        .agg(total("price").alias("revenue"))
+        .join(tables["market_orders"].select("order_id", complete), "order_id")
+    )
+    in_stage = Window.partitionBy("customer_region", "stage")
+    so_far, of_all = (F.sum("count").over(one) for one in (in_stage.orderBy("days"), in_stage))
+    medians = [F.expr(f"min(IF(stage = {n} AND is_half, days, NULL))") for n in range(len(STAGES))]
+    usual = (
+        orders.where("is_late = 0")
+        .select("customer_region", F.posexplode("lengths").alias("stage", "days"))
+        .groupBy("customer_region", "stage", "days")
+        .count()
+        .withColumn("is_half", 2 * so_far >= of_all)
+        .groupBy("customer_region")
+        .agg(F.array(medians).alias("usual"))
+    )
+    excesses = F.zip_with("lengths", "usual", lambda days, usual_days: days - usual_days)
+    worst_at = F.array_position(excesses, F.array_max(excesses)).cast("int")
+    worst = F.get(F.lit(list(STAGES)), worst_at - 1)
+    return (
+        orders.where("is_late = 1")
+        .join(usual, "customer_region", "left")
+        .groupBy("customer_region", F.coalesce(worst, F.lit("unknown")).alias("stage"))
+        .agg(
+            F.count("*").alias("late_orders"),
+            total("revenue").alias("revenue"),
+            F.avg(F.array_max(excesses)).alias("avg_excess_days"),
+            F.avg("review_score").alias("avg_review"),
+        )
+    )
+
+
 def lane_performance(tables: Tables) -> DataFrame:
     """Freight, lateness and exact median and 90th percentile days per seller and customer state.
 

@@ -131,6 +131,11 @@ def delivery_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.by_region(Extracts(spark, data_dir))
 
 
+def late_stage_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which stage late orders lost their time, with the revenue and reviews affected."""
+    return deliveries.late_stages(Extracts(spark, data_dir))
+
+
 def shipping_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare delivery time, lateness and freight between seller and customer states."""
     return deliveries.lane_performance(Extracts(spark, data_dir))
