@@ -15,12 +15,14 @@ from martwright.catalog import GROUPS, JOBS, Job
 from martwright.errors import LoadError
 from martwright.functions.columns import literal
 from martwright.operators.sets import row_counts
+from martwright.plans.increments import load_increment
 from martwright.plans.project import CHECK_RESULTS, Project, run_project
 from martwright.plans.staging import reload_staging
-from martwright.quality import delivery
+from martwright.quality import control, delivery
 from martwright.schema.live import LOAD_LOG
+from martwright.schema.star import FACT_RELOADS
 from martwright.session import build_session
-from martwright.sources.csv_files import DEFAULT_MANIFEST, read_records
+from martwright.sources.csv_files import DEFAULT_MANIFEST, OptionalFiles, listed_files, read_records
 from martwright.sources.database import Database
 from martwright.sources.extracts import Extracts
 from martwright.streaming.feeds import UNTIL_CAUGHT_UP
@@ -36,6 +38,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(_job_list())
         return 0
 
+    for table in getattr(args, "optional", ()):
+        globs = [OptionalFiles(glob) for glob in listed_files(args.manifest, table)]
+        args.manifest = {**args.manifest, table: globs}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
@@ -106,6 +111,24 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     return project.warehouse[CHECK_RESULTS]
 
 
+def _load_increment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply later extracts to staging and the warehouse, reloading only the years they touch."""
+    project = Project(spark, args.root)
+    load_increment(project.staging, project.warehouse, Extracts(spark, args.increment), args.number)
+    return project.warehouse[FACT_RELOADS.name]
+
+
+def _control_figures(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take row counts, totals and yearly revenue from a CSV delivery's raw records."""
+    return control.control_figures(read_records(spark, args.delivery, manifest=args.manifest))
+
+
+def _check_figures(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare the warehouse with control figures."""
+    warehouse = Project(spark, args.root).warehouse
+    return control.check_against(warehouse, spark.read.parquet(args.figures))
+
+
 def _merge_sellers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a CSV delivery of sellers and points into the seller dimension."""
     return Project(spark, args.root).merge_seller_delivery(args.delivery, args.manifest)
@@ -147,11 +170,21 @@ _OPTIONS = {
     "data": {"help": "folder of <table>.parquet extracts, or a staging or warehouse layer"},
     "root": {"help": "folder that holds the layers"},
     "query": {"help": "for example 'SELECT year, sum(price) FROM sales_mart GROUP BY year'"},
+    "increment": {"help": "folder of later extracts, such as item_updates.parquet"},
+    "number": {"type": int, "help": "this run's number, higher than the last one's"},
+    "figures": {"help": "Parquet table of check_name, year and expected"},
     "connection": {"type": _json_file, "help": "JSON file with the JDBC url and properties"},
     "--manifest": {
         "type": _manifest,
         "default": DEFAULT_MANIFEST,
-        "help": "JSON file of a glob per table (default: any name that contains the table's)",
+        "help": "JSON file of globs per table (default: any name that contains the table's)",
+    },
+    "--optional": {
+        "action": "append",
+        "default": [],
+        "choices": DEFAULT_MANIFEST,
+        "metavar": "TABLE",
+        "help": "load this table as empty if its files are absent, rather than fail",
     },
     "--strict": {"action": "store_true", "help": "fail on what would be quarantined or logged"},
     "--keep-history": {"action": "store_true", "help": "merge into the warehouse, not reset it"},
@@ -167,7 +200,7 @@ _PARSING_BY_TYPE = {
     tuple: {"nargs": "+", "help": "default: %(default)s"},
 }
 _COMMON_OPTIONS = ["--master", "--save", "--rows"]
-_CSV_OPTIONS = ["--manifest", "--strict"]
+_CSV_OPTIONS = ["--manifest", "--optional", "--strict"]
 _COMMANDS = {
     "build": (_build, ["delivery", "root", *_CSV_OPTIONS, "--keep-history", "--mart-database"]),
     "inspect": (_inspect, ["delivery", *_CSV_OPTIONS]),
@@ -176,7 +209,10 @@ _COMMANDS = {
     "stage-parquet": (_stage_parquet, ["data", "root"]),
     "watch": (_watch, ["delivery", "root", "--manifest", "--every"]),
     "load": (_load, ["root", "--strict", "--mart-database"]),
-    "merge-sellers": (_merge_sellers, ["delivery", "root", "--manifest"]),
+    "load-increment": (_load_increment, ["increment", "root", "number"]),
+    "merge-sellers": (_merge_sellers, ["delivery", "root", "--manifest", "--optional"]),
+    "control-figures": (_control_figures, ["delivery", "--manifest", "--optional"]),
+    "check-figures": (_check_figures, ["root", "figures"]),
     "sql": (_sql, ["root", "query"]),
     "unused": (_unused, ["root"]),
 }

@@ -19,3 +19,16 @@ class ConstraintError(LoadError):
 
 class RejectedRecordsError(LoadError):
     """A strict load met CSV records that it would have had to quarantine."""
+
+
+class MissingFilesError(LoadError):
+    """A delivery lacks files that its manifest lists; `missing` names them by table."""
+
+    def __init__(self, folder: str, missing: dict[str, list[str]]):
+        named = "; ".join(f"{table}: {', '.join(files)}" for table, files in missing.items())
+        super().__init__(f"{folder} lacks the files of {named}")
+        self.missing = missing
+
+
+class ForeignStreamError(LoadError):
+    """A table is sent batches by another stream than the one that has filled it so far."""

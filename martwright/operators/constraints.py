@@ -1,6 +1,6 @@
 """Required columns, keys and foreign keys as data checks, since Parquet enforces none of them."""
 
-from collections import ChainMap, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -73,20 +73,19 @@ def require_none(
         raise error(f"{problem}, for example {[example.asDict() for example in examples]}")
 
 
-def require_grain(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
-    """Refuse rows that repeat a key, or that hold a null in the key or a required column."""
+def grain_faults(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """The keys that repeat, or whose rows hold a null in the key or a required column."""
     checked = list(dict.fromkeys([*key, *required]))
     nulls = " ".join(f"WHEN {name} IS NULL THEN {index}" for index, name in enumerate(checked))
-    faulty = (
+    return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("rows"), F.expr(f"min(CASE {nulls} END) AS null_in"))
         .where("rows > 1 OR null_in IS NOT NULL")
         .withColumn("null_in", F.get(literal(checked, "array<string>"), "null_in"))
     )
-    require_none(faulty, f"the key ({', '.join(key)}) repeats or a required column is null")
 
 
-def require_foreign_keys(rows: DataFrame, layout: Layout, parents: Mapping[str, DataFrame]) -> None:
-    """Refuse rows that point at a member their parent table lacks."""
-    usage = value_usage(ChainMap({layout.name: rows}, parents), foreign_key_links(layout))
-    require_none(usage.where("is_orphan"), f"{layout.name} has keys without a parent row")
+def require_grain(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
+    """Refuse rows that have `grain_faults`."""
+    problem = f"the key ({', '.join(key)}) repeats or a required column is null"
+    require_none(grain_faults(rows, key, required), problem)

@@ -59,12 +59,17 @@ class Merge:
         return reported.select(*columns, "action").fillna({"action": "kept"})
 
 
-def merge(stored: DataFrame, source: DataFrame, layout: Layout, mutable: Sequence[str]) -> Merge:
+def merge(
+    stored: DataFrame, source: DataFrame, layout: Layout, mutable: Sequence[str] | Mapping[str, str]
+) -> Merge:
     """Insert the source's new keys whole; overwrite only `mutable` columns of the others.
 
+    As a mapping, `mutable` gives each column an SQL condition on the source row and `_stored`.
     Nulls overwrite too. Stored rows keep their surrogate keys and new ones are numbered above
     them. A source that repeats a key or lacks a required value is refused, never resolved.
     """
+    if not isinstance(mutable, Mapping):
+        mutable = dict.fromkeys(mutable, "true")
     is_new = F.expr("action = 'inserted'")
     attributes = [column for column in layout.columns if column != layout.surrogate]
     ranked, found = materialize_measured(
@@ -112,18 +117,20 @@ def milestone_merge(
 
 
 def _compare(
-    stored: DataFrame, source: DataFrame, layout: Layout, mutable: Sequence[str]
+    stored: DataFrame, source: DataFrame, layout: Layout, mutable: Mapping[str, str]
 ) -> DataFrame:
     """Each source row as it would be stored, with its action; new rows have no surrogate yet."""
 
     def merged(column: str) -> str:
         if column == layout.surrogate:
             return f"_stored.{column}"
-        if column in layout.key or column in mutable:
+        if column in layout.key:
             return column
-        return f"IF(_stored IS NULL, {column}, _stored.{column}) AS {column}"
+        is_taken = f"_stored IS NULL OR ({mutable.get(column, 'false')})"
+        return f"IF({is_taken}, {column}, _stored.{column}) AS {column}"
 
-    same = " AND ".join(f"{column} <=> _stored.{column}" for column in mutable) or "true"
+    kept = [f"IF({when}, {column} <=> _stored.{column}, true)" for column, when in mutable.items()]
+    same = " AND ".join(kept) or "true"
     action = f"IF(_stored IS NULL, 'inserted', IF({same}, 'unchanged', 'updated'))"
     packed = stored.select(*layout.key, F.struct(layout.columns).alias("_stored"))
     matched = source.join(packed, list(layout.key), "left")

@@ -1,30 +1,70 @@
 """The rows of the two fact tables, derived from staging and the loaded dimensions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, days_between
 from martwright.functions.orders import delivery_measures, item_measures
 from martwright.functions.text import clean_text, match_form
+from martwright.operators.buckets import KEY_BUCKET, key_bucket
+from martwright.operators.constraints import grain_faults, require_grain, require_none
 from martwright.operators.joins import optional_key, required_key
 from martwright.plans.dimensions import customer_addresses
 from martwright.plans.orders import payments_per_order, reviews_per_order
-from martwright.schema.source import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
+from martwright.schema.layout import TIME, Layout
+from martwright.schema.source import (
+    APPROVED,
+    CUSTOMERS,
+    DELIVERED,
+    ESTIMATED,
+    HANDED_OVER,
+    ITEMS,
+    ORDERS,
+    PURCHASED,
+)
 from martwright.schema.star import (
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_ORDER_STATUS,
     DIM_PAYMENT,
     DIM_PRODUCT,
     DIM_SELLER,
+    FACT_ORDER_FULFILLMENT,
     FACT_ORDER_ITEM,
+    SNAPSHOT_BOOKKEEPING,
+    UNKNOWN_KEY,
 )
+from martwright.session import run_all
 from martwright.sources.extracts import Tables
 
-# What was agreed at checkout; the snapshot keeps these as first loaded.
-CHECKOUT_COLUMNS = ("purchase_date_key", "estimated_date_key")
+# The snapshot takes what was agreed at checkout from an order's oldest state, the rest from its
+# newest. A state from a batch extract has no time: it is older than any state from the feed, and
+# newer than those of earlier batch extracts.
+_CHECKOUT = ("oldest_extract", "purchase_date_key", "estimated_date_key", "purchase_year")
+_PROGRESS = tuple(
+    name for name in FACT_ORDER_FULFILLMENT.columns if name not in {"order_id", *_CHECKOUT}
+)
+SNAPSHOT_OVERWRITES = {
+    **dict.fromkeys(_CHECKOUT, "array(oldest_extract) < array(_stored.oldest_extract)"),
+    **dict.fromkeys(_PROGRESS, "array(newest_extract) >= array(_stored.newest_extract)"),
+}
+
+_DATE_KEYS = {
+    "purchase_date_key": PURCHASED,
+    "delivered_date_key": DELIVERED,
+    "estimated_date_key": ESTIMATED,
+}
 
 
-def order_item_rows(staging: Tables, dimensions: Tables) -> DataFrame:
+def purchase_year() -> Column:
+    """The year that an order's facts are stored under; 0 for all undated orders."""
+    return F.zeroifnull(F.year(PURCHASED))
+
+
+def order_item_rows(staging: Tables, dimensions: Tables, keys_above: Column | int = 0) -> DataFrame:
     """One row per item whose order, customer, product and seller exist.
 
     Everything that belongs to the order is resolved before the items multiply it. Payment amounts
@@ -35,25 +75,53 @@ def order_item_rows(staging: Tables, dimensions: Tables) -> DataFrame:
         orders.join(reviews_per_order(staging["order_reviews"]), "order_id", "left")
         .withColumns(
             {
-                "purchase_year": F.zeroifnull(F.year(PURCHASED)),
-                "purchase_date_key": date_key(PURCHASED),
-                "delivered_date_key": date_key(DELIVERED),
-                "estimated_date_key": date_key(ESTIMATED),
+                "purchase_year": purchase_year(),
+                **{key: date_key(time) for key, time in _DATE_KEYS.items()},
                 **delivery_measures(PURCHASED, ESTIMATED, DELIVERED),
             }
         )
         .join(customer_keys(staging["order_customers"], dimensions), "customer_id")
     )
-    # The fact is replaced whole and nothing points at it, so its key only has to be unique.
+    # Nothing points at the fact, so its key only has to be unique.
     return (
         with_item_keys(staging["order_items"], dimensions)
         .join(orders, "order_id")
         .withColumns(item_measures("order_item_id", "price", "freight_value"))
-        .withColumn("fact_key", F.monotonically_increasing_id() + 1)
+        .withColumn("fact_key", F.monotonically_increasing_id() + keys_above + 1)
         .select(FACT_ORDER_ITEM.columns)
     )
 
 
+def require_sound_items(rows: DataFrame, staging: Tables, dimensions: Tables) -> None:
+    """Refuse `order_item_rows` that would break the fact's grain, a required column or a date key.
+
+    The joins supply the other keys and take one payment and one review, so only three staged
+    tables can be at fault. A few of their columns are checked, and the joined rows only if that
+    finds something, since the faulty row may be one that the joins leave out.
+    """
+    layout = FACT_ORDER_ITEM
+
+    def is_suspect(table: Layout, required: Sequence[str] = ()) -> bool:
+        return not grain_faults(staging[table.name], table.key, required).isEmpty()
+
+    def require_dates() -> None:
+        days = dimensions[DIM_DATE.name].where(F.col("date_key") != UNKNOWN_KEY)
+        first, last = days.agg(F.min("date_key"), F.max("date_key")).first()
+
+        def has_stray(keys: Iterable[Column | str]) -> Column:
+            known = F.array_remove(F.array(*keys), UNKNOWN_KEY)
+            return (F.array_min(known) < (first or 0)) | (F.array_max(known) > (last or 0))
+
+        if not staging[ORDERS.name].where(has_stray(map(date_key, _DATE_KEYS.values()))).isEmpty():
+            strays = rows.select(*layout.key, *_DATE_KEYS).where(has_stray(_DATE_KEYS))
+            require_none(strays, f"{layout.name} has dates that the calendar lacks")
+
+    checks = [partial(is_suspect, table) for table in (ORDERS, CUSTOMERS)]
+    checks += [partial(is_suspect, ITEMS, ITEMS.required), require_dates]
+    if any(run_all(rows.sparkSession, checks)):
+        require_grain(rows, layout.key, layout.required)
+
+
 def with_item_keys(items: DataFrame, dimensions: Tables) -> DataFrame:
     """Add each item's seller and product key; an item without either member drops out."""
     for layout in (DIM_SELLER, DIM_PRODUCT):
@@ -94,16 +162,31 @@ def with_milestones(orders: DataFrame) -> DataFrame:
 
 
 def fulfillment_rows(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Add the snapshot's columns to each order.
+    """The snapshot's row for each order of a batch extract, or of the feed with its `extracted_at`.
 
     The status is looked up as the source database compares text, so one with a leading space
-    finds no member and gets a null key.
+    finds no member and gets a null key. The feed's states are combined by minimum and maximum,
+    which ignore order and repeats.
     """
-    rows = with_milestones(orders).withColumn("order_status", match_form("order_status"))
-    return rows.join(statuses, "order_status", "left")
+    from_feed = "extracted_at" in orders.columns
+    extracted = F.col("extracted_at") if from_feed else F.lit(None).cast(TIME)
+    derived = {
+        "order_status": match_form("order_status"),
+        "oldest_extract": extracted,
+        "newest_extract": extracted,
+        "purchase_year": purchase_year(),
+        KEY_BUCKET: key_bucket(["order_id"]),
+    }
+    rows = with_milestones(orders).withColumns(derived).join(statuses, "order_status", "left")
+    if from_feed:
+        oldest, newest = F.struct(*_CHECKOUT), F.struct("extracted_at", *_PROGRESS)
+        rows = rows.groupBy("order_id").agg(F.min(oldest).alias("old"), F.max(newest).alias("new"))
+        rows = rows.select("order_id", "old.*", "new.*")
+    return rows.select(FACT_ORDER_FULFILLMENT.columns)
 
 
 def with_status_name(snapshot: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Show the snapshot's `order_status` in place of its status key."""
-    columns = ["order_status" if name == "status_key" else name for name in snapshot.columns]
-    return snapshot.join(statuses, "status_key", "left").select(columns)
+    """Show the snapshot without its bookkeeping, and `order_status` in place of its status key."""
+    shown = snapshot.drop(*(field.name for field in SNAPSHOT_BOOKKEEPING))
+    columns = ["order_status" if name == "status_key" else name for name in shown.columns]
+    return shown.join(statuses, "status_key", "left").select(columns)

@@ -9,15 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.sets import stack_labelled
 from martwright.plans import load_reports
 from martwright.plans.dimensions import zip_positions
 from martwright.plans.facts import with_status_name
-from martwright.plans.marts import StarView, publish_mart
+from martwright.plans.increments import load_increment, with_increment
+from martwright.plans.marts import MARTS, StarView, publish_marts, session_mart
 from martwright.plans.orders import newest_states, with_updates
 from martwright.plans.staging import control_counts, reload_staging
 from martwright.plans.warehouse import Warehouse, load_warehouse, open_or_build
 from martwright.schema.source import APPROVED, ORDERS, PRODUCTS
-from martwright.schema.star import FACT_ORDER_ITEM, UNKNOWN_KEY
+from martwright.schema.star import FACT_ORDER_ITEM, FACT_RELOADS, UNKNOWN_KEY
 from martwright.sources.extracts import Extracts
 from martwright.sources.layer import Layer
 from martwright.sources.scratch import materialize
@@ -31,6 +33,12 @@ _BUSINESS_KEYS = {
     "status_key": ("order_status",),
 }
 
+# The flat files arrive first, the extracts of the source database after them.
+_INCREMENTS = (
+    ("payment_updates", "review_updates"),
+    ("product_updates", "item_updates", "order_updates"),
+)
+
 
 def staging_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reload the nine staging tables twice; control counts show that the second run replaces."""
@@ -110,9 +118,21 @@ def dim_customer_merge(
 
 def fact_order_item(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dimensions and the item fact, and show the fact through its dimension keys."""
-    shown = [name for own in FACT_ORDER_ITEM.columns for name in _BUSINESS_KEYS.get(own, [own])]
-    fact = StarView(shown).read(load_warehouse(spark, data_dir, out_dir))
-    return fact.withColumnRenamed("customer_zip", "zip_code_prefix").drop("purchase_year")
+    return _shown_items(load_warehouse(spark, data_dir, out_dir)).drop("purchase_year")
+
+
+def fact_incremental_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the full load, then two increments that reload only the purchase years they touch."""
+    tables, staging = Extracts(spark, data_dir), Layer(spark)
+    reload_staging(staging, tables)
+    warehouse = load_warehouse(spark, staging.root, out_dir)
+    for run, names in enumerate(_INCREMENTS, start=1):
+        load_increment(staging, warehouse, {name: tables[name] for name in names}, run)
+    reloads = warehouse[FACT_RELOADS.name].groupBy("purchase_year").count()
+    fact = _shown_items(warehouse).join(reloads, "purchase_year", "left")
+    return fact.selectExpr("* EXCEPT (purchase_year, count)", "int(zeroifnull(count)) year_reloads")
 
 
 def fact_order_fulfillment(
@@ -158,10 +178,37 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales mart: every item with attributes from all six dimensions."""
-    return publish_mart(open_or_build(spark, data_dir, unused=["geolocation"]), "sales_mart")
+    return session_mart(open_or_build(spark, data_dir, unused=["geolocation"]), "sales_mart")
 
 
 def delivery_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the delivery mart: delivered items with transit days, lateness and review score."""
     warehouse = open_or_build(spark, data_dir, unused=["geolocation", "order_payments"])
-    return publish_mart(warehouse, "delivery_mart")
+    return session_mart(warehouse, "delivery_mart")
+
+
+def live_marts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the marts once, and show what a reader sees after a load, a merge and a reload."""
+    tables, warehouse = Extracts(spark, data_dir), load_warehouse(spark, data_dir, out_dir)
+    database, reader = database or f"{warehouse.namespace}_mart", spark.newSession()
+    publish_marts(warehouse, database)
+
+    def seen(stage: int) -> DataFrame:
+        marts = {mart: reader.table(f"{database}.{mart}") for mart in MARTS}
+        figures = {mart: load_reports.by_category(rows) for mart, rows in marts.items()}
+        return stack_labelled("mart", figures).select(F.lit(stage).alias("stage"), "*")
+
+    readings = Layer(spark)
+    readings.append("readings", seen(1))
+    warehouse.load_products(tables["product_updates"], tables["category_translation"])
+    readings.append("readings", seen(2))
+    warehouse.load(with_increment(tables, tables))
+    readings.append("readings", seen(3))
+    return readings["readings"]
+
+
+def _shown_items(warehouse: Warehouse) -> DataFrame:
+    shown = [name for own in FACT_ORDER_ITEM.columns for name in _BUSINESS_KEYS.get(own, [own])]
+    return StarView(shown).read(warehouse).withColumnRenamed("customer_zip", "zip_code_prefix")

@@ -61,3 +61,13 @@ def restatement(before: Tables, after: Tables) -> DataFrame:
         ]
     both = stack_labelled("load", {"before": view.read(before), "after": view.read(after)})
     return both.groupBy("product_category", "order_status").agg(*measures)
+
+
+def by_category(mart: DataFrame) -> DataFrame:
+    """A mart's items, orders, freight and reviewed items per product category."""
+    return mart.groupBy("product_category").agg(
+        F.count("*").alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        total("freight_value").alias("freight"),
+        F.count("review_score").alias("reviewed_items"),
+    )

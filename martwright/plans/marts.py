@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martwright.errors import SchemaError
+from martwright.plans.warehouse import Warehouse
 from martwright.schema.layout import ForeignKey
 from martwright.schema.star import FACT_ORDER_ITEM, UNKNOWN_KEY
 from martwright.sources.extracts import Tables
-from martwright.sources.layer import Layer
+
+MART_DATABASE = "mart"
 
 # For each key of the item fact, the attributes it leads to: their flat and their stored name.
 ATTRIBUTES = {
@@ -150,17 +152,19 @@ MARTS = {
 }
 
 
-def publish_mart(warehouse: Layer, mart: str, database: str | None = None) -> DataFrame:
-    """Publish a mart as a named view over the current tables, and return that view.
+def publish_marts(warehouse: Warehouse, database: str = MART_DATABASE) -> None:
+    """Publish both marts as views in a catalog database, where BI tools find them.
 
-    With a `database` the view is stored in the catalog, where BI tools find it; without, it
-    belongs to this session. Publish it again after each load.
+    Once is enough: they read the star's tables by name, and so follow every later load.
     """
-    spark, view = warehouse.spark, MARTS[mart]
-    if database is None:
-        view.read(warehouse).createOrReplaceTempView(mart)
-        return spark.table(mart)
-    query = view.sql.format(**{table: warehouse.table_sql(table) for table in view.tables})
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart} AS {query}")
-    return spark.table(f"{database}.{mart}")
+    star = warehouse.expose()
+    warehouse.create_namespace(database)
+    for mart, view in MARTS.items():
+        query = view.sql.format(**{table: f"{star}.{table}" for table in view.tables})
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart} AS {query}")
+
+
+def session_mart(warehouse: Warehouse, mart: str) -> DataFrame:
+    """Name a mart for this session's SQL, over the tables as they are now, and return that view."""
+    MARTS[mart].read(warehouse).createOrReplaceTempView(mart)
+    return warehouse.spark.table(mart)

@@ -9,7 +9,7 @@ from martwright.functions.columns import total
 from martwright.functions.geo import register_state_region
 from martwright.plans import dimensions
 from martwright.plans.ingest import load_delivery, load_files, load_summary
-from martwright.plans.marts import MARTS, publish_mart
+from martwright.plans.marts import MART_DATABASE, MARTS, publish_marts, session_mart
 from martwright.plans.staging import reload_staging, stage_database
 from martwright.plans.warehouse import Warehouse
 from martwright.quality.validation import validate_warehouse
@@ -26,6 +26,7 @@ from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest
 from martwright.sources.database import Database
 from martwright.sources.layer import Layer
 from martwright.sources.scratch import materialize, scratch_path
+from martwright.streaming.keyed_table import current_tables
 
 CHECK_RESULTS = "check_results"
 MONTHLY_SUMMARY = "monthly_summary"
@@ -44,8 +45,9 @@ class Project:
         # A partial delivery is staged apart, so that the next full load still finds all points.
         self.seller_staging = Layer(spark, f"{root}/seller_staging")
 
-    def create_layers(self) -> None:
-        """Create every declared table, or reset it: typed, and empty but for unknown members."""
+    def create_layers(self, mart_database: str = MART_DATABASE) -> None:
+        """Create the marts' namespace, and every declared table empty but for unknown members."""
+        self.warehouse.create_namespace(mart_database)
         declared = (
             (self.source, DATABASE_TABLES),
             (self.staging, STAGED_TABLES),
@@ -94,19 +96,23 @@ class Project:
         run_all(self.spark, [fulfillment, check])
 
     def publish_marts(self, database: str | None = None) -> DataFrame:
-        """Publish both marts as views; store and return their summary per month and region."""
-        sales = publish_mart(self.warehouse, "sales_mart", database)
-        deliveries = publish_mart(self.warehouse, "delivery_mart", database)
+        """Publish both marts as views; store and return their summary per month and region.
+
+        The views belong to this session, and with a `database` also to the catalog.
+        """
+        if database:
+            publish_marts(self.warehouse, database)
+        sales, deliveries = (session_mart(self.warehouse, mart) for mart in MARTS)
         return self.marts.replace(MONTHLY_SUMMARY, monthly_summary(sales, deliveries))
 
     def register_views(self) -> None:
         """Let this session's SQL read staging, warehouse and marts, and call `state_region`."""
         for layer in (self.staging, self.warehouse, self.marts):
-            for name, rows in layer.items():
+            for name, rows in current_tables(layer).items():
                 rows.createOrReplaceTempView(name)
         if FACT_ORDER_ITEM.name in self.warehouse:
             for mart in MARTS:
-                publish_mart(self.warehouse, mart)
+                session_mart(self.warehouse, mart)
         register_state_region(self.spark)
 
     def unused_folders(self) -> list[str]:

@@ -1,7 +1,8 @@
 """The steps of the warehouse load as jobs of their own.
 
 When a figure in a mart looks wrong, these show what each step makes of the source tables in
-`data_dir`. They run the code that the load runs, and touch no stored warehouse.
+`data_dir`. They touch no stored warehouse. Most run the code that the load runs; `left_join_top1`,
+`delivered_late_flag` and `order_item_join` apply its rules to rows joined by business key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from martwright.plans.orders import (
     with_updates,
 )
 from martwright.plans.project import Project
-from martwright.plans.sales import dated_orders, delivered_items, sold_items
+from martwright.plans.sales import dated_orders, delivered_items, placed_orders, sold_items
 from martwright.plans.staging import reload_staging
 from martwright.plans.warehouse import Warehouse
 from martwright.schema.layout import LONG, TEXT, Field, Layout
@@ -44,7 +45,7 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create all layers and stage the sources; list each table with the rows it then holds."""
     project = Project(spark)
     project.create_layers()
-    reload_staging(project.staging, Extracts(spark, data_dir))
+    reload_staging(project.staging, Extracts(spark, data_dir, as_found=True))
     layers = {"source": project.source, "staging": project.staging, "warehouse": project.warehouse}
     return stack_labelled("layer", {name: row_counts(layer) for name, layer in layers.items()})
 
@@ -134,7 +135,8 @@ def delivered_late_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each item with its order and its buyer."""
     columns = ("order_id", "order_item_id", dimensions.PERSON, "order_status", "purchase_date")
-    return sold_items(Extracts(spark, data_dir), *columns, "price")
+    tables = Extracts(spark, data_dir)
+    return tables["order_items"].join(placed_orders(tables), "order_id").select(*columns, "price")
 
 
 def largest_payment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """The stored star schema and the loads that maintain it."""
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.operators.constraints import require_foreign_keys, require_grain, require_none
-from martwright.operators.merge import Merge, insert_if_new, milestone_merge, scd1_merge, scd2_merge
+from martwright.operators.buckets import matching_rows
+from martwright.operators.constraints import require_none
+from martwright.operators.keys import highest_key
+from martwright.operators.merge import Merge, insert_if_new, merge, scd1_merge, scd2_merge
 from martwright.plans import dimensions, facts
 from martwright.schema.layout import Layout
 from martwright.schema.source import STAGED_TABLES
@@ -20,15 +26,18 @@ from martwright.schema.star import (
     DIM_SELLER,
     FACT_ORDER_FULFILLMENT,
     FACT_ORDER_ITEM,
+    STAR_TABLES,
     UNDATED_VERSIONS,
 )
 from martwright.session import run_all
 from martwright.sources.extracts import Extracts, Tables
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Layer, Version, in_partitions
 from martwright.sources.scratch import materialize, scratch_step
 
 log = logging.getLogger(__name__)
 
+_STAR_LAYOUTS = {layout.name: layout for layout in STAR_TABLES}
+
 
 class Warehouse(Layer):
     """A layer that holds the star schema.
@@ -113,49 +122,114 @@ class Warehouse(Layer):
         """
         versions = dimensions.with_validity(dimensions.first_seen(customers, orders))
         members = dimensions.located(versions, positions)
-        merge = scd2_merge(self.stored(DIM_CUSTOMER), members, DIM_CUSTOMER)
-        if not merge.nulls["start_date"]:
+        merged = scd2_merge(self.stored(DIM_CUSTOMER), members, DIM_CUSTOMER)
+        if not merged.nulls["start_date"]:
             self.reset(UNDATED_VERSIONS)
-            return self._store(merge)
+            return self._store(merged)
 
-        undated = merge.sent.where("start_date IS NULL").select(UNDATED_VERSIONS.columns)
-        problem = f"{merge.nulls['start_date']} customer versions have no start date"
+        undated = merged.sent.where("start_date IS NULL").select(UNDATED_VERSIONS.columns)
+        problem = f"{merged.nulls['start_date']} customer versions have no start date"
         if strict:
             require_none(undated, problem)
         log.warning("%s; see %s", problem, UNDATED_VERSIONS.name)
         report = partial(self.replace, UNDATED_VERSIONS.name, undated)
-        run_all(self.spark, [partial(self._store, merge), report])
-        return merge
-
-    def load_items(self, staging: Tables) -> None:
-        """Replace the item fact, unless the new rows break its grain or a foreign key."""
-        layout = FACT_ORDER_ITEM
-        draft = self.draft(layout.name, facts.order_item_rows(staging, self), layout.partition_by)
-        rows = draft.read()
-        checks = [
-            lambda: require_grain(rows, layout.key, layout.required),
-            lambda: require_foreign_keys(rows, layout, self),
-        ]
-        run_all(self.spark, checks)
-        draft.publish()
+        run_all(self.spark, [partial(self._store, merged), report])
+        return merged
+
+    def load_items(self, staging: Tables, years: Collection[int] | None = None) -> None:
+        """Replace the item fact, or only its given purchase `years`, whose others keep their files.
+
+        Nothing is written if the rows would break its grain, a required column or a date key.
+        """
+        layout, keys_above = FACT_ORDER_ITEM, 0
+        if years is not None:
+            orders = staging["market_orders"].where(facts.purchase_year().isin(*years))
+            staging = ChainMap({"market_orders": orders}, staging)
+            kept = self.stored(layout).where(~F.col("purchase_year").isin(*years))
+            keys_above = highest_key(kept, layout.surrogate)
+        rows = facts.order_item_rows(staging, self, keys_above)
+        facts.require_sound_items(rows, staging, self)
+        replaced = [f"purchase_year={year}" for year in years or ()]
+        draft = self.draft(layout.name, rows, layout.partition_by)
+        draft.publish(append=years is not None, replacing=replaced)
 
     def load_fulfillment(self, orders: DataFrame) -> Merge:
-        """Merge order states into the snapshot, after adding their statuses to the dimension."""
+        """Merge order states into the snapshot, after adding their statuses to the dimension.
+
+        States from the feed carry their `extracted_at`, and may come late, twice or in any order.
+        """
         self.load_statuses(orders)
-        rows = facts.fulfillment_rows(orders, self[DIM_ORDER_STATUS.name])
         layout = FACT_ORDER_FULFILLMENT
-        merge = milestone_merge(self.stored(layout), rows, layout, fixed=facts.CHECKOUT_COLUMNS)
-        return self._store(merge)
-
-    def _store(self, merge: Merge) -> Merge:
-        """Write as little as the merge needs: the whole table, only its new rows, or nothing."""
-        table = merge.layout.name
-        if merge.updates:
-            self.replace(table, merge.after)
-        elif merge.inserts:
-            self.append(table, merge.inserted)
-        log.info("%s: %d rows inserted, %d updated", table, merge.inserts, merge.updates)
-        return merge
+        rows = facts.fulfillment_rows(orders, self[DIM_ORDER_STATUS.name])
+        known = stored = self.stored(layout)
+        if self.version(layout.name).folders:
+            known = matching_rows(stored, orders, layout.key)
+        merged = merge(known, rows, layout, facts.SNAPSHOT_OVERWRITES)
+        return self._store(replace(merged, before=stored), known)
+
+    def create_namespace(self, name: str) -> None:
+        """Create a catalog database for views over this warehouse, unless there is one."""
+        location = f"{self.root}/_catalog/{name}"
+        self.spark.sql(f'CREATE DATABASE IF NOT EXISTS {name} LOCATION r"{location}"')
+
+    def expose(self) -> str:
+        """Give the star's tables lasting names in the catalog, and return their namespace.
+
+        From then on, whoever publishes one of them also points its name at the new files.
+        """
+        self.create_namespace(self.namespace)
+
+        def name(layout: Layout) -> None:
+            self.create(layout)
+            self._point("CREATE OR REPLACE", layout.name)
+
+        run_all(self.spark, (partial(name, layout) for layout in STAR_TABLES))
+        return self.namespace
+
+    @property
+    def namespace(self) -> str:
+        """A catalog name that belongs to this warehouse's folder and no other."""
+        return f"star_{hashlib.sha256(self._files.qualified(self.root).encode()).hexdigest()[:12]}"
+
+    def add_version(self, table: str, version: Version) -> None:
+        super().add_version(table, version)
+        is_exposed = table in _STAR_LAYOUTS and self._files.exists(f"{self.root}/_catalog")
+        if is_exposed and self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
+            self._point("ALTER", table)
+
+    def _point(self, command: str, table: str) -> None:
+        declared = [
+            f"CAST({field.name} AS {field.stored_type.simpleString()}) AS {field.name}"
+            for field in _STAR_LAYOUTS[table].fields
+        ]
+        query = f"SELECT {', '.join(declared)} FROM {self.table_sql(table)}"
+        self.spark.sql(f"{command} VIEW {self.namespace}.{table} AS {query}")
+
+    def _store(self, merged: Merge, known: DataFrame | None = None) -> Merge:
+        """Write as little as the merge needs: nothing, its new rows, some partitions, or all.
+
+        For a partitioned table, `known` holds the stored rows that the merge was compared with.
+        """
+        table, partition_by = merged.layout.name, merged.layout.partition_by
+
+        def add(rows: DataFrame, replacing: Collection[str] = ()) -> None:
+            rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+            self.draft(table, rows, partition_by).publish(append=True, replacing=replacing)
+
+        if merged.updates and partition_by:
+            superseded = known.join(merged.changes, list(merged.layout.key), "left_semi")
+            places = merged.changes.select(*partition_by).union(superseded.select(*partition_by))
+            touched = [
+                "/".join(f"{column}={place[column]}" for column in partition_by)
+                for place in places.distinct().collect()
+            ]
+            add(merged.after.where(in_partitions(touched)), touched)
+        elif merged.updates:
+            self.replace(table, merged.after)
+        elif merged.inserts:
+            add(merged.inserted)
+        log.info("%s: %d rows inserted, %d updated", table, merged.inserts, merged.updates)
+        return merged
 
 
 def load_warehouse(

@@ -14,13 +14,12 @@ from martwright.plans.dimensions import STANDARD_YEARS, calendar
 from martwright.plans.load_reports import snapshot
 from martwright.plans.warehouse import Warehouse, open_or_build
 from martwright.quality import audits, delivery, profiles, validation
-from martwright.schema.source import DATABASE_TABLES, FLAT_FILE_TABLES, PURCHASED
-from martwright.schema.star import FACT_ORDER_ITEM
+from martwright.schema.layout import Layout
+from martwright.schema.source import DATABASE_TABLES, PURCHASED
+from martwright.schema.star import FACT_ORDER_ITEM, STAR_TABLES
 from martwright.sources.csv_dialect import data_records
 from martwright.sources.extracts import Extracts
 
-_FLAT_FILES = [layout.name for layout in FLAT_FILE_TABLES]
-
 
 def warehouse_validation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -34,13 +33,13 @@ def check_row_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Check that each warehouse table has as many rows as its source calls for."""
-    warehouse = open_or_build(spark, warehouse_dir or data_dir, ["geolocation", "order_reviews"])
+    warehouse = open_or_build(spark, warehouse_dir or data_dir)
     return validation.row_count_checks(warehouse, Extracts(spark, data_dir))
 
 
 def check_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the item fact's price, freight and order totals against the source."""
-    warehouse = open_or_build(spark, warehouse_dir or data_dir, _FLAT_FILES)
+    warehouse = open_or_build(spark, warehouse_dir or data_dir)
     return validation.total_checks(warehouse, Extracts(spark, data_dir))
 
 
@@ -48,13 +47,13 @@ def check_delivery_kpi(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Check the item fact's delivered items and mean delivery days against the source."""
-    warehouse = open_or_build(spark, warehouse_dir or data_dir, _FLAT_FILES)
+    warehouse = open_or_build(spark, warehouse_dir or data_dir)
     return validation.delivery_checks(warehouse, Extracts(spark, data_dir))
 
 
 def check_unknowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the items without a payment type, a purchase date or a review."""
-    return validation.unknown_checks(open_or_build(spark, data_dir, ["geolocation"]))
+    return validation.unknown_checks(open_or_build(spark, data_dir))
 
 
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +65,20 @@ def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in each required column of the source database's tables."""
-    return validation.required_column_report(Extracts(spark, data_dir), DATABASE_TABLES)
+    """Count the nulls in each required column of the source tables, or of a warehouse."""
+    tables = Extracts(spark, data_dir)
+    return validation.required_column_report(tables, _constrained(tables))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the repeated primary keys in each of the source database's tables."""
-    return validation.unique_key_report(Extracts(spark, data_dir), DATABASE_TABLES)
+    """Count the repeated primary keys in each of the source tables, or of a warehouse."""
+    tables = Extracts(spark, data_dir)
+    return validation.unique_key_report(tables, _constrained(tables))
+
+
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls in required columns and the repeated keys of the dimensions and item fact."""
+    return validation.constraint_audit(open_or_build(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +165,7 @@ def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable 1% of the orders of every region and status, to be checked by hand."""
     return audits.order_sample(Extracts(spark, data_dir))
+
+
+def _constrained(tables: Extracts) -> tuple[Layout, ...]:
+    return STAR_TABLES if FACT_ORDER_ITEM.name in tables else DATABASE_TABLES

@@ -15,83 +15,83 @@ from martwright.operators.constraints import (
 from martwright.operators.sets import stack, stack_labelled
 from martwright.schema.layout import Layout
 from martwright.schema.source import DELIVERED, PURCHASED
-from martwright.schema.star import FACT_ORDER_ITEM, UNKNOWN, UNKNOWN_KEY
+from martwright.schema.star import (
+    DIM_CUSTOMER,
+    FACT_ORDER_ITEM,
+    LOADED_TABLES,
+    UNKNOWN,
+    UNKNOWN_KEY,
+)
 from martwright.sources.extracts import Tables
 
-_MEAN_DAYS = "round(CAST(sum(delivery_days) AS decimal(20,0)) / nullif(count(delivery_days), 0), 2)"
+# Figures that are defined alike on the item fact and on source items.
+TOTALS = {
+    "total_price": "zeroifnull(sum(price))",
+    "total_freight": "zeroifnull(sum(freight_value))",
+    "distinct_orders": "count(DISTINCT order_id)",
+}
+DELIVERY_FIGURES = {
+    "delivered_items": "count(delivery_days)",
+    "avg_delivery_days": (
+        "round(CAST(sum(delivery_days) AS decimal(20,0)) / nullif(count(delivery_days), 0), 2)"
+    ),
+}
+
+_UNKNOWNS = {
+    "unknown_payment_rows": f"count_if(payment_key = {UNKNOWN_KEY})",
+    "no_purchase_date": f"count_if(purchase_date_key = {UNKNOWN_KEY})",
+    "no_review_rows": "count_if(review_score IS NULL)",
+}
+_FACT_FIGURES = {
+    "fact_rows": "count(*)",
+    "first_items": "count_if(is_first_item)",
+    **TOTALS,
+    **DELIVERY_FIGURES,
+    **_UNKNOWNS,
+}
+_ITEM_FIGURES = {"fact_rows": "count(*)", "first_items": TOTALS["distinct_orders"], **TOTALS}
+
+# A version's address may be dirty, but the history needs its person and validity.
+_AUDITED_COLUMNS = {
+    DIM_CUSTOMER: ["customer_key", "customer_unique_id", "start_date", "is_current"],
+    FACT_ORDER_ITEM: [name for name in FACT_ORDER_ITEM.required if name != "purchase_year"],
+}
 
 
 def validate_warehouse(warehouse: Tables, sources: Tables) -> DataFrame:
     """All checks, each with its `actual` and `expected` figure and whether it `passed`.
 
-    Actual figures are measured on the stored tables. Expected ones are worked out from the sources
-    in plain SQL that shares no code with the load, so that a fault in the load cannot hide itself.
+    Actual figures are measured on the stored tables, with two scans of the fact. Expected ones are
+    worked out from the sources in plain SQL that shares no code with the load, so that a fault in
+    the load cannot hide itself.
     """
-    return stack(
-        [
-            row_count_checks(warehouse, sources),
-            total_checks(warehouse, sources),
-            delivery_checks(warehouse, sources),
-            unknown_checks(warehouse),
-            grain_checks(warehouse),
-        ]
-    )
+    actual = [_of_fact(warehouse, *_FACT_FIGURES), *_dimension_rows(warehouse)]
+    expected = [measure(sources["order_items"], **_ITEM_FIGURES), *_source_members(sources)]
+    checks = _compare(actual, [*expected, _source_deliveries(sources)])
+    return checks.union(grain_checks(warehouse))
 
 
 def row_count_checks(warehouse: Tables, sources: Tables) -> DataFrame:
     """Each table has as many rows as its source calls for, unknown members aside."""
-    actual = [
-        _figures(warehouse["fact_order_item"], fact_rows="count(*)"),
-        _figures(warehouse["dim_product"], product_rows="count(*)"),
-        _figures(warehouse["dim_seller"], seller_rows="count(*)"),
-        _figures(warehouse["dim_customer"], customer_versions="count(*)"),
-        _figures(warehouse["dim_payment"], payment_types=_known_members("payment_key")),
-        _figures(warehouse["dim_order_status"], order_statuses=_known_members("status_key")),
-    ]
-    buyers = sources["order_customers"].join(sources["market_orders"], "customer_id")
-    versions = """count(DISTINCT customer_unique_id, customer_zip_code_prefix,
-                        lower(trim(customer_city)), upper(customer_state))"""
-    expected = [
-        _figures(sources["order_items"], fact_rows="count(*)"),
-        _figures(sources["products"], product_rows="count(*)"),
-        _figures(sources["sellers"], seller_rows="count(*)"),
-        _figures(buyers, customer_versions=versions),
-        _figures(sources["order_payments"], payment_types=_known_values("payment_type")),
-        _figures(sources["market_orders"], order_statuses=_known_values("order_status")),
-    ]
-    return _compare(actual, expected)
+    actual = [_of_fact(warehouse, "fact_rows"), *_dimension_rows(warehouse)]
+    items = measure(sources["order_items"], fact_rows="count(*)")
+    return _compare(actual, [items, *_source_members(sources)])
 
 
 def total_checks(warehouse: Tables, sources: Tables) -> DataFrame:
     """Price, freight and orders add up to the source's; an order without line 1 shows here."""
-    totals = {
-        "total_price": "zeroifnull(sum(price))",
-        "total_freight": "zeroifnull(sum(freight_value))",
-        "distinct_orders": "count(DISTINCT order_id)",
-    }
-    actual = _figures(warehouse["fact_order_item"], **totals, first_items="count_if(is_first_item)")
-    expected = _figures(sources["order_items"], **totals, first_items=totals["distinct_orders"])
-    return _compare([actual], [expected])
+    actual = _of_fact(warehouse, *TOTALS, "first_items")
+    return _compare([actual], [measure(sources["order_items"], **_ITEM_FIGURES)])
 
 
 def delivery_checks(warehouse: Tables, sources: Tables) -> DataFrame:
     """The number of delivered items and their mean days in transit equal the source's."""
-    figures = {"delivered_items": "count(delivery_days)", "avg_delivery_days": _MEAN_DAYS}
-    items = sources["order_items"].join(sources["market_orders"], "order_id")
-    days = items.selectExpr(f"datediff({DELIVERED}, {PURCHASED}) AS delivery_days")
-    actual = _figures(warehouse["fact_order_item"], **figures)
-    return _compare([actual], [_figures(days, **figures)])
+    return _compare([_of_fact(warehouse, *DELIVERY_FIGURES)], [_source_deliveries(sources)])
 
 
 def unknown_checks(warehouse: Tables) -> DataFrame:
     """No item should lack a payment type, a purchase date or a review."""
-    gaps = _figures(
-        warehouse["fact_order_item"],
-        unknown_payment_rows=f"count_if(payment_key = {UNKNOWN_KEY})",
-        no_purchase_date=f"count_if(purchase_date_key = {UNKNOWN_KEY})",
-        no_review_rows="count_if(review_score IS NULL)",
-    )
-    return _expect_zero([gaps])
+    return _expect_zero([_of_fact(warehouse, *_UNKNOWNS)])
 
 
 def grain_checks(warehouse: Tables) -> DataFrame:
@@ -100,8 +100,8 @@ def grain_checks(warehouse: Tables) -> DataFrame:
     people = without_one_current(warehouse["dim_customer"])
     return _expect_zero(
         [
-            _figures(repeated, repeated_grain_keys="count(*)"),
-            _figures(people, people_without_one_current="count(*)"),
+            measure(repeated, repeated_grain_keys="count(*)"),
+            measure(people, people_without_one_current="count(*)"),
         ]
     )
 
@@ -150,6 +150,59 @@ def unique_key_report(tables: Tables, layouts: Sequence[Layout]) -> DataFrame:
     return stack_labelled("table_name", {layout.name: counts(layout) for layout in layouts})
 
 
+def constraint_audit(warehouse: Tables) -> DataFrame:
+    """For each rule of the dimensions and the item fact, the table's rows and the `violations`.
+
+    They count the rows that hold null for 'not_null', and the values that repeat for 'unique'.
+    """
+
+    def audit(layout: Layout) -> DataFrame:
+        rows, required = warehouse[layout.name], _AUDITED_COLUMNS.get(layout, layout.required)
+        nulls = ", ".join(f"('{name}', count(*), count_if({name} IS NULL))" for name in required)
+        findings = [rows.selectExpr("'not_null'", f"inline(array({nulls}))")]
+        for key in [[layout.surrogate]] + [layout.key] * (layout != DIM_CUSTOMER):
+            is_repeat = " AND ".join(["count > 1", *(f"{name} IS NOT NULL" for name in key)])
+            counts = ("zeroifnull(sum(count))", f"count_if({is_repeat})")
+            named = ("'unique'", f"'{','.join(key)}'")
+            findings.append(rows.groupBy(*key).count().selectExpr(*named, *counts))
+        return stack(one.toDF("rule", "column_name", "row_count", "violations") for one in findings)
+
+    return stack_labelled("table_name", {layout.name: audit(layout) for layout in LOADED_TABLES})
+
+
+def _of_fact(warehouse: Tables, *names: str) -> DataFrame:
+    return measure(warehouse["fact_order_item"], **{name: _FACT_FIGURES[name] for name in names})
+
+
+def _dimension_rows(warehouse: Tables) -> list[DataFrame]:
+    return [
+        measure(warehouse["dim_product"], product_rows="count(*)"),
+        measure(warehouse["dim_seller"], seller_rows="count(*)"),
+        measure(warehouse["dim_customer"], customer_versions="count(*)"),
+        measure(warehouse["dim_payment"], payment_types=_known_members("payment_key")),
+        measure(warehouse["dim_order_status"], order_statuses=_known_members("status_key")),
+    ]
+
+
+def _source_members(sources: Tables) -> list[DataFrame]:
+    buyers = sources["order_customers"].join(sources["market_orders"], "customer_id")
+    versions = """count(DISTINCT customer_unique_id, customer_zip_code_prefix,
+                        lower(trim(customer_city)), upper(customer_state))"""
+    return [
+        measure(sources["products"], product_rows="count(*)"),
+        measure(sources["sellers"], seller_rows="count(*)"),
+        measure(buyers, customer_versions=versions),
+        measure(sources["order_payments"], payment_types=_known_values("payment_type")),
+        measure(sources["market_orders"], order_statuses=_known_values("order_status")),
+    ]
+
+
+def _source_deliveries(sources: Tables) -> DataFrame:
+    items = sources["order_items"].join(sources["market_orders"], "order_id")
+    days = items.selectExpr(f"datediff({DELIVERED}, {PURCHASED}) AS delivery_days")
+    return measure(days, **DELIVERY_FIGURES)
+
+
 def _known_members(surrogate: str) -> str:
     return f"count_if({surrogate} != {UNKNOWN_KEY})"
 
@@ -158,7 +211,7 @@ def _known_values(column: str) -> str:
     return f"count(DISTINCT nullif(lower(trim({column})), '{UNKNOWN}'))"
 
 
-def _figures(rows: DataFrame, **aggregates: str) -> DataFrame:
+def measure(rows: DataFrame, **aggregates: str) -> DataFrame:
     """One (`check_name`, `figure`) row per SQL aggregate, all from one pass over `rows`."""
     pairs = ", ".join(f"'{name}', CAST({sql} AS {TOTAL})" for name, sql in aggregates.items())
     return rows.selectExpr(f"explode(map({pairs})) AS (check_name, figure)")
@@ -166,7 +219,9 @@ def _figures(rows: DataFrame, **aggregates: str) -> DataFrame:
 
 def _compare(actual: Iterable[DataFrame], expected: Iterable[DataFrame]) -> DataFrame:
     expectations = stack(expected).withColumnRenamed("figure", "expected")
-    return _verdicts(stack(actual).join(expectations, "check_name"))
+    figures = stack(actual).join(expectations, "check_name", "left")
+    none_unknown = F.when(F.col("check_name").isin(*_UNKNOWNS), F.lit(0).cast(TOTAL))
+    return _verdicts(figures.withColumn("expected", F.coalesce(none_unknown, "expected")))
 
 
 def _expect_zero(actual: Iterable[DataFrame]) -> DataFrame:

@@ -6,18 +6,11 @@ from pyspark.sql.types import DecimalType
 
 from martwright.schema.layout import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIME, Field, Layout
 from martwright.schema.source import GEOLOCATION
-from martwright.schema.star import FACT_ORDER_FULFILLMENT
 
-# The two extract times say which extracts a row's columns came from. They are null for a row of
-# the batch snapshot, which is older than every extract.
-LIVE_FULFILLMENT = replace(
-    FACT_ORDER_FULFILLMENT,
-    name="live_fulfillment",
-    fields=(
-        *FACT_ORDER_FULFILLMENT.fields,
-        Field("oldest_extract", TIME),
-        Field("newest_extract", TIME),
-    ),
+STATUS_EXTRACTS = Layout(
+    "status_extracts",
+    (Field("order_id", TEXT), Field("extracted_at", TIME), Field("order_status", TEXT)),
+    key=("order_id",),
 )
 
 STATUS_HISTORY = Layout(
@@ -102,7 +95,7 @@ ZIP_CENTROIDS = Layout(
     key=("zip_code_prefix",),
 )
 
-SEEN_POINTS = replace(GEOLOCATION, name="seen_points")
+SEEN_POINTS = replace(GEOLOCATION, name="seen_points", key=tuple(GEOLOCATION.columns))
 
 LOAD_LOG = Layout(
     "load_log",
@@ -114,3 +107,6 @@ LOAD_LOG = Layout(
         Field("rejected", LONG),
     ),
 )
+
+# The tables that are stored as a log, in which a later batch supersedes an earlier one.
+KEYED_TABLES = (STATUS_HISTORY, ADDRESS_HISTORY, LATEST_REVIEWS, ZIP_CENTROIDS)

@@ -146,6 +146,11 @@ GEOLOCATION = Layout(
 # Listings saved since `products` was extracted.
 PRODUCT_UPDATES = replace(PRODUCTS, name="product_updates")
 
+# Order lines saved since `order_items` was extracted, and payments and reviews delivered since.
+ITEM_UPDATES = replace(ITEMS, name="item_updates", foreign_keys=())
+PAYMENT_UPDATES = replace(PAYMENTS, name="payment_updates")
+REVIEW_UPDATES = replace(REVIEWS, name="review_updates")
+
 # The nightly order feed: each row is an order's whole state at `extracted_at`.
 ORDER_UPDATES = replace(
     ORDERS,
@@ -171,6 +176,13 @@ DATABASE_TABLES = (CUSTOMERS, SELLERS, TRANSLATIONS, PRODUCTS, ORDERS, ITEMS)
 FLAT_FILE_TABLES = (PAYMENTS, REVIEWS, GEOLOCATION)
 STAGED_TABLES = DATABASE_TABLES + FLAT_FILE_TABLES
 
-LAYOUTS = {
-    layout.name: layout for layout in (*STAGED_TABLES, PRODUCT_UPDATES, ORDER_UPDATES, CSV_RECORDS)
+# Each later extract, and the staged table that it brings up to date.
+LATER_EXTRACTS = {
+    PRODUCT_UPDATES: PRODUCTS,
+    ORDER_UPDATES: ORDERS,
+    ITEM_UPDATES: ITEMS,
+    PAYMENT_UPDATES: PAYMENTS,
+    REVIEW_UPDATES: REVIEWS,
 }
+
+LAYOUTS = {layout.name: layout for layout in (*STAGED_TABLES, *LATER_EXTRACTS, CSV_RECORDS)}

@@ -10,6 +10,7 @@ from martwright.schema.layout import (
     LONG,
     MONEY,
     TEXT,
+    TIME,
     Field,
     ForeignKey,
     Layout,
@@ -152,6 +153,15 @@ FACT_ORDER_ITEM = Layout(
     partition_by=("purchase_year",),
 )
 
+# The extracts of the feed that a row's checkout dates and its progress came from, null for a batch
+# extract, and then where the row is stored.
+SNAPSHOT_BOOKKEEPING = (
+    Field("oldest_extract", TIME),
+    Field("newest_extract", TIME),
+    Field("purchase_year", INT),
+    Field("key_bucket", INT),
+)
+
 FACT_ORDER_FULFILLMENT = Layout(
     "fact_order_fulfillment",
     (
@@ -166,10 +176,15 @@ FACT_ORDER_FULFILLMENT = Layout(
         Field("days_to_carrier", INT),
         Field("days_carrier_to_customer", INT),
         Field("days_total", INT),
+        *SNAPSHOT_BOOKKEEPING,
     ),
     key=("order_id",),
+    partition_by=("purchase_year", "key_bucket"),
 )
 
+# The purchase years of the item fact that each incremental run replaced.
+FACT_RELOADS = Layout("fact_reloads", (Field("run", INT), Field("purchase_year", INT)))
+
 # The tables that a full load fills from staging.
 LOADED_TABLES = (
     DIM_PAYMENT,

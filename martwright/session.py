@@ -10,17 +10,21 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No stream drops late rows, so state grows with the keys and has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One seller, product or zip may hold a third of the rows: splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No stream drops late rows, so state grows with the keys and has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     # A load compiles several hundred stages; the default cache of 100 would redo them every run.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

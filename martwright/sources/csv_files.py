@@ -2,36 +2,59 @@
 
 Spark's `multiLine` option hands a whole file to one task. Here files are read as splittable
 lines, and the few lines that leave a quote open are paired up afterwards.
+
+A large file may come as a folder `<name>.parts` of pieces numbered from 0 and cut between lines.
+It is read, numbered and reported as the one file `<name>`.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from martwright.errors import MissingFilesError
+from martwright.functions.columns import literal
 from martwright.operators.sets import stack
-from martwright.schema.layout import Layout
+from martwright.schema.layout import TEXT, Layout
 from martwright.schema.source import STAGED_TABLES
 from martwright.sources.csv_dialect import FIELD, QUOTED_TEXT, is_data_record, split_fields
 from martwright.sources.files import Files, escape_glob
 from martwright.sources.scratch import materialize, materialize_measured
 
-log = logging.getLogger(__name__)
-
-# For each table, a glob of its files or folders, relative to the delivery folder.
-Manifest = Mapping[str, str]
+# For each table, one or several globs of its files or folders, relative to the delivery folder.
+Manifest = Mapping[str, str | Sequence[str]]
 DEFAULT_MANIFEST: Manifest = {layout.name: f"*{layout.name}*" for layout in STAGED_TABLES}
 
 # A line that can begin, and one that can end, a record of several lines.
 _OPENING_LINE = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 _CLOSING_LINE = rf'^{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 
+_PIECE = r"\.parts/[^/0-9]*([0-9]+)[^/]*(?:/[^/]+)?$"
+# A split's start holds the number of its piece above this many bits of its offset there.
+_PIECE_BITS = 42
+# Lines meet the spans that they may lie in by stretches of this many.
+_STRETCH_LINES = 32
+
+# By table and column, how long a value with a line feed may be; None for any length.
+_ROOM_FOR_LINES = {
+    layout.name: [None if one.declared_type == TEXT else one.width or 0 for one in layout.fields]
+    for layout in STAGED_TABLES
+}
+
 _FILE = ["target_table", "file_name"]
 _SPLIT = [*_FILE, "split_start"]
 
 
+class OptionalFiles(str):
+    """A glob of a manifest that a delivery may lack, leaving its table without those records."""
+
+
+def listed_files(manifest: Manifest, table: str) -> Sequence[str]:
+    """A table's globs in a manifest."""
+    return [manifest[table]] if isinstance(manifest[table], str) else manifest[table]
+
+
 def read_records(
     spark: SparkSession,
     folder: str,
@@ -40,17 +63,23 @@ def read_records(
 ) -> DataFrame:
     """The data records in a delivery's files for the given tables.
 
-    A table without files has no records, but a missing delivery folder is an error.
+    A glob that matches no file is an error, unless it is `OptionalFiles`: a load would otherwise
+    take a lost file for an empty table.
     """
     files = Files(spark)
     if not files.exists(folder):
         raise FileNotFoundError(f"no delivery folder {folder}")
-    lines = []
+    lines, missing = [], {}
     for layout in layouts:
-        found = files.matches(f"{folder}/{manifest[layout.name]}")
-        if not found:
-            log.warning("%s holds no files for %s", folder, layout.name)
-        lines.append(read_lines(spark.read, [escape_glob(path) for path in found], layout.name))
+        paths = set()
+        for glob in listed_files(manifest, layout.name):
+            found = files.matches(f"{folder}/{glob}")
+            paths.update(map(escape_glob, found))
+            if not isinstance(glob, OptionalFiles) and not any(map(files.has_file, found)):
+                missing.setdefault(layout.name, []).append(glob)
+        lines.append(read_lines(spark.read, sorted(paths), layout.name))
+    if missing:
+        raise MissingFilesError(folder, missing)
     return lines_to_records(stack(lines))
 
 
@@ -58,10 +87,13 @@ def read_lines(
     reader: DataFrameReader | DataStreamReader, paths: str | list[str], table: str
 ) -> DataFrame:
     """The lines of one table's files, each with the file and the split it was read from."""
+    path = "_metadata.file_path"
+    in_pieces = f"contains({path}, '.parts/')"
+    piece = f"IF({in_pieces}, bigint('0' || regexp_extract({path}, r'{_PIECE}')), 0)"
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         f"'{table}' AS target_table",
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
+        f"IF({in_pieces}, regexp_replace({path}, r'{_PIECE}', ''), {path}) AS file_name",
+        f"shiftleft({piece}, {_PIECE_BITS}) + _metadata.file_block_start AS split_start",
         "value AS record_text",
     )
 
@@ -69,31 +101,34 @@ def read_lines(
 def lines_to_records(lines: DataFrame) -> DataFrame:
     """Turn lines, still in the order they were read, into data records with their `line_no`.
 
-    The lines are split into fields and stored once. Only tables in which a record may span lines
-    are shuffled and stored a second time.
+    The lines are stored once. Only tables in which a record may span lines are shuffled and stored
+    a second time.
     """
     text = F.col("record_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     marked = {"read_order": F.monotonically_increasing_id(), "odd": quotes % 2 == 1}
     lines, found = materialize_measured(
-        lines.withColumns({**marked, "fields": split_fields(text)}),
+        lines.withColumns(marked),
         spanning=F.collect_set(F.when(F.col("odd"), F.col("target_table"))),
     )
     lines = _number_lines(lines)
-    records = lines.select(*_FILE, "line_no", "record_text", "fields")
+    records = lines.select(*_FILE, "line_no", "record_text")
     if found["spanning"]:
         may_span = F.col("target_table").isin(found["spanning"])
-        spans = _quoted_spans(lines.where("odd"))
-        joined = materialize(_join_spans(records.where(may_span), spans))
+        spans = materialize(_quoted_spans(lines.where("odd")))
+        joined = _join_spans(materialize(_with_span(records.where(may_span), spans)))
         # Filtering both sides lets Spark drop one of them from the plan of any single table.
         records = records.where(~may_span).unionByName(joined.where(may_span))
-    return records.where(is_data_record("line_no"))
+    return records.where(is_data_record("line_no")).withColumn("fields", split_fields(text))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Add `line_no`. Only one row per split is shuffled, not the lines."""
     splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("read_order").alias("end"))
-    last_line = F.sum("size").over(Window.partitionBy(_FILE).orderBy("split_start"))
+    in_file = Window.partitionBy(_FILE).orderBy("split_start")
+    # Pieces that are read without the first one have no header, so they count from line 2.
+    is_continued = F.first("split_start").over(in_file) >= 1 << _PIECE_BITS
+    last_line = F.sum("size").over(in_file) + is_continued.cast("int")
     shifts = materialize(splits.select(*_SPLIT, (last_line - F.col("end")).alias("shift")))
     return lines.join(shifts, _SPLIT).withColumn("line_no", F.expr("read_order + shift"))
 
@@ -149,18 +184,63 @@ def _carried_into_splits(marks: DataFrame) -> DataFrame:
     )
 
 
-def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """Replace the lines of each span by one record; other lines are records as they stand."""
-    members = materialize(
-        spans.selectExpr(*_FILE, "first", "explode(sequence(first, last)) AS line_no")
-    )
-    line = [*_FILE, "line_no"]
+def _with_span(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the `first` and `last` line of the span that each line lies in, if any."""
+    stretches = f"explode(sequence(first DIV {_STRETCH_LINES}, last DIV {_STRETCH_LINES}))"
+    covered = spans.selectExpr("*", stretches).toDF("table", "file", "first", "last", "stretch")
+    lies_in = f"""table = target_table AND file = file_name AND line_no BETWEEN first AND last
+                  AND stretch = line_no DIV {_STRETCH_LINES}"""
+    return lines.join(covered, F.expr(lies_in), "left").select(*lines.columns, "first", "last")
+
+
+def _join_spans(lines: DataFrame) -> DataFrame:
+    """Replace the lines of each true span by one record; other lines are records as they stand."""
+    span, columns = [*_FILE, "first"], [*_FILE, "line_no", "record_text"]
+    spanned = lines.where("first IS NOT NULL")
+    false_spans = materialize(_false_spans(spanned))
     parts = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))
     joined = (
-        lines.join(members, line)
-        .groupBy(*_FILE, "first")
-        .agg(F.array_join(parts["record_text"], "\n").alias("record_text"))
-        .withColumnRenamed("first", "line_no")
-        .withColumn("fields", split_fields(F.col("record_text")))
+        spanned.join(false_spans, span, "left_anti")
+        .groupBy(span)
+        .agg(F.array_join(parts["record_text"], "\n"))
+    )
+    freed = spanned.join(false_spans, span, "left_semi").select(columns)
+    return lines.where("first IS NULL").select(columns).union(materialize(freed.union(joined)))
+
+
+def _false_spans(lines: DataFrame) -> DataFrame:
+    """The spans that are just two stray quotes, judged by sums and without joining any text.
+
+    Such a span could not be a conforming record, and has lines inside that are records themselves.
+    It could not if it breaks the dialect, has the wrong number of fields, or if its open field
+    overruns its column: a line feed fits only text, and only within that column's width.
+    """
+    text, line_no = F.col("record_text"), F.col("line_no")
+    room = literal(_ROOM_FOR_LINES, "map<string, array<int>>")[F.col("target_table")]
+    is_inner, quote = (line_no > F.col("first")) & (line_no < F.col("last")), F.lit('"')
+    # An inner line may close the open field and open a later one; -1 if it breaks the dialect.
+    crossed = F.coalesce(F.array_size(split_fields(F.concat(quote, text, quote))) - 1, F.lit(-1))
+    described = lines.withColumns(
+        {
+            "head": F.when(line_no == F.col("first"), split_fields(F.concat(text, quote))),
+            "tail": F.when(line_no == F.col("last"), split_fields(F.concat(quote, text))),
+            "crossed": F.when(is_inner, crossed),
+            "is_record": is_inner & (F.array_size(split_fields(text)) == F.array_size(room)),
+        }
+    )
+    in_field = F.coalesce(
+        F.element_at("head", -1), F.element_at("tail", 1), F.replace(text, F.lit('""'), quote)
+    )
+    judged = described.groupBy(*_FILE, "first").agg(
+        F.max(F.array_size("head")).alias("open_field"),
+        F.sum("crossed").alias("crossed"),
+        F.max(F.array_size("tail") - 1).alias("later_fields"),
+        F.bool_or(F.col("crossed") < 0).alias("is_malformed"),
+        (F.sum(F.length(in_field) + 1) - 1).alias("field_length"),
+        F.bool_or("is_record").alias("holds_records"),
     )
-    return lines.join(members, line, "left_anti").select(joined.columns).union(joined)
+    is_false = """holds_records AND (
+        is_malformed OR open_field + crossed + later_fields != size(room)
+        OR (crossed = 0 AND field_length > try_element_at(room, open_field))
+    )"""
+    return judged.withColumn("room", room).where(is_false).select(*_FILE, "first")

@@ -7,7 +7,7 @@ from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.errors import MissingTableError
+from martwright.errors import MissingTableError, SchemaError
 from martwright.schema.source import LAYOUTS
 from martwright.sources.files import Files
 from martwright.sources.layer import Layer, empty_table
@@ -18,8 +18,8 @@ Tables = Mapping[str, DataFrame]
 class Extracts(Mapping[str, DataFrame]):
     """The tables in a folder: those of a layer, or one `<table>.parquet` per source table.
 
-    Plain Parquet is read with the declared schema, which saves a Spark job per table. Pass
-    `as_found=True` to see the files' own columns instead, in order to check them.
+    Plain Parquet is read with the declared schema, which saves a Spark job per table, and refused
+    if it lacks a declared column. Pass `as_found=True` to see the files' own columns instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_found: bool = False):
@@ -27,6 +27,7 @@ class Extracts(Mapping[str, DataFrame]):
         self._files = Files(spark)
         self._as_found = as_found
         self._replaced: Tables = {}
+        self._checked: set[str] = set()
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._replaced:
@@ -35,10 +36,17 @@ class Extracts(Mapping[str, DataFrame]):
             return self._layer[table]
         if not self._has_parquet(table):
             raise MissingTableError(f"no table {table} in {self._layer.root}")
-        reader = self._layer.spark.read
-        if not self._as_found:
-            reader = reader.schema(LAYOUTS[table].schema)
-        return reader.parquet(self._parquet_path(table))
+        reader, path = self._layer.spark.read, self._parquet_path(table)
+        if self._as_found:
+            return reader.parquet(path)
+        layout = LAYOUTS[table]
+        if table not in self._checked and self._files.parquet_lacks(path, layout.columns):
+            # Spark also finds the columns that a table is partitioned by, in any letter case.
+            found = {column.lower() for column in reader.parquet(path).columns}
+            if missing := [column for column in layout.columns if column not in found]:
+                raise SchemaError(f"{path} has no column {', '.join(missing)}")
+        self._checked.add(table)
+        return reader.schema(layout.schema).parquet(path)
 
     def __contains__(self, table: object) -> bool:
         return table in self._replaced or table in self._layer or self._has_parquet(str(table))

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,7 @@ class Files:
     """Hadoop's file system API, configured like the session's own readers and writers."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
 
@@ -24,6 +25,11 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def qualified(self, location: str) -> str:
+        """The path with its scheme and from its root, however it was written."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def matches(self, pattern: str) -> list[str]:
         """All paths that match a glob, in sorted order."""
         return [status.getPath().toString() for status in self._glob(pattern)]
@@ -33,6 +39,24 @@ class Files:
         found = self._glob(pattern)
         return found[-1].getPath().toString() if found else None
 
+    def size(self, location: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
+    def has_file(self, location: str) -> bool:
+        """Whether this is a file, or a folder with a file in it that Spark would read."""
+        return self._first_file(location) is not None
+
+    def parquet_lacks(self, location: str, columns: Sequence[str]) -> bool:
+        """Whether the first Parquet file there lacks any of the columns. No Spark job is run."""
+        if (path := self._first_file(location)) is None:
+            return False
+        parquet = self._jvm.org.apache.parquet.hadoop
+        footer = parquet.ParquetFileReader.readFooter(self._settings, path)
+        schema = footer.getFileMetaData().getSchema()
+        return not all(map(schema.containsField, columns))
+
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
         stream = system.open(path)
@@ -72,6 +96,17 @@ class Files:
         finally:
             system.delete(path, True)
 
+    def _first_file(self, location: str):
+        system, path = self._resolve(location)
+        listing = system.listStatusIterator(path)
+        while listing.hasNext():
+            status = listing.next()
+            if not re.match(r"\.|_[^=]*$", status.getPath().getName()):
+                inner = status.getPath()
+                if found := inner if status.isFile() else self._first_file(inner.toString()):
+                    return found
+        return None
+
     def _glob(self, pattern: str):
         system, path = self._resolve(pattern)
         return system.globStatus(path) or []

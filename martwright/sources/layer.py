@@ -7,6 +7,7 @@ the folders that make up the table::
     <root>/<table>/data-<id>/part-*.parquet
     <root>/<table>/_versions/0000000003.json
 
+A partitioned table lists each partition's folder, so a load can replace some and keep the others.
 Readers follow the highest number and therefore never see a half-written table. A table has one
 writer at a time. Nothing is deleted here: `unused_folders` lists what a retention job may remove.
 """
@@ -15,32 +16,57 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.errors import MissingTableError
+from martwright.errors import ForeignStreamError, MissingTableError
 from martwright.operators.sets import stack
 from martwright.schema.layout import Layout
 from martwright.sources.files import Files
 from martwright.sources.scratch import scratch_path
 
 
+class Batch(NamedTuple):
+    """One of the numbered deliveries of a `stream`."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `batch` is the last micro-batch that a stream has applied to it."""
+    """One state of a table. `batch` is the last micro-batch that `stream` has applied to it."""
 
     schema: dict
     folders: list[str]
     partitioned: bool = False
     batch: int | None = None
     number: int = 0
-
-    def holds(self, batch: int | None) -> bool:
-        return batch is not None and self.batch is not None and batch <= self.batch
+    stream: str | None = None
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch is in the table. The numbers of another stream say nothing on that."""
+        if batch is None or self.batch is None:
+            return False
+        if self.stream not in (None, batch.stream):
+            raise ForeignStreamError(
+                f"the table was filled by stream {self.stream}, not {batch.stream};"
+                " restore that stream's checkpoint, or write to a new folder"
+            )
+        return batch.number <= self.batch
+
+    @property
+    def writes(self) -> dict[str, list[str]]:
+        """The folders by the write that made them, oldest first."""
+        writes: dict[str, list[str]] = {}
+        for folder in self.folders:
+            writes.setdefault(folder.partition("/")[0], []).append(folder)
+        return writes
 
 
 @dataclass(frozen=True)
@@ -54,21 +80,27 @@ class Draft:
     def read(self) -> DataFrame:
         return self.layer.read(self.table, self.content)
 
-    def publish(self, append: bool = False, batch: int | None = None) -> None:
+    def publish(
+        self, append: bool = False, batch: Batch | None = None, replacing: Collection[str] = ()
+    ) -> None:
         """Make the rows the table's content, or with `append` an addition to it.
 
-        A stream passes its micro-batch number. A batch that the table already holds is ignored,
-        so one that is replayed after a stop takes effect exactly once.
+        An addition supersedes the writes or partitions, like `year=2017`, that it is `replacing`.
+        A stream passes its micro-batch. A batch that the table already holds is ignored, so one
+        that is replayed after a stop takes effect exactly once.
         """
         current = self.layer.version(self.table) or Version({}, [])
         if current.holds(batch):
             return
         kept = current if append else Version({}, [])
+        stays = [one for one in kept.folders if set(replacing).isdisjoint(one.split("/", 1))]
+        stream, number = batch or (current.stream, current.batch)
         following = replace(
             self.content,
-            folders=kept.folders + self.content.folders,
+            folders=stays + self.content.folders,
             partitioned=kept.partitioned or self.content.partitioned,
-            batch=current.batch if batch is None else batch,
+            stream=stream,
+            batch=number,
             number=current.number + 1,
         )
         self.layer.add_version(self.table, following)
@@ -111,13 +143,13 @@ class Layer(Mapping[str, DataFrame]):
         """Publish the table empty, whether or not it exists."""
         Draft(self, layout.name, Version(layout.schema.jsonValue(), [])).publish()
 
-    def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Replace the table's content, creating it if need be; return the rows as read back."""
         draft = self.draft(table, rows)
         draft.publish(batch=batch)
         return draft.read()
 
-    def append(self, table: str, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table, creating it if need be, without rewriting what it holds."""
         self.draft(table, rows).publish(append=True, batch=batch)
 
@@ -126,8 +158,7 @@ class Layer(Mapping[str, DataFrame]):
         folder = f"data-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
         rows.write.parquet(path, partitionBy=list(partition_by))
-        # Without rows, a partitioned write leaves no file at all.
-        folders = [] if partition_by and not self._files.last_match(f"{path}/*=*") else [folder]
+        folders = self._folders(table, folder + "/*=*" * len(partition_by))
         return Draft(self, table, Version(rows.schema.jsonValue(), folders, bool(partition_by)))
 
     def version(self, table: str) -> Version | None:
@@ -143,27 +174,41 @@ class Layer(Mapping[str, DataFrame]):
     def read(self, table: str, version: Version) -> DataFrame:
         """The rows of one version of a table."""
         schema = StructType.fromJson(version.schema)
-        paths = [f"{self.root}/{table}/{folder}" for folder in version.folders]
-        if not paths:
+        if not version.folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema)
+        reader, at = self.spark.read.schema(schema), f"{self.root}/{table}/"
+        if not version.partitioned:
+            return reader.parquet(*(at + folder for folder in version.folders))
         # Spark discovers partitions under one root at a time.
-        return stack(map(reader.parquet, paths)) if version.partitioned else reader.parquet(*paths)
+        return stack(
+            reader.option("basePath", at + write).parquet(*(at + folder for folder in folders))
+            for write, folders in version.writes.items()
+        )
 
     def table_sql(self, table: str) -> str:
         """The table as published now, as a subquery that any session can run."""
         version = self._published(table)
         schema = StructType.fromJson(version.schema)
         selected, folder = ", ".join(schema.names), self._files.last_match(f"{self.root}/{table}")
-        parts = [f"SELECT {selected} FROM parquet.`{folder}/{part}`" for part in version.folders]
+        parts = [
+            f"SELECT {selected} FROM parquet.`{folder}/{write}` WHERE "
+            + in_partitions([one.partition("/")[2] or "true" for one in folders])
+            for write, folders in version.writes.items()
+        ]
         return f"({' UNION ALL '.join(parts) or _no_rows_sql(schema)})"
 
     def unused_folders(self, table: str) -> list[str]:
         """Data folders outside the current version: superseded, failed or still being written."""
-        current = self.version(table)
-        used = current.folders if current else []
-        found = self._files.matches(f"{self.root}/{table}/data-*")
-        return [path for path in found if path.rpartition("/")[2] not in used]
+        current = self.version(table) or Version({}, [])
+        unused = []
+        for write in self._folders(table, "data-*"):
+            depth = current.writes.get(write, [write])[0].count("/")
+            unused += set(self._folders(table, write + "/*=*" * depth)) - set(current.folders)
+        return [f"{self.root}/{table}/{folder}" for folder in sorted(unused)]
+
+    def _folders(self, table: str, pattern: str) -> list[str]:
+        found = self._files.matches(f"{self.root}/{table}/{pattern}")
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
     def _published(self, table: str) -> Version:
         version = self.version(table)
@@ -172,6 +217,11 @@ class Layer(Mapping[str, DataFrame]):
         return version
 
 
+def in_partitions(partitions: Collection[str]) -> str:
+    """The SQL condition for the rows of partitions such as `year=2017/bucket=3`."""
+    return " OR ".join(partition.replace("/", " AND ") for partition in partitions) or "false"
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form the optimizer knows to be empty, so that joins to it cost nothing."""
     return spark.sql(_no_rows_sql(schema))

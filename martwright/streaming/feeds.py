@@ -1,6 +1,8 @@
 """Reading tables as streams, and running a stream's micro-batches against a layer."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from martwright.errors import MissingTableError
 from martwright.schema.source import LAYOUTS
+from martwright.session import STATE_SETTINGS
 from martwright.sources.files import Files
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Batch, Layer
 from martwright.sources.scratch import scratch_step
 
 # The arguments of `DataStreamWriter.trigger`, for example {"processingTime": "5 minutes"}.
@@ -35,21 +38,39 @@ def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def apply_batches(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, Batch], None],
     layer: Layer,
     name: str,
     trigger: Trigger,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling `apply` with the rows and the number of each micro-batch.
+    """Start calling `apply` with the rows and the identity of each micro-batch.
 
     The stream's checkpoint lies in the layer whose tables it maintains, so the two are kept, moved
-    or discarded together, and starting the stream again resumes it.
+    or discarded together, and starting the stream again resumes it. A new checkpoint counts its
+    batches from 0 again, so tables that the old one filled refuse it. State is kept in RocksDB
+    unless the session has chosen otherwise.
     """
+    checkpoint, files = f"{layer.root}/_progress/{name}", Files(layer.spark)
 
-    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
         with scratch_step(layer.spark):
-            apply(rows, batch)
+            apply(rows, Batch(stream_id, number))
 
-    writer = stream.writeStream.option("checkpointLocation", f"{layer.root}/_progress/{name}")
-    return writer.trigger(**trigger).outputMode(mode).foreachBatch(apply_and_tidy).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    with _defaults(stream.sparkSession, STATE_SETTINGS):
+        return writer.trigger(**trigger).outputMode(mode).foreachBatch(apply_and_tidy).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks. A stream copies them when it starts."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)

@@ -13,9 +13,16 @@ from martwright.schema.live import LOAD_LOG
 from martwright.schema.source import STAGED_TABLES
 from martwright.session import run_all
 from martwright.sources.csv_dialect import typed_records
-from martwright.sources.csv_files import DEFAULT_MANIFEST, Manifest, lines_to_records, read_lines
-from martwright.sources.layer import Layer
+from martwright.sources.csv_files import (
+    DEFAULT_MANIFEST,
+    Manifest,
+    lines_to_records,
+    listed_files,
+    read_lines,
+)
+from martwright.sources.layer import Batch, Layer
 from martwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, apply_batches, file_stream
+from martwright.streaming.keyed_table import compact
 
 QUARANTINE = "quarantine"
 
@@ -36,12 +43,15 @@ def follow_files(
     run_all(spark, (partial(staging.create, layout) for layout in layouts))
     lines = stack(
         read_lines(file_stream(spark), f"{landing_dir}/{pattern}", table)
-        for table, pattern in manifest.items()
+        for table in manifest
+        for pattern in listed_files(manifest, table)
     )
     return apply_batches(lines, partial(_stage, staging), staging, LOAD_LOG.name, trigger)
 
 
-def _stage(staging: Layer, lines: DataFrame, batch: int) -> None:
+def _stage(staging: Layer, lines: DataFrame, batch: Batch) -> None:
+    if staging.version(LOAD_LOG.name).holds(batch):
+        return
     records = lines_to_records(lines)
     present = {row.target_table for row in records.select("target_table").distinct().collect()}
     typed = {one: typed_records(records, one) for one in STAGED_TABLES if one.name in present}
@@ -60,6 +70,7 @@ def _stage(staging: Layer, lines: DataFrame, batch: int) -> None:
     log = staging.draft(LOAD_LOG.name, _log(stack_labelled("target_table", staged), refused.read()))
     for draft in [*drafts, log]:
         draft.publish(append=True, batch=batch)
+        compact(staging, draft.table)
 
 
 def _log(staged: DataFrame, rejected: DataFrame) -> DataFrame:

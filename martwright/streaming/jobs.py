@@ -13,7 +13,7 @@ from martwright.schema.star import DIM_ORDER_STATUS, FACT_ORDER_FULFILLMENT
 from martwright.sources.extracts import Extracts
 from martwright.sources.layer import Layer
 from martwright.streaming.feeds import table_stream
-from martwright.streaming.keyed_table import KeyedTable
+from martwright.streaming.keyed_table import GrowingTable, KeyedTable
 from martwright.streaming.order_feed import follow_fulfillment, follow_status_history
 from martwright.streaming.points import follow_zip_centroids
 from martwright.streaming.reviews import follow_late_review_alerts, follow_latest_reviews
@@ -27,8 +27,7 @@ def stream_fulfillment_upsert(
     warehouse = Warehouse(spark, out_dir)
     warehouse.load_fulfillment(Extracts(spark, data_dir)["market_orders"])
     follow_fulfillment(table_stream(spark, data_dir, "order_updates"), warehouse).awaitTermination()
-    snapshot = KeyedTable(warehouse, live.LIVE_FULFILLMENT).read()
-    snapshot = snapshot.select(FACT_ORDER_FULFILLMENT.columns)
+    snapshot = warehouse[FACT_ORDER_FULFILLMENT.name]
     return with_status_name(snapshot, warehouse[DIM_ORDER_STATUS.name])
 
 
@@ -77,7 +76,7 @@ def stream_late_review_alerts(
     orders = table_stream(spark, data_dir, "market_orders")
     reviews = table_stream(spark, data_dir, "order_reviews")
     follow_late_review_alerts(orders, reviews, layer).awaitTermination()
-    return layer[live.LATE_REVIEW_ALERTS.name]
+    return GrowingTable(layer, live.LATE_REVIEW_ALERTS).read()
 
 
 def stream_geo_centroid(

@@ -1,63 +1,120 @@
-"""An upsert sink for plain Parquet whose writes are as large as the batch, not as the table."""
+"""Sinks for plain Parquet whose work follows the batch rather than the table.
 
+Rows are stored in partitions by a bucket of their key. A batch writes only its own rows, and finds
+the stored rows of its keys in just their partitions, without shuffling any others.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import enrich, with_keys_of
+from martwright.operators.buckets import KEY_BUCKET, key_bucket, matching_rows
+from martwright.operators.joins import enrich
 from martwright.schema.layout import LONG, Layout
-from martwright.sources.layer import Layer, empty_table
+from martwright.schema.live import KEYED_TABLES
+from martwright.sources.files import Files
+from martwright.sources.layer import Batch, Layer, empty_table
 
-FOLDERS_BEFORE_COMPACTION = 16
-_SEED_BATCH = -1
+WRITES_BEFORE_COMPACTION = 16
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table in which each micro-batch replaces all rows of the keys it holds.
-
-    Batches are appended to `<table>_log`, and a reader takes each key's rows from the last batch
-    that wrote it. Now and then the log is folded back into one folder.
-    """
+class GrowingTable:
+    """A table to which each micro-batch adds rows."""
 
     layer: Layer
     layout: Layout
-    compact_after: int = FOLDERS_BEFORE_COMPACTION
+    compact_after: int = WRITES_BEFORE_COMPACTION
+
+    @property
+    def stored_as(self) -> str:
+        return self.layout.name
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return self._current().drop("batch")
+        if self.stored_as not in self.layer:
+            return empty_table(self.layer.spark, self.layout.schema)
+        return self._all_current().select(self.layout.columns)
 
     def rows_for(self, arrived: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `arrived`."""
-        return with_keys_of(self.read(), arrived, self.layout.key)
+        if self.stored_as not in self.layer:
+            return self.read()
+        matching = matching_rows(self.layer[self.stored_as], arrived, self.layout.key)
+        return self._current(matching).select(self.layout.columns)
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Store a batch's rows. Repeating a batch changes nothing."""
+        number = F.lit(batch.number).cast(LONG).alias("batch")
+        stamped = rows.select(*self.layout.columns, number, key_bucket(self.layout.key))
+        stamped = stamped.hint("rebalance", KEY_BUCKET)
+        self.layer.draft(self.stored_as, stamped, [KEY_BUCKET]).publish(append=True, batch=batch)
+        compact(self.layer, self.stored_as, self.compact_after, self._current)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give the table its starting rows, unless it has been written before."""
-        if self._log not in self.layer:
-            self.upsert(rows, _SEED_BATCH)
+    def _all_current(self) -> DataFrame:
+        return self.layer[self.stored_as]
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Replace the rows of the given keys. Repeating a batch changes nothing."""
-        stamped = rows.select(*self.layout.columns, F.lit(batch).cast(LONG).alias("batch"))
-        self.layer.append(self._log, stamped, batch)
-        if len(self.layer.version(self._log).folders) > self.compact_after:
-            self.layer.replace(self._log, self._current())
+
+class KeyedTable(GrowingTable):
+    """A table in which each micro-batch replaces all rows of the keys it holds.
+
+    It is stored as `<table>_log`, and a reader takes each key's rows from its last batch.
+    """
 
     @property
-    def _log(self) -> str:
+    def stored_as(self) -> str:
         return f"{self.layout.name}_log"
 
-    def _current(self) -> DataFrame:
-        version = self.layer.version(self._log)
-        if version is None:
-            return empty_table(self.layer.spark, self.layout.schema.add("batch", LONG))
-        rows = self.layer.read(self._log, version)
-        if len(version.folders) == 1:
-            return rows
-        # Only keys in the later, small folders can be superseded, so only those are aggregated.
-        changes = self.layer.read(self._log, replace(version, folders=version.folders[1:]))
-        latest = changes.groupBy(*self.layout.key).agg(F.max("batch").alias("latest"))
+    def _current(self, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        latest = (changes or rows).groupBy(*self.layout.key).agg(F.max("batch").alias("latest"))
         resolved = enrich(rows, latest, self.layout.key).where("latest IS NULL OR batch = latest")
         return resolved.select(rows.columns)
+
+    def _all_current(self) -> DataFrame:
+        # Only keys in the later, small writes can be superseded, so only those are aggregated.
+        version = self.layer.version(self.stored_as)
+        later = [folder for folders in list(version.writes.values())[1:] for folder in folders]
+        changes = self.layer.read(self.stored_as, replace(version, folders=later))
+        return self._current(self.layer.read(self.stored_as, version), changes)
+
+
+def compact(
+    layer: Layer,
+    table: str,
+    most_writes: int = WRITES_BEFORE_COMPACTION,
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """If a table has too many writes, fold the latest ones into one.
+
+    An older write joins in only if the later ones have half its size, so a row is rewritten a
+    number of times that grows with the logarithm of the table.
+    """
+    version = layer.version(table)
+    if len(version.writes) <= most_writes:
+        return
+    files = Files(layer.spark)
+    sizes = {write: files.size(f"{layer.root}/{table}/{write}") for write in version.writes}
+    folded: list[str] = []
+    for write in reversed(sizes):
+        if len(folded) > 1 and sizes[write] > 2 * sum(map(sizes.get, folded)):
+            break
+        folded.append(write)
+    folders = [folder for write in folded for folder in version.writes[write]]
+    rows = fold(layer.read(table, replace(version, folders=folders)))
+    partition_by = [KEY_BUCKET] if version.partitioned else []
+    draft = layer.draft(table, rows.hint("rebalance", *partition_by), partition_by)
+    draft.publish(append=True, replacing=folded)
+
+
+def current_tables(layer: Layer) -> dict[str, DataFrame]:
+    """A layer's tables as readers should see them: each log as the table that it stands for."""
+    tables = dict(layer)
+    for table in (KeyedTable(layer, layout) for layout in KEYED_TABLES):
+        if tables.pop(table.stored_as, None):
+            tables[table.layout.name] = table.read()
+    return tables

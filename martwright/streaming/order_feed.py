@@ -5,52 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.text import clean_text
-from martwright.operators.joins import with_keys_of
 from martwright.operators.ordered import with_next, with_running_totals
-from martwright.plans.facts import CHECKOUT_COLUMNS, fulfillment_rows
 from martwright.plans.warehouse import Warehouse
-from martwright.schema.layout import TIME
-from martwright.schema.live import LIVE_FULFILLMENT, STATUS_HISTORY
-from martwright.schema.star import DIM_ORDER_STATUS, FACT_ORDER_FULFILLMENT
-from martwright.sources.layer import Layer
+from martwright.schema.live import STATUS_EXTRACTS, STATUS_HISTORY
+from martwright.schema.star import FACT_ORDER_FULFILLMENT
+from martwright.sources.layer import Batch, Layer
 from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, apply_batches
-from martwright.streaming.keyed_table import KeyedTable
-
-STATUS_EXTRACTS = "status_extracts"
-_EXTRACT_TIMES = ("oldest_extract", "newest_extract")
+from martwright.streaming.keyed_table import GrowingTable, KeyedTable
 
 
 def follow_fulfillment(
     updates: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep a copy of the warehouse's milestone snapshot current from the order feed."""
-    table = KeyedTable(warehouse, LIVE_FULFILLMENT)
-    snapshot = warehouse.stored(FACT_ORDER_FULFILLMENT)
-    table.seed(snapshot.withColumns(dict.fromkeys(_EXTRACT_TIMES, F.lit(None).cast(TIME))))
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        warehouse.load_statuses(arrived)
-        states = fulfillment_rows(arrived, warehouse[DIM_ORDER_STATUS.name])
-        states = states.withColumns(dict.fromkeys(_EXTRACT_TIMES, F.col("extracted_at")))
-        known = table.rows_for(arrived).union(states.select(LIVE_FULFILLMENT.columns))
-        table.upsert(combine_states(known), batch)
-
-    return apply_batches(updates, apply, warehouse, LIVE_FULFILLMENT.name, trigger)
+    """Merge the order feed into the warehouse's milestone snapshot, as the batch load does.
 
+    A state that the snapshot already holds changes nothing, so a batch may be replayed freely.
+    """
 
-def combine_states(states: DataFrame) -> DataFrame:
-    """One row per order: the checkout dates of its oldest state and the rest of its newest.
+    def apply(arrived: DataFrame, _: Batch) -> None:
+        warehouse.load_fulfillment(arrived)
 
-    Minimum and maximum ignore order and repeats, so it does not matter how the states arrive.
-    """
-    fixed = {"order_id", *CHECKOUT_COLUMNS}
-    progress = [column for column in FACT_ORDER_FULFILLMENT.columns if column not in fixed]
-    combined = states.groupBy("order_id").agg(
-        F.min(F.struct("oldest_extract", *CHECKOUT_COLUMNS)).alias("oldest"),
-        F.max(F.struct("newest_extract", *progress)).alias("newest"),
-    )
-    return combined.select("order_id", "oldest.*", "newest.*")
+    return apply_batches(updates, apply, warehouse, FACT_ORDER_FULFILLMENT.name, trigger)
 
 
 def follow_status_history(
@@ -61,12 +37,11 @@ def follow_status_history(
     A late extract can split a spell, so all extracts are kept, and each batch derives anew the
     spells of the orders it touches.
     """
-    table = KeyedTable(layer, STATUS_HISTORY)
+    extracts, table = GrowingTable(layer, STATUS_EXTRACTS), KeyedTable(layer, STATUS_HISTORY)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        layer.append(STATUS_EXTRACTS, arrived.distinct(), batch)
-        extracts = with_keys_of(layer[STATUS_EXTRACTS], arrived, ["order_id"])
-        table.upsert(status_spells(materialize(extracts.distinct())), batch)
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        extracts.add(arrived.distinct(), batch)
+        table.add(status_spells(materialize(extracts.rows_for(arrived).distinct())), batch)
 
     status = clean_text("order_status").alias("order_status")
     statuses = updates.select("order_id", "extracted_at", status)

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.columns import ratio
 from martwright.functions.geo import finite
 from martwright.schema.live import SEEN_POINTS, ZIP_CENTROIDS
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Batch, Layer
 from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, apply_batches
-from martwright.streaming.keyed_table import KeyedTable
+from martwright.streaming.keyed_table import GrowingTable, KeyedTable
 
 _AXES = {"latitude": "geolocation_lat", "longitude": "geolocation_lng"}
 
@@ -23,19 +23,19 @@ def follow_zip_centroids(
     Copies are recognised against a stored table of the points seen so far. `dropDuplicates` would
     send every copy of a much-repeated point to one task; here they are counted before the shuffle.
     """
-    table = KeyedTable(layer, ZIP_CENTROIDS)
+    seen_points, table = GrowingTable(layer, SEEN_POINTS), KeyedTable(layer, ZIP_CENTROIDS)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
+    def apply(arrived: DataFrame, batch: Batch) -> None:
         point = F.struct(SEEN_POINTS.columns).alias("point")
-        seen = layer.stored(SEEN_POINTS).select(point, F.lit(False).alias("is_new"))
+        seen = seen_points.rows_for(arrived).select(point, F.lit(False).alias("is_new"))
         counted = arrived.groupBy(SEEN_POINTS.columns).count().select(point, "count")
         marked = counted.join(seen, "point", "left").fillna({"is_new": True})
         marked = materialize(marked.select("point.*", "count", "is_new"))
         additions = _contributions(marked)
         stored = table.rows_for(additions).select(additions.columns)
         # The totals go first: a batch that is replayed in between must still find its points new.
-        table.upsert(_centroids(stored.union(additions)), batch)
-        layer.append(SEEN_POINTS.name, marked.where("is_new").select(SEEN_POINTS.columns), batch)
+        table.add(_centroids(stored.union(additions)), batch)
+        seen_points.add(marked.where("is_new"), batch)
 
     zipped = points.where("geolocation_zip_code_prefix IS NOT NULL")
     return apply_batches(zipped, apply, layer, ZIP_CENTROIDS.name, trigger)

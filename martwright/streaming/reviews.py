@@ -13,9 +13,10 @@ from martwright.plans.orders import reviews_per_order
 from martwright.plans.sales import dated_orders
 from martwright.schema.live import LATE_REVIEW_ALERTS, LATEST_REVIEWS
 from martwright.schema.source import DELIVERED
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Batch, Layer
+from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, apply_batches
-from martwright.streaming.keyed_table import KeyedTable
+from martwright.streaming.keyed_table import GrowingTable, KeyedTable
 
 POOR_SCORES = (1, 2)
 ALERT_WINDOW_HOURS = 14 * 24
@@ -29,7 +30,7 @@ def follow_latest_reviews(
 ) -> StreamingQuery:
     """Keep each order's latest review current; an older one that arrives later never wins."""
     latest = reviews_per_order(reviews).withColumnRenamed("reviews", "reviews_seen")
-    upsert = KeyedTable(layer, LATEST_REVIEWS).upsert
+    upsert = KeyedTable(layer, LATEST_REVIEWS).add
     return apply_batches(latest, upsert, layer, LATEST_REVIEWS.name, trigger, mode="update")
 
 
@@ -42,13 +43,13 @@ def follow_late_review_alerts(
     copy of a much-repeated review to one task.
     """
     layout = LATE_REVIEW_ALERTS
-    layer.create(layout)
+    alerts = GrowingTable(layer, layout)
 
-    def append_new(matches: DataFrame, batch: int) -> None:
+    def append_new(matches: DataFrame, batch: Batch) -> None:
         alert = F.struct(*layout.key).alias("alert")
-        raised = layer[layout.name].select(alert)
-        new = matches.distinct().select("*", alert).join(raised, "alert", "left_anti")
-        layer.append(layout.name, new.select(layout.columns), batch)
+        matches = materialize(matches.distinct())
+        raised = alerts.rows_for(matches).select(alert)
+        alerts.add(matches.select("*", alert).join(raised, "alert", "left_anti"), batch)
 
     matches = poor_reviews_of_late_orders(orders, reviews)
     return apply_batches(matches, append_new, layer, layout.name, trigger)

@@ -1,17 +1,16 @@
 """Revenue and address history that follow items and orders as they arrive."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.columns import total
+from martwright.operators.buckets import matching_rows
 from martwright.plans.dimensions import combine_versions, first_seen, with_validity
 from martwright.plans.sales import staged_items
 from martwright.schema.live import ADDRESS_HISTORY, DAILY_REVENUE
 from martwright.sources.extracts import Tables
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Batch, Layer
 from martwright.sources.scratch import materialize
 from martwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, apply_batches
 from martwright.streaming.keyed_table import KeyedTable
@@ -22,14 +21,21 @@ def follow_daily_revenue(
 ) -> StreamingQuery:
     """Add arriving items to the revenue of their purchase date and region, however late they come.
 
-    The joins to `tables` run inside each batch, where adaptive execution can split a hot seller.
+    Each batch joins only the rows of `tables` that it names, so the others are never shuffled.
     The totals are a calendar's worth of rows, so they are simply rewritten.
     """
     key = DAILY_REVENUE.key
     layer.create(DAILY_REVENUE)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        sources = ChainMap({"order_items": arrived}, tables)
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        orders = materialize(matching_rows(tables["market_orders"], arrived, ["order_id"]))
+        sources = {
+            "order_items": arrived,
+            "market_orders": orders,
+            "order_customers": matching_rows(tables["order_customers"], orders, ["customer_id"]),
+            "products": matching_rows(tables["products"], arrived, ["product_id"]),
+            "sellers": matching_rows(tables["sellers"], arrived, ["seller_id"]),
+        }
         sold = staged_items(sources, *key, "is_first_item", "price", "freight_value")
         additions = sold.selectExpr(
             *key,
@@ -62,9 +68,9 @@ def follow_address_history(
     """
     table = KeyedTable(layer, ADDRESS_HISTORY)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        seen = materialize(first_seen(customers, arrived))
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        seen = materialize(first_seen(matching_rows(customers, arrived, ["customer_id"]), arrived))
         versions = combine_versions(table.rows_for(seen).select(seen.columns).union(seen))
-        table.upsert(with_validity(versions), batch)
+        table.add(with_validity(versions), batch)
 
     return apply_batches(orders, apply, layer, ADDRESS_HISTORY.name, trigger)

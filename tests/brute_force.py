@@ -36,10 +36,11 @@ def area_under_curve(scored: Sequence[tuple[int | None, float]]) -> float:
     return (np.sign(ones[:, None] - zeros).mean() + 1) / 2
 
 
-def csv_records(lines: Sequence[str]) -> list[tuple[int, str]]:
+def csv_records(lines: Sequence[str], widths: Sequence[int]) -> list[tuple[int, str]]:
     """Cut a file's lines into (line number, record), reading it from start to end.
 
-    A record spans lines only where the next line with an odd number of quotes completes it.
+    A record spans lines only where the next line with an odd number of quotes completes it, and
+    not if it would swallow a record of the table's `widths` without being one itself.
     """
     records, at = [], 0
     while at < len(lines):
@@ -49,11 +50,20 @@ def csv_records(lines: Sequence[str]) -> list[tuple[int, str]]:
             closing = next(odd, None)
             if closing and csv_fields('"' + lines[closing]):
                 end = closing
-        records.append((at + 1, "\n".join(lines[at : end + 1])))
+        span = lines[at : end + 1]
+        records += enumerate(span if _is_false_span(span, widths) else ["\n".join(span)], at + 1)
         at = end + 1
     return records
 
 
+def _is_false_span(lines: Sequence[str], widths: Sequence[int]) -> bool:
+    if all(len(csv_fields(line) or []) != len(widths) for line in lines[1:-1]):
+        return False
+    fields = csv_fields("\n".join(lines)) or []
+    overruns = any("\n" in field and len(field) > width for field, width in zip(fields, widths))
+    return len(fields) != len(widths) or overruns
+
+
 def csv_fields(record: str) -> list[str] | None:
     """A record's fields, read character by character; None if it breaks the dialect."""
     fields, state = [""], "start"

@@ -116,7 +116,25 @@ def awkward_tables(seed: int, orders: int = 160) -> dict[str, list[tuple]]:
             ]
         ),
     }
-    return tables | {"csv_records": _csv_records(tables, rng)}
+    tables["csv_records"] = _csv_records(tables, rng)
+
+    recent = [row for row in market_orders if row[3] is None or row[3].year == 2018]
+    recent += tables["order_updates"][-20:]
+    return tables | {
+        "item_updates": [
+            (f"o{number}", line, ident("p", 30), ident("s", 7), None, pick(AMOUNTS), pick(AMOUNTS))
+            for number in range(orders - 40, orders + 22)
+            for line in pick([[], [1], [1, 2], [7]])
+        ],
+        "payment_updates": with_copies(
+            [
+                (maybe(pick(recent)[0]), pick([1, 2, None]), pick([*PAYMENT_TYPES, "transfer"]))
+                + (pick([0, 1, 3, None]), maybe(pick(AMOUNTS)))
+                for _ in range(orders // 2)
+            ]
+        ),
+        "review_updates": with_copies([review(pick(recent)) for _ in range(orders // 2)]),
+    }
 
 
 def csv_line(row: tuple, quote_all: bool = False) -> str:

@@ -45,10 +45,16 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values, strict=True), key=_sort_key)
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def run_sql(folder: str, sql: str, tables: Iterable[str] = LAYOUTS) -> pa.Table:
     """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in LAYOUTS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return pa.table(database.sql(sql))
 

@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,6 +94,32 @@ def test_a_refused_delivery_exits_with_1_and_publishes_nothing(spark, delivery,
     assert [*Project(spark, root).source, *Project(spark, root).staging] == []
 
 
+@pytest.mark.parametrize("options", [[], ["--strict"]])
+def test_a_delivery_that_lacks_a_file_changes_nothing(spark, delivery, root, capsys, options):
+    before = sorted(Path(root).rglob("*"))
+    assert main(["build", delivery[0], root, *options]) == 1
+    assert "lacks the files of order_customers" in capsys.readouterr().err
+    assert sorted(Path(root).rglob("*")) == before
+
+
+def test_a_table_may_be_declared_optional(spark, delivery, tmp_path):
+    assert main(["stage-files", delivery[0], str(tmp_path), "--optional", "order_customers"]) == 0
+    assert Project(spark, str(tmp_path)).staging["order_customers"].isEmpty()
+
+
+def test_control_figures_show_the_item_that_ingest_refused(delivery, root, tmp_path, saved_result):
+    assert main(["control-figures", *delivery, "--save", str(tmp_path / "figures")]) == 0
+    checks = saved_result("check-figures", root, str(tmp_path / "figures"))
+    assert [check[:4] for check in checks if not check[4]] == [
+        ("distinct_orders", None, 1, 2),
+        ("fact_rows", None, 2, 3),
+        ("revenue", None, 0, 99),
+        ("total_freight", None, 2, 3),
+        ("total_price", None, 15, 114),
+    ]
+    assert ("revenue", 2018, 15, 15, True) in checks
+
+
 def test_watched_files_and_parquet_extracts_end_up_staged_alike(spark, delivery, tmp_path):
     watched, copied = (Project(spark, str(tmp_path / name)) for name in ("watched", "copied"))
     assert main(["watch", *delivery, str(tmp_path / "watched")]) == 0

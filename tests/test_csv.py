@@ -8,10 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from martwright.errors import RejectedRecordsError
+from martwright.errors import MissingFilesError, RejectedRecordsError
 from martwright.plans.ingest import load_files, load_summary, quarantine_table
 from martwright.quality import delivery
-from martwright.schema.source import DATABASE_TABLES, GEOLOCATION, ITEMS, PAYMENTS, REVIEWS
+from martwright.schema.source import DATABASE_TABLES, GEOLOCATION, ITEMS, PAYMENTS, REVIEWS, SELLERS
 from martwright.sources.csv_files import read_records
 from martwright.sources.layer import Layer
 from tests import brute_force
@@ -54,13 +54,53 @@ def test_a_stray_quote_costs_only_its_own_record(tuned, tmp_path):
     assert rows_of(found, "line_no", "record_text") == list(zip(lines, records, strict=True))
 
 
+@pytest.mark.parametrize("sound", ["o,1,card,1,1", '"o","1","card","1","1"'])
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path, sound):
+    strays = ['o,1,"card,1,1', 'o,1,card",1,1']
+    folder = deliver(tmp_path, order_payments=[strays[0], *[sound] * 50_000, strays[1]])
+    layer = Layer(spark)
+    load_files(layer, folder, [PAYMENTS])
+    assert layer[PAYMENTS.name].count() == 50_000
+    quarantined = rows_of(layer[quarantine_table(PAYMENTS)], "line_no", "record_text")
+    assert quarantined == [(2, strays[0]), (50_003, strays[1])]
+
+
+def test_a_review_stays_whole_even_if_its_lines_look_like_records(spark, tmp_path):
+    message = "\n".join(["quoting:", *["r,o,5,,fine,,"] * 5000, "end"])
+    rows = [("r1", "o", 1, None, message, None, None), ("r2", "o", 1, "a\nb", message, None, None)]
+    layer = Layer(spark)
+    load_files(layer, deliver(tmp_path, order_reviews=[*map(csv_line, rows)]), [REVIEWS])
+    assert rows_of(layer[REVIEWS.name]) == rows
+
+
+def test_the_pieces_of_a_file_are_read_as_that_file(spark, tmp_path):
+    pieces = {"0": "header\na\n", "2": 'b\n"c\n', "10": 'd"\n'}
+    (tmp_path / "sellers.csv.parts").mkdir()
+    for number, text in pieces.items():
+        (tmp_path / "sellers.csv.parts" / f"piece-{number}.txt").write_text(text)
+    found = read_records(spark, str(tmp_path), [SELLERS])
+    assert rows_of(found, "line_no", "record_text") == [(2, "a"), (3, "b"), (4, '"c\nd"')]
+    assert all(name.endswith("/sellers.csv") for (name,) in rows_of(found, "file_name"))
+
+
+def test_every_absent_file_is_named_and_an_empty_folder_is_no_file(spark, tmp_path):
+    folder = deliver(tmp_path, monday=[])
+    (tmp_path / "points").mkdir()
+    (tmp_path / "points" / "_SUCCESS").touch()
+    manifest = {PAYMENTS.name: ["monday.csv", "tuesday.csv"], GEOLOCATION.name: "points"}
+    with pytest.raises(MissingFilesError, match="tuesday.csv.*points") as refusal:
+        load_files(Layer(spark), folder, [PAYMENTS, GEOLOCATION], manifest)
+    assert refusal.value.missing == {PAYMENTS.name: ["tuesday.csv"], GEOLOCATION.name: ["points"]}
+
+
 def test_random_garbage_is_cut_and_split_as_one_reader_from_the_top_would(tuned, tmp_path):
     text = "header\n" + "".join(random.Random(2).choices('""",,ab\r\n\n\n', k=12_000))
     (tmp_path / "sellers.csv").write_bytes(text.encode())
-    found = read_records(tuned({"spark.sql.files.maxPartitionBytes": "200"}), str(tmp_path))
+    session, widths = tuned({"spark.sql.files.maxPartitionBytes": "200"}), [32, 5, 100, 2]
+    found = read_records(session, str(tmp_path), [SELLERS])
     assert rows_of(found, "line_no", "record_text", "fields") == [
         (line, record, brute_force.csv_fields(record))
-        for line, record in brute_force.csv_records(text.split("\n"))[1:]
+        for line, record in brute_force.csv_records(text.split("\n"), widths)[1:]
         if record not in ("", "\r")
     ]
 
@@ -95,6 +135,7 @@ def test_rejections_cascade_from_parents_to_children(spark, tmp_path):
         tmp_path,
         order_customers=["c1,u,1,a,SP", "c1,,1,a,SP", "c2,u,1,a,SP", "c2,u,1,a,SP"],
         sellers=["s,1,a,SP", "s,1,a,toolong"],
+        category_translation=[],
         products=["p,,,,,,,,"],
         market_orders=["o1,c1,new,,,,,", "o2,c2,new,,,,,", "o3,C1,new,,,,,"],
         order_items=["o1,1,p,s,,1,1", "o1,2,p,s,,1,1", "o1,02,p,s,,1,1", "o2,1,p,s,,1,1"],

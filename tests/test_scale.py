@@ -5,7 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from martwright.operators.joins import enrich
 from martwright.plans.sales import sold_items
@@ -13,7 +13,7 @@ from martwright.quality.profiles import grain_breaks
 from martwright.reports import geography, jobs, reviews
 from martwright.schema.source import DELIVERED, PURCHASED
 from martwright.sources.extracts import Extracts
-from tests.support import rows_of, write_tables
+from tests.support import final_plan, rows_of, write_tables
 
 
 @pytest.fixture
@@ -29,12 +29,6 @@ def cramped(tuned) -> SparkSession:
     )
 
 
-def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the plan that adaptive execution ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_a_hot_key_is_split_between_two_aggregates_on_it(cramped):
     rows = cramped.range(9000, numPartitions=8).selectExpr("IF(id < 8990, 0, id) AS key", "id")
     joined = enrich(rows, rows.groupBy("key").count(), ["key"])

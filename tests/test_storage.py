@@ -9,13 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.errors import SchemaError
 from martwright.schema.source import SELLERS
 from martwright.session import run_all
 from martwright.sources.database import Database, hex_boundaries, range_predicates
+from martwright.sources.extracts import Extracts
 from martwright.sources.files import Files
-from martwright.sources.layer import Layer
+from martwright.sources.layer import Batch, Layer
 from martwright.sources.scratch import materialize, scratch_path, scratch_step
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def test_a_table_can_be_replaced_from_itself_and_earlier_readers_keep_theirs(spark, tmp_path):
@@ -40,12 +42,33 @@ def test_a_write_that_fails_halfway_leaves_the_table_intact(spark):
 
 def test_a_replayed_batch_is_ignored_also_after_compaction(spark):
     layer = Layer(spark)
-    layer.append("numbers", spark.range(1), batch=0)
+    layer.append("numbers", spark.range(1), Batch("feed", 0))
     layer.replace("numbers", layer["numbers"])
-    layer.append("numbers", spark.range(1), batch=0)
+    layer.append("numbers", spark.range(1), Batch("feed", 0))
     assert layer["numbers"].count() == 1
 
 
+def test_replaced_partitions_are_unused_and_the_others_keep_their_files(spark):
+    layer, numbers = Layer(spark), spark.range(6).selectExpr("id", "int(id % 3) AS part")
+    layer.draft("numbers", numbers, ["part"]).publish()
+    before = set(layer["numbers"].inputFiles())
+    draft = layer.draft("numbers", numbers.where("id = 4"), ["part"])
+    draft.publish(append=True, replacing=["part=1", "part=2"])
+    for table in (layer["numbers"], spark.sql(f"SELECT * FROM {layer.table_sql('numbers')}")):
+        assert rows_of(table) == [(0, 0), (3, 0), (4, 1)]
+    assert before & set(layer["numbers"].inputFiles()) == {at for at in before if "part=0" in at}
+    assert [at.rpartition("/")[2] for at in layer.unused_folders("numbers")] == ["part=1", "part=2"]
+
+
+def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
+    sellers = frame(spark, SELLERS, [("s", "1", "rio", "RJ")])
+    sellers.write.partitionBy("seller_state").parquet(f"{tmp_path}/whole/sellers.parquet")
+    sellers.drop("seller_city").write.parquet(f"{tmp_path}/cut/sellers.parquet")
+    assert rows_of(Extracts(spark, f"{tmp_path}/whole")["sellers"]) == rows_of(sellers)
+    with pytest.raises(SchemaError, match="no column seller_city"):
+        Extracts(spark, f"{tmp_path}/cut")["sellers"]
+
+
 def test_a_missing_table_is_an_error_but_a_reset_one_is_typed_and_empty(spark):
     layer = Layer(spark)
     with pytest.raises(KeyError, match="no table sellers"):

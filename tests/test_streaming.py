@@ -1,7 +1,11 @@
 """Streams give the batch answer however their rows arrive and wherever they are stopped."""
 
 import random
+import re
+import shutil
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +14,14 @@ from pyspark.errors import StreamingQueryException
 from martwright.catalog import JOBS
 from martwright.errors import MissingTableError
 from martwright.plain_sql import statement
+from martwright.plans.project import Project
 from martwright.schema.layout import INT, TEXT, Field, Layout
-from martwright.schema.source import LAYOUTS, STAGED_TABLES
-from martwright.sources.layer import Draft, Layer
+from martwright.schema.source import DELIVERED, LAYOUTS, PURCHASED, STAGED_TABLES
+from martwright.session import STATE_SETTINGS
+from martwright.sources.layer import Batch, Draft, Layer
 from martwright.streaming.file_ingest import QUARANTINE, follow_files
-from martwright.streaming.keyed_table import KeyedTable
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from martwright.streaming.keyed_table import GrowingTable, KeyedTable
+from tests.support import arrow_table, assert_same_table, final_plan, frame, rows_of, run_sql
 
 STREAMED_TABLES = {
     "stream_fulfillment_upsert": ["order_updates"],
@@ -33,9 +39,9 @@ def crash_in_second_batch(monkeypatch):
     """Kills a stream once: after batch 1 has published a table, before Spark notes its progress."""
     publish = Draft.publish
 
-    def publish_then_die(draft, append=False, batch=None):
-        publish(draft, append, batch)
-        if batch == 1:
+    def publish_then_die(draft, append=False, batch=None, replacing=()):
+        publish(draft, append, batch, replacing)
+        if draft.layer.spark.sparkContext.getLocalProperty("streaming.sql.batchId") == "1":
             monkeypatch.undo()
             raise RuntimeError("power cut")
 
@@ -108,7 +114,78 @@ def test_a_keyed_table_replaces_whole_keys_across_compaction(spark):
         [("a", 6)],
     ]
     for number, rows in enumerate(batches):
-        table.upsert(frame(spark, layout, rows), number)
-    table.upsert(frame(spark, layout, batches[1]), 1)
+        table.add(frame(spark, layout, rows), Batch("feed", number))
+    table.add(frame(spark, layout, batches[1]), Batch("feed", 1))
     assert rows_of(table.read()) == [("a", 6), ("b", 4), ("b", 5), ("c", 1)]
-    assert len(table.layer.version("tags_log").folders) == 2
+    assert rows_of(table.rows_for(frame(spark, layout, [("b", 0)]))) == [("b", 4), ("b", 5)]
+    assert len(table.layer.version("tags_log").writes) == 2
+
+
+def test_a_small_batch_reads_one_partition_and_neither_shuffles_nor_rewrites_history(scattered):
+    layout = Layout("seen", (Field("item", TEXT),), key=("item",))
+    table = GrowingTable(Layer(scattered), layout, compact_after=2)
+    table.add(scattered.range(20_000).selectExpr("string(id) AS item"), Batch("feed", 0))
+    [history] = table.layer.version("seen").writes
+    found = table.rows_for(frame(scattered, layout, [("7",)]))
+    plan = final_plan(found)
+    assert re.search(r"PartitionFilters: \[.*\(key_bucket#\d+ = \d+\)", plan)
+    assert "Exchange hashpartitioning" not in plan and rows_of(found) == [("7",)]
+    for number in range(1, 4):
+        table.add(frame(scattered, layout, [(None,)]), Batch("feed", number))
+    assert list(table.layer.version("seen").writes)[:-1] == [history]
+    assert table.rows_for(frame(scattered, layout, [(None,)])).count() == 3
+
+
+def arrive(folder: Path, table: str, *rows: dict) -> None:
+    """Add one more file to a streamed table."""
+    files = folder / f"{table}.parquet"
+    files.mkdir(exist_ok=True)
+    name = f"{len(list(files.iterdir()))}.parquet"
+    pq.write_table(arrow_table(LAYOUTS[table].schema, rows), files / name)
+
+
+def test_the_feed_and_the_batch_load_maintain_one_snapshot(spark, tmp_path):
+    project = Project(spark, str(tmp_path / "dw"))
+
+    def order(order_id: str, year: int, **more) -> dict:
+        return {"order_id": order_id, "order_status": "x", PURCHASED: datetime(year, 1, 1), **more}
+
+    def run() -> list[tuple]:
+        JOBS["stream_fulfillment_upsert"](spark, str(tmp_path), project.warehouse.root)
+        stored = project.warehouse["fact_order_fulfillment"]
+        return rows_of(stored, "order_id", "purchase_date_key", "delivered_date_key")
+
+    def files_of_2016() -> set[str]:
+        files = project.warehouse["fact_order_fulfillment"].inputFiles()
+        return {file for file in files if "purchase_year=2016" in file}
+
+    fed = {DELIVERED: datetime(2018, 1, 5), "extracted_at": datetime(2018, 1, 6)}
+    arrive(tmp_path, "market_orders", order("a", 2018), order("old", 2016))
+    arrive(tmp_path, "order_updates", order("a", 2018, **fed), order("b", 2018, **fed))
+    assert run() == [("a", 20180101, 20180105), ("b", 20180101, 20180105), ("old", 20160101, -1)]
+    untouched = files_of_2016()
+    arrive(tmp_path, "market_orders", order("b", 2017), order("c", 2018))
+    assert run()[:3] == [("a", 20180101, 20180105), ("b", 20170101, 20180105), ("c", 20180101, -1)]
+    assert files_of_2016() == untouched != set()
+
+
+def test_sql_shows_no_superseded_row_and_a_new_checkpoint_is_refused(tuned, tmp_path):
+    spark = tuned({"spark.sql.shuffle.partitions": "2"})
+    for name in STATE_SETTINGS:
+        spark.conf.unset(name)
+    project = Project(spark, str(tmp_path / "dw"))
+    for score in (1, 2):
+        review = {"review_score": score, "review_answer_timestamp": datetime(2018, 1, score)}
+        arrive(tmp_path, "order_reviews", {"order_id": "o", **review})
+        JOBS["stream_latest_review"](spark, str(tmp_path), project.warehouse.root)
+    project.register_views()
+    assert rows_of(spark.sql("SELECT review_score FROM latest_reviews")) == [(2,)]
+    assert not spark.catalog.tableExists("latest_reviews_log")
+    # Only RocksDB writes changelogs, and the session's own settings are as they were.
+    assert any(tmp_path.rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+    tables_only = shutil.ignore_patterns("_progress")
+    restored = shutil.copytree(project.warehouse.root, tmp_path / "restored", ignore=tables_only)
+    with pytest.raises(StreamingQueryException, match="ForeignStreamError"):
+        JOBS["stream_latest_review"](spark, str(tmp_path), str(restored))

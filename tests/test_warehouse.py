@@ -1,19 +1,25 @@
 """How the staging and warehouse loads behave over several runs, and when something goes wrong."""
 
+import re
 import shutil
 from datetime import date, datetime
+from decimal import Decimal
+from functools import partial
 from itertools import cycle
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.errors import ConstraintError, SchemaError
-from martwright.plans import dimensions, marts
+from martwright.operators.sets import stack
+from martwright.plans import dimensions, facts, marts
 from martwright.plans.sales import sold_items
 from martwright.plans.staging import reload_staging
 from martwright.plans.warehouse import Warehouse, load_warehouse
+from martwright.quality import jobs as quality
 from martwright.quality.validation import validate_warehouse
 from martwright.reports import jobs as reports
 from martwright.schema.source import (
@@ -27,9 +33,10 @@ from martwright.schema.source import (
     TRANSLATIONS,
 )
 from martwright.schema.star import LOADED_TABLES
+from martwright.session import run_all
 from martwright.sources.extracts import Extracts
 from martwright.sources.layer import Layer
-from tests.support import assert_same_table, frame, rows_of
+from tests.support import assert_same_table, frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -139,16 +146,63 @@ def test_a_load_that_dies_in_the_fact_keeps_the_old_one_and_restarts(spark, ware
     ("table", "spoil"),
     [
         ("order_items", lambda rows: rows.union(rows.where("order_item_id = 3"))),
+        ("order_customers", lambda rows: rows.union(rows)),
         ("order_items", lambda rows: rows.withColumn("price", F.expr("nullif(price, 10)"))),
         ("market_orders", lambda rows: rows.withColumn(DELIVERED, F.lit(date(1999, 1, 1)))),
     ],
-    ids=["repeated grain", "missing price", "date outside the calendar"],
+    ids=["repeated grain", "repeated buyer", "missing price", "date outside the calendar"],
 )
-def test_a_faulty_fact_is_not_published(spark, warehouse, awkward_dir, table, spoil):
+def test_a_faulty_fact_is_not_written(spark, warehouse, awkward_dir, table, spoil):
     tables, published = Extracts(spark, awkward_dir), warehouse.version("fact_order_item")
     with pytest.raises(ConstraintError):
         warehouse.load_items(tables.replacing(**{table: spoil(tables[table])}))
     assert warehouse.version("fact_order_item") == published
+    assert warehouse.unused_folders("fact_order_item") == []
+
+
+@pytest.mark.parametrize("choice", ["payments_per_order", "reviews_per_order"])
+def test_the_checks_catch_a_join_that_multiplies_items(spark, shop, monkeypatch, choice):
+    order = shop.sell(datetime(2018, 1, 1), days=3)
+    shop.tables["order_payments"].add((order, 1, "card", 1, None))
+    shop.tables["order_reviews"].add(("r", order, 5, None, None, None, None))
+    folder, choose = shop.write(), getattr(facts, choice)
+    monkeypatch.setattr(facts, choice, lambda rows: choose(rows).union(choose(rows)))
+    jobs = [quality.check_row_counts, quality.check_totals, quality.check_delivery_kpi]
+    checks = stack(run_all(spark, (partial(job, spark, folder) for job in jobs)))
+    failed = ["delivered_items", "fact_rows", "first_items", "total_freight", "total_price"]
+    assert rows_of(checks.where("NOT passed"), "check_name") == [(name,) for name in failed]
+
+
+def test_validation_scans_the_fact_twice(spark, loaded, awkward_dir):
+    checks = validate_warehouse(loaded, Extracts(spark, awkward_dir))
+    plan = checks._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation .*fact_key", plan)) == 2
+
+
+def test_planted_nulls_and_repeats_in_the_sources_are_counted(spark, tmp_path):
+    sellers = [("a", "1", None, "RJ"), ("a", "1", None, None), ("a", "2", "rio", "RJ")]
+    items = [("o", line, "p", "a", None, Decimal(1), Decimal(1)) for line in (1, 1, 2, 2, 3)]
+    folder = write_tables(tmp_path, {"sellers": sellers, "order_items": items})
+    assert rows_of(quality.check_not_null(spark, folder).where("null_count > 0")) == [
+        ("sellers", "seller_city", 2),
+        ("sellers", "seller_state", 1),
+    ]
+    repeats = quality.check_unique(spark, folder).where("repeated_keys > 0")
+    assert rows_of(repeats) == [("order_items", 5, 2), ("sellers", 3, 1)]
+
+
+def test_planted_nulls_and_repeats_in_the_warehouse_are_counted(spark, warehouse):
+    unkeyed = warehouse["dim_seller"].limit(2).withColumn("seller_key", F.lit(None).cast("long"))
+    warehouse.append("dim_seller", unkeyed)
+    nulls = quality.check_not_null(spark, warehouse.root).where("null_count > 0")
+    assert rows_of(nulls) == [("dim_seller", "seller_key", 2)]
+    repeats = quality.check_unique(spark, warehouse.root).where("repeated_keys > 0")
+    assert rows_of(repeats) == [("dim_seller", 10, 2)]
+    audit = quality.check_warehouse_constraints(spark, warehouse.root)
+    assert rows_of(audit.where("violations > 0 AND column_name != 'start_date'")) == [
+        ("dim_seller", "not_null", "seller_key", 10, 2),
+        ("dim_seller", "unique", "seller_id", 10, 2),
+    ]
 
 
 def test_validation_finds_planted_faults(spark, warehouse, awkward_dir):
@@ -182,7 +236,7 @@ def test_a_report_joins_only_the_dimensions_it_needs(loaded):
 
 
 def test_a_calendar_filter_on_a_mart_does_not_read_other_years(warehouse):
-    mart = marts.publish_mart(warehouse, "sales_mart").where("year_month = '2017-10'")
+    mart = marts.session_mart(warehouse, "sales_mart").where("year_month = '2017-10'")
     expected = mart.count()
     # Deliberately corrupted: reading any of these files would fail the query.
     for path in Path(warehouse.root).glob("fact_order_item/*/purchase_year=2018/*.parquet"):
@@ -192,10 +246,18 @@ def test_a_calendar_filter_on_a_mart_does_not_read_other_years(warehouse):
         warehouse["fact_order_item"].collect()
 
 
-def test_a_mart_in_the_catalog_is_seen_by_other_sessions(spark, loaded):
-    in_session = marts.publish_mart(loaded, "sales_mart")
-    marts.publish_mart(loaded, "sales_mart", database="mart")
-    assert rows_of(spark.newSession().sql("SELECT * FROM mart.sales_mart")) == rows_of(in_session)
+def test_a_published_mart_follows_later_loads_in_other_sessions(spark, warehouse, awkward_dir):
+    marts.publish_marts(warehouse)
+    reader, tables = spark.newSession(), Extracts(spark, awkward_dir)
+    before = rows_of(reader.table("mart.sales_mart"))
+    assert before == rows_of(marts.session_mart(warehouse, "sales_mart"))
+
+    fewer = tables.replacing(order_items=tables["order_items"].where("order_item_id = 1"))
+    Warehouse(spark, f"file:{warehouse.root}/").load(fewer)
+    mart = reader.table("mart.sales_mart")
+    assert rows_of(mart) == [row for row in before if row[-1]]
+    unused = [urlparse(at).path for table in warehouse for at in warehouse.unused_folders(table)]
+    assert unused and not any(folder in file for folder in unused for file in mart.inputFiles())
 
 
 @pytest.mark.parametrize(
