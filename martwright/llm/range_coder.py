@@ -20,7 +20,7 @@ import numpy as np
 from martwright.llm.arrays import offsets_of, tally
 
 ID_BITS = 20
-LANE_IDS = 600
+LANE_IDS = 280
 # The model learns from this many latest ids, which keeps every total within one coder word.
 MEMORY_IDS = 1 << 21
 
@@ -163,7 +163,7 @@ class _Order:
         seen = np.bincount(contexts, sizes, len(mass)).astype(np.int64)
         starts = offsets_of(sizes)[:-1] - offsets_of(seen)[contexts]
         self._keys, self._contexts, self._sizes = contexts << ID_BITS | ids, contexts, sizes
-        self._totals = np.maximum(mass, seen + 1)
+        self._totals = np.maximum(mass, seen + 1).astype(np.int32)
         escapes = seen << _WORD_BITS | self._totals - seen
         self._intervals = np.concatenate([starts << _WORD_BITS | sizes, escapes])
 
@@ -187,10 +187,14 @@ class _Order:
         """Code each id. Returns the entries, one past the last for an escape, and who escaped."""
         entry_at, keys = self._hash_table
         key = context.astype(np.int64, copy=False) << ID_BITS | ids
-        symbol = entry_at.take(_hash(key, len(entry_at))).astype(np.int64)
-        (collided,) = (symbol < 0).nonzero()
-        symbol[collided] = self._keys.searchsorted(key.take(collided))
-        (escaped,) = (keys.take(symbol) != key).nonzero()
+        slot = entry_at.take(_hash(key, len(entry_at)))
+        symbol = np.maximum(slot, ~slot).astype(np.int64)
+        is_missed = keys.take(symbol) != key
+        (displaced,) = (is_missed & (slot < 0)).nonzero()
+        sought = key.take(displaced)
+        symbol[displaced] = found = self._keys.searchsorted(sought)
+        is_missed[displaced] = keys.take(found) != sought
+        (escaped,) = is_missed.nonzero()
         symbol[escaped] = len(self._keys) + context.take(escaped)
         coder.put(lanes, self._intervals.take(symbol), self._totals.take(context))
         symbol[escaped] = len(self._keys)
@@ -213,11 +217,13 @@ class _Order:
 
     @cached_property
     def _hash_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Entries by hash, with -1 where several collide and the sorted keys must be searched."""
-        entry_at = np.zeros(8 << len(self._keys).bit_length(), np.int32)
-        hashes, entries = _hash(self._keys, len(entry_at)), np.arange(len(self._keys))
-        entry_at[hashes] = entries
-        entry_at[hashes[entry_at.take(hashes) != entries]] = -1
+        """Entries by hash. Of several that collide the most frequent is kept, as its complement."""
+        entry_at = np.zeros(4 << len(self._keys).bit_length(), np.int32)
+        rare_first = np.argsort(np.minimum(self._sizes, 255).astype(np.uint8), kind="stable")
+        hashes = _hash(self._keys.take(rare_first), len(entry_at))
+        entry_at[hashes] = rare_first
+        shared = hashes[entry_at.take(hashes) != rare_first]
+        entry_at[shared] = ~entry_at[shared]
         return entry_at, np.append(self._keys, -1)
 
     @cached_property
@@ -245,8 +251,8 @@ class _Model:
         first_pairs = self._pair_numbers(triples >> ID_BITS)
         # Only the triples that open a lane can start with a pair that ends no other triple.
         known = first_pairs < len(pairs)
-        self._last_pair = np.append(last_pairs[known], len(pairs))
-        self._last_id = np.append(pairs & _ID_MASK, 0)
+        self._last_pair = np.append(last_pairs[known], len(pairs)).astype(np.int32)
+        self._last_id = np.append(pairs & _ID_MASK, 0).astype(np.int32)
 
         # The lower orders count in how many contexts an id was seen, not how often.
         ids = np.arange(vocabulary)
@@ -264,7 +270,7 @@ class _Model:
         pair = self._pair_numbers(rows[0].astype(np.int64) << ID_BITS | rows[1])
         for previous, ids in pairwise(rows[1:]):
             entry, lanes = self._order2.write(coder, None, pair, ids)
-            pair = self._last_pair.take(entry)
+            pair = self._last_pair.take(entry).astype(np.int64)
             context = previous.take(lanes)
             pair[lanes], escaped = self._order1.write(coder, lanes, context, ids.take(lanes))
             lanes = lanes.take(escaped)
@@ -275,7 +281,7 @@ class _Model:
         pair = self._pair_numbers(rows[0].astype(np.int64) << ID_BITS | rows[1])
         for previous, ids in pairwise(rows[1:]):
             entry, lanes = self._order2.read(coder, None, pair)
-            pair = self._last_pair.take(entry)
+            pair = self._last_pair.take(entry).astype(np.int64)
             pair[lanes], escaped = self._order1.read(coder, lanes, previous.take(lanes))
             ids[:] = self._last_id.take(pair)
             lanes = lanes.take(escaped)

@@ -30,7 +30,7 @@ from martwright.llm.range_coder import compress, decompress
 from martwright.llm.text import id_and_text
 from martwright.llm.tokens import END_ID, TextEncoder, ids_crc32, worker_encoder
 
-BLOCK_IDS = 3 << 20
+BLOCK_IDS = 4 << 20
 
 _MAGIC = b"MWT1"
 _FRAME, _HEADER = "<4sI", "<IIII"
@@ -83,8 +83,8 @@ def write_token_files(
     """Write each document's ids, followed by `end_id`, to a new folder in ascending doc_id order.
 
     A null or empty text is the end id alone, and a document longer than `block_ids` makes a longer
-    block. Null doc_ids come first, equal ones go by a hash of the text, and repeated rows are repeated.
-    Other columns are ignored, and no documents give a folder without blocks.
+    block. Null doc_ids come first, equal ones go by a hash of the text, and repeated rows are
+    repeated. Other columns are ignored, and no documents give a folder without blocks.
     """
     encoder = worker_encoder(documents.sparkSession, tokenizer_path)
 

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -95,11 +96,17 @@ class TextEncoder:
             # Frequent words were met early, so the later half is the one to forget.
             kept = len(self._chunks) // 2
             self._chunks, self._chunk_ids = self._chunks[:kept], self._chunk_ids[:kept]
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        fresh = self._encode_new(coded.dictionary[known:])
-        self._chunks, self._chunk_ids = coded.dictionary, pa.concat_arrays([self._chunk_ids, fresh])
-        return self._chunk_ids.take(coded.indices[known:])
+        coded = chunks.dictionary_encode()
+        # The slice's few distinct chunks make the hash table, so that it fits the CPU's cache.
+        met = pc.index_in(self._chunks, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._chunks) + np.arange(len(new))
+        fresh = coded.dictionary.take(new)
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._encode_new(fresh)])
+        self._chunks = pa.concat_arrays([self._chunks, fresh])
+        return self._chunk_ids.take(places).take(coded.indices)
 
     def _encode_new(self, chunks: pa.Array) -> pa.Array:
         data, offsets = utf8_bytes(chunks)
