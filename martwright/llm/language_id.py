@@ -43,6 +43,8 @@ FAMILIES = {
 }
 
 _LETTER = r"\p{L}"
+# Spark cuts a top list before the shuffle only if it is short, so a sample is drawn in lanes.
+_LANE_EXAMPLES = 500
 
 
 class Contest(NamedTuple):
@@ -60,7 +62,8 @@ class Contest(NamedTuple):
         wins = np.zeros((len(outputs), len(self.sides)))
         weakest = np.full_like(wins, np.inf)
         for machine, sides in self.machines():
-            for side, margin in zip(sides, (outputs[:, machine], -outputs[:, machine]), strict=True):
+            for side, sign in zip(sides, (1, -1), strict=True):
+                margin = sign * outputs[:, machine]
                 wins[:, side] += margin > 0
                 weakest[:, side] = np.minimum(weakest[:, side], margin)
         winner = (wins + confidence(weakest) / 2).argmax(axis=1)
@@ -86,7 +89,8 @@ class LanguageIdentifier:
         @F.arrow_udf("lang string, score double")
         def languages(texts: pa.Array) -> pa.Array:
             lang, score = self._predict(texts)
-            return pa.StructArray.from_arrays([pa.array(lang, pa.string()), score], ["lang", "score"])
+            columns = [pa.array(lang, pa.string()), pa.array(score)]
+            return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
         return languages(text)
 
@@ -140,7 +144,10 @@ def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     lang = F.col("lang")
     usable = lang.isNotNull() & (lang != UNDETERMINED) & F.col("text").rlike(_LETTER)
     texts = labelled.where(usable).select(lang, "text", F.xxhash64("text").alias("draw"))
-    drawn = top_per_group(texts.select(lang, "draw").distinct(), ["lang"], ["draw"], per_language)
+    lane = F.pmod("draw", F.lit(-(-per_language // _LANE_EXAMPLES))).alias("lane")
+    draws = texts.select(lang, "draw", lane).distinct()
+    few = top_per_group(draws, ["lang", "lane"], ["draw"], _LANE_EXAMPLES)
+    drawn = top_per_group(few.select(lang, "draw"), ["lang"], ["draw"], per_language)
     chosen = texts.join(Lookup.of(drawn).hinted(), ["lang", "draw"]).distinct()
     return chosen.withColumn("vector", sparse_vector(F.col("text"), _featurize)).drop("text")
 
