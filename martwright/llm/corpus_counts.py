@@ -15,20 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import (
-    Rows,
-    packed,
-    run_starts,
-    text_slices,
-    unpacked,
-    utf8_bytes,
-)
+from martwright.llm.arrays import Rows, packed, run_starts, text_slices, unpacked, utf8_bytes
 
 BLOCK_BYTES = 6 << 20
 
 # From a block's rows to its distinct 64-bit hashes in ascending order, and a count for each.
 Counter = Callable[[Rows], tuple[np.ndarray, np.ndarray]]
 
+_BYTES_PER_ROW = 32
 _REQUESTS = "owner int, block int, keys binary, counts binary"
 _REPLIES = "owner int, block int, totals binary"
 
@@ -40,19 +34,15 @@ class Blocks(NamedTuple):
     count: int
 
     @classmethod
-    def of(cls, documents: DataFrame, text_bytes: int, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Deal documents by a hash of id and text: copies scatter, and a retry deals alike."""
+        size = documents.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
         cores = documents.sparkSession.sparkContext.defaultParallelism
-        count = max(-(-text_bytes // block_bytes), cores)
+        count = max(-(-size // block_bytes), cores)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(documents.withColumn("block", block), count)
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts together."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def map_with_totals(
     blocks: Blocks,
     counter: Counter,
@@ -72,8 +62,8 @@ def map_with_totals(
 
     def answer(requests: pa.Table) -> pa.Table:
         _, totals, asked = _add_up(requests, key_type)
-        offsets = utf8_bytes(requests["counts"])[1] // 4
-        return requests.select(["owner", "block"]).append_column("totals", packed(totals[asked], offsets))
+        answers = packed(totals[asked], utf8_bytes(requests["counts"])[1] // 4)
+        return requests.select(["owner", "block"]).append_column("totals", answers)
 
     def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
         return finish(rows, unpacked(replies.sort_by("owner")["totals"], np.int64))

@@ -75,6 +75,7 @@ def _search(
 
     sifted = materialize(_sifted_fingerprints(documents, anchors.rows, windows, passage_words))
     start = F.col("position") - F.col("lead")
+    # A passage that would begin before its document, or end after it, is not there.
     words = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, "length"))
     extended = (
         sifted.where(F.col("context").isNotNull())
@@ -142,7 +143,8 @@ def _sifted_fingerprints(
         documents.select(row_key().alias("key"), _words().alias("words"))
         .select("*", marks.alias("marks"))
         .select("key", "words", F.posexplode_outer("marks").alias("number", "mark"))
-        .withColumns({"fingerprint": _fingerprint(F.col("mark")), "position": _position(F.col("mark"))})
+        .withColumn("fingerprint", _fingerprint(F.col("mark")))
+        .withColumn("position", _position(F.col("mark")))
         .join(F.broadcast(sieve), sieve_row == F.col("sieve_row"), "left")
         .where(opens_document | passes)
         .select(

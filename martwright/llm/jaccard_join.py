@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import listed, offsets_of
-from martwright.llm.corpus_counts import Blocks, map_with_totals, text_bytes
+from martwright.llm.corpus_counts import Blocks, map_with_totals
 from martwright.llm.lookups import Lookup
 from martwright.llm.text import id_and_text, row_key
 from martwright.llm.words import Bags, shingle_bags, split_words
@@ -38,7 +38,9 @@ FRAGMENTS = 8
 TILE_MEMBERS = 256
 
 _SKETCH_WORDS = 8
-_SETS = "doc_id long, text_hash long, size long, digest binary, shared array<long>, sketch array<long>"
+_SETS = (
+    "doc_id long, text_hash long, size long, digest binary, shared array<long>, sketch array<long>"
+)
 
 
 def jaccard_components(
@@ -83,20 +85,46 @@ def drop_near_duplicates(
     return kept.union(once.dropDuplicates(["key"]).select("row.*"))
 
 
-def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's key and n_shingles, with the `first` key and the size of its component."""
+def jaccard_pairs(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, as (a, b, jaccard), and who has which set.
+
+    The second table gives (doc_id, set_id) for each document that may link; equal sets share an
+    id. Rows are treated as in `jaccard_components`. Prefer that where groups are all you need:
+    this result itself grows with the square of a group of near copies.
+    """
+    sets, nodes = _sets_and_nodes(documents, shingle_words, min_percent)
+    members = materialize(_list_members(nodes, min_percent)).withColumn("component", F.col("node"))
+    candidates = _candidates(members, members, min_percent).where("a < b").select("a", "b")
+    pairs = _linked_pairs(Lookup.of(candidates.distinct()), nodes, _cuts(nodes), min_percent)
+    numbers = Lookup.of(nodes.select("digest", F.col("node").alias("set_id")))
+    holders = numbers.attach_to(sets.select("doc_id", "digest"), "digest", F.col("doc_id"), "inner")
+    return pairs, holders.select("doc_id", "set_id")
+
+
+def _sets_and_nodes(
+    documents: DataFrame, shingle_words: int, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's set, and one numbered node for each different set that may link."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent between 1 and 100")
     sets = materialize(_shingle_sets(documents, shingle_words, percent))
-    rows = sets.select(
-        F.struct("doc_id", "text_hash").alias("key"), F.col("size").alias("n_shingles"), "digest"
-    )
     nodes = materialize(
         sets.where(F.col("digest").isNotNull())
         .select("digest", "size", "shared", "sketch")
         .dropDuplicates(["digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
+    return sets, nodes
+
+
+def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's key and n_shingles, with the `first` key and the size of its component."""
+    sets, nodes = _sets_and_nodes(documents, shingle_words, percent)
+    rows = sets.select(
+        F.struct("doc_id", "text_hash").alias("key"), F.col("size").alias("n_shingles"), "digest"
+    )
     named = _with_component(nodes.select("digest", "node"), _connect(nodes, percent))
     placed = Lookup.of(named.drop("node")).attach_to(
         rows.where(F.col("digest").isNotNull()), "digest", F.col("key")
@@ -123,7 +151,7 @@ def _shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
         return pa.table({"doc_id": block["doc_id"], "text_hash": block["text_hash"], **described})
 
     texts = id_and_text(documents).withColumn("text_hash", row_key()["text_hash"])
-    return map_with_totals(Blocks.of(texts, text_bytes(texts)), count, describe, _SETS, np.uint32)
+    return map_with_totals(Blocks.of(texts), count, describe, _SETS, np.uint32)
 
 
 def _describe_sets(bags: Bags, texts: int, frequencies: np.ndarray, percent: int) -> dict:
@@ -156,14 +184,14 @@ def _describe_sets(bags: Bags, texts: int, frequencies: np.ndarray, percent: int
 
 def _connect(nodes: DataFrame, percent: int) -> Lookup:
     """The (node, root) of every node that is linked to a smaller one, directly or not."""
-    cuts = _fragment_cuts(nodes)
+    cuts = _cuts(nodes)
     members = materialize(_list_members(nodes, percent))
 
     def joined(roots: Lookup | None, pairs: DataFrame) -> Lookup:
         distinct = Lookup.of(pairs.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
         if roots and distinct.is_empty:
             return roots
-        links = _linked_pairs(distinct, nodes, cuts, percent)
+        links = _linked_pairs(distinct, nodes, cuts, percent).select("a", "b")
         return Lookup.of(component_roots(links.union(roots.rows) if roots else links))
 
     apart = members.withColumn("component", F.col("node"))
@@ -240,7 +268,7 @@ def _candidates(probes: DataFrame, members: DataFrame, percent: int) -> DataFram
     )
 
 
-def _fragment_cuts(nodes: DataFrame) -> list[int]:
+def _cuts(nodes: DataFrame) -> list[int]:
     """Places in the global order that cut the shared shingles into fragments of like volume."""
     shares = [fragment / FRAGMENTS for fragment in range(1, FRAGMENTS)]
     places = nodes.select(F.explode("shared").alias("place"))
@@ -270,7 +298,7 @@ def _linked_pairs(pairs: Lookup, nodes: DataFrame, cuts: Sequence[int], percent:
         .groupBy("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"))
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(_slack(F.col("overlap"), F.col("sizes"), percent) >= 0)
-        .select("a", "b")
+        .selectExpr("a", "b", "overlap / (sizes - overlap) AS jaccard")
     )
 
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import Rows, listed, packed, row_numbers, text_slices, unpacked, utf8_bytes
-from martwright.llm.corpus_counts import Blocks, map_with_totals, most_frequent, text_bytes
+from martwright.llm.arrays import Rows, listed, packed, row_numbers, text_slices, utf8_bytes
+from martwright.llm.corpus_counts import Blocks, map_with_totals, most_frequent
 from martwright.llm.maxent import END_SLOT, SLOTS, UNSEEN_COUNT, WEIGHTS_SHAPE, MaxEnt
 from martwright.llm.text import text_or_empty
 from martwright.llm.words import Words, split_words
@@ -61,7 +61,7 @@ def score_documents(
         text_or_empty().alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
-    blocks = Blocks.of(texts, text_bytes(texts))
+    blocks = Blocks.of(texts)
     model = _train(texts.where("NOT held_out"), blocks.count, exchanges, rate)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -114,7 +114,8 @@ def _train(texts: DataFrame, owners: int, exchanges: int, rate: float) -> Langua
         shares.write.partitionBy("exchange").parquet(path)
         shares = spark.read.schema(shares.schema).parquet(path)
         slot_counts = np.zeros(SLOTS, np.int64)
-        for slot, count in shares.select(F.posexplode("counts")).groupBy("pos").sum("col").collect():
+        counts = shares.select(F.posexplode("counts").alias("slot", "count"))
+        for slot, count in counts.groupBy("slot").sum("count").collect():
             slot_counts[slot] = count
         for exchange in range(exchanges):
             share = shares.where(F.col("exchange") == exchange).select("slots")
@@ -138,7 +139,8 @@ def _slot_shares(texts: DataFrame, frequent_words: np.ndarray, exchanges: int) -
                 }
             )
 
-    return texts.select("text").mapInArrow(encode, "slots binary, counts array<long>, exchange long")
+    schema = "slots binary, counts array<long>, exchange long"
+    return texts.select("text").mapInArrow(encode, schema)
 
 
 def _mean_change(
@@ -189,7 +191,8 @@ def _score_block(block: pa.Table, word_counts: np.ndarray, model: LanguageModel)
     words = split_words(block["text"])
     slots, offsets = _slots(words, model.frequent_words)
     places = np.unique(words.hashes, return_inverse=True)[1]
-    counts = np.insert(word_counts[places][words.codes], words.offsets[1:], model.slot_counts[END_SLOT])
+    ends = model.slot_counts[END_SLOT]
+    counts = np.insert(word_counts[places][words.codes], words.offsets[1:], ends)
     # Each slot but the end's keeps room for one unseen word.
     in_slot = np.maximum(counts, UNSEEN_COUNT) / (model.slot_counts + UNSEEN_COUNT)[slots]
     in_slot[offsets[1:] - 1] = 1

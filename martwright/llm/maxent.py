@@ -59,7 +59,9 @@ class MaxEnt:
         odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
         return odds, odds @ np.ones(CLASS_SIZE, np.float32)
 
-    def _step(self, softmax: np.ndarray, outcome: np.ndarray, rows: np.ndarray, rate: float) -> None:
+    def _step(
+        self, softmax: np.ndarray, outcome: np.ndarray, rows: np.ndarray, rate: float
+    ) -> None:
         gradient, totals = self._odds(softmax, rows)
         sharing = np.max([np.bincount(row)[row] for row in rows], axis=0)
         step = np.minimum(rate, _MOST_STEP / sharing).astype(np.float32)

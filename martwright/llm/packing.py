@@ -6,13 +6,14 @@ It is online: each task packs the documents it reads as they come, so nothing is
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.llm.arrays import listed, offsets_of, text_slices
 from martwright.llm.text import id_and_text
@@ -75,8 +76,9 @@ def pack_documents(
         sequence_ids = count(TaskContext.get().partitionId() << 32)
         for rows in text_slices(batches):
             ids, offsets = encoder().encode(rows["text"], end_id)
-            for doc_id, (start, stop) in zip(rows["doc_id"].to_pylist(), pairwise(offsets.tolist())):
-                packer.add(Piece(doc_id, stop - start, 0, ids[start:stop]))
+            each = np.split(ids, offsets[1:-1])
+            for doc_id, own in zip(rows["doc_id"].to_pylist(), each, strict=True):
+                packer.add(Piece(doc_id, len(own), 0, own))
             yield from _piece_rows(packer.take_closed(), sequence_ids)
         packer.close_all()
         yield from _piece_rows(packer.take_closed(), sequence_ids)
@@ -85,6 +87,16 @@ def pack_documents(
     return id_and_text(documents).mapInArrow(pack, schema)
 
 
+def to_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per sequence: its unpadded `ids`, and the `doc_ids` and `lengths` of its pieces."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return pieces.groupBy("sequence_id").agg(
+        F.flatten(parts["ids"]).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["length"].alias("lengths"),
+    )
+
+
 def best_level(levels: np.ndarray, size: int) -> int:
     """The fill level at which adding `size` leaves the least sum of squared window counts.
 

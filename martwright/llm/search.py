@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Rows, offsets_of, packed, text_slices, unpacked, utf8_bytes
 from martwright.llm.block_max import SCORE_UNITS, ShardIndex
-from martwright.llm.corpus_counts import Blocks, map_with_totals, text_bytes
+from martwright.llm.corpus_counts import Blocks, map_with_totals
 from martwright.llm.text import id_and_text
 from martwright.llm.words import AT_PUNCTUATION, Bags, merged_bags, split_words, word_bags
 from martwright.operators.ordered import top_per_group
@@ -77,13 +77,18 @@ def write_index(documents: DataFrame, path: str, shard_bytes: int = SHARD_BYTES)
         bags = _term_bags(shard)
         return bags.keys, bags.texts_per_key()
 
-    texts = id_and_text(documents)
-    blocks = Blocks.of(texts, text_bytes(texts), shard_bytes)
-    map_with_totals(blocks, count, _invert, _SHARDS).write.option("maxRecordsPerFile", 1).parquet(path)
+    blocks = Blocks.of(id_and_text(documents), shard_bytes)
+    shards = map_with_totals(blocks, count, _invert, _SHARDS)
+    shards.write.option("maxRecordsPerFile", 1).parquet(path)
 
 
 def search_index(
-    spark: SparkSession, path: str, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    spark: SparkSession,
+    path: str,
+    queries: DataFrame,
+    k: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
 ) -> DataFrame:
     """The `k` best documents for each of `queries` (query_id, text): query_id, rank, doc_id, score.
 
@@ -145,7 +150,8 @@ def _query_blocks(queries: DataFrame, k: int) -> Iterator[pa.Table]:
         for rows in text_slices(batches):
             bags = _term_bags(rows)
             offsets = offsets_of(np.bincount(bags.rows, minlength=len(rows)))
-            yield rows.drop_columns("text").append_column("terms", packed(bags.keys[bags.codes], offsets))
+            terms = packed(bags.keys[bags.codes], offsets)
+            yield rows.drop_columns("text").append_column("terms", terms)
 
     texts = queries.select(F.col("query_id").cast("long"), "text")
     parsed, measured = materialize_measured(

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import text_slices
@@ -62,6 +62,21 @@ def assign_shards(
     return slotted.select("doc_id", "size", "n_tokens", "text_crc32", "shard", "slot")
 
 
+def write_shards(documents: DataFrame, manifest: DataFrame, path: str) -> None:
+    """Write (slot, doc_id, text) to a new folder, as the documents' manifest places them.
+
+    Each shard is a folder `shard=<n>` of files whose names, like their rows, are in slot order.
+    """
+
+    def identity(size: Column, checksum: Column) -> Column:
+        return F.struct("doc_id", size.alias("size"), checksum.alias("checksum")).alias("key")
+
+    texts = id_and_text(documents).select(identity(_size(), F.crc32("text")), "text")
+    places = manifest.select(identity(F.col("size"), F.col("text_crc32")), "shard", "slot")
+    placed = places.join(texts.dropDuplicates(["key"]), "key").orderBy("shard", "slot")
+    placed.select("shard", "slot", "key.doc_id", "text").write.partitionBy("shard").parquet(path)
+
+
 def place_by_dot_product(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The bin of each row of `loads`, largest first; the first load must fit where it can.
 
@@ -80,6 +95,10 @@ def place_by_dot_product(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _size() -> Column:
+    return F.octet_length("text").cast("long") + 1
+
+
 def _measure(documents: DataFrame, tokenizer_path: str | None) -> DataFrame:
     encoder = worker_encoder(documents.sparkSession, tokenizer_path)
 
@@ -92,7 +111,7 @@ def _measure(documents: DataFrame, tokenizer_path: str | None) -> DataFrame:
         "*",
         text_digest().alias("digest"),
         F.crc32("text").alias("text_crc32"),
-        (F.octet_length("text").cast("long") + 1).alias("size"),
+        _size().alias("size"),
     )
     schema = described.drop("text").schema.add("n_tokens", "long")
     return described.mapInArrow(count_tokens, schema).withColumn("n_rows", F.lit(1))

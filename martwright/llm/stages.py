@@ -51,7 +51,9 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return pack_documents(docs, capacity=1024)
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]
+) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet for the next to read."""
     docs = read_table(spark, data_dir)
     for _, stage in stages:

@@ -4,7 +4,6 @@ The solver is dual coordinate descent with the squared hinge loss (Hsieh et al.,
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,11 @@ def sparse_vector(text: Column, featurize: Featurizer) -> Column:
     def vectors(texts: pa.Array) -> pa.Array:
         features, values = zip(*(featurize(text.as_py()) for text in texts), strict=True)
         offsets = offsets_of([len(row) for row in features])
-        columns = (np.concatenate(features).astype(np.int32), np.concatenate(values).astype("f4"))
-        return pa.StructArray.from_arrays([packed(c, offsets) for c in columns], ["features", "values"])
+        columns = {
+            "features": packed(np.concatenate(features).astype(np.int32), offsets),
+            "values": packed(np.concatenate(values).astype(np.float32), offsets),
+        }
+        return pa.record_batch(columns).to_struct_array()
 
     return vectors(text)
 
@@ -45,7 +47,8 @@ def fit_machines(examples: DataFrame, problems: int, dimensions: int, cost: floa
     def fit(problem: pa.Table) -> pa.Table:
         data, offsets = utf8_bytes(problem["features"])
         features, values = data.view(np.int32), unpacked(problem["values"], np.float32)
-        rows = [(features[start:stop], values[start:stop]) for start, stop in pairwise(offsets // 4)]
+        cuts = offsets[1:-1] // 4
+        rows = list(zip(np.split(features, cuts), np.split(values, cuts), strict=True))
         signs = np.where(problem["positive"], 1.0, -1.0)
         order = np.lexsort((signs, problem["draw"]))
         weights = solve([rows[row] for row in order], signs[order].tolist(), dimensions, cost)

@@ -51,9 +51,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.max(F.array_max(confirmed["precedence"])).alias("winner"),
         F.count_if(F.zeroifnull("number") == 0).alias("copies"),
     )
-    return winners.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *located.columns, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    )
+    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    repeated = winners.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*located.columns, "winner.rule", verdict)
 
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     digest = _digest(_expression(host, path))
     return (
         rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK))
-        .select(lower_ascii(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict")
+        .withColumns({"host": lower_ascii(host), "path": F.coalesce(path, F.lit(""))})
         .select(
             F.substring(digest, 1, HASH_PREFIX_BYTES).alias("hash_prefix"),
             digest.alias("digest"),

@@ -34,10 +34,11 @@ def odd_documents() -> Documents:
     """Nulls, blanks, copies, repeated rows and ids, unusual characters and one very long text."""
     rng = random.Random(1)
     plain = [prose(rng, rng.randint(1, 120)) for _ in range(40)]
-    odd = [None, None, "", " \t\r\n\x0b\x0c", "One", "one", "ÉCOLE école İ ΟΔΟΣ", "a\x00b\x1cc\xa0d"]
-    odd += ["😀 日本語 e\u0301", "  <|endoftext|> it's.\n\nNew", "12 !!", prose(rng, 60_000)]
-    rows: Documents = list(enumerate([*plain, *odd, plain[0], plain[0].upper()], start=-3))
-    return [*rows, rows[5], rows[5], (7, "another text of id seven"), (None, plain[1]), (None, None)]
+    odd = [None, None, "", " \t\r\n\x0b\x0c", "One", "one", "ÉCOLE école İ ΟΔΟΣ", "12 !!"]
+    odd += ["a\x00b\x1cc\xa0d", "😀 日本語 e\u0301", "  <|endoftext|> it's.\n\nNew"]
+    texts = [*plain, *odd, prose(rng, 60_000), plain[0], plain[0].upper()]
+    rows: Documents = list(enumerate(texts, start=-3))
+    return [*rows, rows[5], rows[5], (7, "another text of id 7"), (None, plain[1]), (None, None)]
 
 
 def documents_frame(spark: SparkSession, rows: Documents) -> DataFrame:

@@ -62,7 +62,8 @@ def test_insults_are_caught_in_any_spelling_and_at_the_end_of_a_long_text(spark)
     rng = random.Random(2)
     insults = ["", "", "", "", " snarglewump", " you blorfing"]
     documents = [(n, prose(rng, rng.randint(5, 200)) + insults[n % 6]) for n in range(100, 1300)]
-    labels = [(n, int(n % 6 > 3)) for n, _ in documents] + [(None, 1), (5, None), (37, 0), (9999, 1)]
+    labels = [(n, int(n % 6 > 3)) for n, _ in documents]
+    labels += [(None, 1), (5, None), (37, 0), (9999, 1)]
     known = documents_frame(spark, [*odd_documents(), *documents, *documents[:50]])
     model = fit_toxicity(known, with_clashing(frame(spark, LABELS, labels * 2)), max_examples=900)
 

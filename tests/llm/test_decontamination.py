@@ -44,7 +44,8 @@ def test_every_shared_passage_is_found_and_nothing_else(any_plan, width, vocabul
         words = rng.choice(texts).split()
         start = rng.randrange(3)
         part = rng.choice([" ", ",\n", "_"]).join(words[start : start + rng.randint(6, 14)])
-        documents.append((doc_id, f"{prose(rng, doc_id % 7)} {part.upper()} {prose(rng, doc_id % 3)}"))
+        before, after = prose(rng, doc_id % 7), prose(rng, doc_id % 3)
+        documents.append((doc_id, f"{before} {part.upper()} {after}"))
     benchmark = with_clashing(frame(any_plan, ITEMS, items * 2))
     found = find_contamination(documents_frame(any_plan, documents), benchmark, width)
     assert rows_of(found.drop("spans")) == by_every_position(documents, items, width)

@@ -6,17 +6,19 @@ from itertools import combinations
 import pytest
 
 from martwright.llm import jaccard_join
-from martwright.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from martwright.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm.corpora import documents_frame, edited, in_order, odd_documents, prose
 from tests.support import rows_of
 
 
+def shingles(text, width) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return {tuple(words[start : start + width]) for start in starts}
+
+
 def by_every_pair(documents, width, percent) -> list[tuple]:
-    sets = []
-    for _, text in documents:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets.append({tuple(words[start : start + width]) for start in starts})
+    sets = [shingles(text, width) for _, text in documents]
     groups = [{row} for row in range(len(sets))]
     for a, b in combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
@@ -58,6 +60,18 @@ def test_no_link_is_lost_where_sketches_tell_little(spark, monkeypatch):
     assert rows_of(found) == by_every_pair(documents, 5, 90)
 
 
+def test_pairs_and_membership_hold_every_link_with_its_similarity(spark):
+    texts = drifting_copies(seed=5)
+    pairs, holders = jaccard_pairs(documents_frame(spark, list(enumerate(texts))))
+    similarity = {(a, b): jaccard for a, b, jaccard in pairs.collect()}
+    sets, set_of = [shingles(text, 5) for text in texts], dict(holders.collect())
+    for one, other in combinations(range(len(texts)), 2):
+        shared = len(sets[one] & sets[other])
+        expected = shared / (len(sets[one]) + len(sets[other]) - shared)
+        a, b = sorted([set_of.get(one, -1), set_of.get(other, -2)])
+        assert (1 if a == b else similarity.get((a, b))) == (expected if expected >= 0.8 else None)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(41)]
     texts = [words[:17], words[:20], words[21:37], words[21:40]]

@@ -82,6 +82,6 @@ def test_counting_shuffles_the_texts_only_once(spark):
         return bags.keys, bags.texts_per_key()
 
     texts = spark.range(50).selectExpr("id AS doc_id", "'the w' || id AS text")
-    totals = map_with_totals(Blocks.of(texts, 0), count, lambda _, n: pa.table({"n": n}), "n long")
+    totals = map_with_totals(Blocks.of(texts), count, lambda _, n: pa.table({"n": n}), "n long")
     assert {row.n for row in totals.collect()} == {1, 50}
     assert "ReusedExchange" in totals._jdf.queryExecution().executedPlan().toString()

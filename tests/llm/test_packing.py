@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from martwright.llm import packing
-from martwright.llm.packing import Packer, Piece, best_level, pack_documents
+from martwright.llm.packing import Packer, Piece, best_level, pack_documents, to_sequences
 from tests.llm.corpora import documents_frame, odd_documents
 
 
@@ -33,11 +33,20 @@ def test_every_id_lies_in_exactly_one_piece(spark, token_ids, capacity, min_gap)
         assert piece.length == len(piece.ids) > 0
         assert piece.ids_crc32 == zlib.crc32(np.array(piece.ids, "<u4"))
         filled[piece.sequence_id] += piece.length
-        found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(piece.ids, piece.start))
+        owner = (piece.doc_id, piece.doc_tokens)
+        found.update((*owner, *placed) for placed in enumerate(piece.ids, piece.start))
     assert found == expected
     assert max(filled.values()) == capacity
 
 
+def test_a_sequence_is_its_pieces_in_order(spark, token_ids):
+    texts = {1: "one", 2: "two words", 3: "and three more"}
+    pieces = pack_documents(documents_frame(spark, list(texts.items())).coalesce(1))
+    [sequence] = to_sequences(pieces).collect()
+    parts = [token_ids(texts[doc_id]) for doc_id in sequence.doc_ids]
+    assert (sequence.ids, sequence.lengths) == (sum(parts, []), [len(part) for part in parts])
+
+
 def test_the_chosen_level_leaves_the_least_sum_of_squares():
     rng, capacity = np.random.default_rng(1), 12
     for size in rng.integers(1, capacity + 1, 500).tolist():

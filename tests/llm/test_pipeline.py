@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from martwright.llm.jobs import read_table
 from martwright.sources.scratch import materialize
-from tests.llm.corpora import prose, with_clashing
+from tests.llm.corpora import in_order, prose, with_clashing
 from tests.support import frame, rows_of
 
 SCHEMAS = {
@@ -38,7 +38,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, token_
     }
     labels = [(n, int(n >= 400)) for n in [*range(0, 250, 2), *range(400, 425)]]
     remaining = [*clean, *(row for rows in planted.values() for row in rows)]
-    folder = write_corpus(spark, tmp_path, documents=remaining, labels=labels, benchmark=[(1, passage)])
+    tables = {"documents": remaining, "labels": labels, "benchmark": [(1, passage)]}
+    folder = write_corpus(spark, tmp_path, **tables)
 
     docs = source = read_table(spark, folder)
     *filters, (_, pack) = corpus_pipeline.STAGES
@@ -48,7 +49,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, token_
         for row in planted[name]:
             remaining.remove(row)
         assert docs.dtypes == source.dtypes
-        assert sorted(rows_of(docs, "doc_id", "text", "lang"), key=str) == sorted(remaining, key=str)
+        assert rows_of(docs, "doc_id", "text", "lang") == in_order(remaining)
     packed = pack(spark, docs, folder).groupBy("doc_id").sum("length")
     assert dict(packed.collect()) == {doc_id: len(token_ids(text)) for doc_id, text, _ in clean}
 

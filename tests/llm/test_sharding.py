@@ -4,9 +4,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from martwright.llm import sharding
-from martwright.llm.sharding import assign_shards, place_by_dot_product
+from martwright.llm.sharding import assign_shards, place_by_dot_product, write_shards
 from tests.llm.corpora import documents_frame, in_order, odd_documents, prose
 from tests.support import rows_of
 
@@ -24,7 +25,9 @@ def test_every_odd_row_gets_its_measures_and_a_slot(any_plan, token_ids):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard").slot)
 
 
-def test_only_a_group_larger_than_a_shard_is_split_and_bytes_stay_even(spark, scattered, monkeypatch):
+def test_only_a_group_larger_than_a_shard_is_split_and_bytes_stay_even(
+    spark, scattered, monkeypatch
+):
     monkeypatch.setattr(sharding, "LANE_GROUPS_PER_SHARD", 100)
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(6000)]
@@ -41,6 +44,17 @@ def test_only_a_group_larger_than_a_shard_is_split_and_bytes_stay_even(spark, sc
     assert sizes.max() / sizes.min() < 1.01
 
 
+def test_written_shards_hold_every_text_in_slot_order(scattered, tmp_path):
+    documents, folder = documents_frame(scattered, odd_documents()), tmp_path / "shards"
+    write_shards(documents, assign_shards(documents, shards=3), str(folder))
+    written = []
+    for shard in folder.glob("shard=*"):
+        rows = pq.read_table(sorted(shard.glob("*.parquet")))
+        assert rows["slot"].to_pylist() == list(range(len(rows)))
+        written += rows_of(rows, "doc_id", "text")
+    assert in_order(written) == in_order((doc_id, text or "") for doc_id, text in odd_documents())
+
+
 def test_a_group_goes_where_its_own_kind_of_room_is():
     capacity = np.array([[1.0, 3, 1], [1, 1, 3], [0.5, 99, 99]])
     assert place_by_dot_product(np.array([[1.0, 1, 3], [1, 3, 1]]), capacity).tolist() == [1, 0]

@@ -19,7 +19,8 @@ from martwright.llm.token_files import Block, CorruptBlockError, read_token_file
 from martwright.llm.tokens import TextEncoder, tokenizer_definition
 from tests.llm.corpora import documents_frame, in_order, odd_documents
 
-PIECES = [*" \n\t\r.,!'<aZ1é日😀\x00\x1c\x85\xa0\u2003\u3000", " ", "\n", "'s", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r.,!'<aZ1é日😀\x00\x1c\x85\xa0\u2003\u3000"]
+PIECES += [" ", "\n", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join))
 
 
@@ -58,7 +59,8 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 @pytest.mark.parametrize("vocabulary", [1, 2, 300, 1 << range_coder.ID_BITS])
 def test_the_coder_round_trips_any_ids(count, vocabulary):
     rng = np.random.default_rng(count)
-    for ids in (rng.integers(vocabulary, size=count), vocabulary - 1 - rng.zipf(1.5, count) % vocabulary):
+    skewed = vocabulary - 1 - rng.zipf(1.5, count) % vocabulary
+    for ids in (rng.integers(vocabulary, size=count), skewed):
         assert (decompress(compress(ids, vocabulary), count, vocabulary) == ids).all()
 
 
