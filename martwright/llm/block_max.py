@@ -19,11 +19,13 @@ import pyarrow as pa
 from martwright.llm.arrays import offsets_of, packed, ranges
 
 SCORE_UNITS = 1 << 22
-BLOCK_DOCUMENTS = 8
+BLOCK_DOCUMENTS = 4
 # A list is long if it holds more than this share of the shard. It is then addressed by document.
-LONG_SHARE = 1 / 6
+LONG_SHARE = 1 / 10
 
 _FIRST_EVALUATIONS = 32
+# Maxima are rounded up to multiples of this, which fits any impact into 16 bits.
+_BOUND_UNITS = SCORE_UNITS // 32
 
 
 class ShardIndex:
@@ -32,8 +34,10 @@ class ShardIndex:
     def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, impacts: np.ndarray):
         offsets = offsets_of(lengths)
         # Reading lists is bound by memory, so they are held in the narrowest types.
-        columns = (documents.astype(np.min_scalar_type(size)), impacts.astype(np.int32))
-        self._lists = [(packed(column, offsets), column.dtype) for column in columns]
+        self._posting = np.dtype([("document", np.min_scalar_type(size)), ("impact", np.int32)])
+        postings = np.empty(len(documents), self._posting)
+        postings["document"], postings["impact"] = documents, impacts
+        self._lists = packed(postings, offsets)
         self._size = size
 
         long = np.flatnonzero(lengths > LONG_SHARE * size)
@@ -45,21 +49,26 @@ class ShardIndex:
         numbers = np.repeat(np.arange(len(long)), lengths[long])
         self._long_impacts[documents[held], numbers] = impacts[held]
         by_block = self._long_impacts.reshape(blocks, BLOCK_DOCUMENTS, len(long))
-        self._block_max = np.ascontiguousarray(by_block.max(axis=1).T, np.float64)
-        self._list_max = self._block_max.max(axis=1)
+        coarse = -(-by_block.max(axis=1) // _BOUND_UNITS)
+        self._block_max = np.ascontiguousarray(coarse.T, np.uint16)
+        self._list_max = self._block_max.max(axis=1).astype(np.int64)
         self.evaluated = 0
 
     def search(self, terms: np.ndarray, k: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores: the best `k` that reach `threshold`, and any tied with the last."""
-        numbers = self._long_number[terms]
+        numbers = self._long_number.take(terms)
         long = numbers[numbers >= 0]
         partial = self._advance(terms[numbers < 0])
 
-        pivots = np.flatnonzero(partial >= threshold - self._list_max[long].sum())
-        if not len(pivots):
-            return pivots, pivots
-        block_bounds = self._block_max.take(long, axis=0).sum(axis=0)
-        bounds = partial.take(pivots) + block_bounds.take(pivots // BLOCK_DOCUMENTS)
+        most = int(self._list_max.take(long).sum())
+        is_pivot = partial >= threshold - most * _BOUND_UNITS
+        if not is_pivot.any():
+            return np.zeros((2, 0), np.int64)
+        wide_enough = np.promote_types(np.uint16, np.min_scalar_type(most))
+        in_block = self._block_max.take(long, axis=0).sum(axis=0, dtype=wide_enough)
+        bounds = partial + (in_block * float(_BOUND_UNITS)).repeat(BLOCK_DOCUMENTS)[: self._size]
+        (pivots,) = (is_pivot & (bounds >= threshold)).nonzero()
+        bounds = bounds.take(pivots)
 
         documents, scores = pivots[:0], partial[:0]
         batch = max(_FIRST_EVALUATIONS, k)
@@ -79,9 +88,5 @@ class ShardIndex:
 
     def _advance(self, terms: np.ndarray) -> np.ndarray:
         """Each document's score from these lists alone."""
-        terms = pa.array(terms)
-        documents, impacts = (
-            np.frombuffer(lists.take(terms).buffers()[2] or b"", dtype)
-            for lists, dtype in self._lists
-        )
-        return np.bincount(documents, impacts, self._size)
+        postings = np.frombuffer(self._lists.take(terms).buffers()[2] or b"", self._posting)
+        return np.bincount(postings["document"], postings["impact"], self._size)
