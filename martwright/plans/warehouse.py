@@ -195,6 +195,10 @@ class Warehouse(Layer):
         super().add_version(table, version)
         is_exposed = table in _STAR_LAYOUTS and self._files.exists(f"{self.root}/_catalog")
         if is_exposed and self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
+            # A stopped load may have left a dimension's name behind, and its rerun has nothing to
+            # publish there. The new fact must not meet such a dimension.
+            parents = {key.parent.name for key in _STAR_LAYOUTS[table].foreign_keys}
+            run_all(self.spark, (partial(self._point, "ALTER", parent) for parent in parents))
             self._point("ALTER", table)
 
     def _point(self, command: str, table: str) -> None:
