@@ -6,6 +6,7 @@ same place, so no shared span of that length can be missed. A document's fingerp
 the benchmark's, and each hit is extended to the whole passage, whose words must then be equal.
 """
 
+import string
 from collections.abc import Callable
 from functools import reduce
 
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.lookups import Lookup
-from martwright.llm.text import lower_ascii, row_key, text_or_empty
+from martwright.llm.text import row_key, text_or_empty
 from martwright.sources.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 PASSAGE_WORDS = 10
 # The sieve is a Bloom filter of at most this many 64-bit rows, whatever the benchmark's size.
 SIEVE_ROWS = 1 << 20
@@ -160,7 +161,9 @@ def _sifted_fingerprints(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(WORD), 0)
+    """One pass lower-cases and blanks out separators, so that the split needs no pattern."""
+    old, new = string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS)
+    return F.array_remove(F.split(F.translate(text_or_empty(), old, new), " "), "")
 
 
 def _winnow(words: Column, window: int) -> Column:

@@ -5,8 +5,8 @@ import re
 
 import pytest
 
-from martwright.llm.decontamination import WORD, drop_contaminated, find_contamination
-from tests.llm.corpora import documents_frame, in_order, odd_documents, prose, with_clashing
+from martwright.llm.decontamination import drop_contaminated, find_contamination
+from tests.llm.corpora import WORD, documents_frame, in_order, odd_documents, prose, with_clashing
 from tests.support import frame, rows_of
 
 ITEMS = "item_id long, text string"

@@ -10,8 +10,7 @@ import pytest
 
 from martwright.llm import search
 from martwright.llm.block_max import ShardIndex
-from martwright.llm.decontamination import WORD
-from tests.llm.corpora import documents_frame, odd_documents, prose, with_clashing
+from tests.llm.corpora import WORD, documents_frame, odd_documents, prose, with_clashing
 from tests.support import frame, rows_of
 
 QUERIES = "query_id long, text string"
