@@ -38,7 +38,7 @@ _VISIBLE_ASCII = bytes(range(0x21, 0x7F)).replace(b"<", b"")
 # In UTF-8, every white-space character beyond ASCII starts with C2, E1, E2 or E3.
 _STARTS_VISIBLE = _byte_set(_VISIBLE_ASCII + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 _LETTER = _byte_set(string.ascii_letters.encode())
-_STOP = _byte_set(b".,;:!?\n")
+_STOP = _byte_set(b'\n!"#$%&()*+,-./:;=?')
 
 
 def tokenizer_definition(path: str | None = None) -> str:
