@@ -4,13 +4,16 @@ The block is cut into lanes of consecutive ids. Each lane has its own range code
 one model, and they advance in step, so every numpy operation codes thousands of ids.
 
 The model starts empty and is never stored: both sides relearn it from the ids coded so far each
-time their number has quadrupled. It mixes the predictions of orders 2, 1 and 0 by interpolated
-absolute discounting, so a context that has been followed by many different ids leans more on the
-orders below it. An id that its context has seen is coded with its mixed probability. The rest of
-the range is an escape to the next lower order, which gives any other id at least its mixed share.
+time their number has doubled, up to a sixteenth of the block, and once more at a quarter. It mixes
+the predictions of orders 2, 1 and 0 by interpolated absolute discounting, so a context that has
+been followed by many different ids leans more on the orders below it. An id that its context has
+seen is coded with its mixed probability. The rest of the range is an escape to the next lower
+order, which gives any other id at least its mixed share.
+
 All arithmetic is on whole numbers, so every machine decodes alike.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -20,7 +23,7 @@ import numpy as np
 from martwright.llm.arrays import offsets_of, tally
 
 ID_BITS = 20
-LANE_IDS = 280
+LANE_IDS = 400
 # The model learns from this many latest ids, which keeps every total within one coder word.
 MEMORY_IDS = 1 << 21
 
@@ -66,7 +69,7 @@ def _empty_grid(count: int) -> np.ndarray:
 def _stretches(grid: np.ndarray, vocabulary: int) -> Iterator[tuple["_Model", np.ndarray]]:
     """Stretches of rows, each after its two rows of context, with the model learnt before it."""
     steps, lanes = grid[2:].shape
-    for start, stop in pairwise(sorted({steps >> shift for shift in range(0, 32, 2)})):
+    for start, stop in pairwise(sorted({steps >> shift for shift in (0, 2, *range(4, 32))})):
         earliest = max(start - MEMORY_IDS // lanes, 0)
         yield _Model(grid[earliest : start + 2], vocabulary), grid[start : stop + 2]
 
@@ -100,22 +103,24 @@ class _Encoder:
         self._low[lanes], self._range[lanes] = low, width
 
     def finish(self) -> bytes:
-        """The number of words in each lane, then the words, with their carries passed on."""
+        """The lanes' numbers of words, deflated, then the words with their carries passed on."""
         self._words[self._next_word] = (self._low + _WORD - 1) >> _WORD_BITS
         lengths = self._next_word // len(self._low) + 1
         words = self._words.reshape(-1, len(lengths))[: lengths.max()]
         for place in range(len(words) - 1, 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
         stream = words[np.arange(len(words))[:, None] < lengths]
-        return lengths.astype("<u2").tobytes() + stream.view("u1").reshape(-1, 4).T[:3].tobytes()
+        planes = stream.view("u1").reshape(-1, 4).T[:3]
+        return zlib.compress(lengths.astype("<u2")) + planes.tobytes()
 
 
 class _Decoder:
     """The other end of `_Encoder`: `peek` finds a symbol's place and `drop` consumes it."""
 
     def __init__(self, lanes: int, payload: bytes):
-        lengths = np.frombuffer(payload, "<u2", lanes)
-        planes = np.frombuffer(payload, "u1", offset=2 * lanes).reshape(3, -1).astype(np.int32)
+        inflater = zlib.decompressobj()
+        lengths = np.frombuffer(inflater.decompress(payload), "<u2", lanes)
+        planes = np.frombuffer(inflater.unused_data, "u1").reshape(3, -1).astype(np.int32)
         words = np.zeros((lengths.max() + 1, lanes), np.int32)
         filled = np.arange(len(words))[:, None] < lengths
         words[filled] = planes[0] | planes[1] << 8 | planes[2] << 16
