@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +71,9 @@ def pack_documents(
     encoder = worker_encoder(documents.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(capacity, min_gap)
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
+        packer, sequence_ids = Packer(capacity, min_gap), None
         for rows in text_slices(batches):
+            sequence_ids = sequence_ids or count(rows["partition"][0].as_py() << 32)
             ids, offsets = encoder().encode(rows["text"], end_id)
             each = np.split(ids, offsets[1:-1])
             for doc_id, own in zip(rows["doc_id"].to_pylist(), each, strict=True):
@@ -84,7 +83,8 @@ def pack_documents(
         yield from _piece_rows(packer.take_closed(), sequence_ids)
 
     schema = ", ".join([*(f"{name} long" for name in PIECE_NUMBERS), "ids array<int>"])
-    return id_and_text(documents).mapInArrow(pack, schema)
+    texts = id_and_text(documents).withColumn("partition", F.spark_partition_id())
+    return texts.mapInArrow(pack, schema)
 
 
 def to_sequences(pieces: DataFrame) -> DataFrame:
@@ -165,8 +165,8 @@ class Packer:
 
 def _piece_rows(windows: list[Window], sequence_ids: Iterator[int]) -> Iterator[pa.RecordBatch]:
     rows, ids = [], []
-    for window, sequence_id in zip(windows, sequence_ids):
-        offset = 0
+    for window in windows:
+        sequence_id, offset = next(sequence_ids), 0
         for piece in window.pieces:
             content = (piece.doc_id, piece.start, len(piece.ids), ids_crc32(piece.ids))
             rows.append((*content, piece.doc_tokens, sequence_id, offset))

@@ -39,6 +39,11 @@ def test_every_id_lies_in_exactly_one_piece(spark, token_ids, capacity, min_gap)
     assert max(filled.values()) == capacity
 
 
+def test_sequence_ids_stay_apart_when_partitions_share_a_task(spark):
+    pieces = pack_documents(documents_frame(spark, odd_documents())).coalesce(1).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+
+
 def test_a_sequence_is_its_pieces_in_order(spark, token_ids):
     texts = {1: "one", 2: "two words", 3: "and three more"}
     pieces = pack_documents(documents_frame(spark, list(texts.items())).coalesce(1))
