@@ -26,6 +26,9 @@ _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum()
 AT_WHITE_SPACE = bytes.maketrans(_UPPER, _LOWER)
 AT_PUNCTUATION = bytes.maketrans(_UPPER + _NOT_ALPHANUMERIC, _LOWER + b" " * len(_NOT_ALPHANUMERIC))
 
+# A longer text's n-grams are counted piece by piece, so memory follows the distinct ones.
+PIECE_CHARACTERS = 1 << 19
+
 
 class Words(NamedTuple):
     """The words of some texts: `codes` is a ragged array of places in `spellings` and `hashes`."""
@@ -96,12 +99,23 @@ def character_ngrams(text: str | None, sizes: range, bits: int) -> tuple[np.ndar
     The text is lower-cased, and its words are set between single spaces. Null counts as empty.
     """
     spaced = " ".join(["", *(text or "").lower().split(), ""])
-    characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
+    ngrams, counts = _ngrams_from(spaced, 0, sizes, bits)
+    for start in range(PIECE_CHARACTERS, len(spaced), PIECE_CHARACTERS):
+        more, more_counts = _ngrams_from(spaced, start, sizes, bits)
+        ngrams, places = np.unique(np.concatenate([ngrams, more]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts])).astype(np.int64)
+    return ngrams, counts
+
+
+def _ngrams_from(text: str, start: int, sizes: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tally of the n-grams that begin in one piece of a text."""
+    piece = text[start : start + PIECE_CHARACTERS + sizes.stop]
+    characters = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
     hashes, found = np.zeros(len(characters) + 1, np.uint32), []
     for size in range(1, sizes.stop):
         hashes = ((hashes ^ (hashes >> 15))[:-1] + characters[size - 1 :]) * 0x9E3779B1
         if size in sizes:
-            found.append(hashes >> (32 - bits))
+            found.append(hashes[:PIECE_CHARACTERS] >> (32 - bits))
     return tally(np.concatenate(found))
 
 

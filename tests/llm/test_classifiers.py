@@ -1,11 +1,13 @@
 """Language and toxicity models on planted patterns. Languages and insults are made up here."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import words
 from martwright.llm.language_id import Contest, fit_language_identifier
 from martwright.llm.svm import solve
 from martwright.llm.toxicity import fit_toxicity
@@ -23,8 +25,8 @@ SYLLABLES = {
 }
 
 
-def speech(rng: random.Random, lang: str, words: int = 40) -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang].split(), k=2)) for _ in range(words))
+def speech(rng: random.Random, lang: str, length: int = 40) -> str:
+    return " ".join("".join(rng.choices(SYLLABLES[lang].split(), k=2)) for _ in range(length))
 
 
 def applied(spark, column, texts) -> list:
@@ -81,6 +83,15 @@ def test_no_label_or_only_one_kind(spark, labels, toxic):
     assert rows_of(documents.select(model.score(F.col("text")) >= 0.5)) == [(toxic,)]
 
 
+@pytest.mark.parametrize("piece", [7, words.PIECE_CHARACTERS])
+def test_every_character_ngram_is_counted_once(monkeypatch, piece):
+    monkeypatch.setattr(words, "PIECE_CHARACTERS", piece)
+    text = f" {speech(random.Random(3), 'sv')} 😀 "
+    expected = Counter(text[at : at + n] for n in (2, 3, 4) for at in range(len(text) - n + 1))
+    _, counts = words.character_ngrams(text.upper().replace(" ", "\n\t"), range(2, 5), 32)
+    assert sorted(counts) == sorted(expected.values())
+
+
 def test_the_solver_reaches_the_optimum_of_the_primal_problem(monkeypatch):
     monkeypatch.setattr("martwright.llm.svm.TOLERANCE", 1e-9)
     rng, cost = np.random.default_rng(1), 0.05
