@@ -171,7 +171,7 @@ def _mean_change(
         sums, totals = defaultdict(float), defaultdict(int)
         for batch in batches:
             for part, tokens, change in zip(*batch.columns, strict=True):
-                change = np.frombuffer(change.as_buffer(), np.float16).astype(np.float32)
+                change = np.frombuffer(change.as_buffer(), np.float16).astype(np.float64)
                 sums[part.as_py()] += tokens.as_py() * change
                 totals[part.as_py()] += tokens.as_py()
         for part, total in totals.items():
