@@ -19,10 +19,22 @@ SLICE_BYTES = 4 << 20
 def text_slices(batches: Iterable[Rows], limit: int = SLICE_BYTES) -> Iterator[Rows]:
     """The same rows in slices of about `limit` bytes of `text`, which bounds working memory."""
     for batch in batches:
+        release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         cuts = run_starts(offsets_of(sizes)[:-1] // limit)
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its tasks, and Arrow and numpy each keep what they have freed for themselves,
+    so without this a worker grows to the sum of both their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import Rows, packed, run_starts, text_slices, unpacked, utf8_bytes
+from martwright.llm.arrays import (
+    Rows,
+    packed,
+    release_memory,
+    run_starts,
+    text_slices,
+    unpacked,
+    utf8_bytes,
+)
 
 BLOCK_BYTES = 6 << 20
 
@@ -58,6 +66,7 @@ def map_with_totals(
     owners = blocks.count
 
     def ask(rows: pa.Table) -> pa.Table:
+        release_memory()
         return _requests(*counter(rows), owners, rows["block"][0].as_py(), key_type)
 
     def answer(requests: pa.Table) -> pa.Table:
@@ -66,6 +75,7 @@ def map_with_totals(
         return requests.select(["owner", "block"]).append_column("totals", answers)
 
     def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        release_memory()
         return finish(rows, unpacked(replies.sort_by("owner")["totals"], np.int64))
 
     # Both passes read the same shuffle of the texts.
