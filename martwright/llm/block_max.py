@@ -14,9 +14,8 @@ Impacts are whole multiples of 1 / `SCORE_UNITS`, so sums and ties are exact in
 """
 
 import numpy as np
-import pyarrow as pa
 
-from martwright.llm.arrays import offsets_of, packed, ranges
+from martwright.llm.arrays import offsets_of, ranges
 
 SCORE_UNITS = 1 << 22
 BLOCK_DOCUMENTS = 4
@@ -24,8 +23,8 @@ BLOCK_DOCUMENTS = 4
 LONG_SHARE = 1 / 10
 
 _FIRST_EVALUATIONS = 32
-# Maxima are rounded up to multiples of this, which fits any impact into 16 bits.
-_BOUND_UNITS = SCORE_UNITS // 32
+# Maxima are rounded up to one of this many levels, so that they mostly add up within 16 bits.
+_BOUND_LEVELS = 255
 
 
 class ShardIndex:
@@ -37,7 +36,8 @@ class ShardIndex:
         self._posting = np.dtype([("document", np.min_scalar_type(size)), ("impact", np.int32)])
         postings = np.empty(len(documents), self._posting)
         postings["document"], postings["impact"] = documents, impacts
-        self._lists = packed(postings, offsets)
+        self._lists = memoryview(postings.view(np.uint8))
+        self._extents = np.column_stack([offsets[:-1], offsets[1:]]) * postings.itemsize
         self._size = size
 
         long = np.flatnonzero(lengths > LONG_SHARE * size)
@@ -49,7 +49,8 @@ class ShardIndex:
         numbers = np.repeat(np.arange(len(long)), lengths[long])
         self._long_impacts[documents[held], numbers] = impacts[held]
         by_block = self._long_impacts.reshape(blocks, BLOCK_DOCUMENTS, len(long))
-        coarse = -(-by_block.max(axis=1) // _BOUND_UNITS)
+        self._level = int(by_block.max(initial=0)) // _BOUND_LEVELS + 1
+        coarse = -(-by_block.max(axis=1) // self._level)
         self._block_max = np.ascontiguousarray(coarse.T, np.uint16)
         self._list_max = self._block_max.max(axis=1).astype(np.int64)
         self.evaluated = 0
@@ -61,32 +62,37 @@ class ShardIndex:
         partial = self._advance(terms[numbers < 0])
 
         most = int(self._list_max.take(long).sum())
-        is_pivot = partial >= threshold - most * _BOUND_UNITS
+        is_pivot = partial >= threshold - most * self._level
         if not is_pivot.any():
             return np.zeros((2, 0), np.int64)
         wide_enough = np.promote_types(np.uint16, np.min_scalar_type(most))
         in_block = self._block_max.take(long, axis=0).sum(axis=0, dtype=wide_enough)
-        bounds = partial + (in_block * float(_BOUND_UNITS)).repeat(BLOCK_DOCUMENTS)[: self._size]
+        bounds = partial + (in_block * float(self._level)).repeat(BLOCK_DOCUMENTS)[: self._size]
         (pivots,) = (is_pivot & (bounds >= threshold)).nonzero()
-        bounds = bounds.take(pivots)
 
         documents, scores = pivots[:0], partial[:0]
         batch = max(_FIRST_EVALUATIONS, k)
-        while len(alive := np.flatnonzero(bounds >= threshold)):
-            pivots, bounds = pivots[alive], bounds[alive]
-            best = np.argpartition(-bounds, min(batch, len(bounds)) - 1)[:batch]
-            bounds[best] = -1
-            chosen = pivots[best]
-            exact = partial[chosen] + self._long_impacts[chosen].take(long, axis=1).sum(axis=1)
-            documents, scores = np.concatenate([documents, chosen]), np.concatenate([scores, exact])
+        while len(pivots):
+            if len(pivots) > batch:
+                pivots = pivots.take(bounds.take(pivots).argpartition(-batch))
+            pivots, chosen = pivots[:-batch], pivots[-batch:]
+            documents = np.concatenate([documents, chosen])
+            scores = np.concatenate([scores, partial.take(chosen) + self._skip_to(chosen, long)])
             if len(scores) >= k:
-                threshold = max(threshold, np.partition(scores, -k)[-k])
+                threshold = max(threshold, np.sort(scores)[-k])
+            pivots = pivots[bounds.take(pivots) >= threshold]
             batch *= 8
         self.evaluated += len(scores)
         reached = scores >= threshold
         return documents[reached], scores[reached].astype(np.int64)
 
+    def _skip_to(self, documents: np.ndarray, long: np.ndarray) -> np.ndarray:
+        """Each of these documents' score from the long lists."""
+        return self._long_impacts.take(documents, axis=0).take(long, axis=1).sum(axis=1)
+
     def _advance(self, terms: np.ndarray) -> np.ndarray:
         """Each document's score from these lists alone."""
-        postings = np.frombuffer(self._lists.take(terms).buffers()[2] or b"", self._posting)
+        lists, (starts, stops) = self._lists, self._extents.take(terms, axis=0).T.tolist()
+        read = b"".join([lists[start:stop] for start, stop in zip(starts, stops, strict=True)])
+        postings = np.frombuffer(read, self._posting)
         return np.bincount(postings["document"], postings["impact"], self._size)

@@ -17,7 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import Rows, offsets_of, packed, text_slices, unpacked, utf8_bytes
+from martwright.llm.arrays import (
+    Rows,
+    offsets_of,
+    packed,
+    release_memory,
+    text_slices,
+    unpacked,
+    utf8_bytes,
+)
 from martwright.llm.block_max import SCORE_UNITS, ShardIndex
 from martwright.llm.corpus_counts import Blocks, map_with_totals
 from martwright.llm.text import id_and_text
@@ -29,6 +37,7 @@ SHARD_BYTES = 32 << 20
 # Queries go to the executors in blocks of about this many terms, at 4 to 12 bytes each.
 QUERY_BLOCK_TERMS = 3 << 20
 
+_SLICE_BYTES = 2 << 20
 # A stored shard is one row of packed arrays: per document, per term and per posting.
 _ARRAYS = {
     "document_lengths": np.int32,
@@ -111,7 +120,7 @@ def search_index(
 
 
 def _term_bags(rows: Rows) -> Bags:
-    slices = [part["text"] for part in text_slices([rows])]
+    slices = [part["text"] for part in text_slices([rows], _SLICE_BYTES)]
     parts = [word_bags(split_words(pc.utf8_lower(texts), AT_PUNCTUATION)) for texts in slices]
     return merged_bags(parts, [len(texts) for texts in slices])
 
@@ -201,14 +210,16 @@ def _search_shards(
         index, doc_ids = scoring.shard_index(arrays), shard["doc_ids"].flatten()
         id_order = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
         places = pc.index_in(terms, pa.array(arrays["terms"])).fill_null(-1).to_numpy()
-        found = [np.zeros((3, 0), np.int64)]
-        for query, (start, stop) in enumerate(pairwise(offsets.tolist())):
-            wanted = places[codes[start:stop]]
-            documents, scores = index.search(wanted[wanted >= 0], k, thresholds[query])
-            if len(documents):
+        found = [np.zeros((2, 0), np.int64)]
+        for (start, stop), threshold in zip(pairwise(offsets.tolist()), thresholds.tolist()):
+            wanted = places.take(codes[start:stop])
+            documents, scores = index.search(wanted[wanted >= 0], k, threshold)
+            if len(documents) > k:
                 top = np.lexsort((id_order[documents], -scores))[:k]
-                found.append(np.stack([np.full(len(top), query), documents[top], scores[top]]))
-        query, documents, units = np.concatenate(found, axis=1)
+                documents, scores = documents[top], scores[top]
+            found.append((documents, scores))
+        documents, units = map(np.concatenate, zip(*found, strict=True))
+        query = np.repeat(np.arange(len(thresholds)), [len(hits) for hits, _ in found[1:]])
         return pa.table(
             {
                 "query": query.astype(np.int32),
@@ -221,6 +232,7 @@ def _search_shards(
     def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
+                release_memory()
                 yield from search(batch.slice(row, 1)).to_batches()
 
     return shards.mapInArrow(search_each, _HITS)
