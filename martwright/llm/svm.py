@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import offsets_of, packed, unpacked, utf8_bytes
+from martwright.llm.arrays import offsets_of, packed, release_memory, unpacked, utf8_bytes
 
 # From a text to the numbers of its features, none twice, and their values.
 Featurizer = Callable[[str | None], tuple[np.ndarray, np.ndarray]]
@@ -26,6 +26,7 @@ def sparse_vector(text: Column, featurize: Featurizer) -> Column:
 
     @F.arrow_udf("features binary, values binary")
     def vectors(texts: pa.Array) -> pa.Array:
+        release_memory()
         features, values = zip(*(featurize(text.as_py()) for text in texts), strict=True)
         offsets = offsets_of([len(row) for row in features])
         columns = {
@@ -45,6 +46,7 @@ def fit_machines(examples: DataFrame, problems: int, dimensions: int, cost: floa
     """
 
     def fit(problem: pa.Table) -> pa.Table:
+        release_memory()
         data, offsets = utf8_bytes(problem["features"])
         features, values = data.view(np.int32), unpacked(problem["values"], np.float32)
         cuts = offsets[1:-1] // 4
@@ -56,7 +58,8 @@ def fit_machines(examples: DataFrame, problems: int, dimensions: int, cost: floa
 
     flat = examples.select(F.col("problem").cast("int"), "draw", "positive", "vector.*")
     weights = np.zeros((dimensions + 1, problems), np.float32)
-    for row in flat.groupBy("problem").applyInArrow(fit, "problem int, weights binary").collect():
+    apart = flat.repartitionById(max(problems, 1), "problem").groupBy("problem")
+    for row in apart.applyInArrow(fit, "problem int, weights binary").collect():
         weights[:, row.problem] = np.frombuffer(row.weights)
     return weights
 
@@ -86,6 +89,7 @@ def solve(
 
 def margins(texts: pa.Array, featurize: Featurizer, weights: np.ndarray) -> np.ndarray:
     """By text and problem, the signed output of the machines."""
+    release_memory()
     found = np.empty((len(texts), weights.shape[1]))
     for row, text in enumerate(texts):
         features, values = featurize(text.as_py())

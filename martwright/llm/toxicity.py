@@ -23,12 +23,15 @@ from martwright.sources.scratch import materialize, materialize_measured, scratc
 NGRAM_SIZES = range(4, 9)
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 4096
+# A larger sample is split over several tasks, whose weights are averaged.
+EXAMPLES_PER_TASK = 4000
 # The log-likelihood ratio from which an n-gram is taken to depend on the label. Without such a
-# bar, a long text collects chance features until it looks toxic.
-MIN_EVIDENCE = 9.0
-COST = 10.0
+# bar, a long text collects chance features until it looks toxic. With very few examples the bar
+# sinks to a share of the best n-gram's evidence.
+MIN_EVIDENCE, SHARE_OF_BEST = 9.0, 0.7
+COST = 20.0
 # Lengths in characters between which a longer text needs more of the same n-grams to score alike.
-SHORT_TEXT, LONG_TEXT = 1000, 10_000
+SHORT_TEXT, LONG_TEXT = 1000, 4000
 
 # N-grams are 32-bit hashes. They are first counted in buckets, by this many of their high bits.
 _BUCKET_BITS = 22
@@ -69,14 +72,18 @@ def fit_toxicity(
     """
     with scratch_step(documents.sparkSession):
         examples, found = materialize_measured(
-            _examples(documents, labels, max_examples), toxic=F.count_if("positive")
+            _examples(documents, labels, max_examples),
+            toxic=F.count_if("positive"),
+            texts=F.count("*"),
         )
         if not found["toxic"]:
             return ToxicityModel(np.zeros(0, int), np.zeros(0), np.full((1, 1), -1.0))
         ngrams, ratios = _telling_ngrams(examples, max_features)
         vector = sparse_vector(F.col("text"), _featurizer(ngrams, ratios))
-        problem = examples.withColumns({"problem": F.lit(0), "vector": vector})
-        return ToxicityModel(ngrams, ratios, fit_machines(problem, 1, len(ngrams), COST))
+        tasks = -(-found["texts"] // EXAMPLES_PER_TASK)
+        shares = examples.withColumns({"problem": F.pmod("draw", F.lit(tasks)), "vector": vector})
+        weights = fit_machines(shares, tasks, len(ngrams), COST * tasks)
+        return ToxicityModel(ngrams, ratios, weights.mean(axis=1, keepdims=True))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -105,8 +112,8 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-        for batch in batches:
-            for text, is_toxic in zip(batch["text"], batch["positive"].to_pylist(), strict=True):
+        for rows in text_slices(batches):
+            for text, is_toxic in zip(rows["text"], rows["positive"].to_pylist(), strict=True):
                 counts[int(is_toxic)][_bucket(_ngrams(text.as_py())[0])] += 1
         for part, counted in enumerate(np.split(counts, _BUCKET_PARTS, axis=1)):
             yield pa.record_batch({"part": [part], "counts": [counted.tobytes()]})
@@ -149,13 +156,14 @@ def _most_telling(counts: DataFrame, totals: dict, limit: int) -> tuple[np.ndarr
 
     chosen = (
         counts.withColumn("evidence", surprise("clean") + surprise("toxic"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "ngram")
         .limit(limit)
-        .select("ngram", (log_rate("toxic") - log_rate("clean")).alias("ratio"))
+        .select("ngram", "evidence", (log_rate("toxic") - log_rate("clean")).alias("ratio"))
         .toArrow()
     )
-    return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
+    ngrams, evidence, ratios = (column.to_numpy() for column in chosen.columns)
+    is_telling = evidence >= min(MIN_EVIDENCE, SHARE_OF_BEST * evidence.max(initial=0))
+    return ngrams[is_telling], ratios[is_telling]
 
 
 def _featurizer(ngrams: np.ndarray, ratios: np.ndarray) -> Featurizer:
