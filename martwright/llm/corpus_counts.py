@@ -24,6 +24,7 @@ from martwright.llm.arrays import (
     unpacked,
     utf8_bytes,
 )
+from martwright.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
 
@@ -78,10 +79,11 @@ def map_with_totals(
         release_memory()
         return finish(rows, unpacked(replies.sort_by("owner")["totals"], np.int64))
 
-    # Both passes read the same shuffle of the texts.
-    dealt = blocks.rows.repartition(owners, "block")
+    # Both passes read the same shuffle of the texts, and a task takes its blocks one at a time.
+    tasks = min(shuffle_partitions(blocks.rows.sparkSession), 2 * blocks.count)
+    dealt = blocks.rows.repartition(tasks, "block")
     requests = dealt.groupBy("block").applyInArrow(ask, _REQUESTS)
-    replies = requests.groupBy("owner").applyInArrow(answer, _REPLIES).repartition(owners, "block")
+    replies = requests.groupBy("owner").applyInArrow(answer, _REPLIES).repartition(tasks, "block")
     return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 

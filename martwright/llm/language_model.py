@@ -28,7 +28,7 @@ OWN_SLOTS = 767
 EXCHANGES = 4
 LEARNING_RATE = 0.15
 
-_WEIGHT_PARTS = 64
+_WEIGHT_PARTS = 512
 _SUMS = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double,"
     " vocabulary_share double, score double"
