@@ -1,7 +1,8 @@
 """Preparing text for language-model training: filtering, deduplication, scoring and packing.
 
 Nothing else in the library depends on this package. Its operators read the columns `doc_id` and
-`text` and ignore all others, so no column of the caller's can clash with one of theirs.
+`text` and ignore all others, so no column of the caller's can clash with one of theirs. Bytes of
+a text that are not UTF-8 are read as the replacement character.
 """
 
 import sys

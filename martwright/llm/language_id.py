@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import literal
 from martwright.llm.lookups import Lookup
 from martwright.llm.svm import confidence, fit_machines, margins, sparse_vector
+from martwright.llm.text import text_or_empty
 from martwright.llm.words import character_ngrams
 from martwright.operators.ordered import top_per_group
 from martwright.sources.scratch import materialize, scratch_step
@@ -92,7 +93,7 @@ class LanguageIdentifier:
             columns = [pa.array(lang, pa.string()), pa.array(score)]
             return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
-        return languages(text)
+        return languages(text_or_empty(text))
 
     def _predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -149,7 +150,7 @@ def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     few = top_per_group(draws, ["lang", "lane"], ["draw"], _LANE_EXAMPLES)
     drawn = top_per_group(few.select(lang, "draw"), ["lang"], ["draw"], per_language)
     chosen = texts.join(Lookup.of(drawn).hinted(), ["lang", "draw"]).distinct()
-    return chosen.withColumn("vector", sparse_vector(F.col("text"), _featurize)).drop("text")
+    return chosen.withColumn("vector", sparse_vector(text_or_empty(), _featurize)).drop("text")
 
 
 def _contests(languages: list[str], families: Mapping[str, tuple[str, ...]]) -> list[Contest]:

@@ -28,7 +28,7 @@ from martwright.llm.arrays import (
 )
 from martwright.llm.block_max import SCORE_UNITS, ShardIndex
 from martwright.llm.corpus_counts import Blocks, map_with_totals
-from martwright.llm.text import id_and_text
+from martwright.llm.text import id_and_text, text_or_empty
 from martwright.llm.words import AT_PUNCTUATION, Bags, merged_bags, split_words, word_bags
 from martwright.operators.ordered import top_per_group
 from martwright.sources.scratch import materialize, materialize_measured
@@ -162,7 +162,7 @@ def _query_blocks(queries: DataFrame, k: int) -> Iterator[pa.Table]:
             terms = packed(bags.keys[bags.codes], offsets)
             yield rows.drop_columns("text").append_column("terms", terms)
 
-    texts = queries.select(F.col("query_id").cast("long"), "text")
+    texts = queries.select(F.col("query_id").cast("long"), text_or_empty().alias("text"))
     parsed, measured = materialize_measured(
         texts.mapInArrow(parse, "query_id long, terms binary").withColumn("draw", F.rand(0)),
         weight=F.sum(F.octet_length("terms") / 8 + 4 * k),

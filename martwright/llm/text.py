@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnOrName
+
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character as it was."""
@@ -16,9 +18,9 @@ def fold(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
-def text_or_empty() -> Column:
-    """The `text` column with null read as the empty text."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def text_or_empty(text: ColumnOrName = "text") -> Column:
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:

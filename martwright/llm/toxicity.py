@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import text_slices, unpacked
 from martwright.llm.svm import Featurizer, confidence, fit_machines, margins, sparse_vector
-from martwright.llm.text import id_and_text
+from martwright.llm.text import id_and_text, text_or_empty
 from martwright.llm.words import character_ngrams
 from martwright.sources.scratch import materialize, materialize_measured, scratch_step
 
@@ -55,7 +55,7 @@ class ToxicityModel:
             featurize = _featurizer(self.ngrams, self.ratios)
             return pa.array(confidence(margins(texts, featurize, self.weights)[:, 0]))
 
-        return scores(text)
+        return scores(text_or_empty(text))
 
 
 def fit_toxicity(

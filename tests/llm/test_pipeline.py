@@ -54,6 +54,15 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, token_
     assert dict(packed.collect()) == {doc_id: len(token_ids(text)) for doc_id, text, _ in clean}
 
 
+def test_bytes_that_are_not_utf8_pass_every_stage(spark, tmp_path, token_ids):
+    folder = write_corpus(spark, tmp_path, labels=[(1, 0)], benchmark=[(1, "other words")])
+    # Deliberately corrupted: "a", a byte that UTF-8 never uses, and "b".
+    docs = materialize(spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text, 'en' AS lang"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert rows_of(docs, "ids") == [(token_ids("a\N{REPLACEMENT CHARACTER}b"),)]
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None, None)]])
 def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, documents):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=documents)).isEmpty()
