@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.errors import MissingTableError
+from martwright.errors import LoadError, MissingTableError
 from martwright.functions.columns import literal
 from martwright.operators.buckets import matching_rows
 from martwright.operators.sets import stack
@@ -46,13 +46,16 @@ def load_increment(staging: Layer, warehouse: Warehouse, increment: Tables, run:
     """Apply an increment to a loaded warehouse and its staging, as run number `run`.
 
     The item fact ends up as a full reload would leave it, but only the touched purchase years are
-    rewritten, and `fact_reloads` records which. Runs are numbered upwards, and one that is already
-    applied is skipped. Staging is published last, so a run that failed is simply run again.
+    rewritten, and `fact_reloads` records which. Runs are numbered upwards: the last one is skipped
+    if it comes again, and an earlier one refused. Staging is published last, so a run that failed
+    is simply run again.
     """
     batch, changes = Batch("increments", run), _changes(increment)
     if FACT_ORDER_ITEM.name not in warehouse:
         raise MissingTableError(f"{warehouse.root} needs a full load first")
     before = {layout.name: staging[layout.name] for layout in STAGED_TABLES}
+    if run < (last := max(staging.version(name).batch or 0 for name in before)):
+        raise LoadError(f"run {run} cannot follow run {last}")
     if all(staging.version(layout.name).holds(batch) for layout in changes):
         log.warning("run %d has been applied before and is skipped", run)
         return

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import total
 from martwright.functions.geo import register_state_region
+from martwright.operators.constraints import require_none
 from martwright.plans import dimensions
 from martwright.plans.ingest import load_delivery, load_files, load_summary
 from martwright.plans.marts import MART_DATABASE, MARTS, publish_marts, session_mart
@@ -153,6 +154,11 @@ def run_project(
     project = Project(spark, output_root)
     project.ingest(input_dir, manifest, strict)
     if not keep_history:
+        if strict:
+            # The load would refuse these too, but only once the warehouse is empty.
+            buyers = project.staging["order_customers"], project.staging["market_orders"]
+            undated = dimensions.first_seen(*buyers).where("start_date IS NULL")
+            require_none(undated, "customer versions have no start date")
         run_all(spark, (partial(project.warehouse.reset, layout) for layout in STAR_TABLES))
     project.load_warehouse(strict)
     return project.publish_marts(mart_database)

@@ -1,8 +1,9 @@
 """The steps of the warehouse load as jobs of their own.
 
 When a figure in a mart looks wrong, these show what each step makes of the source tables in
-`data_dir`. They touch no stored warehouse. Most run the code that the load runs; `left_join_top1`,
-`delivered_late_flag` and `order_item_join` apply its rules to rows joined by business key.
+`data_dir`. Only `create_layers` can be given a folder to store in. Most run the code that the load
+runs; `left_join_top1`, `delivered_late_flag` and `order_item_join` apply its rules to rows joined
+by business key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,9 @@ _PEOPLE = Layout(
 )
 
 
-def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create all layers and stage the sources; list each table with the rows it then holds."""
-    project = Project(spark)
+    project = Project(spark, out_dir)
     project.create_layers()
     reload_staging(project.staging, Extracts(spark, data_dir, as_found=True))
     layers = {"source": project.source, "staging": project.staging, "warehouse": project.warehouse}

@@ -1,6 +1,7 @@
 """The command line, from CSV files to reports. The delivery is made up for the tests."""
 
 import json
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from martwright.catalog import JOBS
 from martwright.cli import main
+from martwright.plans.marts import publish_marts
 from martwright.plans.project import CHECK_RESULTS, MONTHLY_SUMMARY, Project
 from martwright.schema.star import STAR_TABLES
 from tests.support import rows_of
@@ -102,6 +104,27 @@ def test_a_delivery_that_lacks_a_file_changes_nothing(spark, delivery, root, cap
     assert sorted(Path(root).rglob("*")) == before
 
 
+def test_a_strict_build_that_is_refused_leaves_the_warehouse(spark, delivery, root, tmp_path):
+    files, copy = (shutil.copytree(at, tmp_path / Path(at).name) for at in (delivery[0], root))
+    (files / "market_orders.csv").write_text("header\no1,c1,created,,,,,")
+    (files / "order_items.csv").write_text("header")
+    assert main(["build", str(files), str(copy), *delivery[1:], "--strict"]) == 1
+    assert Project(spark, str(copy)).warehouse["fact_order_item"].count() == 2
+
+
+def test_new_layers_include_the_marts_namespace(spark, tmp_path):
+    Project(spark, str(tmp_path)).create_layers("new_marts")
+    assert spark.catalog.databaseExists("new_marts")
+
+
+def test_merged_sellers_show_in_marts_that_were_published_before(spark, root, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "copy"))
+    publish_marts(Project(spark, copy).warehouse, "shop")
+    (tmp_path / "sellers.csv").write_text("header\ns1,69000,Manaus,AM")
+    assert main(["merge-sellers", str(tmp_path), copy, "--optional", "geolocation"]) == 0
+    assert rows_of(spark.newSession().table("shop.sales_mart"), "seller_state") == [("AM",)] * 2
+
+
 def test_a_table_may_be_declared_optional(spark, delivery, tmp_path):
     assert main(["stage-files", delivery[0], str(tmp_path), "--optional", "order_customers"]) == 0
     assert Project(spark, str(tmp_path)).staging["order_customers"].isEmpty()

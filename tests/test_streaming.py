@@ -20,7 +20,7 @@ from martwright.schema.source import DELIVERED, LAYOUTS, PURCHASED, STAGED_TABLE
 from martwright.session import STATE_SETTINGS
 from martwright.sources.layer import Batch, Draft, Layer
 from martwright.streaming.file_ingest import QUARANTINE, follow_files
-from martwright.streaming.keyed_table import GrowingTable, KeyedTable
+from martwright.streaming.keyed_table import GrowingTable, KeyedTable, compact
 from tests.support import arrow_table, assert_same_table, final_plan, frame, rows_of, run_sql
 
 STREAMED_TABLES = {
@@ -136,6 +136,15 @@ def test_a_small_batch_reads_one_partition_and_neither_shuffles_nor_rewrites_his
     assert table.rows_for(frame(scattered, layout, [(None,)])).count() == 3
 
 
+def test_compaction_of_a_plain_table_keeps_its_rows_and_its_last_batch(spark):
+    layer = Layer(spark)
+    for number in range(3):
+        layer.append("numbers", spark.range(1), Batch("feed", number))
+    compact(layer, "numbers", most_writes=2)
+    version = layer.version("numbers")
+    assert (layer["numbers"].count(), len(version.writes), version.batch) == (3, 1, 2)
+
+
 def arrive(folder: Path, table: str, *rows: dict) -> None:
     """Add one more file to a streamed table."""
     files = folder / f"{table}.parquet"
