@@ -92,7 +92,7 @@ class _Encoder:
         self._words = np.zeros((most_symbols + 1) * lanes, "<u4")
 
     def put(self, lanes: Lanes, interval: np.ndarray, total: np.ndarray) -> None:
-        unit = _of(self._range, lanes) // total
+        unit = _quotient(_of(self._range, lanes), total)
         low = _of(self._low, lanes) + unit * (interval >> _WORD_BITS)
         width = unit * (interval & (_WORD - 1))
         (narrow,) = (width < _WORD).nonzero()
@@ -131,8 +131,8 @@ class _Decoder:
         self._peeked = (self._code, self._range)
 
     def peek(self, lanes: Lanes, total: np.ndarray) -> np.ndarray:
-        self._peeked = code, unit = _of(self._code, lanes), _of(self._range, lanes) // total
-        return code // unit
+        self._peeked = _of(self._code, lanes), _quotient(_of(self._range, lanes), total)
+        return _quotient(*self._peeked)
 
     def drop(self, lanes: Lanes, interval: np.ndarray) -> None:
         code, unit = self._peeked
@@ -145,6 +145,11 @@ class _Decoder:
         self._code[lanes], self._range[lanes] = code, width
 
 
+def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """`dividend // divisor` by way of doubles, which is exact for 48 bits and much faster."""
+    return (dividend.astype(np.float64) / divisor.astype(np.float64)).astype(np.int64)
+
+
 def _of(state: np.ndarray, lanes: Lanes) -> np.ndarray:
     return state if lanes is None else state.take(lanes)
 

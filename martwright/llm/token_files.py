@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import listed, offsets_of, text_slices
+from martwright.llm.arrays import SLICE_BYTES, listed, offsets_of, text_slices
 from martwright.llm.range_coder import compress, decompress
 from martwright.llm.text import id_and_text
 from martwright.llm.tokens import END_ID, TextEncoder, ids_crc32, worker_encoder
@@ -95,7 +95,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([row | {"block": block.to_bytes()}])
             written += len(block.ids)
 
-    ordered = id_and_text(documents).orderBy("doc_id", F.xxhash64("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    ordered = id_and_text(texts.orderBy("doc_id", F.xxhash64("text")))
     ordered.mapInArrow(encode, _BLOCKS).write.parquet(path, compression="none")
 
 
@@ -132,7 +133,7 @@ def _blocks(
 ) -> Iterator[Block]:
     """Close a block with the document that brings it to `block_ids`."""
     doc_ids, lengths, ids = pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.int32)
-    for rows in text_slices(batches):
+    for rows in text_slices(batches, 2 * SLICE_BYTES):
         more_ids, offsets = encoder.encode(rows["text"], end_id)
         doc_ids = pa.concat_arrays([doc_ids, rows["doc_id"]])
         lengths, ids = np.append(lengths, np.diff(offsets)), np.append(ids, more_ids)
