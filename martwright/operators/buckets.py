@@ -11,6 +11,11 @@ KEY_BUCKET = "key_bucket"
 KEY_BUCKETS = 16
 # Keys have declared widths, so this many of them take some tens of megabytes.
 MAX_BROADCAST_KEYS = 250_000
+# A Bloom filter has at most this many 64-bit words. More keys only let more rows pass it.
+FILTER_WORDS = 1 << 19
+# A group of this many rows does not hold up the task that gets it.
+SMALL_GROUP_ROWS = 100_000
+_COUNTERS = 4096
 
 
 def key_bucket(key: Sequence[str]) -> Column:
@@ -18,6 +23,12 @@ def key_bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int").alias(KEY_BUCKET)
 
 
+def has_small_groups(rows: DataFrame, key: Sequence[str]) -> bool:
+    """True only if no key has more than `SMALL_GROUP_ROWS`. Keys share counters, to shuffle few."""
+    counters = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_COUNTERS))).count()
+    return counters.where(F.col("count") > SMALL_GROUP_ROWS).isEmpty()
+
+
 def matching_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `arrived`; a null equals a null.
 
@@ -32,3 +43,24 @@ def matching_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) ->
     keys = keys.select(F.struct(*key).alias("_key"))
     keys = F.broadcast(keys) if found["keys"] <= MAX_BROADCAST_KEYS else keys
     return stored.join(keys, F.struct(*key) == F.col("_key"), "left_semi")
+
+
+def other_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key does not occur in `arrived`; a null equals nothing.
+
+    Rows that a Bloom filter of the arrived keys rules out are not shuffled.
+    """
+    keys = arrived.select(*key)
+    words, passes = _bloom_filter(keys)
+    let_through = stored.join(words, passes, "left_semi").join(keys, list(key), "left_anti")
+    return stored.join(words, passes, "left_anti").unionByName(let_through)
+
+
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A bounded table, and a join condition that all rows with these keys and few others meet."""
+    hashed = f"xxhash64({', '.join(f'string({column})' for column in keys.columns)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
+    places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)

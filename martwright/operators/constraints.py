@@ -85,6 +85,13 @@ def grain_faults(rows: DataFrame, key: Sequence[str], required: Sequence[str] =
     )
 
 
+def may_break_grain(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> bool:
+    """True if the rows have `grain_faults`, and very rarely otherwise: only hashes are shuffled."""
+    is_whole = " AND ".join(f"{name} IS NOT NULL" for name in [*key, *required])
+    hashes = rows.select(F.when(F.expr(is_whole), F.xxhash64(*key)).alias("key_hash"))
+    return not grain_faults(hashes, ["key_hash"]).isEmpty()
+
+
 def require_grain(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> None:
     """Refuse rows that have `grain_faults`."""
     problem = f"the key ({', '.join(key)}) repeats or a required column is null"

@@ -1,6 +1,6 @@
 """Lookups against dimensions and aggregated tables.
 
-Nothing here forces a broadcast, because every dimension but the calendar grows with the data.
+Nothing is broadcast uncounted, because every dimension but the calendar grows with the data.
 Spark broadcasts a side whose size is under its threshold; beyond that it shuffles, and adaptive
 execution splits the partitions of hot keys.
 """
@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 from martwright.schema.layout import Layout
 from martwright.schema.star import UNKNOWN_KEY
 
+# With an id and a few numbers each, this many rows take about a hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Mark a stored table, of which a join takes few columns, for broadcast if it has few rows.
+
+    Spark's threshold looks at this side alone, however large the side that it would spare.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
 
 def required_key(rows: DataFrame, dimension: DataFrame, layout: Layout) -> DataFrame:
     """Add the dimension's surrogate key, found by business key. A row without a member drops."""

@@ -28,8 +28,11 @@ def rank_in_buckets(rows: DataFrame, key: Sequence[str], is_new: Column) -> Data
     bucket = f"int(shiftright(bigint(conv(left(digest, 8), 16, 10)) * {buckets}, 32)) AS bucket"
     in_order = Window.partitionBy("bucket").orderBy("digest", *key)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    digested = rows.withColumn("digest", F.md5(F.concat_ws(_KEY_SEPARATOR, *key)))
-    return digested.selectExpr("*", bucket).select(
+    digest = F.md5(F.concat_ws(_KEY_SEPARATOR, *key))
+    # A digest does not compress, so it is computed again after the shuffle rather than carried.
+    dealt = rows.withColumn("digest", digest).selectExpr("* EXCEPT (digest)", bucket)
+    digested = dealt.repartition("bucket").withColumn("digest", digest)
+    return digested.select(
         *rows.columns,
         "bucket",
         F.count_if(is_new).over(so_far).alias("rank"),

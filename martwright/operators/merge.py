@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.buckets import other_rows
 from martwright.operators.constraints import require_grain
 from martwright.operators.keys import bucket_sizes, dense_key, highest_key, rank_in_buckets
 from martwright.operators.sets import stack
@@ -36,7 +37,7 @@ class Merge:
     def after(self) -> DataFrame:
         """The whole table after the merge."""
         updated = self.sent.where("action = 'updated'").drop("action")
-        untouched = self.before.join(updated, list(self.layout.key), "left_anti")
+        untouched = other_rows(self.before, updated, self.layout.key)
         return stack([untouched, updated, self.inserted]).select(self.layout.columns)
 
     @property

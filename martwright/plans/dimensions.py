@@ -119,15 +119,18 @@ def located(addresses: DataFrame, positions: DataFrame | None = None) -> DataFra
     return with_region.join(positions, "zip_code_prefix", "left")
 
 
-def first_seen(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def first_seen(customers: DataFrame, orders: DataFrame, by_person: bool = False) -> DataFrame:
     """Each address a person ordered from, with its `orders` and earliest purchase date.
 
     These are the versions of the customer dimension. Returning to an address opens no new one.
+    If nobody has very many records, `by_person` gathers each person's in one task, and ordering the
+    versions then needs no further shuffle.
     """
     purchases = orders.groupBy("customer_id").agg(
         F.count("*").alias("orders"), F.to_date(F.min(PURCHASED)).alias("start_date")
     )
-    return combine_versions(customer_addresses(customers).join(purchases, "customer_id"))
+    sightings = customer_addresses(customers).join(purchases, "customer_id")
+    return combine_versions(sightings.repartition(PERSON) if by_person else sightings)
 
 
 def combine_versions(sightings: DataFrame) -> DataFrame:

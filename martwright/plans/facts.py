@@ -10,8 +10,9 @@ from martwright.functions.dates import date_key, days_between
 from martwright.functions.orders import delivery_measures, item_measures
 from martwright.functions.text import clean_text, match_form
 from martwright.operators.buckets import KEY_BUCKET, key_bucket
-from martwright.operators.constraints import grain_faults, require_grain, require_none
-from martwright.operators.joins import optional_key, required_key
+from martwright.operators.constraints import may_break_grain, require_grain, require_none
+from martwright.operators.ids import with_packed_ids, with_plain_ids
+from martwright.operators.joins import broadcast_if_few, optional_key, required_key
 from martwright.plans.dimensions import customer_addresses
 from martwright.plans.orders import payments_per_order, reviews_per_order
 from martwright.schema.layout import TIME, Layout
@@ -23,7 +24,9 @@ from martwright.schema.source import (
     HANDED_OVER,
     ITEMS,
     ORDERS,
+    PAYMENTS,
     PURCHASED,
+    REVIEWS,
 )
 from martwright.schema.star import (
     DIM_CUSTOMER,
@@ -67,25 +70,29 @@ def purchase_year() -> Column:
 def order_item_rows(staging: Tables, dimensions: Tables, keys_above: Column | int = 0) -> DataFrame:
     """One row per item whose order, customer, product and seller exist.
 
-    Everything that belongs to the order is resolved before the items multiply it. Payment amounts
+    The joins by order come last, so that they share one shuffle of each table. Payment amounts
     stay out, since every item would repeat them.
     """
-    orders = with_lookup_keys(staging["market_orders"], staging["order_payments"], dimensions)
-    orders = (
-        orders.join(reviews_per_order(staging["order_reviews"]), "order_id", "left")
-        .withColumns(
-            {
-                "purchase_year": purchase_year(),
-                **{key: date_key(time) for key, time in _DATE_KEYS.items()},
-                **delivery_measures(PURCHASED, ESTIMATED, DELIVERED),
-            }
-        )
-        .join(customer_keys(staging["order_customers"], dimensions), "customer_id")
+    orders, customers, items, payments, reviews = (
+        with_packed_ids(staging[layout.name].select(layout.columns))
+        for layout in (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS)
     )
+    members = {
+        layout.name: with_packed_ids(dimensions[layout.name])
+        for layout in (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_PAYMENT, DIM_ORDER_STATUS)
+    }
+    orders = orders.withColumns(
+        {
+            "purchase_year": purchase_year(),
+            **{key: date_key(time) for key, time in _DATE_KEYS.items()},
+            **delivery_measures(PURCHASED, ESTIMATED, DELIVERED),
+        }
+    ).join(customer_keys(customers, members), "customer_id")
+    sold = with_item_keys(items, members).join(orders, "order_id")
+    sold = sold.join(reviews_per_order(reviews, ["review_score"]), "order_id", "left")
     # Nothing points at the fact, so its key only has to be unique.
     return (
-        with_item_keys(staging["order_items"], dimensions)
-        .join(orders, "order_id")
+        with_plain_ids(with_lookup_keys(sold, payments, members))
         .withColumns(item_measures("order_item_id", "price", "freight_value"))
         .withColumn("fact_key", F.monotonically_increasing_id() + keys_above + 1)
         .select(FACT_ORDER_ITEM.columns)
@@ -102,7 +109,7 @@ def require_sound_items(rows: DataFrame, staging: Tables, dimensions: Tables) ->
     layout = FACT_ORDER_ITEM
 
     def is_suspect(table: Layout, required: Sequence[str] = ()) -> bool:
-        return not grain_faults(staging[table.name], table.key, required).isEmpty()
+        return may_break_grain(staging[table.name], table.key, required)
 
     def require_dates() -> None:
         days = dimensions[DIM_DATE.name].where(F.col("date_key") != UNKNOWN_KEY)
@@ -124,9 +131,8 @@ def require_sound_items(rows: DataFrame, staging: Tables, dimensions: Tables) ->
 
 def with_item_keys(items: DataFrame, dimensions: Tables) -> DataFrame:
     """Add each item's seller and product key; an item without either member drops out."""
-    for layout in (DIM_SELLER, DIM_PRODUCT):
-        items = required_key(items, dimensions[layout.name], layout)
-    return items
+    items = required_key(items, broadcast_if_few(dimensions[DIM_SELLER.name]), DIM_SELLER)
+    return required_key(items, dimensions[DIM_PRODUCT.name], DIM_PRODUCT)
 
 
 def with_lookup_keys(orders: DataFrame, payments: DataFrame, dimensions: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.errors import LoadError, MissingTableError
 from martwright.functions.columns import literal
-from martwright.operators.buckets import matching_rows
+from martwright.operators.buckets import matching_rows, other_rows
 from martwright.operators.sets import stack
 from martwright.plans.dimensions import PERSON, zip_positions
 from martwright.plans.facts import purchase_year
@@ -80,7 +80,7 @@ def with_increment(staging: Tables, increment: Tables) -> Tables:
     for layout, rows in _changes(increment).items():
         kept = staging[layout.name]
         if layout.key:
-            kept = kept.join(rows, list(layout.key), "left_anti")
+            kept = other_rows(kept, rows, layout.key)
         updated[layout.name] = kept.select(layout.columns).union(rows)
     return ChainMap(updated, staging)
 

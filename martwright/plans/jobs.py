@@ -4,6 +4,7 @@ Each reads the source tables in `data_dir`, stores its tables under `out_dir` an
 stored. Without an `out_dir` the tables last as long as the Spark application.
 """
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,7 +205,10 @@ def live_marts(
     readings.append("readings", seen(1))
     warehouse.load_products(tables["product_updates"], tables["category_translation"])
     readings.append("readings", seen(2))
-    warehouse.load(with_increment(tables, tables))
+    later = with_increment(tables, tables)
+    # Most steps of a load read the orders, and each would apply the feed to them again.
+    orders = Layer(spark).replace(ORDERS.name, later[ORDERS.name])
+    warehouse.load(ChainMap({ORDERS.name: orders}, later))
     readings.append("readings", seen(3))
     return readings["readings"]
 

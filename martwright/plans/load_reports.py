@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import total
+from martwright.operators.ids import with_packed_ids
 from martwright.operators.sets import stack_labelled
 from martwright.plans.marts import StarView
 from martwright.schema.layout import Layout
@@ -65,7 +66,8 @@ def restatement(before: Tables, after: Tables) -> DataFrame:
 
 def by_category(mart: DataFrame) -> DataFrame:
     """A mart's items, orders, freight and reviewed items per product category."""
-    return mart.groupBy("product_category").agg(
+    categories = with_packed_ids(mart).groupBy("product_category")
+    return categories.agg(
         F.count("*").alias("items"),
         F.count_distinct("order_id").alias("orders"),
         total("freight_value").alias("freight"),

@@ -1,7 +1,7 @@
 """Flat views over the star schema, among them the sales mart and the delivery mart."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -58,17 +58,22 @@ _FACT_COLUMNS = {
     "is_late": "IF(fact.delivery_delay_days > 0, 1, 0)",
 }
 
+# The keys whose dimensions grow with the data, so that joining one may shuffle the whole fact.
+_GROWING_KEYS = ("customer_key", "product_key", "seller_key")
+
 
 @dataclass(frozen=True)
 class StarView:
     """Columns of the item fact and its dimensions, one row per item.
 
     Spark cannot tell that a join to a dimension never drops a row, so it would run all eight. A
-    view therefore joins only the dimensions its columns come from.
+    view therefore joins only the dimensions its columns come from. A `prunable` one, for readers
+    who take some of its columns, also lets Spark skip the large dimensions that they leave out.
     """
 
     columns: Sequence[str]
     delivered_only: bool = False
+    prunable: bool = False
 
     def read(self, warehouse: Tables) -> DataFrame:
         """The view's rows, from the tables as they are published now."""
@@ -91,7 +96,12 @@ class StarView:
             if key.column == "purchase_date_key":
                 # Always true, but it lets a filter on the calendar skip the fact's other years.
                 condition += f" AND int({role}.date_key DIV 10000) = fact.purchase_year"
-            joins.append(f"JOIN {{{key.parent.name}}} {role} ON {condition}")
+            if self.prunable and key.column in _GROWING_KEYS:
+                # As in `enrich`, the hash gives the join its own shuffle, where hot keys are split.
+                condition += f" AND hash({role}.{key.parent_column}) = hash(fact.{key.column})"
+                joins.append(f"LEFT JOIN ({_one_row_per_key(key)}) {role} ON {condition}")
+            else:
+                joins.append(f"JOIN {{{key.parent.name}}} {role} ON {condition}")
         if unknown := [column for column in self.columns if column not in sources]:
             raise SchemaError(f"the star schema has no {', '.join(unknown)}; read staging instead")
         selected = ", ".join(f"{sources[column]} AS {column}" for column in self.columns)
@@ -160,7 +170,8 @@ def publish_marts(warehouse: Warehouse, database: str = MART_DATABASE) -> None:
     star = warehouse.expose()
     warehouse.create_namespace(database)
     for mart, view in MARTS.items():
-        query = view.sql.format(**{table: f"{star}.{table}" for table in view.tables})
+        names = {table: f"{star}.{table}" for table in view.tables}
+        query = replace(view, prunable=True).sql.format(**names)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart} AS {query}")
 
 
@@ -168,3 +179,9 @@ def session_mart(warehouse: Warehouse, mart: str) -> DataFrame:
     """Name a mart for this session's SQL, over the tables as they are now, and return that view."""
     MARTS[mart].read(warehouse).createOrReplaceTempView(mart)
     return warehouse.spark.table(mart)
+
+
+def _one_row_per_key(key: ForeignKey) -> str:
+    """A dimension grouped by its key, which shows Spark that a left join to it adds no rows."""
+    values = ", ".join(f"any_value({name}) AS {name}" for name in ATTRIBUTES[key.column].values())
+    return f"SELECT {key.parent_column}, {values} FROM {{{key.parent.name}}} GROUP BY ALL"

@@ -4,6 +4,8 @@ Each choice is the minimum of a struct that sorts the wanted row first. Unlike a
 combines before the shuffle, can share a pass with counts and sums, and also runs on a stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     )
 
 
-def reviews_per_order(reviews: DataFrame) -> DataFrame:
+def reviews_per_order(reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """Each order's latest review, by answer and then creation time, and its number of `reviews`.
 
     A missing time counts as oldest. Ties go to the lowest review id, then score.
@@ -48,14 +50,15 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
         for time in ("review_answer_timestamp", "review_creation_date")
         for part in (f"{time} IS NULL", f"TIMESTAMP_NTZ '1970-01-01' - {time}")
     ]
+    carried = dict.fromkeys(["review_id", "review_score", *columns])
     return (
         reviews.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            F.min(F.struct(*newest_first, *REVIEW_COLUMNS)).alias("latest"),
+            F.min(F.struct(*newest_first, *carried)).alias("latest"),
             F.count("*").alias("reviews"),
         )
-        .select("order_id", *(f"latest.{column}" for column in REVIEW_COLUMNS), "reviews")
+        .select("order_id", *(f"latest.{column}" for column in columns), "reviews")
     )
 
 

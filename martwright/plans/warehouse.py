@@ -10,8 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.buckets import matching_rows
+from martwright.operators.buckets import has_small_groups, matching_rows
 from martwright.operators.constraints import require_none
+from martwright.operators.ids import with_packed_ids, with_plain_ids
+from martwright.operators.joins import broadcast_if_few
 from martwright.operators.keys import highest_key
 from martwright.operators.merge import Merge, insert_if_new, merge, scd1_merge, scd2_merge
 from martwright.plans import dimensions, facts
@@ -120,7 +122,11 @@ class Warehouse(Layer):
         Validity comes from these orders alone, so pass each person's whole history. Versions
         without a start date are listed in a table of their own, or in strict mode refused.
         """
-        versions = dimensions.with_validity(dimensions.first_seen(customers, orders))
+        by_person = has_small_groups(customers, [dimensions.PERSON])
+        seen = dimensions.first_seen(with_packed_ids(customers), with_packed_ids(orders), by_person)
+        versions = with_plain_ids(dimensions.with_validity(seen))
+        if positions is not None:
+            positions = broadcast_if_few(positions)
         members = dimensions.located(versions, positions)
         merged = scd2_merge(self.stored(DIM_CUSTOMER), members, DIM_CUSTOMER)
         if not merged.nulls["start_date"]:

@@ -157,7 +157,8 @@ class Layer(Mapping[str, DataFrame]):
         """Write rows for a table without publishing them."""
         folder = f"data-{uuid.uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        # Snappy, the default, cannot shorten ids, which are most of a table's bytes.
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
         folders = self._folders(table, folder + "/*=*" * len(partition_by))
         return Draft(self, table, Version(rows.schema.jsonValue(), folders, bool(partition_by)))
 
