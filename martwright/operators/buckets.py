@@ -33,18 +33,27 @@ def matching_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) ->
     """The stored rows whose key occurs in `arrived`; a null equals a null.
 
     Of a table partitioned by `key_bucket`, only the arrived keys' partitions are read. The keys are
-    broadcast if they are counted and found few, and joined in a shuffle otherwise.
+    broadcast if they are counted and found few. Otherwise they are joined in a shuffle, with only
+    the stored rows that pass a Bloom filter of them.
     """
     keys, found = materialize_measured(
         arrived.select(*key).distinct(), keys=F.count("*"), buckets=F.collect_set(key_bucket(key))
     )
     if KEY_BUCKET in stored.columns:
         stored = stored.where(F.col(KEY_BUCKET).isin(found["buckets"]))
+    if found["keys"] <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    else:
+        stored = likely_rows(stored, keys, key)
     keys = keys.select(F.struct(*key).alias("_key"))
-    keys = F.broadcast(keys) if found["keys"] <= MAX_BROADCAST_KEYS else keys
     return stored.join(keys, F.struct(*key) == F.col("_key"), "left_semi")
 
 
+def likely_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All stored rows whose key occurs in `arrived` and a few others, none of them shuffled."""
+    return stored.join(*_bloom_filter(arrived.select(*key)), "left_semi")
+
+
 def other_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key does not occur in `arrived`; a null equals nothing.
 

@@ -1,5 +1,6 @@
 """The rows of the two fact tables, derived from staging and the loaded dimensions."""
 
+from collections import ChainMap
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import date_key, days_between
 from martwright.functions.orders import delivery_measures, item_measures
 from martwright.functions.text import clean_text, match_form
-from martwright.operators.buckets import KEY_BUCKET, key_bucket
+from martwright.operators.buckets import KEY_BUCKET, key_bucket, likely_rows
 from martwright.operators.constraints import may_break_grain, require_grain, require_none
 from martwright.operators.ids import with_packed_ids, with_plain_ids
 from martwright.operators.joins import broadcast_if_few, optional_key, required_key
@@ -67,6 +68,16 @@ def purchase_year() -> Column:
     return F.zeroifnull(F.year(PURCHASED))
 
 
+def around_orders(staging: Tables) -> Tables:
+    """The staged tables without most of the rows that join none of the staged orders."""
+    keys = {CUSTOMERS: CUSTOMERS.key, **dict.fromkeys((ITEMS, PAYMENTS, REVIEWS), ORDERS.key)}
+    thinned = {
+        layout.name: likely_rows(staging[layout.name], staging[ORDERS.name], key)
+        for layout, key in keys.items()
+    }
+    return ChainMap(thinned, staging)
+
+
 def order_item_rows(staging: Tables, dimensions: Tables, keys_above: Column | int = 0) -> DataFrame:
     """One row per item whose order, customer, product and seller exist.
 

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.ids import with_packed_ids, with_plain_ids
+from martwright.operators.joins import broadcast_if_few
 from martwright.operators.sets import stack_labelled
 from martwright.plans import load_reports
 from martwright.plans.dimensions import zip_positions
@@ -20,7 +22,7 @@ from martwright.plans.orders import newest_states, with_updates
 from martwright.plans.staging import control_counts, reload_staging
 from martwright.plans.warehouse import Warehouse, load_warehouse, open_or_build
 from martwright.schema.source import APPROVED, ORDERS, PRODUCTS
-from martwright.schema.star import FACT_ORDER_ITEM, FACT_RELOADS, UNKNOWN_KEY
+from martwright.schema.star import DIM_SELLER, FACT_ORDER_ITEM, FACT_RELOADS, UNKNOWN_KEY
 from martwright.sources.extracts import Extracts
 from martwright.sources.layer import Layer
 from martwright.sources.scratch import materialize
@@ -215,4 +217,7 @@ def live_marts(
 
 def _shown_items(warehouse: Warehouse) -> DataFrame:
     shown = [name for own in FACT_ORDER_ITEM.columns for name in _BUSINESS_KEYS.get(own, [own])]
-    return StarView(shown).read(warehouse).withColumnRenamed("customer_zip", "zip_code_prefix")
+    view = StarView(shown)
+    tables = {name: with_packed_ids(warehouse[name]) for name in view.tables}
+    tables[DIM_SELLER.name] = broadcast_if_few(tables[DIM_SELLER.name])
+    return with_plain_ids(view.read(tables)).withColumnRenamed("customer_zip", "zip_code_prefix")

@@ -153,6 +153,8 @@ class Warehouse(Layer):
             staging = ChainMap({"market_orders": orders}, staging)
             kept = self.stored(layout).where(~F.col("purchase_year").isin(*years))
             keys_above = highest_key(kept, layout.surrogate)
+            if not kept.isEmpty():
+                staging = facts.around_orders(staging)
         rows = facts.order_item_rows(staging, self, keys_above)
         facts.require_sound_items(rows, staging, self)
         replaced = [f"purchase_year={year}" for year in years or ()]

@@ -1,5 +1,6 @@
 """Loads and marts shuffle only the rows and bytes that they need."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from martwright.operators import buckets
 from martwright.operators.constraints import may_break_grain
 from martwright.operators.ids import with_packed_ids, with_plain_ids
-from martwright.plans import dimensions, marts
+from martwright.plans import dimensions, facts, marts
 from martwright.plans.load_reports import by_category
 from martwright.plans.warehouse import load_warehouse
 from martwright.schema import source
+from martwright.sources.extracts import Extracts
 from tests.support import final_plan, frame, rows_of
 
 
@@ -24,6 +26,19 @@ def numbered(session, layout, *bounds):
     return session.range(*bounds).selectExpr(*values)
 
 
+@pytest.fixture
+def largest_shuffle(capsys):
+    """Runs a query and tells how many rows the largest of its shuffles held."""
+
+    def measure(rows) -> float:
+        rows.collect()
+        rows.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        return max(map(float, counts))
+
+    return measure
+
+
 def test_any_id_survives_packing_and_stays_distinct(spark):
     ids = [None, "", "0", "00", "0a", "0A", "a", "\n", "0a\n", " 0a", "\x01\n", "pão", "ab" * 16]
     rows = frame(spark, "order_id string, original string", zip(ids, ids))
@@ -74,3 +89,20 @@ def test_other_rows_are_exact_however_full_the_filter_is(spark, monkeypatch, wor
     arrived = frame(spark, "key long", [(None,), (0,), *((n,) for n in range(0, 900, 3))])
     expected = rows_of(stored.join(arrived, "key", "left_anti"))
     assert rows_of(buckets.other_rows(stored, arrived, ["key"])) == expected
+
+
+def test_many_keys_are_found_without_shuffling_the_table(scattered, monkeypatch, largest_shuffle):
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_KEYS", 10)
+    stored, arrived = (scattered.range(n).selectExpr("nullif(id, 0) AS key") for n in (9000, 50))
+    found = buckets.matching_rows(stored, arrived, ["key"])
+    assert largest_shuffle(found) < 100
+    assert rows_of(found) == rows_of(arrived)
+
+
+def test_a_partial_reload_leaves_out_the_rows_of_other_orders(spark, shop):
+    _, wanted = [shop.sell(datetime(year, 1, 1)) for year in (2017, 2018)]
+    staged = Extracts(spark, shop.write())
+    of_2018 = staged["market_orders"].where(facts.purchase_year() == 2018)
+    around = facts.around_orders(staged.replacing(market_orders=of_2018))
+    assert rows_of(around["order_items"], "order_id") == [(wanted,)]
+    assert rows_of(around["order_customers"], "customer_id") == [(wanted,)]
