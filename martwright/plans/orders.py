@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import total
 from martwright.functions.text import clean_text
+from martwright.operators.buckets import other_rows
 from martwright.schema.source import ORDERS
 
 REVIEW_COLUMNS = ("review_id", "review_score", "review_creation_date", "review_answer_timestamp")
@@ -82,4 +83,4 @@ def newest_states(updates: DataFrame) -> DataFrame:
 def with_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The orders table as it stands after the nightly feed."""
     newest = newest_states(updates)
-    return orders.join(newest, "order_id", "left_anti").unionByName(newest)
+    return other_rows(orders, updates, ORDERS.key).unionByName(newest)

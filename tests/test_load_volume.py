@@ -8,7 +8,7 @@ import pytest
 from martwright.operators import buckets
 from martwright.operators.constraints import may_break_grain
 from martwright.operators.ids import with_packed_ids, with_plain_ids
-from martwright.plans import dimensions, facts, marts
+from martwright.plans import dimensions, facts, marts, orders
 from martwright.plans.load_reports import by_category
 from martwright.plans.warehouse import load_warehouse
 from martwright.schema import source
@@ -106,3 +106,12 @@ def test_a_partial_reload_leaves_out_the_rows_of_other_orders(spark, shop):
     around = facts.around_orders(staged.replacing(market_orders=of_2018))
     assert rows_of(around["order_items"], "order_id") == [(wanted,)]
     assert rows_of(around["order_customers"], "customer_id") == [(wanted,)]
+
+
+def test_orders_that_the_feed_does_not_name_are_not_shuffled(scattered, largest_shuffle):
+    feed = numbered(scattered, source.ORDER_UPDATES, 8980, 9020).selectExpr(
+        "* EXCEPT (extracted_at)", "TIMESTAMP_NTZ '2018-10-01' AS extracted_at"
+    )
+    updated = orders.with_updates(numbered(scattered, source.ORDERS, 9000), feed)
+    assert largest_shuffle(updated) < 100
+    assert sorted(int(order) for (order,) in rows_of(updated, "order_id")) == list(range(9020))
