@@ -100,7 +100,7 @@ def order_item_rows(staging: Tables, dimensions: Tables, keys_above: Column | in
         }
     ).join(customer_keys(customers, members), "customer_id")
     sold = with_item_keys(items, members).join(orders, "order_id")
-    sold = sold.join(reviews_per_order(reviews, ["review_score"]), "order_id", "left")
+    sold = sold.join(reviews_per_order(reviews), "order_id", "left")
     # Nothing points at the fact, so its key only has to be unique.
     return (
         with_plain_ids(with_lookup_keys(sold, payments, members))
