@@ -10,89 +10,204 @@ three tests of the method then run on arrays of documents instead of on one curs
 3. The long lists are skipped to the pivots that stay, the most promising first, and the exact
    scores raise the threshold for the others.
 
+Blocks vary in size: a document that can score much from the long lists has one to itself, and light
+ones share. That keeps the maxima tight even where a query has hundreds of long lists, so that few
+lists need to be read through. The maxima are added up for many queries in one matrix product.
+
 Impacts are whole multiples of 1 / `SCORE_UNITS`, so sums and ties are exact in any order.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from martwright.llm.arrays import offsets_of, ranges
+from martwright.llm.arrays import offsets_of, ranges, row_numbers, run_starts, tally
 
 SCORE_UNITS = 1 << 22
-BLOCK_DOCUMENTS = 4
+MAX_BLOCK_DOCUMENTS = 8
 # A list is long if it holds more than this share of the shard. It is then addressed by document.
-LONG_SHARE = 1 / 10
+LONG_SHARE = 1 / 32
+# That takes a cell per document and list, so only the longest are taken, as many as fit in this.
+LONG_CELLS_PER_POSTING = 4
+
+Hits = tuple[np.ndarray, np.ndarray]
 
 _FIRST_EVALUATIONS = 32
-# Maxima are rounded up to one of this many levels, so that they mostly add up within 16 bits.
-_BOUND_LEVELS = 255
+# Documents share a block until together they weigh as much as the one at this quantile.
+_HEAVY_QUANTILE = 0.995
+# Queries are bounded together, in batches of about this many (query, block or list) cells.
+_BATCH_CELLS = 1 << 20
+# A block's maxima are rounded up to add up within this many bits, so a float32 holds two exactly.
+_BOUND_BITS = 12
+_BOUND_LEVELS = (1 << _BOUND_BITS) - 1
+# Short lists are stored in pages. These are listed and fetched in runs that fit the CPU's cache.
+_PAGE_POSTINGS = 8
+_LISTED_PAGES = 1 << 14
+_FETCHED_PAGES = 1 << 11
 
 
 class ShardIndex:
     """Posting lists, given in term order: each term's length, and their documents and impacts."""
 
     def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, impacts: np.ndarray):
-        offsets = offsets_of(lengths)
-        # Reading lists is bound by memory, so they are held in the narrowest types.
-        self._posting = np.dtype([("document", np.min_scalar_type(size)), ("impact", np.int32)])
-        postings = np.empty(len(documents), self._posting)
-        postings["document"], postings["impact"] = documents, impacts
-        self._lists = memoryview(postings.view(np.uint8))
-        self._extents = np.column_stack([offsets[:-1], offsets[1:]]) * postings.itemsize
-        self._size = size
-
         long = np.flatnonzero(lengths > LONG_SHARE * size)
-        self._long_number = np.full(len(lengths), -1, np.int32)
+        fitting = min(LONG_CELLS_PER_POSTING * len(documents) // size, _BOUND_LEVELS // 2)
+        long = np.sort(long[np.argsort(-lengths[long], kind="stable")[:fitting]])
+        self._long_number = np.full(len(lengths), -1, np.int16)
         self._long_number[long] = np.arange(len(long))
-        blocks = -(-size // BLOCK_DOCUMENTS)
-        self._long_impacts = np.zeros((blocks * BLOCK_DOCUMENTS, len(long)), np.int32)
-        held = ranges(offsets[long], lengths[long])
-        numbers = np.repeat(np.arange(len(long)), lengths[long])
-        self._long_impacts[documents[held], numbers] = impacts[held]
-        by_block = self._long_impacts.reshape(blocks, BLOCK_DOCUMENTS, len(long))
-        self._level = int(by_block.max(initial=0)) // _BOUND_LEVELS + 1
-        coarse = -(-by_block.max(axis=1) // self._level)
-        self._block_max = np.ascontiguousarray(coarse.T, np.uint16)
-        self._list_max = self._block_max.max(axis=1).astype(np.int64)
+        is_short = self._long_number < 0
+        short, impacts = np.repeat(is_short, lengths), impacts.astype(np.int32, copy=False)
+        self._long = _LongLists(size, lengths[long], documents[~short], impacts[~short])
+        slots = self._long.blocks.slot_of[documents[short]]
+        self._short = _ShortLists(size, lengths * is_short, slots, impacts[short])
         self.evaluated = 0
 
-    def search(self, terms: np.ndarray, k: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, terms: np.ndarray, k: int, threshold: int) -> Hits:
         """Documents and scores: the best `k` that reach `threshold`, and any tied with the last."""
-        numbers = self._long_number.take(terms)
-        long = numbers[numbers >= 0]
-        partial = self._advance(terms[numbers < 0])
-
-        most = int(self._list_max.take(long).sum())
-        is_pivot = partial >= threshold - most * self._level
-        if not is_pivot.any():
-            return np.zeros((2, 0), np.int64)
-        wide_enough = np.promote_types(np.uint16, np.min_scalar_type(most))
-        in_block = self._block_max.take(long, axis=0).sum(axis=0, dtype=wide_enough)
-        bounds = partial + (in_block * float(self._level)).repeat(BLOCK_DOCUMENTS)[: self._size]
-        (pivots,) = (is_pivot & (bounds >= threshold)).nonzero()
-
-        documents, scores = pivots[:0], partial[:0]
+        return next(self.search_each(terms, offsets_of([len(terms)]), k, np.array([threshold])))
+
+    def search_each(
+        self, terms: np.ndarray, offsets: np.ndarray, k: int, thresholds: np.ndarray
+    ) -> Iterator[Hits]:
+        """`search` for each row of a ragged array of distinct terms. Negative terms are unknown."""
+        batch = max(_BATCH_CELLS // self._long.cells_per_query, 1)
+        for first in range(0, len(thresholds), batch):
+            ends = offsets[first : first + batch + 1]
+            asked, count = terms[ends[0] : ends[-1]], len(ends) - 1
+            queries, asked = row_numbers(ends)[asked >= 0], asked[asked >= 0]
+            partials = self._short.advance(asked, queries.searchsorted(np.arange(count + 1)))
+            numbers = self._long_number.take(asked)
+            (long,) = (numbers >= 0).nonzero()
+            maxima = self._long.maxima(count, queries.take(long), numbers.take(long))
+            for threshold in thresholds[first : first + batch].tolist():
+                yield self._best(next(partials), *next(maxima), k, threshold)
+
+    def _best(
+        self,
+        partial: np.ndarray,
+        long: np.ndarray,
+        most: int,
+        in_block: np.ndarray,
+        k: int,
+        threshold: int,
+    ) -> Hits:
+        slots = scores = np.zeros(0, np.int64)
+        if most < threshold and partial.max() < threshold - most:
+            return slots, scores
+        bounds = self._long.blocks.by_slot(in_block)
+        bounds += partial
+        (pivots,) = (bounds >= threshold).nonzero()
+        if most < threshold:
+            pivots = pivots[partial.take(pivots) >= threshold - most]
+
         batch = max(_FIRST_EVALUATIONS, k)
         while len(pivots):
             if len(pivots) > batch:
                 pivots = pivots.take(bounds.take(pivots).argpartition(-batch))
             pivots, chosen = pivots[:-batch], pivots[-batch:]
-            documents = np.concatenate([documents, chosen])
-            scores = np.concatenate([scores, partial.take(chosen) + self._skip_to(chosen, long)])
+            exact = partial.take(chosen) + self._long.skip_to(chosen, long)
+            slots, scores = np.concatenate([slots, chosen]), np.concatenate([scores, exact])
             if len(scores) >= k:
                 threshold = max(threshold, np.sort(scores)[-k])
             pivots = pivots[bounds.take(pivots) >= threshold]
             batch *= 8
         self.evaluated += len(scores)
         reached = scores >= threshold
-        return documents[reached], scores[reached].astype(np.int64)
-
-    def _skip_to(self, documents: np.ndarray, long: np.ndarray) -> np.ndarray:
-        """Each of these documents' score from the long lists."""
-        return self._long_impacts.take(documents, axis=0).take(long, axis=1).sum(axis=1)
-
-    def _advance(self, terms: np.ndarray) -> np.ndarray:
-        """Each document's score from these lists alone."""
-        lists, (starts, stops) = self._lists, self._extents.take(terms, axis=0).T.tolist()
-        read = b"".join([lists[start:stop] for start, stop in zip(starts, stops, strict=True)])
-        postings = np.frombuffer(read, self._posting)
-        return np.bincount(postings["document"], postings["impact"], self._size)
+        return self._long.blocks.document_in.take(slots[reached]), scores[reached]
+
+
+class _Blocks:
+    """Blocks of documents of like weight, the largest first, and a *slot* for each document.
+
+    Slots hold the first document of every block, then the second of all that have one, and so on.
+    """
+
+    def __init__(self, weights: np.ndarray):
+        order = np.argsort(weights, kind="stable")
+        sharing = np.quantile(weights, _HEAVY_QUANTILE) // np.maximum(weights[order], 1)
+        _, sizes = tally(np.floor(np.cumsum(1 / sharing.clip(1, MAX_BLOCK_DOCUMENTS))))
+        sizes = np.sort(sizes)[::-1]
+        places = ranges(np.zeros_like(sizes), sizes)
+        self.count = len(sizes)
+        self.document_in = order[np.argsort(places, kind="stable")]
+        self.slot_of = np.argsort(self.document_in).astype(np.int32)
+        self._blocks_per_place = np.bincount(places).tolist()
+
+    def by_slot(self, by_block: np.ndarray) -> np.ndarray:
+        """For each slot, the value of its block."""
+        return np.concatenate([by_block[:blocks] for blocks in self._blocks_per_place])
+
+
+class _ShortLists:
+    """Lists that are read through. Each fills whole pages, the last one with impacts of zero."""
+
+    def __init__(self, size: int, lengths: np.ndarray, slots: np.ndarray, impacts: np.ndarray):
+        pages = -(-lengths // _PAGE_POSTINGS)
+        offsets = offsets_of(pages)
+        self._extents = np.column_stack([offsets[:-1], pages]).astype(np.int32)
+        places = ranges(offsets[:-1] * _PAGE_POSTINGS, lengths)
+        self._pages = np.zeros((offsets[-1], _PAGE_POSTINGS), np.int64)
+        self._pages.reshape(-1)[places] = impacts.astype(np.int64) << 32 | slots
+        self._size = size
+
+    def advance(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """For each row of a ragged array of terms, each slot's score from these lists alone."""
+        starts, counts = self._extents.take(terms, axis=0).T
+        read = offsets_of(counts)[offsets]
+        for first, stop in pairwise([*run_starts(read[:-1] // _LISTED_PAGES), len(read) - 1]):
+            lists = slice(offsets[first], offsets[stop])
+            pages = ranges(starts[lists], counts[lists])
+            for start, end in pairwise((read[first : stop + 1] - read[first]).tolist()):
+                partial = np.zeros(self._size, np.int64)
+                for page in range(start, end, _FETCHED_PAGES):
+                    fetched = pages[page : min(page + _FETCHED_PAGES, end)]
+                    postings = self._pages.take(fetched, axis=0).reshape(-1)
+                    slots = postings & 0xFFFFFFFF
+                    postings >>= 32
+                    np.add.at(partial, slots, postings)
+                yield partial
+
+
+class _LongLists:
+    """Lists that are skipped: their impacts by slot, and their maxima by list and by block."""
+
+    def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, impacts: np.ndarray):
+        self.blocks = _Blocks(np.bincount(documents, impacts, size))
+        offsets, slots = offsets_of(lengths), self.blocks.slot_of[documents]
+        numbers = row_numbers(offsets)
+        self._impacts = np.zeros((size, len(lengths)), np.int32)
+        self._impacts[slots, numbers] = impacts
+        self._list_max = np.maximum.reduceat(impacts, offsets[:-1])
+
+        half = -(-self.blocks.count // 2)
+        block_of = self.blocks.by_slot(np.arange(self.blocks.count))
+        maxima = np.zeros((len(lengths), 2 * half), np.int32)
+        np.maximum.at(maxima.reshape(-1), numbers * (2 * half) + block_of[slots], impacts)
+        # Rounding up adds at most one level for each list that the block has a posting in.
+        room = _BOUND_LEVELS - np.count_nonzero(maxima, axis=0)
+        self._levels = maxima.sum(axis=0) // room + 1
+        self._block_max = np.zeros((len(lengths), half), np.float32)
+        for number, in_list in enumerate(maxima):
+            coarse = np.ceil(in_list / self._levels)
+            self._block_max[number] = coarse[:half] + coarse[half:] * (1 << _BOUND_BITS)
+        self.cells_per_query = 2 * half + len(lengths)
+
+    def maxima(
+        self, count: int, queries: np.ndarray, lists: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """For each of `count` queries: its lists, and the sums of their list and block maxima."""
+        offsets = queries.searchsorted(np.arange(count + 1))
+        most = np.diff(offsets_of(self._list_max.take(lists))[offsets]).tolist()
+        asked = np.zeros((count, len(self._list_max)), np.float32)
+        asked[queries, lists] = 1
+        (used,) = np.bincount(lists).nonzero()
+        sums = asked.take(used, axis=1) @ self._block_max.take(used, axis=0)
+        for query, (start, stop) in enumerate(pairwise(offsets.tolist())):
+            paired = sums[query].astype(np.int32)
+            coarse = np.concatenate([paired & _BOUND_LEVELS, paired >> _BOUND_BITS])
+            yield lists[start:stop], most[query], coarse * self._levels
+
+    def skip_to(self, slots: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """Each of these slots' score from these lists."""
+        return self._impacts.take(slots[:, None] * len(self._list_max) + lists).sum(axis=1)

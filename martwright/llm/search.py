@@ -7,8 +7,8 @@ shard's starting threshold: the larger the corpus, the more is pruned and the le
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,9 @@ from martwright.llm.arrays import (
     Rows,
     offsets_of,
     packed,
+    ranges,
     release_memory,
+    row_numbers,
     text_slices,
     unpacked,
     utf8_bytes,
@@ -31,6 +33,7 @@ from martwright.llm.corpus_counts import Blocks, map_with_totals
 from martwright.llm.text import id_and_text, text_or_empty
 from martwright.llm.words import AT_PUNCTUATION, Bags, merged_bags, split_words, word_bags
 from martwright.operators.ordered import top_per_group
+from martwright.session import run_all
 from martwright.sources.scratch import materialize, materialize_measured
 
 SHARD_BYTES = 32 << 20
@@ -38,6 +41,8 @@ SHARD_BYTES = 32 << 20
 QUERY_BLOCK_TERMS = 3 << 20
 
 _SLICE_BYTES = 2 << 20
+# So many blocks are searched at once: one takes the cores left idle at the end of another's wave.
+_LANES = 2
 # A stored shard is one row of packed arrays: per document, per term and per posting.
 _ARRAYS = {
     "document_lengths": np.int32,
@@ -70,7 +75,7 @@ class Bm25:
         impacts += counts
         np.divide(counts, impacts, out=impacts)
         impacts *= np.repeat(rarity * (self.k1 + 1) * SCORE_UNITS, arrays["list_lengths"])
-        np.ceil(impacts, out=impacts)
+        impacts = np.ceil(impacts, out=impacts).astype(np.int32)
         return ShardIndex(len(lengths), arrays["list_lengths"], posted, impacts)
 
 
@@ -113,9 +118,14 @@ def search_index(
     ).first()
     scoring = Bm25(documents, words / documents if words else 1.0, k1, b)
     waves = _waves((last or 0) + 1, spark.sparkContext.defaultParallelism)
-    found = [_search_block(shards, waves, block, scoring, k) for block in _query_blocks(queries, k)]
+    blocks = _query_blocks(queries, k)
+
+    def search_lane(lane: list[DataFrame]) -> list[DataFrame]:
+        return [_search_block(shards, waves, block.toArrow(), scoring, k) for block in lane]
+
+    found = run_all(spark, [partial(search_lane, blocks[lane::_LANES]) for lane in range(_LANES)])
     score = (F.col("units") / SCORE_UNITS).alias("score")
-    hits = reduce(DataFrame.union, found)
+    hits = reduce(DataFrame.union, chain(*found))
     return hits.select("query_id", F.col("position").alias("rank"), "doc_id", score)
 
 
@@ -152,8 +162,8 @@ def _invert(shard: pa.Table, corpus_frequencies: np.ndarray) -> pa.Table:
     return pa.table(row)
 
 
-def _query_blocks(queries: DataFrame, k: int) -> Iterator[pa.Table]:
-    """The queries' ids and term hashes, one bounded block at a time."""
+def _query_blocks(queries: DataFrame, k: int) -> list[DataFrame]:
+    """The queries' ids and term hashes, in bounded blocks."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -168,8 +178,25 @@ def _query_blocks(queries: DataFrame, k: int) -> Iterator[pa.Table]:
         weight=F.sum(F.octet_length("terms") / 8 + 4 * k),
     )
     blocks = int((measured["weight"] or 0) // QUERY_BLOCK_TERMS) + 1
-    for block in range(blocks):
-        yield parsed.where(F.floor(F.col("draw") * blocks) == block).drop("draw").toArrow()
+    drawn = F.floor(F.col("draw") * blocks)
+    return [parsed.where(drawn == block).drop("draw") for block in range(blocks)]
+
+
+def _coded_queries(block: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, the distinct terms, and a ragged array of each query's places among those terms.
+
+    Queries are ordered by their commonest term. Neighbours then mostly share a language, and with
+    it the lists whose maxima a shard adds up for them together.
+    """
+    data, offsets = utf8_bytes(block["terms"])
+    coded, offsets = pa.array(data.view(np.uint64)).dictionary_encode(), offsets // 8
+    terms, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    commonest = np.zeros(len(block), np.int64)
+    np.maximum.at(commonest, row_numbers(offsets), np.bincount(codes)[codes])
+    order = np.argsort(commonest, kind="stable")
+    lengths = np.diff(offsets)[order]
+    codes = codes[ranges(offsets[order], lengths)]
+    return block["query_id"].take(order), terms, codes, offsets_of(lengths)
 
 
 def _waves(shards: int, cores: int) -> list[tuple[int, int]]:
@@ -183,10 +210,7 @@ def _waves(shards: int, cores: int) -> list[tuple[int, int]]:
 def _search_block(
     shards: DataFrame, waves: list[tuple[int, int]], block: pa.Table, scoring: Bm25, k: int
 ) -> DataFrame:
-    context = shards.sparkSession.sparkContext
-    data, offsets = utf8_bytes(block["terms"])
-    terms, codes = np.unique(data.view(np.uint64), return_inverse=True)
-    queries = context.broadcast((block["query_id"], terms, codes.astype(np.int32), offsets // 8))
+    queries = shards.sparkSession.sparkContext.broadcast(_coded_queries(block))
     thresholds = np.ones(len(block), np.int64)
     best = None
     for first, stop in waves:
@@ -211,9 +235,7 @@ def _search_shards(
         id_order = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
         places = pc.index_in(terms, pa.array(arrays["terms"])).fill_null(-1).to_numpy()
         found = [np.zeros((2, 0), np.int64)]
-        for (start, stop), threshold in zip(pairwise(offsets.tolist()), thresholds.tolist()):
-            wanted = places.take(codes[start:stop])
-            documents, scores = index.search(wanted[wanted >= 0], k, threshold)
+        for documents, scores in index.search_each(places[codes], offsets, k, thresholds):
             if len(documents) > k:
                 top = np.lexsort((id_order[documents], -scores))[:k]
                 documents, scores = documents[top], scores[top]

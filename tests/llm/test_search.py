@@ -4,11 +4,13 @@ import math
 import random
 import re
 from collections import Counter
+from threading import Barrier
 
 import numpy as np
 import pytest
 
-from martwright.llm import search
+from martwright.llm import block_max, search
+from martwright.llm.arrays import offsets_of
 from martwright.llm.block_max import ShardIndex
 from tests.llm.corpora import WORD, documents_frame, odd_documents, prose, with_clashing
 from tests.support import frame, rows_of
@@ -74,6 +76,65 @@ def test_pruning_skips_most_documents_and_loses_none():
     assert index.evaluated < 0.1 * 100 * size
 
 
+def uneven_impacts(rng, size: int, vocabulary: int) -> np.ndarray:
+    """BM25 impacts by term and document, for documents of a few to thousands of words."""
+    shares = 1 / np.arange(1, vocabulary + 1)
+    lengths = np.sort(rng.lognormal(4.5, 1, size))
+    counts = rng.poisson(np.outer(shares / shares.sum(), lengths))
+    rarity = np.log((size + 1) / (np.count_nonzero(counts, axis=1) + 0.5))
+    saturation = 2.2 * counts / (counts + 0.3 + 0.9 * lengths / lengths.mean())
+    return np.ceil(rarity[:, None] * saturation * block_max.SCORE_UNITS).astype(np.int64)
+
+
+def index_of(impacts: np.ndarray) -> ShardIndex:
+    terms, documents = np.nonzero(impacts)
+    lengths = np.bincount(terms, minlength=len(impacts))
+    return ShardIndex(impacts.shape[1], lengths, documents, impacts[terms, documents])
+
+
+def test_whole_documents_as_queries_score_few_documents_exactly():
+    impacts = uneven_impacts(np.random.default_rng(2), 2000, 1500)
+    index, queries = index_of(impacts), impacts.T[::20]
+    for query in queries:
+        index.search(np.flatnonzero(query), 10, 1)
+    assert index.evaluated < 0.1 * len(queries) * 2000
+
+
+@pytest.mark.parametrize("shape", ["uneven", "all lists full", "no long list"])
+def test_queries_searched_together_get_their_exact_top(monkeypatch, shape):
+    for name, value in {"_BATCH_CELLS": 8000, "_LISTED_PAGES": 60, "_FETCHED_PAGES": 7}.items():
+        monkeypatch.setattr(block_max, name, value)
+    rng = np.random.default_rng(3)
+    impacts = {
+        "uneven": uneven_impacts(rng, 301, 2500),
+        "all lists full": np.iinfo(np.int32).max - rng.integers(0, 2, (2500, 41)),
+        "no long list": np.tile(np.eye(50, dtype=np.int64), (50, 1)),
+    }[shape]
+    queries = [rng.permutation(2500)[:length] for length in [0, 1, 2, 9, 80, 700, 2500, 0] * 4]
+    scores = [impacts[query].sum(axis=0) for query in queries]
+    thresholds = np.array([max(rng.choice([0, row.max(), row.max() + 1]), 1) for row in scores])
+    asked = [np.append(query, np.full(len(query) % 3, -1)) for query in queries]
+    offsets = offsets_of([len(query) for query in asked])
+    found = index_of(impacts).search_each(np.concatenate(asked), offsets, 5, thresholds)
+    for (documents, units), row, threshold in zip(found, scores, thresholds, strict=True):
+        assert sorted(documents) == list(np.flatnonzero(row >= max(np.sort(row)[-5], threshold)))
+        assert (units == row[documents]).all()
+
+
+def test_two_query_blocks_are_searched_at_once(spark, tmp_path, monkeypatch):
+    both, search_block = Barrier(2, timeout=120), search._search_block
+
+    def once_both_have_begun(*arguments):
+        both.wait()
+        return search_block(*arguments)
+
+    monkeypatch.setattr(search, "_search_block", once_both_have_begun)
+    monkeypatch.setattr(search, "QUERY_BLOCK_TERMS", 200)
+    documents = [(number, f"w{number} shared") for number in range(20)]
+    found = searched(spark, tmp_path / "index", documents, documents, 3)
+    assert found == by_every_document(documents, documents, 3)
+
+
 @pytest.mark.parametrize(
     ("documents", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])]
 )
