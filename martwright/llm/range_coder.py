@@ -1,26 +1,31 @@
 """An adaptive context-mixing range coder for one block of token ids.
 
 The block is cut into lanes of consecutive ids. Each lane has its own range coder, all lanes share
-one model, and they advance in step, so every numpy operation codes thousands of ids.
+one model, and they advance in step, so every numpy operation codes thousands of ids. The payload
+opens with the set of ids that occur, and only their ranks are coded, so the others cost nothing.
 
 The model starts empty and is never stored: both sides relearn it from the ids coded so far each
 time their number has doubled, up to a sixteenth of the block, and once more at a quarter. It mixes
 the predictions of orders 2, 1 and 0 by interpolated absolute discounting, so a context that has
-been followed by many different ids leans more on the orders below it. An id that its context has
-seen is coded with its mixed probability. The rest of the range is an escape to the next lower
-order, which gives any other id at least its mixed share.
+been followed by many different ids leans more on the orders below it. An id for which its context
+has an entry is coded with its mixed probability. The rest of the range is an escape to the next
+lower order.
+
+Order 2 is selective: a triple gets an entry once it has recurred, and only in a context that saves
+bits. What other triples tell is learnt by order 1. Each id starts in the longest context there is,
+so most ids take one coding step, in small tables.
 
 All arithmetic is on whole numbers, so every machine decodes alike.
 """
 
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 
-from martwright.llm.arrays import offsets_of, tally
+from martwright.llm.arrays import offsets_of, row_numbers, run_starts, tally
 
 ID_BITS = 20
 LANE_IDS = 400
@@ -33,9 +38,16 @@ _ID_MASK = (1 << ID_BITS) - 1
 _PAIR_MASK = (1 << 2 * ID_BITS) - 1
 # One occurrence weighs 4, of which each distinct id hands 3 to the lower orders.
 _OCCURRENCE, _DISCOUNT = 4, 3
+# Gains are judged on the ids that they were learnt from, so they have to clear this margin.
+_GAIN_OVER_COST = 3
+_TILE = 200
+_ENTRY_BITS = 22
+_SIGN = 1 << 63
 
 # The lanes that code a symbol: some of them, or None for all.
 Lanes = np.ndarray | None
+# A symbol's interval, and the context that it leads to with that context's total: one memory read.
+_MOVE = np.dtype([(name, np.int32) for name in ("start", "size", "context", "total")])
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -44,20 +56,42 @@ def compress(ids: np.ndarray, vocabulary: int) -> bytes:
         raise ValueError(f"ids must lie in a vocabulary of at most {1 << ID_BITS}")
     grid = _empty_grid(len(ids))
     steps, lanes = grid[2:].shape
-    grid[2:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
+    occurs = np.zeros(vocabulary, bool)
+    for piece in np.array_split(ids, steps):
+        occurs[piece.astype(np.int64)] = True
+    ranks = np.cumsum(occurs, dtype=np.int32) - 1
+    by_lane = np.pad(ids, (0, steps * lanes - len(ids)), "edge").reshape(lanes, steps)
+    _transpose(by_lane, grid[2:], ranks)
     coder = _Encoder(lanes, 3 * steps)
-    for model, rows in _stretches(grid, vocabulary):
+    for model, rows in _stretches(grid, np.count_nonzero(occurs), selective=True):
         model.write(coder, rows)
-    return coder.finish()
+    return zlib.compress(np.packbits(occurs)) + coder.finish()
+
 
+def decompress(payload: bytes, count: int, vocabulary: int, legacy: bool = False) -> np.ndarray:
+    """The `count` ids that `compress` turned into `payload`.
 
-def decompress(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
-    """The `count` ids that `compress` turned into `payload`."""
+    A `legacy` payload does not list the ids that occur, and its model gave every triple an entry.
+    """
+    alphabet = np.arange(vocabulary, dtype=np.int32)
+    if not legacy:
+        inflater = zlib.decompressobj()
+        occurs = np.unpackbits(np.frombuffer(inflater.decompress(payload), "u1"), count=vocabulary)
+        alphabet, payload = alphabet[occurs.view(bool)], inflater.unused_data
     grid = _empty_grid(count)
     coder = _Decoder(grid.shape[1], payload)
-    for model, rows in _stretches(grid, vocabulary):
+    for model, rows in _stretches(grid, len(alphabet), selective=not legacy):
         model.read(coder, rows)
-    return grid[2:].T.ravel()[:count]
+    ids = np.empty(grid[2:].T.shape, np.int32)
+    _transpose(grid[2:], ids, alphabet)
+    return ids.ravel()[:count]
+
+
+def _transpose(source: np.ndarray, target: np.ndarray, renamed: np.ndarray) -> None:
+    """Copy rows to columns as their `renamed` values, in tiles that stay in the CPU's cache."""
+    for top, left in product(*(range(0, size, _TILE) for size in source.shape)):
+        rows, columns = slice(top, top + _TILE), slice(left, left + _TILE)
+        target[columns, rows] = renamed.take(source[rows, columns]).T
 
 
 def _empty_grid(count: int) -> np.ndarray:
@@ -66,12 +100,14 @@ def _empty_grid(count: int) -> np.ndarray:
     return np.zeros((2 - (-count // lanes), lanes), np.int32)
 
 
-def _stretches(grid: np.ndarray, vocabulary: int) -> Iterator[tuple["_Model", np.ndarray]]:
+def _stretches(
+    grid: np.ndarray, vocabulary: int, selective: bool
+) -> Iterator[tuple["_Model", np.ndarray]]:
     """Stretches of rows, each after its two rows of context, with the model learnt before it."""
     steps, lanes = grid[2:].shape
     for start, stop in pairwise(sorted({steps >> shift for shift in (0, 2, *range(4, 32))})):
         earliest = max(start - MEMORY_IDS // lanes, 0)
-        yield _Model(grid[earliest : start + 2], vocabulary), grid[start : stop + 2]
+        yield _Model(grid[earliest : start + 2], vocabulary, selective), grid[start : stop + 2]
 
 
 def _triples(rows: np.ndarray) -> np.ndarray:
@@ -83,35 +119,39 @@ def _triples(rows: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """One range encoder per lane, with a 48-bit range that is widened a word at a time."""
+    """One range encoder per lane, with a 48-bit range that is widened a word at a time.
+
+    Its whole numbers are held as doubles, which are exact for 48 bits and divide much faster.
+    """
 
     def __init__(self, lanes: int, most_symbols: int):
-        self._low = np.zeros(lanes, np.int64)
-        self._range = np.full(lanes, _WORD * _WORD)
+        self._low = np.zeros(lanes)
+        self._range = np.full(lanes, float(_WORD * _WORD))
         self._next_word = np.arange(lanes)
         self._words = np.zeros((most_symbols + 1) * lanes, "<u4")
 
-    def put(self, lanes: Lanes, interval: np.ndarray, total: np.ndarray) -> None:
-        unit = _quotient(_of(self._range, lanes), total)
-        low = _of(self._low, lanes) + unit * (interval >> _WORD_BITS)
-        width = unit * (interval & (_WORD - 1))
+    def put(self, lanes: Lanes, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
+        low, width = _of(self._low, lanes), _cut(_of(self._range, lanes), total)
+        low += width * start
+        width *= size
         (narrow,) = (width < _WORD).nonzero()
-        settled = low.take(narrow)
-        self._words[_advance(self._next_word, lanes, narrow)] = settled >> _WORD_BITS
-        low[narrow] = (settled & (_WORD - 1)) << _WORD_BITS
-        width[narrow] = width.take(narrow) << _WORD_BITS
-        self._low[lanes], self._range[lanes] = low, width
+        settled = low.take(narrow).astype(np.int64)
+        words = (settled >> _WORD_BITS).astype(np.uint32)
+        self._words[_advance(self._next_word, lanes, narrow)] = words
+        low[narrow] = (settled & (_WORD - 1)) * float(_WORD)
+        width[narrow] = width.take(narrow) * _WORD
+        self._low, self._range = _set(self._low, lanes, low), _set(self._range, lanes, width)
 
     def finish(self) -> bytes:
         """The lanes' numbers of words, deflated, then the words with their carries passed on."""
-        self._words[self._next_word] = (self._low + _WORD - 1) >> _WORD_BITS
+        self._words[self._next_word] = np.ceil(self._low / _WORD)
         lengths = self._next_word // len(self._low) + 1
         words = self._words.reshape(-1, len(lengths))[: lengths.max()]
         for place in range(len(words) - 1, 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
         stream = words[np.arange(len(words))[:, None] < lengths]
         planes = stream.view("u1").reshape(-1, 4).T[:3]
-        return zlib.compress(lengths.astype("<u2")) + planes.tobytes()
+        return b"".join([zlib.compress(lengths.astype("<u2")), *map(np.copy, planes)])
 
 
 class _Decoder:
@@ -125,179 +165,305 @@ class _Decoder:
         filled = np.arange(len(words))[:, None] < lengths
         words[filled] = planes[0] | planes[1] << 8 | planes[2] << 16
         self._words = words.ravel()
-        self._code = words[0].astype(np.int64) << _WORD_BITS | words[1]
-        self._range = np.full(lanes, _WORD * _WORD)
+        self._code = words[0] * float(_WORD) + words[1]
+        self._range = np.full(lanes, float(_WORD * _WORD))
         self._next_word = np.arange(2 * lanes, 3 * lanes)
         self._peeked = (self._code, self._range)
 
     def peek(self, lanes: Lanes, total: np.ndarray) -> np.ndarray:
-        self._peeked = _of(self._code, lanes), _quotient(_of(self._range, lanes), total)
-        return _quotient(*self._peeked)
+        self._peeked = _of(self._code, lanes), _cut(_of(self._range, lanes), total)
+        return np.divide(*self._peeked).astype(np.int64)
 
-    def drop(self, lanes: Lanes, interval: np.ndarray) -> None:
-        code, unit = self._peeked
-        code = code - unit * (interval >> _WORD_BITS)
-        width = unit * (interval & (_WORD - 1))
+    def drop(self, lanes: Lanes, start: np.ndarray, size: np.ndarray) -> None:
+        code, width = self._peeked
+        code -= width * start
+        width *= size
         (narrow,) = (width < _WORD).nonzero()
         word = self._words.take(_advance(self._next_word, lanes, narrow))
-        code[narrow] = code.take(narrow) << _WORD_BITS | word
-        width[narrow] = width.take(narrow) << _WORD_BITS
-        self._code[lanes], self._range[lanes] = code, width
+        code[narrow] = code.take(narrow) * _WORD + word
+        width[narrow] = width.take(narrow) * _WORD
+        self._code, self._range = _set(self._code, lanes, code), _set(self._range, lanes, width)
+
 
+def _cut(width: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """`width // total`, in place."""
+    width /= total
+    return np.floor(width, out=width)
 
-def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
-    """`dividend // divisor` by way of doubles, which is exact for 48 bits and much faster."""
-    return (dividend.astype(np.float64) / divisor.astype(np.float64)).astype(np.int64)
+
+def _fetch(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` for places known to be valid. Clipping is faster than checking them."""
+    return table.take(places, mode="clip")
 
 
 def _of(state: np.ndarray, lanes: Lanes) -> np.ndarray:
     return state if lanes is None else state.take(lanes)
 
 
+def _set(state: np.ndarray, lanes: Lanes, values: np.ndarray) -> np.ndarray:
+    if lanes is None:
+        return values
+    state.put(lanes, values)
+    return state
+
+
+def _among(lanes: Lanes, chosen: np.ndarray) -> np.ndarray:
+    return chosen if lanes is None else lanes.take(chosen)
+
+
 def _advance(next_word: np.ndarray, lanes: Lanes, narrow: np.ndarray) -> np.ndarray:
     """Where the `narrow` ones among `lanes` have their next word, which is then used up."""
-    moving = narrow if lanes is None else lanes.take(narrow)
+    moving = _among(lanes, narrow)
     places = next_word.take(moving)
     next_word[moving] = places + len(next_word)
     return places
 
 
 class _Order:
-    """For each context, one interval per entry it has seen and a last one for the escape.
+    """For each context, one interval per entry and a last one for the escape.
 
-    An entry is an id after a context, and entries are sorted by context. Symbol i is entry i, and
-    the escapes follow, one per context. An interval is its start above its size in one number.
+    An entry is an id after a context, and entries are sorted by context.
     """
 
-    def __init__(self, contexts: np.ndarray, ids: np.ndarray, sizes: np.ndarray, mass: np.ndarray):
-        seen = np.bincount(contexts, sizes, len(mass)).astype(np.int64)
-        starts = offsets_of(sizes)[:-1] - offsets_of(seen)[contexts]
-        self._keys, self._contexts, self._sizes = contexts << ID_BITS | ids, contexts, sizes
-        self._totals = np.maximum(mass, seen + 1).astype(np.int32)
-        escapes = seen << _WORD_BITS | self._totals - seen
-        self._intervals = np.concatenate([starts << _WORD_BITS | sizes, escapes])
-
-    def mixed_into(
-        self, contexts: np.ndarray, ids: np.ndarray, counts: np.ndarray, below: np.ndarray
-    ) -> "_Order":
-        """The next higher order, whose contexts are the entries here and one that saw nothing.
-
-        Its entry i predicts the same id as entry `below[i]` here.
-        """
-        n_contexts = len(self._keys) + 1
-        handed_down = _DISCOUNT * np.bincount(contexts, minlength=n_contexts)
-        shares = (self._sizes << 24) // self._totals[self._contexts]
-        inherited = (handed_down[contexts] * shares.take(below) + (1 << 23)) >> 24
-        mass = _OCCURRENCE * np.bincount(contexts, counts, n_contexts).astype(np.int64)
-        return _Order(contexts, ids, _OCCURRENCE * counts - _DISCOUNT + inherited, mass)
-
-    def write(
-        self, coder: _Encoder, lanes: Lanes, context: np.ndarray, ids: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Code each id. Returns the entries, one past the last for an escape, and who escaped."""
-        entry_at, keys = self._hash_table
-        key = context.astype(np.int64, copy=False) << ID_BITS | ids
-        slot = entry_at.take(_hash(key, len(entry_at)))
-        symbol = np.maximum(slot, ~slot).astype(np.int64)
-        is_missed = keys.take(symbol) != key
-        (displaced,) = (is_missed & (slot < 0)).nonzero()
-        sought = key.take(displaced)
-        symbol[displaced] = found = self._keys.searchsorted(sought)
-        is_missed[displaced] = keys.take(found) != sought
-        (escaped,) = is_missed.nonzero()
-        symbol[escaped] = len(self._keys) + context.take(escaped)
-        coder.put(lanes, self._intervals.take(symbol), self._totals.take(context))
-        symbol[escaped] = len(self._keys)
-        return symbol, escaped
-
-    def write_entry(self, coder: _Encoder, lanes: Lanes, entry: np.ndarray) -> None:
-        """Code entries of the first context."""
-        coder.put(lanes, self._intervals.take(entry), self._totals[0])
-
-    def read(
-        self, coder: _Decoder, lanes: Lanes, context: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """What `write` returned."""
-        context_ranges, symbol_at = self._places
-        whole = context_ranges.take(context)
-        place = (whole >> _WORD_BITS) + coder.peek(lanes, whole & (_WORD - 1))
-        symbol = symbol_at.take(place).astype(np.int64)
-        coder.drop(lanes, self._intervals.take(symbol))
-        return np.minimum(symbol, len(self._keys)), (symbol >= len(self._keys)).nonzero()[0]
-
-    @cached_property
-    def _hash_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Entries by hash. Of several that collide the most frequent is kept, as its complement."""
-        entry_at = np.zeros(4 << len(self._keys).bit_length(), np.int32)
-        rare_first = np.argsort(np.minimum(self._sizes, 255).astype(np.uint8), kind="stable")
-        hashes = _hash(self._keys.take(rare_first), len(entry_at))
-        entry_at[hashes] = rare_first
-        shared = hashes[entry_at.take(hashes) != rare_first]
-        entry_at[shared] = ~entry_at[shared]
-        return entry_at, np.append(self._keys, -1)
-
-    @cached_property
-    def _places(self) -> tuple[np.ndarray, np.ndarray]:
-        """All contexts' ranges end to end: the interval of each, and the symbol at every place."""
-        symbols = np.arange(len(self._intervals), dtype=np.int32)
-        ends = np.cumsum(np.bincount(self._contexts, minlength=len(self._totals)))
-        in_order = np.insert(symbols[: len(self._keys)], ends, symbols[len(self._keys) :])
-        symbol_at = np.repeat(in_order, self._intervals.take(in_order) & (_WORD - 1))
-        return offsets_of(self._totals)[:-1] << _WORD_BITS | self._totals, symbol_at
+    def __init__(self, contexts: np.ndarray, sizes: np.ndarray, mass: np.ndarray):
+        self.contexts, self.sizes = contexts, sizes
+        self.seen = _sums(contexts, sizes, len(mass))
+        self.totals = np.maximum(mass, self.seen + 1)
+
+    def starts(self) -> np.ndarray:
+        return offsets_of(self.sizes)[:-1] - offsets_of(self.seen).take(self.contexts)
+
+    def shares(self, entries: np.ndarray) -> np.ndarray:
+        """The entries' probabilities, out of one word."""
+        totals = self.totals.take(self.contexts.take(entries))
+        return (self.sizes.take(entries) << _WORD_BITS) // totals
 
 
-def _hash(keys: np.ndarray, table_size: int) -> np.ndarray:
-    spread = (keys ^ (keys >> 13)).view(np.uint64) * 0xBF58476D1CE4E5B9
-    return (spread >> (65 - table_size.bit_length())).view(np.int64)
+def _sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.bincount(groups, values, n_groups).astype(np.int64)
+
+
+def _mixed(
+    contexts: np.ndarray, counts: np.ndarray, visits: np.ndarray, below: np.ndarray
+) -> _Order:
+    """An order whose entries have the shares `below` in the next lower one.
+
+    Those of a context's `visits` that no entry counts are handed down whole.
+    """
+    own, mass = _OCCURRENCE * counts - _DISCOUNT, _OCCURRENCE * visits
+    handed_down = mass - _sums(contexts, own, len(mass))
+    inherited = (handed_down.take(contexts) * below + _WORD // 2) >> _WORD_BITS
+    return _Order(contexts, own + inherited, mass)
+
+
+class _Triples(NamedTuple):
+    """The counts of order 2. Pairs go by their numbers, which are their entries in order 1."""
+
+    # For each context, its pair and how often any id followed it.
+    first_pairs: np.ndarray
+    visits: np.ndarray
+    # For each triple, its context, how often it was seen and the pair that it ends with.
+    contexts: np.ndarray
+    counts: np.ndarray
+    last_pairs: np.ndarray
+
+    @classmethod
+    def among(
+        cls, triples: np.ndarray, counts: np.ndarray, pairs: np.ndarray, least: int
+    ) -> "_Triples":
+        """Those seen at least `least` times. The others count as visits only."""
+        heads = triples >> ID_BITS
+        starts = np.append(run_starts(heads), len(heads))
+        (chosen,) = (counts >= least).nonzero()
+        used, contexts = _runs(row_numbers(starts).take(chosen))
+        first, stop, before = starts.take(used), starts.take(used + 1), offsets_of(counts)
+        first_pairs, visits = _places(pairs, heads.take(first)), before[stop] - before[first]
+        last_pairs = pairs.searchsorted(triples.take(chosen) & _PAIR_MASK)
+        return cls(first_pairs, visits, contexts, counts.take(chosen), last_pairs)
+
+    def within(self, useful: np.ndarray) -> "_Triples":
+        """Only the contexts marked `useful`."""
+        (kept,) = useful.take(self.contexts).nonzero()
+        used, contexts = _runs(self.contexts[kept])
+        per_context = self.first_pairs[used], self.visits[used]
+        return _Triples(*per_context, contexts, self.counts[kept], self.last_pairs[kept])
+
+    def mixed_with(self, order1: _Order) -> _Order:
+        return _mixed(self.contexts, self.counts, self.visits, order1.shares(self.last_pairs))
+
+    def save_bits(self, order1: _Order) -> np.ndarray:
+        """Per context, whether its entries gain clearly more on order 1 than its escape costs."""
+        below = order1.shares(self.last_pairs)
+        order = _mixed(self.contexts, self.counts, self.visits, below)
+        gain = _log2(order.sizes << _WORD_BITS) - _log2(order.totals.take(self.contexts) * below)
+        escapes = order.totals - order.seen
+        cost = escapes * (_log2(order.totals) - _log2(escapes))
+        return _sums(self.contexts, order.sizes * gain, len(cost)) > _GAIN_OVER_COST * cost
+
+
+def _log2(values: np.ndarray) -> np.ndarray:
+    """In 1024ths, plus a constant. Read off a double's bits, it is alike on every machine."""
+    return values.astype(np.float64).view(np.int64) >> 42
 
 
 class _Model:
-    """What the ids coded so far predict. An order-2 context is the number of a known pair."""
+    """What the ids coded so far predict, as moves from context to context.
 
-    def __init__(self, history: np.ndarray, vocabulary: int):
-        triples, counts = tally(_triples(history))
-        pairs, last_pairs = np.unique(triples & _PAIR_MASK, return_inverse=True)
-        self._pairs = pairs
-        first_pairs = self._pair_numbers(triples >> ID_BITS)
-        # Only the triples that open a lane can start with a pair that ends no other triple.
-        known = first_pairs < len(pairs)
-        self._last_pair = np.append(last_pairs[known], len(pairs)).astype(np.int32)
-        self._last_id = np.append(pairs & _ID_MASK, 0).astype(np.int32)
+    Context 0 is order 0, then come one context per id and those of order 2. Symbol i is entry i of
+    all orders together, and the escapes follow, one per context. An entry leads to the longest
+    context that ends with its id, and an escape to the next shorter one.
+    """
 
+    def __init__(self, history: np.ndarray, vocabulary: int, selective: bool):
+        triples, counts = tally(_triples(history))
         # The lower orders count in how many contexts an id was seen, not how often.
-        ids = np.arange(vocabulary)
-        sizes = 1 + _OCCURRENCE * np.bincount(self._last_id[:-1], minlength=vocabulary)
-        self._order0 = _Order(np.zeros_like(ids), ids, sizes, np.zeros(1, np.int64))
-        self._order1 = self._order0.mixed_into(
-            pairs >> ID_BITS, pairs & _ID_MASK, np.bincount(last_pairs), pairs & _ID_MASK
-        )
-        self._order2 = self._order1.mixed_into(
-            first_pairs[known], triples[known] & _ID_MASK, counts[known], last_pairs[known]
-        )
+        pairs, pair_counts = _last_pairs(triples, vocabulary)
+        ids, firsts, seconds = np.arange(vocabulary), pairs >> ID_BITS, pairs & _ID_MASK
+        sizes = 1 + _OCCURRENCE * np.bincount(seconds, minlength=vocabulary)
+        order0 = _Order(np.zeros_like(ids), sizes, np.zeros(1, np.int64))
+        below = order0.shares(seconds)
+        order1 = _mixed(firsts, pair_counts, _sums(firsts, pair_counts, vocabulary), below)
+
+        entries = _Triples.among(triples, counts, pairs, least=2 if selective else 1)
+        # Only the triples that open a lane can start with a pair that ends no other triple.
+        useful = entries.first_pairs < len(pairs)
+        if selective:
+            useful &= entries.save_bits(order1)
+            repeats = np.where(useful[entries.contexts], 0, entries.counts - 1)
+            pair_counts += _sums(entries.last_pairs, repeats, len(pairs))
+            order1 = _mixed(firsts, pair_counts, _sums(firsts, pair_counts, vocabulary), below)
+        entries = entries.within(useful)
+        order2 = entries.mixed_with(order1)
+        first_pairs, last_pairs = entries.first_pairs, entries.last_pairs
+
+        self._orders, self._pairs = (order0, order1, order2), pairs
+        self._after_pair = after_pair = 1 + seconds
+        after_pair[first_pairs] = 1 + vocabulary + np.arange(len(first_pairs))
+        after_escape = [np.zeros(1 + vocabulary, np.int64), 1 + seconds[first_pairs]]
+        self._after = np.concatenate([1 + ids, after_pair, after_pair[last_pairs], *after_escape])
+        self._ids = np.concatenate([ids, seconds, seconds[last_pairs]], dtype=np.int32)
+        self._contexts = np.concatenate([0 * ids, 1 + firsts, 1 + vocabulary + order2.contexts])
+        self._totals = np.concatenate([order.totals for order in self._orders], dtype=np.int32)
 
     def write(self, coder: _Encoder, rows: np.ndarray) -> None:
         """Code all rows but the first two."""
-        pair = self._pair_numbers(rows[0].astype(np.int64) << ID_BITS | rows[1])
-        for previous, ids in pairwise(rows[1:]):
-            entry, lanes = self._order2.write(coder, None, pair, ids)
-            pair = self._last_pair.take(entry).astype(np.int64)
-            context = previous.take(lanes)
-            pair[lanes], escaped = self._order1.write(coder, lanes, context, ids.take(lanes))
-            lanes = lanes.take(escaped)
-            self._order0.write_entry(coder, lanes, ids.take(lanes))
+        moves, last = self._moves(rows, np.arange(len(self._totals)))
+        # Order 0 is seldom reached, whatever its sizes.
+        weights = np.minimum(moves["size"][: len(self._ids)], 255) * (self._contexts > 0)
+        rare_first = np.argsort(weights.astype(np.uint8), kind="stable")
+        entries = _Table(_hash(self._contexts, self._ids)[rare_first] | rare_first.view(np.uint64))
+        for ids in rows[2:]:
+            lanes, move = None, last
+            for _ in range(2):
+                context, total = move["context"], move["total"]
+                symbol = entries.find(_hash(context, ids))
+                (escaped,) = (symbol >= len(self._ids)).nonzero()
+                symbol[escaped] = len(self._ids) + context[escaped].astype(np.int64)
+                move = _fetch(moves, symbol)
+                coder.put(lanes, move["start"], move["size"], total)
+                last = _set(last, lanes, move)
+                lanes, move, ids = _among(lanes, escaped), move.take(escaped), ids.take(escaped)
+            # Two escapes end in order 0, whose entries are the ids themselves.
+            last[lanes] = move = moves.take(ids)
+            coder.put(lanes, move["start"], move["size"], self._totals[0])
 
     def read(self, coder: _Decoder, rows: np.ndarray) -> None:
         """Fill in all rows but the first two."""
-        pair = self._pair_numbers(rows[0].astype(np.int64) << ID_BITS | rows[1])
-        for previous, ids in pairwise(rows[1:]):
-            entry, lanes = self._order2.read(coder, None, pair)
-            pair = self._last_pair.take(entry).astype(np.int64)
-            pair[lanes], escaped = self._order1.read(coder, lanes, previous.take(lanes))
-            ids[:] = self._last_id.take(pair)
-            lanes = lanes.take(escaped)
-            ids[lanes], _ = self._order0.read(coder, lanes, np.zeros_like(lanes))
-
-    def _pair_numbers(self, keys: np.ndarray) -> np.ndarray:
-        """Each pair's number, or one past the last if it is not known."""
-        places = np.searchsorted(self._pairs, keys)
-        return np.where(np.append(self._pairs, -1)[places] == keys, places, len(self._pairs))
+        # All contexts' ranges lie end to end, and a context goes by the place where its own starts.
+        moves, last = self._moves(rows, offsets_of(self._totals))
+        symbols, entries = np.arange(len(moves), dtype=np.int32), len(self._ids)
+        ends = np.cumsum(np.bincount(self._contexts, minlength=len(self._totals)))
+        in_order = np.insert(symbols[:entries], ends, symbols[entries:])
+        symbol_at = np.repeat(in_order, moves["size"][in_order])
+        for ids in rows[2:]:
+            lanes, move, found = None, last, None
+            while len(move):
+                place = coder.peek(lanes, move["total"]) + move["context"]
+                symbol = _fetch(symbol_at, place)
+                (escaped,) = (symbol >= entries).nonzero()
+                move = _fetch(moves, symbol)
+                coder.drop(lanes, move["start"], move["size"])
+                last, found = _set(last, lanes, move), _set(found, lanes, symbol)
+                lanes, move = _among(lanes, escaped), move.take(escaped)
+            ids[:] = found
+        # Entries become ids in a pass of their own, which has the CPU's cache to itself.
+        for ids in rows[2:]:
+            ids[:] = _fetch(self._ids, ids)
+
+    def _moves(self, rows: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's move, and each lane's into its first context. Contexts go by `names`."""
+        places = _places(self._pairs, rows[0].astype(np.int64) << ID_BITS | rows[1])
+        first, known = 1 + rows[1], places < len(self._pairs)
+        first[known] = self._after_pair[places[known]]
+        after = np.concatenate([self._after, first])
+        moves = np.zeros(len(after), _MOVE)
+        moves["context"], moves["total"] = names.take(after), self._totals.take(after)
+        moves, opening = np.split(moves, [len(self._after)])
+        seen = np.concatenate([order.seen for order in self._orders])
+        starts, sizes = zip(*((order.starts(), order.sizes) for order in self._orders))
+        moves["start"] = np.concatenate([*starts, seen])
+        moves["size"] = np.concatenate([*sizes, self._totals - seen])
+        return moves, opening
+
+
+def _last_pairs(triples: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tally of the pairs that end the triples. Those that fit 32 bits sort twice as fast."""
+    if vocabulary > 1 << 16:
+        return tally(triples & _PAIR_MASK)
+    firsts, seconds = (triples >> ID_BITS).astype(np.uint32), triples.astype(np.uint16)
+    pairs, counts = tally(firsts << 16 | seconds)
+    return (pairs >> 16).astype(np.int64) << ID_BITS | pairs & 0xFFFF, counts
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted values, and each value's place among them."""
+    starts = run_starts(values)
+    return values[starts], np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
+
+
+def _places(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Each sought key's place among sorted `keys`, or one past the last if it is not there."""
+    places = keys.searchsorted(sought)
+    if len(keys):
+        places[keys.take(places, mode="clip") != sought] = len(keys)
+    return places
+
+
+class _Table:
+    """An exact hash table. An entry is a key's one-to-one `_hash` with a number in its low bits.
+
+    Most searches read memory once. Of entries that collide the last stays, with its sign flipped,
+    and the others go to a further table.
+    """
+
+    def __init__(self, entries: np.ndarray, spare_bits: int = 2):
+        bits = len(entries).bit_length() + spare_bits
+        self._shift, self._slots = 64 - bits, np.arange(1 << bits, dtype=np.uint64)
+        self._slots <<= self._shift
+        self._slots |= (1 << _ENTRY_BITS) - 1
+        homes = (entries >> self._shift).view(np.int64)
+        self._slots[homes] = entries
+        (displaced,) = (self._slots.take(homes) != entries).nonzero()
+        self._slots[homes.take(displaced)] ^= _SIGN
+        self._further = _Table(entries.take(displaced), spare_bits=5) if len(displaced) else None
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's number, or one above all numbers."""
+        found = _fetch(self._slots, (hashes >> self._shift).view(np.int64))
+        found ^= hashes
+        (displaced,) = (found >= _SIGN + (1 << _ENTRY_BITS)).nonzero()
+        found = found.view(np.int64)
+        found &= _SIGN - 1
+        if len(displaced):
+            found[displaced] = self._further.find(hashes.take(displaced))
+        return found
+
+
+def _hash(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Spread the 42 bits of a context and an id one to one over the bits above `_ENTRY_BITS`."""
+    keys = contexts.astype(np.int64)
+    keys <<= ID_BITS
+    keys |= ids
+    hashes = keys.view(np.uint64)
+    hashes *= 0x278DDE6E5FD << _ENTRY_BITS
+    return hashes

@@ -4,13 +4,14 @@ The unit is the *block*: whole consecutive documents of about `block_ids` ids, c
 `range_coder` from an empty model, so any block can be checked and decoded without the others.
 Its bytes, with all numbers little-endian:
 
-    "MWT1" | CRC-32 of the rest | vocabulary | documents | CRC-32 of the ids      4 bytes each
+    "MWT2" | CRC-32 of all else | vocabulary | documents | CRC-32 of the ids      4 bytes each
     size of the index (4) | the index, deflated | the coded ids
 
 The index holds each document's doc_id (8 bytes), then each one's number of ids (8), then whether
 its doc_id is null (1). Blocks are stored as the rows of uncompressed Parquet files, so Spark
 commits them on any file system. Beside a block stand its file's number (`part`), the ids before
-it in that file (`part_offset`) and its own number of ids.
+it in that file (`part_offset`) and its own number of ids. Blocks that start with "MWT1" hold the
+coder's legacy payload, and are still read.
 """
 
 import struct
@@ -32,7 +33,7 @@ from martwright.llm.tokens import END_ID, TextEncoder, ids_crc32, worker_encoder
 
 BLOCK_IDS = 4 << 20
 
-_MAGIC = b"MWT1"
+_MAGIC, _LEGACY_MAGIC = b"MWT2", b"MWT1"
 _FRAME, _HEADER = "<4sI", "<IIII"
 _FRAME_SIZE, _HEADER_SIZE = struct.calcsize(_FRAME), struct.calcsize(_HEADER)
 _BLOCKS = "part long, part_offset long, n_ids long, block binary"
@@ -56,23 +57,31 @@ class Block(NamedTuple):
         index = zlib.compress(numbers.tobytes() + np.asarray(self.doc_ids.is_null()).tobytes())
         header = (vocabulary, len(self.lengths), ids_crc32(self.ids), len(index))
         body = struct.pack(_HEADER, *header) + index + compress(self.ids, vocabulary)
-        return struct.pack(_FRAME, _MAGIC, zlib.crc32(body)) + body
+        return _frame(_MAGIC, body) + body
 
     @classmethod
     def from_bytes(cls, block: bytes) -> "Block":
+        magic = _LEGACY_MAGIC if block.startswith(_LEGACY_MAGIC) else _MAGIC
         body = block[_FRAME_SIZE :]
-        if block[: _FRAME_SIZE] != struct.pack(_FRAME, _MAGIC, zlib.crc32(body)):
+        if block[: _FRAME_SIZE] != _frame(magic, body):
             raise CorruptBlockError("a block's bytes do not match its checksum")
         vocabulary, documents, checksum, index_size = struct.unpack_from(_HEADER, body)
         index = zlib.decompress(body[_HEADER_SIZE : _HEADER_SIZE + index_size])
         doc_ids, lengths = np.frombuffer(index, "<i8", 2 * documents).reshape(2, -1)
         is_null = np.frombuffer(index, bool, offset=16 * documents)
-        ids = decompress(body[_HEADER_SIZE + index_size :], int(lengths.sum()), vocabulary)
+        payload = body[_HEADER_SIZE + index_size :]
+        ids = decompress(payload, int(lengths.sum()), vocabulary, legacy=magic != _MAGIC)
         if ids_crc32(ids) != checksum:
             raise CorruptBlockError("a block's decoded ids do not match their checksum")
         return cls(pa.array(doc_ids, mask=is_null), lengths, ids)
 
 
+def _frame(magic: bytes, body: bytes) -> bytes:
+    """The checksum covers the later magic too, so damage cannot turn one format into the other."""
+    start = 0 if magic == _LEGACY_MAGIC else zlib.crc32(magic)
+    return struct.pack(_FRAME, magic, zlib.crc32(body, start))
+
+
 def write_token_files(
     documents: DataFrame,
     path: str,

@@ -1,5 +1,6 @@
 """Token ids, their range coder and their files: equal to the library's, and exact round trips."""
 
+import json
 import os
 import zlib
 from itertools import accumulate, pairwise
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martwright.llm import range_coder, tokens
+from martwright.llm import chunk_cache, range_coder, tokens
 from martwright.llm.range_coder import compress, decompress
 from martwright.llm.token_files import Block, CorruptBlockError, read_token_files, write_token_files
 from martwright.llm.tokens import TextEncoder, tokenizer_definition
@@ -48,6 +49,31 @@ def test_ids_stay_right_while_the_cache_forgets(encoder, token_ids, monkeypatch)
         assert encoded(encoder, texts) == [token_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("slot_bits", [2, 8, 22])
+def test_the_cache_tells_apart_chunks_that_share_a_slot_or_a_key(token_ids, monkeypatch, slot_bits):
+    monkeypatch.setattr(chunk_cache, "SLOT_BITS", slot_bits)
+    texts = ["a" * size + middle + "z" * size for size in (6, 7, 8, 20, 200) for middle in "bcé"]
+    texts += [filler * size for filler in "\x00a" for size in (*range(20), 255, 256, 257)]
+    encoder = TextEncoder(tokenizer_definition())
+    for some in (texts[::2], texts, texts):
+        assert encoded(encoder, some) == [token_ids(text) for text in some]
+
+
+def test_plain_words_skip_the_split_pattern(token_ids, monkeypatch):
+    monkeypatch.setattr(TextEncoder, "_encode_apart", lambda *_: pytest.fail("a word was split"))
+    texts = ["Plain words", "in", "to", "voilà déjà Größe", "привет мир", "日本語 한국어"]
+    assert encoded(TextEncoder(tokenizer_definition()), texts) == list(map(token_ids, texts))
+
+
+def test_a_tokenizer_that_prefers_whole_words_to_merges_is_obeyed():
+    definition = json.loads(tokenizer_definition()) | {"added_tokens": []}
+    vocabulary = definition["model"]["vocab"]
+    vocabulary["Ġzqzq"] = len(vocabulary)
+    definition["model"]["ignore_merges"] = True
+    expected = [vocabulary["a"], vocabulary["Ġzqzq"], vocabulary["Ġthe"], 0]
+    assert encoded(TextEncoder(json.dumps(definition)), ["a zqzq the"]) == [expected]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = tokenizer_definition(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     text = "Two  Words,\nand more."
@@ -74,6 +100,30 @@ def test_the_coder_learns_what_only_two_ids_of_context_can_tell(monkeypatch):
     assert 8 * len(payload) / len(ids) < 1.3
 
 
+def test_contexts_that_tell_nothing_cost_few_coding_steps(monkeypatch):
+    steps, put = [], range_coder._Encoder.put
+
+    def counted(coder, lanes, symbols, *rest):
+        steps.append(len(symbols))
+        put(coder, lanes, symbols, *rest)
+
+    monkeypatch.setattr(range_coder._Encoder, "put", counted)
+    ids = np.random.default_rng(1).integers(64, size=400_000)
+    assert (decompress(compress(ids, 64), len(ids), 64) == ids).all()
+    assert len(ids) <= sum(steps) < 1.2 * len(ids)
+
+
+def test_ids_that_never_occur_cost_next_to_nothing():
+    ids = np.random.default_rng(1).integers(64, size=50_000)
+    assert len(compress(ids, 1 << range_coder.ID_BITS)) < 1.01 * len(compress(ids, 64))
+
+
+@pytest.mark.parametrize("distinct", [1 << 16, (1 << 16) + 1])
+def test_the_coder_round_trips_many_distinct_ids(distinct):
+    ids = np.tile(np.random.default_rng(1).permutation(distinct), 9)
+    assert (decompress(compress(ids, distinct), len(ids), distinct) == ids).all()
+
+
 def test_an_id_outside_the_vocabulary_is_refused():
     with pytest.raises(ValueError, match="vocabulary"):
         compress(np.array([5]), 5)
@@ -106,6 +156,21 @@ def test_any_damage_to_a_block_is_noticed():
                 Block.from_bytes(damaged)
 
 
+def test_a_block_of_the_first_format_is_still_read():
+    stored = bytes.fromhex(
+        "4d575431857576d005000000020000006ba81be213000000789c63674005131821740a4c8011000f2a00fe78"
+        "9ce362e066000000420016fd6ecbcb1589468b1dcc65a1eabf45538452702167f6501745e0e091762b783ab6"
+        "c4fcc68dcb8ba0f917058d343e777cd93755e5879e04bbc6ae471c971e9d"
+    )
+    block = Block.from_bytes(stored)
+    assert (block.doc_ids.to_pylist(), block.lengths.tolist()) == ([7, None], [400, 100])
+    assert block.ids.tolist() == [place**2 // 7 % 5 for place in range(500)]
+    # Deliberately corrupted for this test: each format under the other's name.
+    for mislabelled in (b"MWT2" + stored[4:], b"MWT1" + block.to_bytes()[4:]):
+        with pytest.raises(CorruptBlockError):
+            Block.from_bytes(mislabelled)
+
+
 def test_no_documents_give_no_blocks(spark, tmp_path):
     write_token_files(documents_frame(spark, []), str(tmp_path / "tokens"))
     assert read_token_files(spark, str(tmp_path / "tokens")).isEmpty()
